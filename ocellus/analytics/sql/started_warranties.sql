@@ -1,3 +1,3 @@
-SELECT DISTINCT ON (warr_no) warr_no, buy_date, product_id, period, status, refund_amt
+SELECT warr_no, buy_date, product_id, period, status, refund_amt
 FROM buys_details JOIN warranties USING (warr_no)
-ORDER BY buy_date, product_id
+QUALIFY row_number() OVER (PARTITION BY warr_no ORDER BY buy_date, product_id) = 1

@@ -101,8 +101,10 @@ def _judge(rows: DataFrame, table: Table, loaded: Tables) -> DataFrame:
     for key in table.foreign_keys:
         if key not in own_keys:
             judged = _reject(flag_orphans(judged, loaded[key.parent], key, ORPHAN), F.col(ORPHAN), ORPHAN).drop(ORPHAN)
-    rejected_fields = F.when(F.col("outcome").isNotNull(), F.col("fields"))
-    judged = materialize(judged.withColumn("fields", rejected_fields).select(*_REJECTED_COLUMNS, *table.columns))
+    if not own_keys:
+        # No further row can be rejected, so the others need not be stored with their raw text.
+        judged = judged.withColumn("fields", F.when(F.col("outcome").isNotNull(), F.col("fields")))
+    judged = materialize(judged.select(*_REJECTED_COLUMNS, *table.columns))
     for key in own_keys:
         judged = _reject_broken_chains(judged, key)
     return judged

@@ -98,7 +98,7 @@ def underperformers_backfill(
     totals = _product_totals(store, first, last, quarter_of("buy_date").alias("quarter"))
     limits = totals.groupBy("quarter").agg(_mean_rounded_up().alias("limit"))
     named = totals.join(store["product"].select("product_id", "model"), "product_id")
-    weakest = top_per_group(named, ["quarter"], ["total_qty", "product_id"], top_n, "row_position")
+    weakest = top_per_group(named, ["quarter"], [F.asc_nulls_last("total_qty"), "product_id"], top_n, "row_position")
     weak = weakest.join(limits, "quarter").where(F.col("total_qty") < F.col("limit"))
 
     starts = F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 3 MONTHS"))

@@ -61,12 +61,12 @@ def large() -> str:
 
 
 @pytest.fixture(scope="session")
-def messy(tmp_path_factory) -> str:
+def messy(spark, tmp_path_factory) -> str:
     return write_exports(tmp_path_factory.mktemp("messy"), messy_exports(seed=1))
 
 
 @pytest.fixture(scope="session")
-def empty(tmp_path_factory) -> str:
+def empty(spark, tmp_path_factory) -> str:
     return write_exports(tmp_path_factory.mktemp("empty"), {})
 
 
@@ -77,6 +77,6 @@ def folder(request) -> str:
 
 
 @pytest.fixture
-def exports(tmp_path_factory):
+def exports(spark, tmp_path_factory):
     """Write a folder of exports from rows given as dictionaries. Whatever is left out is null or empty."""
     return lambda **tables: write_exports(tmp_path_factory.mktemp("exports"), tables)

@@ -7,9 +7,10 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ocellus.changes.statements import ALL_KINDS
 from ocellus.model import TABLES, Field
@@ -22,7 +23,7 @@ RECEIVED = datetime(2024, 6, 1)
 
 def write_exports(folder: Path, tables: Rows) -> str:
     for name, columns in SCHEMAS.items():
-        table = pa.Table.from_pylist(tables.get(name, []), _arrow_schema(columns))
+        table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(columns)))
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
@@ -31,13 +32,6 @@ def read_exports(folder: str) -> Rows:
     return {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in SCHEMAS}
 
 
-def _arrow_schema(columns: str) -> pa.Schema:
-    columns = columns.replace("array<struct<phone: string, email: string>>", "struct(phone text, email text)[]")
-    columns = columns.replace("array<string>", "text[]").replace("timestamp_ntz", "timestamp")
-    with duckdb.connect() as connection:
-        return connection.execute(f"CREATE TABLE shape ({columns}); FROM shape").arrow().schema
-
-
 def purchase(customer: int, product: int, day: str, quantity: int | None = 1, **more) -> dict:
     key = {"cust_person_id": customer, "product_id": product, "buy_date": date.fromisoformat(day)}
     return {**key, "quantity": quantity, "received_at": RECEIVED, **more}
