@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.learning.training import PRODUCT_ATTRIBUTES, categories, hasher, save_model
+from ocellus.operators.relational import stack
 from ocellus.sources.exports import Source, open_store
+from ocellus.sources.literals import literal_rows
 from ocellus.sources.scratch import materialize_measured
 from ocellus.sources.warehouse import Warehouse
 
@@ -28,14 +30,14 @@ def list_price_model(
     products = open_store(spark, source)["product"].withColumns(
         {**categories(*PRODUCT_ATTRIBUTES), "held_out": priced & (F.col("product_id") % hold_out_every == 0)}
     )
-    examples, training_size = materialize_measured(
+    known = (
         products.where(priced & ~F.col("held_out"))
         .groupBy(*PRODUCT_ATTRIBUTES)
-        .agg(F.avg(F.log("price")).alias("label"), F.count("*").alias("weight")),
-        F.sum("weight"),
+        .agg(F.avg(F.log("price")).alias("label"), F.count("*").alias("weight"))
     )
-    if not training_size:
-        raise ValueError("There is no priced product to learn from.")
+    # An example of almost no weight keeps the fit defined, at a price of 1, when nothing is priced.
+    prior = literal_rows(spark, "label double, weight double", [(0.0, 1e-6)])
+    examples, training_size = materialize_measured(stack([known, prior]), F.sum("weight"))
     regression = LinearRegression(
         weightCol="weight", regParam=PRIOR_PRECISION / training_size, standardization=False, maxIter=50, tol=1e-4
     )

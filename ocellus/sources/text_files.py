@@ -19,6 +19,7 @@ from ocellus.sources.warehouse import Warehouse, Write
 CSV_OPTIONS = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",

@@ -112,7 +112,7 @@ def test_a_catalog_table_left_half_written_is_completed_not_doubled(spark, tmp_p
 
 @pytest.mark.parametrize("file_format", TEXT_FORMATS)
 def test_any_text_survives_a_round_trip(spark, file_format):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\r\n", "\t", "#", "'", "é😀", "\0", "﻿", " ", "\\N"]
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\r\n", "\t", "#", "'", "é😀", "\0", "\ufeff", "\u2028", "\\N"]
     texts = [None, "x" * 100_000, *(first + second + third for first in pieces for second in pieces for third in ("", '"', "a"))]
     rows = [(text, n, text) for n, text in enumerate(texts)]
     warehouse = Warehouse(spark)
