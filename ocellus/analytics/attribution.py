@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import ratio
 from ocellus.model import TABLES
 from ocellus.operators.joins import as_of_join, lookup
-from ocellus.operators.relational import first_per_group, stack
+from ocellus.operators.relational import stack
 from ocellus.sources.exports import Source, Tables, open_exports
-from ocellus.sources.scratch import materialize, materialize_all
+from ocellus.sources.scratch import materialize
 
-_ROWS_PER_SHARD = 100_000
+_ROWS_PER_SHARD = 5_000_000
 
 
 def attribute_purchases_to_staff(spark: SparkSession, source: Source) -> DataFrame:
@@ -30,50 +30,77 @@ def attribute_purchases_to_staff(spark: SparkSession, source: Source) -> DataFra
     summing ``total_sale_value`` by employee credits nothing twice.
     """
     exports = open_exports(spark, source)
+    purchases = _current(exports, "buys_details", "quantity", "total_sale_value")
     staff = exports["employees"].select("emp_person_id", "hire_date")
-    bookings = lookup(_current(exports, "sells_details"), staff, "emp_person_id").withColumnRenamed("date_sold", "buy_date")
-    purchases, bookings = materialize_all(
-        _current(exports, "buys_details").drop("warr_no", "payment_method"),
-        bookings.where("hire_date IS NULL OR hire_date <= buy_date"),
+    bookings = materialize(
+        lookup(_current(exports, "sells_details", "quantity"), staff, "emp_person_id")
+        .withColumnRenamed("date_sold", "buy_date")
+        .where("hire_date IS NULL OR hire_date <= buy_date")
+    )
+    paired = materialize(_pair_off(lookup(stack([purchases, bookings]), _shards(exports), "product_id", "left")))
+    guess = F.coalesce("booked", "usual")
+    return as_of_join(paired, _usual_sellers(bookings), ["product_id"], "buy_date").select(
+        *purchases.columns,
+        guess["emp_person_id"].alias("emp_person_id"),
+        F.coalesce(guess["evidence"], F.lit("none")).alias("evidence"),
+        guess["confidence"].alias("confidence"),
     )
-    usual_sellers = _usual_sellers(bookings)
 
-    parts = []
-    for evidence, keys in (("same_quantity", ["product_id", "buy_date", "quantity"]), ("same_day", ["product_id", "buy_date"])):
-        paired = materialize(_pair_off(purchases, bookings, keys))
-        matched = paired.where("purchase IS NOT NULL AND booking IS NOT NULL")
-        parts.append(matched.select("purchase.*", "booking.emp_person_id", F.lit(evidence).alias("evidence"), "confidence"))
-        purchases = paired.where("booking IS NULL").select("purchase.*")
-        bookings = paired.where("purchase IS NULL").select("booking.*")
 
-    evidence = F.when(F.col("emp_person_id").isNull(), "none").otherwise("usual_seller")
-    rest = as_of_join(purchases, usual_sellers, ["product_id"], "buy_date")
-    return stack([*parts, rest.withColumn("evidence", evidence)])
+def _current(exports: Tables, name: str, *columns: str) -> DataFrame:
+    latest = [F.max_by(column, "received_at").alias(column) for column in columns]
+    return exports[name].groupBy(*TABLES[name].key).agg(*latest)
 
 
-def _current(exports: Tables, name: str) -> DataFrame:
-    return first_per_group(exports[name], TABLES[name].key, F.desc("received_at")).drop("received_at")
+def _guess(seller: Column, evidence: Column, confidence: Column) -> Column:
+    return F.struct(seller.alias("emp_person_id"), evidence.alias("evidence"), confidence.alias("confidence"))
 
 
-def _pair_off(purchases: DataFrame, bookings: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of a ``purchase``, a ``booking`` or both, paired one to one among those that agree in the keys."""
-    both = stack(
-        rows.select(F.struct(*keys).alias("group"), F.col(party).alias("party"), F.struct(*rows.columns).alias(side))
-        for rows, party, side in ((purchases, "cust_person_id", "purchase"), (bookings, "emp_person_id", "booking"))
-    )
-    rivals = F.greatest(F.count("purchase"), F.count("booking")).alias("rivals")
-    sized = lookup(both, both.groupBy("group").agg(rivals).where("rivals > 1"), "group", "left").fillna({"rivals": 1})
-    # A huge group is paired off shard by shard. What is left over goes on to the next kind of evidence.
-    sharded = sized.withColumn("shard", F.pmod(F.xxhash64("party"), F.ceil(F.col("rivals") / _ROWS_PER_SHARD)))
-    so_far = Window.partitionBy("group", "shard").orderBy("party").rowsBetween(Window.unboundedPreceding, 0)
-    turn = F.nvl2("purchase", F.count("purchase").over(so_far), F.count("booking").over(so_far))
+def _shards(exports: Tables) -> DataFrame:
+    """The products with too many rows for one task, should they all fall on one day, and their ``shards``."""
+    rows = stack(exports[name].select("product_id") for name in ("buys_details", "sells_details"))
+    return rows.groupBy("product_id").agg(F.ceil(F.count("*") / _ROWS_PER_SHARD).alias("shards")).where("shards > 1")
+
+
+def _pair_off(rows: DataFrame) -> DataFrame:
+    """From purchases and bookings together, the purchases, each with the guess ``booked`` if it has a partner.
+
+    Within a product and day, the rows that the other side can match in quantity queue up by
+    quantity, and so do the rest. A purchase and a booking with the same place are partners.
+    """
+    party = F.coalesce("cust_person_id", "emp_person_id")
+    is_purchase = F.col("cust_person_id").isNotNull()
+    group = ["product_id", "buy_date", "shard"]
+
+    def count(side: Column, window: WindowSpec) -> Column:
+        return F.when(side, F.count("cust_person_id").over(window)).otherwise(F.count("emp_person_id").over(window))
+
+    def place(window: WindowSpec) -> Column:
+        return count(is_purchase, window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def size(side: Column, window: WindowSpec) -> Column:
+        return count(side, window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def rivals(window: WindowSpec) -> Column:
+        return F.greatest(size(is_purchase, window), size(~is_purchase, window))
+
+    alike = Window.partitionBy(*group, "quantity").orderBy("party")
+    queue = Window.partitionBy(*group, "matched").orderBy("quantity", "party")
+    couple = Window.partitionBy(*group, "matched", "place")
+    evidence = F.when(F.col("matched"), "same_quantity").otherwise("same_day")
+    confidence = 1 / F.when(F.col("matched"), F.col("alike")).otherwise(F.col("queued"))
     return (
-        sharded.withColumn("turn", turn)
-        .groupBy("group", "shard", "turn")
-        .agg(
-            F.first("purchase", ignorenulls=True).alias("purchase"),
-            F.first("booking", ignorenulls=True).alias("booking"),
-            (1 / F.max("rivals")).alias("confidence"),
+        rows.withColumns({"party": party, "shard": F.pmod(F.xxhash64(party), F.col("shards"))})
+        .repartition(*group)
+        .withColumns({"matched": place(alike) <= size(~is_purchase, alike), "alike": rivals(alike)})
+        .withColumns({"place": place(queue), "queued": rivals(queue)})
+        .withColumn("seller", F.max("emp_person_id").over(couple))
+        .where(is_purchase)
+        .select(
+            *TABLES["buys_details"].key,
+            "quantity",
+            "total_sale_value",
+            F.when(F.col("seller").isNotNull(), _guess(F.col("seller"), evidence, confidence)).alias("booked"),
         )
     )
 
@@ -86,4 +113,5 @@ def _usual_sellers(bookings: DataFrame) -> DataFrame:
     days = sellers.groupBy("product_id", hired).agg(F.max(merit).alias("best"), F.sum("count").alias("bookings"))
     so_far = Window.partitionBy("product_id").orderBy("buy_date")
     leaders = days.withColumns({"best": F.max("best").over(so_far), "bookings": F.sum("bookings").over(so_far)})
-    return leaders.select("product_id", "buy_date", "best.emp_person_id", ratio("best.count", "bookings").alias("confidence"))
+    usual = _guess(F.col("best.emp_person_id"), F.lit("usual_seller"), ratio("best.count", "bookings"))
+    return leaders.select("product_id", "buy_date", usual.alias("usual"))

@@ -43,10 +43,11 @@ def customer_summary(spark: SparkSession, source: Source) -> DataFrame:
             F.min(preference).getField("brand").alias("favourite_brand"),
         )
     )
+    active = store["warranty"].where("status = 'Active'")
     covered = (
-        lookup(purchases, store["warranty"].where("status = 'Active'"), "warr_no")
+        lookup(purchases.select("cust_person_id", "warr_no").distinct(), active, "warr_no")
         .groupBy("cust_person_id")
-        .agg(F.count_distinct("warr_no").alias("active_warranties"))
+        .agg(F.count("*").alias("active_warranties"))
     )
     tested = (
         store["prescription"]

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import MONEY_TOTAL, or_zero, total
-from ocellus.functions.periods import REPORTING_DATE, month_label, month_of, previous_quarter
+from ocellus.functions.periods import REPORTING_DATE, month_label, previous_quarter
 from ocellus.operators.joins import as_of_join, range_join
 from ocellus.operators.ordered import running_totals
 from ocellus.operators.relational import first_per_group, stack
+from ocellus.reports.products import monthly_units
 from ocellus.sources.exports import Source, Tables, open_exports, open_store
 from ocellus.sources.scratch import materialize
 
@@ -178,10 +179,8 @@ def fifo_cost_of_goods(spark: SparkSession, source: Source) -> DataFrame:
 
     months = Window.partitionBy("product_id").orderBy("month")
     sold = (
-        exports["buys_details"]
-        .where("quantity > 0")
-        .groupBy("product_id", month_of("buy_date").alias("month"))
-        .agg(F.sum("quantity").alias("units_sold"))
+        monthly_units(exports["buys_details"].where("quantity > 0"))
+        .withColumnRenamed("units", "units_sold")
         .join(delivered, "product_id", "left")
         .withColumn("taken", F.least(F.sum("units_sold").over(months), or_zero("delivered")))
     )

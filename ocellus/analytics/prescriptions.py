@@ -30,7 +30,7 @@ def followed_by_purchases(prescriptions: DataFrame, purchases: DataFrame) -> Dat
     """Each prescription with each purchase by its customer within the follow-up period."""
     issued = F.unix_date("issue_date")
     period = (issued, issued + FOLLOW_UP_DAYS)
-    return range_join(purchases, prescriptions, ["cust_person_id"], F.unix_date("buy_date"), period, FOLLOW_UP_DAYS)
+    return range_join(purchases, prescriptions, ["cust_person_id"], F.unix_date("buy_date"), period, bin_width=8)
 
 
 def prescription_progression(spark: SparkSession, source: Source) -> DataFrame:

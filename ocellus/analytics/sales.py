@@ -14,7 +14,7 @@ from ocellus.operators.joins import lookup
 from ocellus.operators.ordered import in_blocks, running_totals, values_at_ranks
 from ocellus.operators.relational import overall, top_per_group
 from ocellus.reports.customers import customer_details
-from ocellus.reports.products import units_per_product
+from ocellus.reports.products import monthly_units, units_per_product
 from ocellus.sources.exports import Source, Tables, open_store
 from ocellus.sources.scratch import materialize
 
@@ -29,16 +29,23 @@ def sales_cube_full(spark: SparkSession, source: Source) -> DataFrame:
     subtotal from a value that is truly null.
     """
     store = open_store(spark, source)
-    counts = {"purchases": F.lit(1), "units": F.col("quantity")}
+    quantity, billed = F.col("quantity"), F.col("total_sale_value")
+    monthly = (
+        store["buys_details"]
+        .withColumn("complete", quantity.isNotNull() & billed.isNotNull())
+        .groupBy("product_id", month_of("buy_date").alias("month"), "complete")
+        .agg(F.count("*").alias("purchases"), F.sum(quantity).alias("units"), F.sum(billed).alias("billed"))
+    )
+    counts = {"purchases": F.col("purchases"), "units": F.col("units")}
     amounts = {
-        "list_revenue": list_value(),
-        "billed": F.col("total_sale_value"),
-        "discount": list_value() - F.col("total_sale_value"),
+        "list_revenue": list_value("units"),
+        "billed": F.col("billed"),
+        "discount": F.when(F.col("complete"), list_value("units") - F.col("billed")),
     }
     # The cube copies its input eight times, so it is fed the finest totals and not the purchases.
     details = (
-        lookup(store["buys_details"], store["product"], "product_id")
-        .groupBy(month_of("buy_date").alias("month"), "brand", "category")
+        monthly.join(store["product"], "product_id")
+        .groupBy("month", "brand", "category")
         .agg(*[F.sum(value).alias(name) for name, value in (counts | amounts).items()])
     )
     return (
@@ -106,9 +113,9 @@ def payment_mix_by_month(spark: SparkSession, source: Source) -> DataFrame:
     method = F.coalesce(null_if_empty(folded("payment_method")), F.lit("unknown"))
     histogram = materialize(
         open_store(spark, source)["buys_details"]
-        .groupBy(month_of("buy_date").alias("month"), method.alias("method"), "total_sale_value")
+        .groupBy(month_of("buy_date").alias("month"), "payment_method", F.col("total_sale_value").alias("value"))
         .count()
-        .select(F.struct("month", "method").alias("group"), F.col("total_sale_value").alias("value"), "count")
+        .select(F.struct("month", method.alias("method")).alias("group"), "value", "count")
     )
 
     def middle_ranks(size: Column) -> list[Column]:
@@ -136,9 +143,10 @@ def brand_growth_by_month(spark: SparkSession, source: Source) -> DataFrame:
     """
     store = open_store(spark, source)
     active = (
-        lookup(store["buys_details"], store["product"].where(F.col("brand").isNotNull()), "product_id")
-        .groupBy("brand", month_of("buy_date").alias("month"))
-        .agg(F.sum(list_value()).alias("revenue"))
+        monthly_units(store["buys_details"])
+        .join(store["product"].where(F.col("brand").isNotNull()), "product_id")
+        .groupBy("brand", "month")
+        .agg(F.sum(list_value("units")).alias("revenue"))
     )
     gap_end = F.coalesce(F.date_sub(F.lead("month").over(Window.partitionBy("brand").orderBy("month")), 1), "month")
     calendar = (

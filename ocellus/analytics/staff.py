@@ -20,9 +20,10 @@ from ocellus.sources.scratch import materialize
 _VALUE_PER_BLOCK = 1000
 
 
-def _valued_sales(store: Tables) -> DataFrame:
-    sales = lookup(store["sells_details"], store["product"], "product_id")
-    return sales.select("emp_person_id", "date_sold", list_value().alias("value"))
+def _valued_sales(store: Tables, *keys: str) -> DataFrame:
+    """The list ``value`` of staff sales, summed by the given columns."""
+    booked = store["sells_details"].groupBy("product_id", *keys).agg(F.sum("quantity").alias("units"))
+    return lookup(booked, store["product"], "product_id").groupBy(*keys).agg(F.sum(list_value("units")).alias("value"))
 
 
 def _reporting_lines(store: Tables) -> DataFrame:
@@ -38,10 +39,8 @@ def staff_target_attainment(spark: SparkSession, source: Source, year: int = 202
     store = open_store(spark, source)
     targets = store["employee"].where("sales_target > 0").select("emp_person_id", "supervisor_emp_person_id", "sales_target")
     daily = (
-        _valued_sales(store)
+        _valued_sales(store, "emp_person_id", "date_sold")
         .where(F.col("date_sold").between(date(year, 1, 1), date(year, 12, 31)))
-        .groupBy("emp_person_id", "date_sold")
-        .agg(F.sum("value").alias("value"))
         .withColumn("so_far", F.sum("value").over(Window.partitionBy("emp_person_id").orderBy("date_sold")))
     )
     results = materialize(
@@ -105,7 +104,7 @@ def supervisor_chains(spark: SparkSession, source: Source) -> DataFrame:
 def team_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Headcount, payroll and list sales of each employee and everyone below them, at any depth."""
     store = open_store(spark, source)
-    sold = _valued_sales(store).groupBy(F.col("emp_person_id").alias("node")).agg(F.sum("value").alias("value"))
+    sold = _valued_sales(store, "emp_person_id").withColumnRenamed("emp_person_id", "node")
     members = materialize(
         _reporting_lines(store)
         .join(sold, "node", "left")

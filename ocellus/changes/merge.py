@@ -25,8 +25,8 @@ def months_in(rows: DataFrame, day: str) -> list[str]:
     return sorted(label for (label,) in months.select(month_label("month")).collect())
 
 
-def merge_purchases(warehouse: Warehouse, batch: DataFrame) -> list[str]:
-    """Merge purchases into ``current_purchases`` and return the months that were rewritten.
+def merge_purchases(warehouse: Warehouse, batch: DataFrame, table: str = PURCHASES) -> list[str]:
+    """Merge purchases into a table with one row per key and return the months that were rewritten.
 
     Each key keeps its last received row, and ``first_received_at``. The result does not depend on
     the order of the batches, and merging one again does no harm.
@@ -34,8 +34,8 @@ def merge_purchases(warehouse: Warehouse, batch: DataFrame) -> list[str]:
     key = TABLES["buys_details"].key
     months = months_in(batch, "buy_date")
     versions = batch.withColumn("first_received_at", F.col("received_at"))
-    if PURCHASES in warehouse:
-        versions = versions.unionByName(warehouse.read(PURCHASES, months))
+    if table in warehouse:
+        versions = versions.unionByName(warehouse.read(table, months))
     merged = (
         versions.groupBy(*key)
         .agg(
@@ -44,7 +44,7 @@ def merge_purchases(warehouse: Warehouse, batch: DataFrame) -> list[str]:
         )
         .select(*key, "latest.*", "first_received_at")
     )
-    warehouse.publish({PURCHASES: Write(merged, month_label("buy_date"), replaces=months)})
+    warehouse.publish({table: Write(merged, month_label("buy_date"), replaces=months)})
     return months
 
 

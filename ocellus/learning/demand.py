@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import or_zero, ratio, total
 from ocellus.functions.periods import month_number
-from ocellus.operators.joins import lookup
+from ocellus.reports.products import monthly_units
 from ocellus.sources.exports import Source, open_store
 from ocellus.sources.scratch import materialize
 from ocellus.sources.warehouse import Warehouse
@@ -33,9 +33,10 @@ def demand_forecast(
     start = F.lit(cut.replace(day=1))
     # ``step`` counts months from the cut; history is below 0.
     sales = materialize(
-        lookup(store["buys_details"].where("quantity > 0"), store["product"].dropna(subset=["brand", "category"]), "product_id")
-        .groupBy("brand", "category", (month_number("buy_date") - month_number(start)).alias("step"))
-        .agg(F.sum("quantity").alias("units"))
+        monthly_units(store["buys_details"].where("quantity > 0"))
+        .join(store["product"].dropna(subset=["brand", "category"]), "product_id")
+        .groupBy("brand", "category", (month_number("month") - month_number(start)).alias("step"))
+        .agg(F.sum("units").alias("units"))
     )
     history = sales.where("step < 0")
     last_year = total(F.when(F.col("step") >= -12, F.col("units")))

@@ -41,7 +41,7 @@ def fit_classifier(examples: DataFrame, inputs: Sequence[str], penalty: float) -
     # Half an example of each class, without inputs, keeps the fit defined when a class never occurs.
     prior = literal_rows(examples.sparkSession, "label boolean, weight double", [(False, 0.5), (True, 0.5)])
     regression = LogisticRegression(
-        weightCol="weight", probabilityCol="chances", regParam=penalty, standardization=False, maxIter=50, tol=1e-5
+        weightCol="weight", probabilityCol="chances", regParam=penalty, standardization=False, maxIter=50, tol=1e-4
     )
     labelled = stack([examples, prior]).withColumn("label", F.col("label").cast("double"))
     return Pipeline(stages=[hasher(inputs), regression]).fit(labelled)

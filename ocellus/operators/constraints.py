@@ -14,14 +14,12 @@ from ocellus.operators.joins import flag_matches, lookup
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Each complete key held by several rows, with its ``row_count`` and how many ``variants`` they are."""
-    return (
-        rows.where(~any_null(key))
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*key)
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("variants"))
-        .where("row_count > 1")
-    )
+    repeated = rows.where(~any_null(key)).groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    if len(key) == len(rows.columns):
+        return repeated.withColumn("variants", F.lit(1).cast("bigint"))
+    # All rows are shuffled by their key alone; only the few that repeat are then compared in full.
+    suspects = lookup(rows, repeated, key, "left_semi").groupBy(*rows.columns).count()
+    return suspects.groupBy(*key).agg(F.sum("count").alias("row_count"), F.count("*").alias("variants"))
 
 
 def rows_without_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -35,8 +33,11 @@ def referable_keys(parents: DataFrame, foreign_key: ForeignKey) -> DataFrame:
 
 
 def orphans(rows: DataFrame, parents: DataFrame, foreign_key: ForeignKey) -> DataFrame:
-    """The rows whose foreign key is complete but matches none of the parents, whose keys may repeat."""
-    known = referable_keys(parents, foreign_key).distinct()
+    """The rows whose foreign key is complete but matches none of the parents."""
+    known = referable_keys(parents, foreign_key)
+    if len(foreign_key.columns) > 1:
+        # Only pairs repeat in the exports, and many copies of one would all meet in one task.
+        known = known.distinct()
     referring = rows.where(~any_null(foreign_key.columns))
     return lookup(referring, known, foreign_key.columns, "left_anti").select(*rows.columns)
 

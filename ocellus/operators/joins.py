@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ANY_NUMBER_OF_PARTITIONS = 2**30
+_DAYS_PER_PERIOD = 128
 
 
 def unpartitioned(frame: DataFrame) -> DataFrame:
@@ -44,22 +45,37 @@ def carry_forward(days: DataFrame, changes: DataFrame, keys: Sequence[str], day:
 
     Both sides have at most one row per key and day, so the calendar bounds the largest window.
     """
-    values = changes.drop(*keys, day).columns
-    marks = changes.select(*keys, day, F.struct(*values).alias("_change"))
-    is_row = F.col("_change").isNull()
-    so_far = Window.partitionBy(*keys).orderBy(day, is_row).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        days.unionByName(marks, allowMissingColumns=True)
-        .withColumn("_latest", F.last("_change", ignorenulls=True).over(so_far))
-        .where(is_row)
-        .select(*days.columns, "_latest.*")
-    )
+    return _timeline(days, changes, keys, day).where(F.col("_change").isNull()).select(*days.columns, "_latest.*")
 
 
 def as_of_join(rows: DataFrame, changes: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """``carry_forward`` for any number of rows per key and day. Only the distinct days are sorted."""
-    in_force = carry_forward(rows.select(*keys, day).distinct(), changes, keys, day)
-    return lookup(rows, in_force, [*keys, day], "left")
+    """``carry_forward`` for any number of rows per key and day.
+
+    The rows themselves are never sorted by time. Changes are carried to the start of each period
+    that has rows, and a row then picks from the few intervals of its own key and period.
+    """
+    period = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(_DAYS_PER_PERIOD)))
+    starts = rows.select(*keys, period.alias(day)).distinct()
+    renamed = {key: f"_changed_{key}" for key in keys}
+    intervals = _timeline(starts, changes, keys, day).select(
+        *[F.col(key).alias(name) for key, name in renamed.items()],
+        period.alias("_period"),
+        F.col(day).alias("_since"),
+        "_until",
+        "_latest",
+    )
+    on = [F.col(key) == F.col(name) for key, name in renamed.items()]
+    on += [period == F.col("_period"), F.expr(f"{day} >= _since AND ({day} < _until OR _until IS NULL)")]
+    return rows.join(unpartitioned(intervals), on, "left").select(*rows.columns, "_latest.*")
+
+
+def _timeline(days: DataFrame, changes: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """Days and changes in order, each with the ``_latest`` change and the day of the next entry."""
+    marks = changes.select(*keys, day, F.struct(*changes.drop(*keys, day).columns).alias("_change"))
+    in_turn = Window.partitionBy(*keys).orderBy(day, F.col("_change").isNull())
+    latest = F.last("_change", ignorenulls=True).over(in_turn.rowsBetween(Window.unboundedPreceding, 0))
+    entries = days.unionByName(marks, allowMissingColumns=True)
+    return entries.withColumns({"_latest": latest, "_until": F.lead(day).over(in_turn)})
 
 
 def range_join(
@@ -74,7 +90,7 @@ def range_join(
     """Pair each point with the ranges of the same keys that hold it, both integer bounds included.
 
     A range is copied to each bin that it touches and a point looks only into its own bin, which
-    makes this an equi-join. ``bin_width`` should be about the length of a long range.
+    makes this an equi-join. Narrower bins mean more copies, but spread a hot key over more tasks.
     """
     first, last = bounds
     bins = F.sequence(F.floor(first / bin_width), F.floor(last / bin_width))

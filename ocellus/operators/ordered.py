@@ -85,7 +85,7 @@ def with_previous(frame: DataFrame, keys: Sequence[str], order: Sequence[str], v
 def values_at_ranks(histogram: DataFrame, ranks: Callable[[Column], Sequence[Column]], block_width: int) -> DataFrame:
     """Exact order statistics: ``group``, ``value`` for each rank asked of each group.
 
-    ``histogram`` has one row per non-null ``group`` and ``value`` with its ``count``. ``ranks`` maps
+    ``histogram`` has rows of a non-null ``group`` and ``value`` with a ``count``. ``ranks`` maps
     the size of a group to the wanted ranks, counted from 1 in ascending order. Values are counted
     in blocks of ``block_width`` first, and only the blocks that hold a wanted rank are sorted.
     """
@@ -100,10 +100,10 @@ def values_at_ranks(histogram: DataFrame, ranks: Callable[[Column], Sequence[Col
         .select("group", "block", F.filter("ranks", lambda rank: rank.between(1, F.col("held"))).alias("ranks"))
         .where(F.size("ranks") > 0)
     )
-    through = F.sum("count").over(Window.partitionBy("group", "block").orderBy("value"))
+    so_far = Window.partitionBy("group", "block").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     return (
         blocked.join(wanted, ["group", "block"])
-        .withColumn("through", through)
+        .withColumn("through", F.sum("count").over(so_far))
         .withColumn("rank", F.explode("ranks"))
         .where(F.col("rank").between(F.col("through") - F.col("count") + 1, F.col("through")))
         .select("group", "value")

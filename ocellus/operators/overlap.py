@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import or_zero
@@ -33,7 +33,7 @@ def overlapping_pairs(
 
     A group of up to ``large_group`` items costs a bounded amount per member. Larger ones are kept
     out of the search by a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006): an item that needs
-    k shared groups sets its k - 1 largest aside, since any partner must also meet it in another.
+    k shared groups can set its k - 1 largest aside, since any partner must also meet it in another.
     Those groups are then only looked up for the pairs found. What remains of a large group is
     joined in tiles, so that it is spread over the cluster.
     """
@@ -47,15 +47,10 @@ def overlapping_pairs(
     if largest <= large_group:
         return _count_shared(members, group, needed, large_group).where(F.col("shared") >= needed)
 
-    largest_first = [F.desc("group_size"), *group]
-    ranked = top_per_group(members.where(F.col("group_size") > large_group), ["item"], largest_first, _MAX_SET_ASIDE)
-    set_aside = materialize(ranked.where(F.col("rank") < least_for_item(F.col("size"))).select("item", *group))
+    set_aside = materialize(_groups_to_set_aside(members, group, least_for_item, large_group))
     searched = members.join(set_aside, ["item", *group], "left_anti")
-
-    found = _count_shared(searched, group, needed, large_group)
-    for side in "ab":
-        unseen = set_aside.groupBy(F.col("item").alias(f"item_{side}")).agg(F.count("*").alias(f"unseen_{side}"))
-        found = lookup(found, unseen, f"item_{side}", "left")
+    unseen = set_aside.groupBy("item").agg(F.count("*").alias("unseen"))
+    found = _count_shared(lookup(searched, unseen, "item", "left"), group, needed, large_group)
     at_most = F.col("shared") + or_zero(F.greatest("unseen_a", "unseen_b"))
     candidates = materialize(found.where(at_most >= needed).select(*_PAIR, "shared"))
 
@@ -68,11 +63,25 @@ def overlapping_pairs(
     return parts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared")).where(F.col("shared") >= needed)
 
 
+def _groups_to_set_aside(
+    members: DataFrame, group: Sequence[str], least_for_item: Callable[[Column], Column], large_group: int
+) -> DataFrame:
+    """Each item's largest groups, as many as it can spare, where they outweigh all that it still searches.
+
+    A group set aside costs one lookup for every candidate from the other groups, so only then does it pay.
+    """
+    large = members.where(F.col("group_size") > large_group)
+    ranked = top_per_group(large, ["item"], [F.desc("group_size"), *group], _MAX_SET_ASIDE)
+    spare = ranked.where(F.col("rank") < least_for_item(F.col("size")))
+    reach = members.groupBy("item").agg(F.sum("group_size").alias("reach"))
+    remaining = F.col("reach") - F.sum("group_size").over(Window.partitionBy("item"))
+    weighed = spare.join(reach, "item").withColumn("remaining", remaining)
+    return weighed.where("group_size > remaining").select("item", *group)
+
+
 def _count_shared(members: DataFrame, group: Sequence[str], needed: Column, tile_size: int) -> DataFrame:
-    a, b = (members.withColumnsRenamed({"item": f"item_{side}", "size": f"size_{side}"}) for side in "ab")
-    return (
-        tiled_join(a, b, group, "group_size", tile_size)
-        .where((F.col("item_a") < F.col("item_b")) & (F.least("size_a", "size_b") >= needed))
-        .groupBy(*_PAIR)
-        .agg(F.count("*").alias("shared"))
-    )
+    own_columns = members.drop(*group, "group_size").columns
+    a, b = (members.withColumnsRenamed({column: f"{column}_{side}" for column in own_columns}) for side in "ab")
+    possible = (F.col("item_a") < F.col("item_b")) & (F.least("size_a", "size_b") >= needed)
+    meetings = tiled_join(a, b, group, "group_size", tile_size).where(possible).drop(*group)
+    return meetings.groupBy(*meetings.columns).agg(F.count("*").alias("shared"))

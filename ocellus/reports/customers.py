@@ -70,18 +70,22 @@ def warranty_rollup(spark: SparkSession, source: Source) -> DataFrame:
     number in the period, whatever its unit.
     """
     store = open_store(spark, source)
-    warranties = store["warranty"].select("warr_no", "status", first_number("period", 9).alias("months"))
     details = (
-        lookup(store["buys_details"], warranties, "warr_no")
-        .groupBy(quarter_of("buy_date").alias("quarter"), "status")
-        .agg(F.count("*").alias("purchases"), F.sum("months").alias("months"), F.count("months").alias("measured"))
+        store["buys_details"]
+        .groupBy("warr_no", quarter_of("buy_date").alias("quarter"))
+        .count()
+        .join(store["warranty"], "warr_no")
+        .groupBy("quarter", "status", "period")
+        .agg(F.sum("count").alias("purchases"))
+        .withColumn("months", first_number("period", 9))
     )
+    measured = F.when(F.col("months").isNotNull(), F.col("purchases").cast("decimal(20,0)"))
     rollup = (
         details.withColumn("year_quarter", quarter_label("quarter", " "))
         .rollup("year_quarter", "status")
         .agg(
             F.sum("purchases").alias("warranty_count"),
-            rounded_ratio(F.sum("months"), F.sum("measured")).alias("avg_warranty_months"),
+            rounded_ratio(F.sum(measured * F.col("months")), F.sum(measured)).alias("avg_warranty_months"),
             F.grouping_id().alias("level"),
         )
     )

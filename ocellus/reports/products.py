@@ -32,6 +32,11 @@ def units_per_product(store: Tables) -> DataFrame:
     return store["buys_details"].groupBy("product_id").agg(F.sum("quantity").alias("units"))
 
 
+def monthly_units(purchases: DataFrame) -> DataFrame:
+    """``units`` bought of each product in each ``month``."""
+    return purchases.groupBy("product_id", month_of("buy_date").alias("month")).agg(F.sum("quantity").alias("units"))
+
+
 def brand_profitability(
     spark: SparkSession, source: Source, min_margin: Decimal = Decimal("0.20"), top_n: int | None = None
 ) -> DataFrame:
@@ -131,7 +136,7 @@ def category_sales_cube(
     A totalled dimension shows as null. ``top_n=None`` gives the whole cube.
     """
     sales = _category_sales(open_store(spark, source), contains)
-    details = sales.groupBy("month", "brand").agg(F.sum("quantity").alias("units"))
+    details = sales.groupBy("month", "brand").agg(F.sum("units").alias("units"))
     cube = (
         details.withColumn("year_month", month_label("month"))
         .cube("year_month", "brand")
@@ -146,16 +151,15 @@ def peak_category_months(
 ) -> DataFrame:
     """The months in which a category sold the most units, to plan for peak demand."""
     sales = _category_sales(open_store(spark, source), contains)
-    months = sales.groupBy("month").agg(total("quantity").alias("total_sold"))
+    months = sales.groupBy("month").agg(total("units").alias("total_sold"))
     labelled = months.select(month_label("month").alias("year_month"), "total_sold")
     return labelled.orderBy(F.desc("total_sold"), "year_month").limit(top_n)
 
 
 def _category_sales(store: Tables, contains: str) -> DataFrame:
-    """Purchases of the products whose category holds the given text, in any case."""
+    """Monthly units of the products whose category holds the given text, in any case."""
     products = store["product"].where(F.lower("category").contains(contains.lower()))
-    bought = lookup(store["buys_details"], products, "product_id")
-    return bought.select(month_of("buy_date").alias("month"), "brand", "quantity")
+    return monthly_units(store["buys_details"]).join(products, "product_id")
 
 
 def seasonal_sellouts(spark: SparkSession, source: Source) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from ocellus.session import concurrently
 from ocellus.sources.files import Folder
 
+# Nothing here tells a finished write by Hadoop's marker file, so it need not be written.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _run_folders: dict[str, str] = {}
 
 
@@ -40,7 +43,7 @@ def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark)
-    frame.write.parquet(path, partitionBy=partition_by)
+    frame.write.options(**NO_SUCCESS_MARKER).parquet(path, partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

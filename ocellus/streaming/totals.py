@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ocellus.analytics.inventory import stock_movements
-from ocellus.changes.merge import PURCHASES, merge_purchases
+from ocellus.changes.merge import merge_purchases
 from ocellus.functions.amounts import list_value, money_total, total
 from ocellus.functions.periods import month_label, month_of
-from ocellus.operators.joins import lookup
+from ocellus.model import TABLES
 from ocellus.operators.relational import stack
 from ocellus.sources.exports import Tables
 from ocellus.sources.scratch import materialize
@@ -18,6 +18,7 @@ from ocellus.sources.warehouse import Warehouse, append
 from ocellus.streaming.runner import Writes, not_stored, publish_batches, with_stored
 
 BRAND_MONTH_SALES = "brand_month_sales"
+COUNTED = "counted_quantities"
 PAYMENT_USAGE = "payment_usage"
 PAYMENT_USERS = "payment_users"
 STOCK_LEVELS = "stock_levels"
@@ -28,18 +29,22 @@ LATE_PURCHASES = "late_purchases"
 def track_brand_sales(purchases: DataFrame, store: Tables, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``brand_month_sales``: purchases, units and list revenue, with corrections replacing old values.
 
-    Each batch is merged into the current purchases, and the months that it touches are summed anew.
+    Each batch is merged into ``counted_quantities``, and the months that it touches are summed anew.
     """
 
     def writes_for(batch: DataFrame) -> Writes:
-        months = merge_purchases(warehouse, batch.select("cust_person_id", "product_id", "buy_date", "quantity", "received_at"))
+        quantities = batch.select(*TABLES["buys_details"].key, "quantity", "received_at")
+        months = merge_purchases(warehouse, quantities, COUNTED)
         totals = (
-            lookup(warehouse.read(PURCHASES, months), store["product"], "product_id")
-            .groupBy(month_of("buy_date").alias("month"), "brand")
+            warehouse.read(COUNTED, months)
+            .groupBy("product_id", month_of("buy_date").alias("month"))
+            .agg(F.count("*").alias("purchases"), F.sum("quantity").alias("units"))
+            .join(store["product"], "product_id")
+            .groupBy("month", "brand")
             .agg(
-                F.count("*").alias("purchases"),
-                total("quantity").alias("units"),
-                money_total(list_value()).alias("revenue"),
+                total("purchases").alias("purchases"),
+                total("units").alias("units"),
+                money_total(list_value("units")).alias("revenue"),
             )
             .select(month_label("month").alias("year_month"), "brand", "purchases", "units", "revenue")
         )
