@@ -20,10 +20,8 @@ from ocellus.sources.scratch import materialize
 _VALUE_PER_BLOCK = 1000
 
 
-def _valued_sales(store: Tables, *keys: str) -> DataFrame:
-    """The list ``value`` of staff sales, summed by the given columns."""
-    booked = store["sells_details"].groupBy("product_id", *keys).agg(F.sum("quantity").alias("units"))
-    return lookup(booked, store["product"], "product_id").groupBy(*keys).agg(F.sum(list_value("units")).alias("value"))
+def _sales_value(sales: DataFrame, products: DataFrame, *keys: str) -> DataFrame:
+    return lookup(sales, products, "product_id").groupBy(*keys).agg(F.sum(list_value()).alias("value"))
 
 
 def _reporting_lines(store: Tables) -> DataFrame:
@@ -39,7 +37,7 @@ def staff_target_attainment(spark: SparkSession, source: Source, year: int = 202
     store = open_store(spark, source)
     targets = store["employee"].where("sales_target > 0").select("emp_person_id", "supervisor_emp_person_id", "sales_target")
     daily = (
-        _valued_sales(store, "emp_person_id", "date_sold")
+        _sales_value(store["sells_details"], store["product"], "emp_person_id", "date_sold")
         .where(F.col("date_sold").between(date(year, 1, 1), date(year, 12, 31)))
         .withColumn("so_far", F.sum("value").over(Window.partitionBy("emp_person_id").orderBy("date_sold")))
     )
@@ -104,7 +102,8 @@ def supervisor_chains(spark: SparkSession, source: Source) -> DataFrame:
 def team_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Headcount, payroll and list sales of each employee and everyone below them, at any depth."""
     store = open_store(spark, source)
-    sold = _valued_sales(store, "emp_person_id").withColumnRenamed("emp_person_id", "node")
+    booked = store["sells_details"].groupBy("emp_person_id", "product_id").agg(F.sum("quantity").alias("quantity"))
+    sold = _sales_value(booked, store["product"], "emp_person_id").withColumnRenamed("emp_person_id", "node")
     members = materialize(
         _reporting_lines(store)
         .join(sold, "node", "left")

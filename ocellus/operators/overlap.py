@@ -45,7 +45,8 @@ def overlapping_pairs(
     )
     needed = least_for_pair(F.col("size_a"), F.col("size_b"))
     if largest <= large_group:
-        return _count_shared(members, group, needed, large_group).where(F.col("shared") >= needed)
+        found = _count_shared(members, group, needed, large_group)
+        return found.where(F.col("shared") >= needed).select(*_PAIR, "shared")
 
     set_aside = materialize(_groups_to_set_aside(members, group, least_for_item, large_group))
     searched = members.join(set_aside, ["item", *group], "left_anti")

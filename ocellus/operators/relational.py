@@ -45,24 +45,30 @@ def overall(frame: DataFrame, aggregate: Column) -> Column:
 
 
 def or_placeholder(frame: DataFrame, *values: Any) -> DataFrame:
-    """The frame, or a single row of ``values`` if it is empty."""
-    row = frame.sparkSession.range(1, numPartitions=1).select(*_literals(frame, values))
-    return frame.union(row.where(overall(frame, F.count("*")) == 0))
+    """The rows of a frame, or a single row of ``values`` if it has none.
+
+    Every row is counted twice, under itself and under null. That tells in one pass, and without
+    bringing the rows together, whether there were any.
+    """
+    votes = frame.select(F.explode(F.array(F.struct(*frame.columns), F.lit(None))).alias("row"), F.lit(1).alias("n"))
+    blank = frame.sparkSession.range(1, numPartitions=1).select(F.lit(None), F.lit(0))
+    counted = votes.union(blank).groupBy("row").agg(F.sum("n").alias("n"))
+    copies = F.when(F.col("row").isNotNull(), F.col("n")).when(F.col("n") == 0, 1).cast("int")
+    return counted.select(F.inline(F.array_repeat(F.coalesce("row", _row_of(frame, values)), copies)))
 
 
 def top_or_placeholder(frame: DataFrame, order: Sequence[Column | str], n: int | None, *values: Any) -> DataFrame:
     """The first ``n`` rows in ``order``, or all if ``n`` is None, or a placeholder row if there are none."""
     if n is None:
         return or_placeholder(frame, *values).orderBy(*order)
-    # At most n rows are left, so they can be gathered and tested for emptiness in one pass.
+    # At most n rows are left, so they can be gathered and tested for emptiness without a shuffle.
     gathered = frame.orderBy(*order).limit(n).agg(F.collect_list(F.struct(*frame.columns)).alias("rows"))
-    rows = F.when(F.size("rows") > 0, F.col("rows")).otherwise(F.array(F.struct(*_literals(frame, values))))
+    rows = F.when(F.size("rows") > 0, F.col("rows")).otherwise(F.array(_row_of(frame, values)))
     return gathered.select(F.inline(rows)).orderBy(*order)
 
 
-def _literals(frame: DataFrame, values: Sequence[Any]) -> list[Column]:
-    fields = zip(frame.schema, values, strict=True)
-    return [F.lit(value).cast(field.dataType).alias(field.name) for field, value in fields]
+def _row_of(frame: DataFrame, values: Sequence[Any]) -> Column:
+    return F.struct(*map(F.lit, values)).cast(frame.schema.toNullable())
 
 
 def divide(candidates: DataFrame, pairs: DataFrame, required: DataFrame, key: str, item: str) -> DataFrame:

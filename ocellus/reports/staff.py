@@ -19,15 +19,11 @@ def top_staff_by_quarter(spark: SparkSession, source: Source, top_n: int = 3) ->
     A seller who is not on the staff list takes up a rank but is not shown.
     """
     store = open_store(spark, source)
-    booked = (
-        store["sells_details"]
-        .groupBy(quarter_of("date_sold").alias("quarter"), "emp_person_id", "product_id")
-        .agg(F.sum("quantity").alias("units"))
-    )
+    # Sales per seller, product and quarter are too few to be worth summing before the join.
     totals = (
-        lookup(booked, store["product"], "product_id")
-        .groupBy("quarter", "emp_person_id")
-        .agg(F.sum("units").alias("total_qty"), F.sum(list_value("units")).cast(MONEY_TOTAL).alias("total_value"))
+        lookup(store["sells_details"], store["product"], "product_id")
+        .groupBy(quarter_of("date_sold").alias("quarter"), "emp_person_id")
+        .agg(F.sum("quantity").alias("total_qty"), F.sum(list_value()).cast(MONEY_TOTAL).alias("total_value"))
     )
 
     # Entering each seller in two contests makes both rankings one limit, which Spark applies before
