@@ -95,7 +95,8 @@ def product_purchase_rank(spark: SparkSession, source: Source, iterations: int =
     moves = (
         contents.groupBy(*VISIT)
         .agg(F.count("*").alias("source_count"))
-        .withColumns({"next_date": F.lead("buy_date").over(in_turn), "target_count": F.lead("source_count").over(in_turn)})
+        .withColumn("next_date", F.lead("buy_date").over(in_turn))
+        .withColumn("target_count", F.lead("source_count").over(in_turn))
         .where(F.col("next_date").isNotNull())
     )
     earlier = materialize(lookup(contents, moves, VISIT).drop("buy_date").withColumnRenamed("next_date", "buy_date"))

@@ -99,7 +99,7 @@ def customer_rfm_scores(spark: SparkSession, source: Source, as_of: date = REPOR
     def fifths(size: Column) -> list[Column]:
         return [F.ceil(size * level / SCORE_LEVELS) for level in range(1, SCORE_LEVELS)]
 
-    cuts = values_at_ranks(histogram, fifths, block_width=1000).agg(F.collect_list(F.struct("group", "value")))
+    cuts = values_at_ranks(histogram, fifths, block_width=100).agg(F.collect_list(F.struct("group", "value")))
 
     def score(name: str) -> Column:
         passed = F.filter("cuts", lambda cut: (cut["group"] == name) & (cut["value"] < merits[name]))

@@ -73,7 +73,11 @@ def regional_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
         .join(customer_details(store), "cust_person_id")
     )
     # A customer has one address, so counts of customers can be added up like any other measure.
-    sums = [F.sum("customers").alias("customers"), F.sum("purchases").alias("purchases"), money_total("billed").alias("billed")]
+    sums = [
+        F.sum("customers").alias("customers"),
+        F.sum("purchases").alias("purchases"),
+        money_total("billed").alias("billed"),
+    ]
     cities = buyers.groupBy("state", "city").agg(*sums)
     regions = cities.rollup("state", "city").agg(F.grouping_id().alias("totalled"), *sums)
 
@@ -121,7 +125,7 @@ def payment_mix_by_month(spark: SparkSession, source: Source) -> DataFrame:
     def middle_ranks(size: Column) -> list[Column]:
         return [F.ceil(size / 2), F.floor(size / 2) + 1]
 
-    middles = values_at_ranks(histogram.where(F.col("value").isNotNull()), middle_ranks, block_width=1000)
+    middles = values_at_ranks(histogram.where(F.col("value").isNotNull()), middle_ranks, block_width=25)
     medians = middles.groupBy("group").agg(F.avg("value").cast("double").alias("median_value"))
     mix = histogram.groupBy("group").agg(
         F.sum("count").alias("purchases"), money_total(F.col("value") * F.col("count")).alias("billed")
@@ -205,7 +209,8 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Products with positive list revenue, ranked and classed A, B or C by their cumulative share."""
     earning = _revenue_per_product(open_store(spark, source)).where("revenue > 0")
     blocks = in_blocks(earning.orderBy(F.desc("revenue"), "product_id"))
-    ranked = running_totals(blocks, [], F.col("block"), ["index"], {"revenue_rank": F.lit(1), "so_far": F.col("revenue")})
+    totals = {"revenue_rank": F.lit(1), "so_far": F.col("revenue")}
+    ranked = running_totals(blocks, [], F.col("block"), ["index"], totals)
     ranked = ranked.withColumn("everything", blocks.agg(F.sum("revenue")).scalar())
 
     def earlier_below(share: Decimal) -> Column:

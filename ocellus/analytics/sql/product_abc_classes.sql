@@ -4,7 +4,8 @@ WITH earning AS (
     GROUP BY ALL
     HAVING revenue > 0
 ), ranked AS (
-    SELECT *, row_number() OVER best AS revenue_rank, sum(revenue) OVER best AS so_far, sum(revenue) OVER () AS everything
+    SELECT *, row_number() OVER best AS revenue_rank,
+           sum(revenue) OVER best AS so_far, sum(revenue) OVER () AS everything
     FROM earning
     WINDOW best AS (ORDER BY revenue DESC, product_id)
 )

@@ -35,7 +35,8 @@ def staff_target_attainment(spark: SparkSession, source: Source, year: int = 202
     same supervisor, and equal sales share a rank. Employees without a positive target are left out.
     """
     store = open_store(spark, source)
-    targets = store["employee"].where("sales_target > 0").select("emp_person_id", "supervisor_emp_person_id", "sales_target")
+    staff = store["employee"].select("emp_person_id", "supervisor_emp_person_id", "sales_target")
+    targets = staff.where("sales_target > 0")
     daily = (
         _sales_value(store["sells_details"], store["product"], "emp_person_id", "date_sold")
         .where(F.col("date_sold").between(date(year, 1, 1), date(year, 12, 31)))

@@ -20,17 +20,7 @@ from collections import ChainMap
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ocellus.changes.script import (
-    applied_only,
-    collect_verdicts,
-    counted,
-    flag_existing,
-    happened,
-    pair_inserts,
-    pending_statements,
-    purchase_inserts,
-    script_effects,
-)
+from ocellus.changes.script import pair_inserts, purchase_inserts, script_effects
 from ocellus.changes.statements import (
     ALL_KINDS,
     DELETE_KEYS,
@@ -38,10 +28,15 @@ from ocellus.changes.statements import (
     JOURNAL,
     PAIR,
     PURCHASE,
+    affecting,
+    applied_only,
+    apply_once,
     delete_targets,
-    journal_entries,
+    flag_existing,
+    happened,
     judge_inserts,
     of_kind,
+    store_verdicts,
 )
 from ocellus.changes.updates import PRODUCT_KINDS
 from ocellus.model import PAIR_DETAILS, TABLES
@@ -91,11 +86,14 @@ def replay_change_log(spark: SparkSession, source: Source, output: str | None =
     """
     exports = open_exports(spark, source)
     warehouse = Warehouse(spark, output)
-    if (statements := pending_statements(exports["change_log"], ALL_KINDS, warehouse)) is not None:
+
+    def run(statements: DataFrame) -> tuple[DataFrame, Tables]:
         first_versions = {} if all(name in warehouse for name in TABLES) else clean_exports(spark, exports)
         store = ChainMap(first_versions, warehouse)
         verdicts = judge_log(statements, store)
-        warehouse.publish(first_versions | log_effects(verdicts, store) | journal_entries(verdicts))
+        return verdicts, first_versions | log_effects(verdicts, store)
+
+    apply_once(exports["change_log"], ALL_KINDS, warehouse, run)
     return warehouse[JOURNAL]
 
 
@@ -108,31 +106,41 @@ def judge_log(statements: DataFrame, store: Tables) -> DataFrame:
         flag_existing(of_kind(counting, f"delete_{table}"), store, stored=(table, ["target"])) for table in BLOCKABLE
     )
     lives, ledger, deletes = materialize_all(_with_lives(log), _stored_row_entries(log, counting, store), deletes)
-    first_life = F.col("life") == 0
-    new_pairs = materialize(pair_inserts(lives, store).withColumn("stored", F.col("stored") & first_life))
-    pair_deletes = of_kind(lives, "delete_buys")
+    new_pairs, purchases, pair_deletes = materialize_all(
+        _in_first_life_only(pair_inserts(lives, store), "stored"),
+        _in_first_life_only(purchase_inserts(lives, store), "stored", "has_pair"),
+        _in_first_life_only(flag_existing(of_kind(lives, "delete_buys"), store, has_pair=("buys", PAIR)), "has_pair"),
+    )
 
     removals = _settle_removals(deletes, ledger, new_pairs, pair_deletes)
     pairs = materialize(judge_inserts(_orphan_after(removals, new_pairs), LIFE))
-    added = applied_only(pairs).select(*LIFE, F.col("change_id").alias("pair_added"))
-    has_pair = (F.col("has_pair") & first_life) | happened("pair_added")
-
-    purchases = lookup(purchase_inserts(lives, store), added, LIFE, "left")
-    purchases = lookup(purchases, _first_deletes(log, "warranty"), "warr_no", "left")
-    has_warranty = F.col("warr_no").isNull() | (F.col("has_warranty") & ~happened("removed"))
-    purchases = purchases.withColumns({"stored": F.col("stored") & first_life, "orphaned": ~(has_pair & has_warranty)})
-    ended_lives = lookup(flag_existing(pair_deletes, store, has_pair=("buys", PAIR)), added, LIFE, "left")
-
     parts = [
         pairs,
-        judge_inserts(purchases, [*PURCHASE, "life"]),
-        counted(ended_lives, has_pair.cast("int")),
+        _purchase_verdicts(_with_added_pairs(purchases, pairs), log),
+        affecting(_with_added_pairs(pair_deletes, pairs), F.col("has_pair")),
         _blockable_delete_verdicts(deletes, removals),
         _product_update_verdicts(log, store, removals),
         _bulk_verdicts(counting, ledger),
         *[_plain_delete_verdicts(log, store, table) for table in ("sells", "supplies", "warranty")],
     ]
-    return collect_verdicts(statements, parts)
+    return store_verdicts(statements, parts)
+
+
+def _in_first_life_only(statements: DataFrame, *flags: str) -> DataFrame:
+    """What was stored for a pair at the start is gone after its first delete."""
+    return statements.withColumns({flag: F.col(flag) & (F.col("life") == 0) for flag in flags})
+
+
+def _with_added_pairs(statements: DataFrame, pair_verdicts: DataFrame) -> DataFrame:
+    """Make ``has_pair`` true also where an earlier insert has added the pair in the same life."""
+    added = applied_only(pair_verdicts).select(*LIFE, F.col("change_id").alias("added"))
+    return lookup(statements, added, LIFE, "left").withColumn("has_pair", F.col("has_pair") | happened("added"))
+
+
+def _purchase_verdicts(purchases: DataFrame, log: DataFrame) -> DataFrame:
+    dated = lookup(purchases, _first_deletes(log, "warranty"), "warr_no", "left")
+    has_warranty = F.col("warr_no").isNull() | (F.col("has_warranty") & ~happened("removed"))
+    return judge_inserts(dated.withColumn("orphaned", ~(F.col("has_pair") & has_warranty)), [*PURCHASE, "life"])
 
 
 def _with_lives(log: DataFrame) -> DataFrame:
@@ -198,7 +206,10 @@ def _settle_removals(deletes: DataFrame, ledger: DataFrame, new_pairs: DataFrame
         sound = inserts.where("fault IS NULL AND NOT stored AND NOT orphaned")
         begun = sound.groupBy(*LIFE).agg(*[F.min(column).alias(column) for column in _MOMENT])
         ended = pair_deletes.join(begun, LIFE, "left_semi")
-        entries = [rows.select(sides, *_MOMENT, F.lit(delta).alias("delta")) for rows, delta in ((begun, 1), (ended, -1))]
+        entries = [
+            begun.select(sides, *_MOMENT, F.lit(1).alias("delta")),
+            ended.select(sides, *_MOMENT, F.lit(-1).alias("delta")),
+        ]
         unblocked = _with_balance(requests, stack([ledger, *entries])).where("balance = 0")
         removals, current = materialize_measured(
             unblocked.groupBy(*_ACCOUNT).agg(F.min("change_id").alias("removed")), fingerprint
@@ -211,7 +222,7 @@ def _settle_removals(deletes: DataFrame, ledger: DataFrame, new_pairs: DataFrame
 def _blockable_delete_verdicts(deletes: DataFrame, removals: DataFrame) -> DataFrame:
     succeeds = F.col("change_id").eqNullSafe(F.col("removed"))
     blocked = F.col("stored") & ~succeeds & ~happened("removed")
-    verdicts = counted(lookup(deletes, removals, _ACCOUNT, "left"), succeeds.cast("int"))
+    verdicts = affecting(lookup(deletes, removals, _ACCOUNT, "left"), succeeds)
     return verdicts.withColumn("outcome", F.when(blocked, BLOCKED).otherwise(APPLIED))
 
 
@@ -219,13 +230,13 @@ def _plain_delete_verdicts(log: DataFrame, store: Tables, table: str) -> DataFra
     key = DELETE_KEYS[table]
     deletes = flag_existing(of_kind(log, f"delete_{table}"), store, stored=(table, key))
     dated = lookup(deletes, _first_deletes(log, table), key, "left")
-    return counted(dated, (F.col("stored") & ~happened("removed")).cast("int"))
+    return affecting(dated, F.col("stored") & ~happened("removed"))
 
 
 def _product_update_verdicts(log: DataFrame, store: Tables, removals: DataFrame) -> DataFrame:
     updates = flag_existing(of_kind(log, *PRODUCT_KINDS), store, stored=("product", ["product_id"]))
     dated = _with_removal(updates, removals, "product")
-    return counted(dated, (F.col("stored") & ~happened("product_removed")).cast("int"))
+    return affecting(dated, F.col("stored") & ~happened("product_removed"))
 
 
 def _bulk_verdicts(counting: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -233,7 +244,7 @@ def _bulk_verdicts(counting: DataFrame, ledger: DataFrame) -> DataFrame:
     kinds = ("set_delivery_quantity", "delete_staff_sales")
     emptied = of_kind(counting, "delete_staff_sales").groupBy(*_ACCOUNT).agg(F.min("change_id").alias("emptied"))
     balances = _with_balance(of_kind(counting, *kinds), of_kind(ledger, *kinds))
-    return counted(lookup(balances, emptied, _ACCOUNT, "left"), F.when(~happened("emptied"), F.col("balance")))
+    return affecting(lookup(balances, emptied, _ACCOUNT, "left"), F.when(~happened("emptied"), F.col("balance")))
 
 
 def log_effects(verdicts: DataFrame, store: Tables) -> dict[str, DataFrame]:

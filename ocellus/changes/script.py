@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import ChainMap
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.changes.deletes import without_staff_sales
@@ -15,34 +15,24 @@ from ocellus.changes.statements import (
     PAIR,
     PURCHASE,
     SCRIPT_KINDS,
-    journal_entries,
+    affecting,
+    applied_only,
+    apply_once,
+    flag_existing,
+    happened,
     judge_inserts,
-    not_yet_journalled,
     of_kind,
-    read_statements,
+    store_verdicts,
 )
 from ocellus.changes.updates import DELIVERY_KINDS, PRODUCT_KINDS, with_updates
-from ocellus.functions.amounts import or_zero
-from ocellus.model import TABLES
-from ocellus.operators.joins import flag_matches, keys_found, lookup
-from ocellus.operators.relational import stack
-from ocellus.outcomes import APPLIED
+from ocellus.operators.joins import lookup
 from ocellus.sources.exports import Source, Tables, model_view, open_exports
-from ocellus.sources.scratch import materialize, materialize_measured
+from ocellus.sources.scratch import materialize_all
 from ocellus.sources.warehouse import Warehouse
 
 
-def flag_existing(statements: DataFrame, store: Tables, **flags: tuple[str, list[str]]) -> DataFrame:
-    """For each ``flag=(table, arguments)``, add whether the arguments are a stored key of the table."""
-    flagged = statements
-    for flag, (table, arguments) in flags.items():
-        stored_keys = store[table].select(*TABLES[table].key).toDF(*arguments)
-        flagged = flag_matches(flagged, keys_found(statements.select(*arguments), stored_keys), flag)
-    return flagged
-
-
 def pair_inserts(statements: DataFrame, store: Tables) -> DataFrame:
-    """The ``insert_buys`` statements, with whether the pair is ``stored`` or, as the tables stand, ``orphaned``."""
+    """The ``insert_buys`` statements, with whether their pair is ``stored`` and whether it is ``orphaned``."""
     flagged = flag_existing(
         of_kind(statements, "insert_buys"),
         store,
@@ -64,31 +54,13 @@ def purchase_inserts(statements: DataFrame, store: Tables) -> DataFrame:
     )
 
 
-def happened(change_id: str) -> Column:
-    """Whether the statement named in the given nullable column ran before this one."""
-    return F.coalesce(F.col(change_id) < F.col("change_id"), F.lit(False))
-
-
-def counted(statements: DataFrame, rows: Column) -> DataFrame:
-    """Verdicts for statements that are applied unless they have a fault, each affecting ``rows``."""
-    sound = F.col("fault").isNull()
-    return statements.withColumns(
-        {"outcome": F.coalesce("fault", F.lit(APPLIED)), "rows_affected": or_zero(F.when(sound, rows)).cast("bigint")}
-    )
-
-
-def collect_verdicts(statements: DataFrame, parts: Collection[DataFrame]) -> DataFrame:
-    """Store the verdicts on all kinds as one table of arguments, ``outcome`` and ``rows_affected``."""
-    columns = [*statements.drop("fault").columns, "outcome", "rows_affected"]
-    return materialize(stack(part.select(*columns) for part in parts))
-
-
 def _insert_verdicts(statements: DataFrame, store: Tables) -> list[DataFrame]:
-    pairs = materialize(judge_inserts(pair_inserts(statements, store), PAIR))
-    added = pairs.where(F.col("outcome") == APPLIED).select(*PAIR, F.col("change_id").alias("pair_added"))
+    pairs, purchases = materialize_all(
+        judge_inserts(pair_inserts(statements, store), PAIR), purchase_inserts(statements, store)
+    )
+    added = applied_only(pairs).select(*PAIR, F.col("change_id").alias("pair_added"))
     has_parents = (F.col("has_pair") | happened("pair_added")) & (F.col("has_warranty") | F.col("warr_no").isNull())
-    purchases = lookup(purchase_inserts(statements, store), added, PAIR, "left").withColumn("orphaned", ~has_parents)
-    return [pairs, judge_inserts(purchases, PURCHASE)]
+    return [pairs, judge_inserts(lookup(purchases, added, PAIR, "left").withColumn("orphaned", ~has_parents), PURCHASE)]
 
 
 def _other_verdicts(statements: DataFrame, store: Tables) -> list[DataFrame]:
@@ -99,9 +71,9 @@ def _other_verdicts(statements: DataFrame, store: Tables) -> list[DataFrame]:
     firsts = of_kind(statements, "delete_staff_sales").groupBy("person_id").agg(F.min("change_id").alias("first"))
     deletes = with_matches(["delete_staff_sales"], "person_id", "sells_details", "emp_person_id")
     return [
-        counted(with_matches(PRODUCT_KINDS, "product_id", "product", "product_id"), F.col("matches")),
-        counted(with_matches(DELIVERY_KINDS, "product_id", "supplies_details", "product_id"), F.col("matches")),
-        counted(lookup(deletes, firsts, "person_id", "left"), F.when(~happened("first"), F.col("matches"))),
+        affecting(with_matches(PRODUCT_KINDS, "product_id", "product", "product_id"), F.col("matches")),
+        affecting(with_matches(DELIVERY_KINDS, "product_id", "supplies_details", "product_id"), F.col("matches")),
+        affecting(lookup(deletes, firsts, "person_id", "left"), F.when(~happened("first"), F.col("matches"))),
     ]
 
 
@@ -140,33 +112,28 @@ def script_effects(
 
 def judge_script(statements: DataFrame, store: Tables) -> DataFrame:
     """The ``outcome`` and ``rows_affected`` of each statement, as if they ran in ``change_id`` order."""
-    return collect_verdicts(statements, _insert_verdicts(statements, store) + _other_verdicts(statements, store))
-
-
-def pending_statements(change_log: DataFrame, kinds: Collection[str], warehouse: Warehouse) -> DataFrame | None:
-    """The statements still to be judged, or None if an earlier run has left nothing to do."""
-    statements, count = materialize_measured(not_yet_journalled(read_statements(change_log, kinds), warehouse), F.count("*"))
-    return statements if count or JOURNAL not in warehouse else None
-
-
-def applied_only(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where(F.col("outcome") == APPLIED)
+    return store_verdicts(statements, _insert_verdicts(statements, store) + _other_verdicts(statements, store))
 
 
 def change_model_tables(warehouse: Warehouse, change_log: DataFrame) -> None:
     """Apply the script to the model tables of a warehouse."""
-    if (statements := pending_statements(change_log, SCRIPT_KINDS, warehouse)) is not None:
+
+    def run(statements: DataFrame) -> tuple[DataFrame, Tables]:
         verdicts = judge_script(statements, warehouse)
-        warehouse.publish(script_effects(warehouse, applied_only(verdicts)) | journal_entries(verdicts))
+        return verdicts, script_effects(warehouse, applied_only(verdicts))
+
+    apply_once(change_log, SCRIPT_KINDS, warehouse, run)
 
 
 def change_exports(warehouse: Warehouse, exports: Tables) -> Tables:
     """Apply the script to the exports, or to the versions of them that the warehouse already holds."""
     current = ChainMap(warehouse, exports)
-    if (statements := pending_statements(exports["change_log"], SCRIPT_KINDS, warehouse)) is not None:
+
+    def run(statements: DataFrame) -> tuple[DataFrame, Tables]:
         verdicts = judge_script(statements, model_view(current))
-        changed = script_effects(current, applied_only(verdicts), pairs="product_links", products="products")
-        warehouse.publish(changed | journal_entries(verdicts))
+        return verdicts, script_effects(current, applied_only(verdicts), pairs="product_links", products="products")
+
+    apply_once(exports["change_log"], SCRIPT_KINDS, warehouse, run)
     return current
 
 
@@ -188,7 +155,10 @@ def insert_purchases(spark: SparkSession, source: Source, output: str | None = N
     """
     warehouse = Warehouse(spark, output)
     current = ChainMap(warehouse, open_exports(spark, source))
-    if (statements := pending_statements(current["change_log"], INSERT_KEYS, warehouse)) is not None:
-        verdicts = collect_verdicts(statements, _insert_verdicts(statements, model_view(current)))
-        warehouse.publish(_insert_effects(current, applied_only(verdicts), "product_links") | journal_entries(verdicts))
+
+    def run(statements: DataFrame) -> tuple[DataFrame, Tables]:
+        verdicts = store_verdicts(statements, _insert_verdicts(statements, model_view(current)))
+        return verdicts, _insert_effects(current, applied_only(verdicts), "product_links")
+
+    apply_once(current["change_log"], INSERT_KEYS, warehouse, run)
     return warehouse["buys_details"]

@@ -20,7 +20,8 @@ WITH judged AS (
 SELECT person_id, outcome,
        coalesce(len(contacts), 0) AS contacts_deleted,
        coalesce(is_customer::BIGINT + is_employee::BIGINT + g.is_optometrist::BIGINT, 0) AS roles_deleted,
-       (SELECT count(*) FROM prescriptions WHERE g.is_customer AND cust_person_id = g.person_id) AS prescriptions_deleted,
+       (SELECT count(*) FROM prescriptions WHERE g.is_customer AND cust_person_id = g.person_id)
+           AS prescriptions_deleted,
        (SELECT count(*) FROM kept_prescriptions WHERE g.is_optometrist AND opti_emp_person_id = g.person_id)
            AS prescriptions_cleared,
        (SELECT count(*) FROM kept_employees WHERE g.is_employee AND supervisor_emp_person_id = g.person_id)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ocellus.functions.amounts import or_zero
 from ocellus.functions.fields import any_null, any_of, exceeds_limit
 from ocellus.functions.text import null_if_empty
 from ocellus.model import TABLES
-from ocellus.operators.joins import lookup
+from ocellus.operators.joins import flag_matches, keys_found, lookup
+from ocellus.operators.relational import stack
 from ocellus.outcomes import APPLIED, BAD_VALUE, DUPLICATE_KEY, NULL_KEY, ORPHAN
-from ocellus.sources.warehouse import Warehouse, Write, append
+from ocellus.sources.exports import Tables
+from ocellus.sources.scratch import materialize, materialize_measured, scratch_scope
+from ocellus.sources.warehouse import Warehouse, append
 
 JOURNAL = "change_journal"
 QUARANTINE = "change_quarantine"
@@ -94,15 +98,54 @@ def judge_inserts(inserts: DataFrame, key: Sequence[str]) -> DataFrame:
     return judged.withColumn("rows_affected", (F.col("outcome") == APPLIED).cast("bigint"))
 
 
-def not_yet_journalled(statements: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The statements that no earlier run against this warehouse has applied or rejected."""
-    return statements.join(warehouse[JOURNAL], "change_id", "left_anti") if JOURNAL in warehouse else statements
+def happened(change_id: str) -> Column:
+    """Whether the statement named in the given nullable column ran before this one."""
+    return F.expr(f"coalesce({change_id} < change_id, false)")
 
 
-def journal_entries(verdicts: DataFrame) -> dict[str, Write]:
-    """Additions to the journal and the quarantine, to be published with the tables that they explain."""
-    rejected = verdicts.where(F.col("outcome") != APPLIED).drop("rows_affected")
-    return {
-        JOURNAL: append(verdicts.select("change_id", "kind", "outcome", "rows_affected")),
-        QUARANTINE: append(rejected),
-    }
+def flag_existing(statements: DataFrame, store: Tables, **flags: tuple[str, list[str]]) -> DataFrame:
+    """For each ``flag=(table, arguments)``, add whether the arguments are a stored key of the table."""
+    flagged = statements
+    for flag, (table, arguments) in flags.items():
+        stored_keys = store[table].select(*TABLES[table].key).toDF(*arguments)
+        flagged = flag_matches(flagged, keys_found(statements.select(*arguments), stored_keys), flag)
+    return flagged
+
+
+def affecting(statements: DataFrame, rows: Column) -> DataFrame:
+    """Verdicts for statements that are applied unless they have a fault, each affecting so many ``rows``."""
+    affected = or_zero(F.when(F.col("fault").isNull(), rows.cast("bigint")))
+    return statements.withColumns({"outcome": F.coalesce("fault", F.lit(APPLIED)), "rows_affected": affected})
+
+
+def store_verdicts(statements: DataFrame, parts: Collection[DataFrame]) -> DataFrame:
+    """The verdicts on all kinds as one stored table of arguments, ``outcome`` and ``rows_affected``."""
+    columns = [*statements.drop("fault").columns, "outcome", "rows_affected"]
+    return materialize(stack(part.selectExpr(*columns) for part in parts))
+
+
+def applied_only(verdicts: DataFrame) -> DataFrame:
+    return verdicts.where(F.col("outcome") == APPLIED)
+
+
+def apply_once(
+    change_log: DataFrame,
+    kinds: Collection[str],
+    warehouse: Warehouse,
+    run: Callable[[DataFrame], tuple[DataFrame, Tables]],
+) -> None:
+    """Give ``run`` the statements that the warehouse's journal lacks, and publish what it returns.
+
+    ``run`` returns the verdicts and the changed tables. The journal and the quarantine grow in the
+    same commit as the tables change, so no failure can get a statement applied twice.
+    """
+    statements = read_statements(change_log, kinds)
+    if JOURNAL in warehouse:
+        statements = statements.join(warehouse[JOURNAL], "change_id", "left_anti")
+    with scratch_scope(warehouse.spark):
+        statements, pending = materialize_measured(statements, F.count("*"))
+        if pending or JOURNAL not in warehouse:
+            verdicts, changed = run(statements)
+            entries = verdicts.select("change_id", "kind", "outcome", "rows_affected")
+            rejected = verdicts.where(F.col("outcome") != APPLIED).drop("rows_affected")
+            warehouse.publish({**changed, JOURNAL: append(entries), QUARANTINE: append(rejected)})

@@ -29,7 +29,7 @@ DELIVERY_KINDS = ("set_delivery_quantity",)
 def last_updates(statements: DataFrame, kinds: Collection[str]) -> DataFrame:
     """Per product and for each kind, a struct of the last statement's ``change_id`` and ``value``."""
     latest = [
-        F.max(F.when(F.col("kind") == kind, F.struct("change_id", F.col(ASSIGNMENTS[kind][1]).alias("value")))).alias(kind)
+        F.expr(f"max(if(kind = '{kind}', struct(change_id, {ASSIGNMENTS[kind][1]} AS value), NULL)) AS {kind}")
         for kind in kinds
     ]
     return of_kind(statements, *kinds).groupBy("product_id").agg(*latest)
@@ -75,7 +75,9 @@ def product_price_history(spark: SparkSession, source: Source) -> DataFrame:
     """
     exports = open_exports(spark, source)
     stored = exports["products"].select("product_id", "price")
-    statements = read_statements(exports["change_log"], ["set_price"]).select("product_id", "change_id", "changed_at", "amount")
+    statements = read_statements(exports["change_log"], ["set_price"]).select(
+        "product_id", "change_id", "changed_at", "amount"
+    )
     in_turn = with_previous(lookup(statements, stored, "product_id"), ["product_id"], ["change_id"], ["amount"])
     in_force = F.nvl2("previous", "previous.amount", "price")
     changes = materialize(in_turn.where(~F.col("amount").eqNullSafe(in_force)))

@@ -42,6 +42,10 @@ def _is_job(member: object) -> bool:
     return required == ["spark", "source"] and signature.return_annotation == "DataFrame"
 
 
+def _help(text: str) -> str:
+    return text.replace("%", "%%")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ocellus", description=ocellus.__doc__)
     commands = parser.add_subparsers(title="jobs", required=True, metavar="job")
@@ -49,7 +53,7 @@ def _parser() -> ArgumentParser:
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
-            help=about.splitlines()[0].replace("%", "%%"),
+            help=_help(about.splitlines()[0]),
             description=about,
             formatter_class=RawDescriptionHelpFormatter,
         )
@@ -60,7 +64,7 @@ def _parser() -> ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             if reader := _READERS.get(parameter.annotation):
                 option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, type=reader, default=SUPPRESS, help=f"default: {parameter.default}".replace("%", "%%"))
+                command.add_argument(option, type=reader, default=SUPPRESS, help=_help(f"default: {parameter.default}"))
     return parser
 
 

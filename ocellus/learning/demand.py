@@ -58,7 +58,8 @@ def demand_forecast(
     )
     errors = forecasts.groupBy("month_start").agg(
         F.sum("actual_units").alias("actual_units"),
-        *[F.sum(F.abs(F.col(f"{kind}_units") - F.col("actual_units"))).alias(f"{kind}_error") for kind in ("baseline", "forecast")],
+        F.sum(F.abs(F.col("baseline_units") - F.col("actual_units"))).alias("baseline_error"),
+        F.sum(F.abs(F.col("forecast_units") - F.col("actual_units"))).alias("forecast_error"),
     )
     warehouse.publish({"demand_forecasts": forecasts, "demand_errors": errors})
     return warehouse["demand_forecasts"]

@@ -43,7 +43,8 @@ def list_price_model(
     )
 
     warehouse = Warehouse(spark, output)
-    model = save_model(Pipeline(stages=[hasher(PRODUCT_ATTRIBUTES), regression]).fit(examples), warehouse, "price_model")
+    fitted = Pipeline(stages=[hasher(PRODUCT_ATTRIBUTES), regression]).fit(examples)
+    model = save_model(fitted, warehouse, "price_model")
     scored = model.transform(products).withColumn("suggested_price", F.exp("prediction"))
     warehouse.publish({"suggested_prices": scored.select("product_id", "price", "held_out", "suggested_price")})
 

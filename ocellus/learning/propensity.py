@@ -47,7 +47,8 @@ def warranty_claim_model(
         .select("warr_no", "buy_date", is_claimed().alias("claimed"), *inputs),
         F.count_if(earlier),
     )
-    examples = warranties.where(earlier).groupBy(*inputs, F.col("claimed").alias("label")).agg(F.count("*").alias("weight"))
+    alike = warranties.where(earlier).groupBy(*inputs, F.col("claimed").alias("label"))
+    examples = alike.agg(F.count("*").alias("weight"))
 
     warehouse = Warehouse(spark, output)
     fitted = fit_classifier(materialize(examples), inputs, CLAIM_PRIOR_PRECISION / (training_size + 1))

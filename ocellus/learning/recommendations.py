@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ocellus.functions.amounts import or_zero, ratio
+from ocellus.functions.amounts import ratio
 from ocellus.learning.training import categories
 from ocellus.operators.joins import flag_matches, lookup, shuffle_partitions
 from ocellus.operators.ordered import with_position
@@ -28,7 +28,7 @@ OPENNESS_RANGE = (0.1, 1000.0)
 
 _BUYER = "cust_person_id"
 _PAIR = [_BUYER, "product_id"]
-_PLACES_PER_TASK = 10_000
+_PLACES_PER_RUN = 10_000
 
 
 def product_recommendations(
@@ -50,22 +50,22 @@ def product_recommendations(
     popularity, tastes = warehouse["product_popularity"], warehouse["brand_tastes"]
     buyers = tastes.groupBy(_BUYER).agg(F.sum("owned").alias("owned"))
 
-    # However the owned products fall, ``top_n`` others are among the first ``owned + top_n`` of a list.
-    def unowned_leaders(readers: DataFrame, place: str) -> DataFrame:
-        listed = popularity.select(F.col(place).alias("place"), "product_id", "overall_place", "brand_share", "pull")
-        return lookup(_places(readers, top_n), listed, "place").join(history, _PAIR, "left_anti")
+    whole_catalogue = buyers.withColumn("first_place", F.lit(1))
+    popular = materialize(_unowned_leaders(whole_catalogue, popularity, "overall_place", history, top_n))
+    unfamiliar = popular.join(tastes, [_BUYER, "brand"], "left_anti").withColumn("score", F.col("pull"))
 
-    popular = materialize(unowned_leaders(buyers.withColumn("first_place", F.lit(1)), "overall_place").drop("owned"))
-    brand_starts = popularity.groupBy("brand").agg(F.min("brand_place").alias("first_place"))
-    familiar = unowned_leaders(lookup(tastes, brand_starts, "brand"), "brand_place")
-    appeal = or_zero("owned") * F.col("brand_share") + F.col("pull")
-    candidates = stack([popular, familiar]).groupBy(*_PAIR).agg(F.max(appeal).alias("appeal"))
-    lists = top_per_group(candidates, [_BUYER], [F.desc("appeal"), "product_id"], top_n, "list_position")
-    warehouse.publish({"recommendations": lists.selectExpr(_BUYER, "list_position", "product_id", "appeal AS score")})
+    own_brands = lookup(tastes, popularity.groupBy("brand").agg(F.min("brand_place").alias("first_place")), "brand")
+    familiar = _unowned_leaders(own_brands, popularity, "brand_place", history, top_n).withColumn(
+        "score", F.col("owned") * F.col("brand_share") + F.col("pull")
+    )
+    order = [F.desc("score"), "product_id"]
+    lists = top_per_group(stack([familiar, unfamiliar]), [_BUYER], order, top_n, "list_position")
+    warehouse.publish({"recommendations": lists.select(_BUYER, "list_position", "product_id", "score")})
 
     later = bought.where(F.col("first_bought") >= cut).select(*_PAIR)
     answers = lookup(lookup(later, buyers, _BUYER, "left_semi"), popularity, "product_id", "left_semi")
-    methods = {"model": warehouse["recommendations"], "popularity": top_per_group(popular, [_BUYER], ["overall_place"], top_n)}
+    baseline = top_per_group(popular, [_BUYER], ["overall_place"], top_n)
+    methods = {"model": warehouse["recommendations"], "popularity": baseline}
     warehouse.publish({"recommendation_evaluation": _hit_rates(answers, methods)})
     return warehouse["recommendations"]
 
@@ -102,13 +102,20 @@ def _openness(tastes: DataFrame, brands: DataFrame) -> float:
     return min(max((1 - loyalty) / (loyalty - by_chance), least), most)
 
 
-def _places(readers: DataFrame, top_n: int) -> DataFrame:
-    """Each row once per ``place`` of the ``owned + top_n`` from its ``first_place``, long runs spread over tasks."""
+def _unowned_leaders(
+    readers: DataFrame, popularity: DataFrame, place: str, history: DataFrame, top_n: int
+) -> DataFrame:
+    """For each buyer and list, the products at its head that the buyer does not own.
+
+    A list starts at ``first_place``. Wherever the buyer's ``owned`` products stand in it, ``top_n``
+    others are among its first ``owned + top_n``. Long heads are read in runs, by several tasks.
+    """
     last = F.col("first_place") + F.col("owned") + top_n - 1
-    runs = readers.withColumn("start", F.explode(F.sequence("first_place", last, F.lit(_PLACES_PER_TASK))))
-    places = F.sequence("start", F.least(F.col("start") + _PLACES_PER_TASK - 1, last))
-    spread = runs.repartition(shuffle_partitions(runs), _BUYER, "start")
-    return spread.select(_BUYER, "owned", F.explode(places).alias("place"))
+    starts = F.posexplode(F.sequence("first_place", last, F.lit(_PLACES_PER_RUN))).alias("run", "start")
+    runs = readers.select("*", starts).repartition(shuffle_partitions(readers), _BUYER, "run")
+    places = F.explode(F.sequence("start", F.least(F.col("start") + _PLACES_PER_RUN - 1, last)))
+    leaders = lookup(runs.select(_BUYER, "owned", places.alias(place)), popularity, place)
+    return leaders.join(history, _PAIR, "left_anti")
 
 
 def _hit_rates(answers: DataFrame, methods: dict[str, DataFrame]) -> DataFrame:
@@ -116,4 +123,5 @@ def _hit_rates(answers: DataFrame, methods: dict[str, DataFrame]) -> DataFrame:
     for name, lists in methods.items():
         answers = flag_matches(answers, lists.select(*_PAIR), name)
     buyers = answers.groupBy(_BUYER).agg(*[F.bool_or(name).cast("int").alias(name) for name in methods])
-    return buyers.agg(F.count("*").alias("testable_buyers"), *[F.avg(name).alias(f"{name}_hit_rate") for name in methods])
+    rates = [F.avg(name).alias(f"{name}_hit_rate") for name in methods]
+    return buyers.agg(F.count("*").alias("testable_buyers"), *rates)

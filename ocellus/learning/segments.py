@@ -47,14 +47,16 @@ def customer_segments(
         ]
     ).fit(customers)
     points = materialize(scaling.transform(customers).select("features"))
-    fits = concurrently(spark, lambda seed: KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points), range(attempts))
+    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01) for seed in range(attempts)]
+    fits = concurrently(spark, lambda k_means: k_means.fit(points), starts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     warehouse = Warehouse(spark, output)
     model = save_model(PipelineModel([*scaling.stages, best]), warehouse, "segment_model")
     assigned = model.transform(customers).select(*customers.columns, F.col("prediction").alias("segment"))
     profiles = assigned.groupBy("segment").agg(
-        F.count("*").alias("customers"), *[F.avg(measure).cast("double").alias(f"mean_{measure}") for measure in MEASURES]
+        F.count("*").alias("customers"),
+        *[F.avg(measure).cast("double").alias(f"mean_{measure}") for measure in MEASURES],
     )
     warehouse.publish({"customer_segments": assigned, "segment_profiles": profiles})
     return warehouse["customer_segments"]

@@ -53,7 +53,8 @@ def oversold_months(spark: SparkSession, source: Source) -> DataFrame:
         months = store[table].groupBy("product_id", month_of(day).alias("month_start"))
         return months.agg(total("quantity").alias(units))
 
-    bought, arrived = monthly("buys_details", "buy_date", "sold"), monthly("supplies_details", "supply_date", "supplied")
+    bought = monthly("buys_details", "buy_date", "sold")
+    arrived = monthly("supplies_details", "supply_date", "supplied")
     return bought.join(arrived, ["product_id", "month_start"]).where("sold > supplied")
 
 

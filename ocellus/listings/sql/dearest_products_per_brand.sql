@@ -1,4 +1,5 @@
-SELECT brand, product_id, price, row_number() OVER (PARTITION BY brand ORDER BY price DESC, product_id)::INT AS price_rank
+SELECT brand, product_id, price,
+       row_number() OVER (PARTITION BY brand ORDER BY price DESC, product_id)::INT AS price_rank
 FROM products
 WHERE price > 0
 QUALIFY price_rank <= 3

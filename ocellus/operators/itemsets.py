@@ -21,9 +21,14 @@ def frequent_itemsets(memberships: DataFrame, min_count: int) -> DataFrame:
     # rarest first, what is left of a basket consists of common items and often equals another's.
     counts = memberships.groupBy("item").count().where(F.col("count") >= min_count)
     codes = materialize(counts.select("item", F.row_number().over(Window.orderBy("count", "item")).alias("code")))
-    baskets = lookup(memberships, codes, "item").groupBy("basket").agg(F.sort_array(F.collect_list("code")).alias("rest"))
+    baskets = (
+        lookup(memberships, codes, "item")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_list("code")).alias("rest"))
+        .selectExpr("CAST(array() AS array<int>) AS codes", "rest", "1 AS count")
+    )
 
-    growing = materialize(_merged(_extended(baskets.selectExpr("CAST(array() AS array<int>) AS codes", "rest", "1 AS count"))))
+    growing = materialize(_merged(_extended(baskets)))
     levels = []
     while True:
         extended = _extended(growing)
@@ -36,7 +41,8 @@ def frequent_itemsets(memberships: DataFrame, min_count: int) -> DataFrame:
         growing = materialize(_merged(lookup(extended, frequent, "codes", "left_semi")))
 
     members = stack(levels).select("codes", "count", F.explode("codes").alias("code"))
-    named = lookup(members, codes, "code").groupBy("codes", "count").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    named = lookup(members, codes, "code").groupBy("codes", "count").agg(items)
     return named.select("items", "count")
 
 

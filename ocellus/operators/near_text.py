@@ -36,7 +36,9 @@ def near_text_pairs(rows: DataFrame, block: Sequence[str], tile_size: int = 1024
     rows = materialize(lookup(rows, crowded, block).select(F.struct(*block).alias("block"), "text", "record"))
     texts = rows.groupBy("block", "text").agg(F.count("*").alias("copies"))
 
-    repeated = texts.where("copies > 1").selectExpr("block", "text AS text_a", "text AS text_b", "copies", "0 AS distance")
+    repeated = texts.where("copies > 1").selectExpr(
+        "block", "text AS text_a", "text AS text_b", "copies", "0 AS distance"
+    )
     text_pairs = materialize(stack([repeated, _near_distinct_texts(texts, tile_size)]))
 
     def records(side: str) -> DataFrame:

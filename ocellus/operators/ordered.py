@@ -102,7 +102,7 @@ def values_at_ranks(histogram: DataFrame, ranks: Callable[[Column], Sequence[Col
     )
     so_far = Window.partitionBy("group", "block").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        blocked.join(wanted, ["group", "block"])
+        blocked.join(materialize(wanted), ["group", "block"])
         .withColumn("through", F.sum("count").over(so_far))
         .withColumn("rank", F.explode("ranks"))
         .where(F.col("rank").between(F.col("through") - F.col("count") + 1, F.col("through")))

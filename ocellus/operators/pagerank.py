@@ -68,7 +68,7 @@ def pagerank(
             spread_evenly = (1 - damping * passed_on) / node_count
             received = _received(scores, placed, inlets, outlets, step)
             scores, passed_on = materialize_measured(
-                received.selectExpr("node", "out_weight", "shards", f"{spread_evenly!r}D + {damping!r}D * flow AS score"),
+                received.withColumn("score", spread_evenly + damping * F.col("flow")).drop("flow"),
                 F.expr("sum(if(out_weight > 0, score, 0))"),
             )
     finally:

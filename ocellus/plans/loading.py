@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ocellus.outcomes import BAD_SHAPE, BAD_VALUE, DUPLICATE_KEY, LOADED, NULL_K
 from ocellus.session import concurrently
 from ocellus.sources.exports import Source, Tables, open_exports
 from ocellus.sources.literals import literal_rows
-from ocellus.sources.scratch import materialize
+from ocellus.sources.scratch import materialize, scratch_scope
 from ocellus.sources.warehouse import Warehouse, append
 
 QUARANTINE = "load_quarantine"
@@ -48,23 +50,25 @@ def load_tables(raw: DataFrame, warehouse: Warehouse) -> None:
     pending = [step for step in (BAD_SHAPE, *TABLES) if _done_note(step) not in warehouse.notes]
     if not pending:
         return
-    # One pass sorts the rows by table, so that each table then reads only its own.
-    routed = materialize(_routed(raw).where(F.col("step").isin(pending)), partition_by="step")
-
-    def load(step: str) -> None:
-        rows = routed.where(F.col("step") == step)
-        if step == BAD_SHAPE:
-            judged, tables = rows.withColumn("outcome", F.lit(BAD_SHAPE)), {}
-        else:
-            judged = _judge(rows, TABLES[step], warehouse)
-            tables = {step: judged.where(F.col("outcome").isNull()).select(*TABLES[step].columns)}
-        rejected = judged.where(F.col("outcome").isNotNull()).select(*_REJECTED_COLUMNS)
-        warehouse.publish({**tables, QUARANTINE: append(rejected)}, {_done_note(step): True})
-
     levels = [[table.name for table in level] for level in dependency_levels()]
     levels[0].append(BAD_SHAPE)
-    for level in levels:
-        concurrently(warehouse.spark, load, [step for step in level if step in pending])
+    with scratch_scope(warehouse.spark):
+        # One pass sorts the rows by table, so that each table then reads only its own.
+        routed = materialize(_routed(raw).where(F.col("step").isin(pending)), partition_by="step")
+        for level in levels:
+            steps = [step for step in level if step in pending]
+            concurrently(warehouse.spark, partial(_load_step, routed, warehouse), steps)
+
+
+def _load_step(routed: DataFrame, warehouse: Warehouse, step: str) -> None:
+    rows = routed.where(F.col("step") == step)
+    if step == BAD_SHAPE:
+        judged, tables = rows.withColumn("outcome", F.lit(BAD_SHAPE)), {}
+    else:
+        judged = _judge(rows, TABLES[step], warehouse)
+        tables = {step: judged.where(F.col("outcome").isNull()).select(*TABLES[step].columns)}
+    rejected = judged.where(F.col("outcome").isNotNull()).select(*_REJECTED_COLUMNS)
+    warehouse.publish({**tables, QUARANTINE: append(rejected)}, {_done_note(step): True})
 
 
 def _done_note(step: str) -> str:

@@ -1,7 +1,7 @@
 WITH links AS (
     SELECT link, product_id, if(link = 'supplies', supplier_id, person_id) AS party_id, party
     FROM product_links
-    JOIN (VALUES ('buys', 'customer'), ('sells', 'employee'), ('supplies', 'supplier')) AS kinds (link, party) USING (link)
+    JOIN (VALUES ('buys', 'customer'), ('sells', 'employee'), ('supplies', 'supplier')) kinds (link, party) USING (link)
 ), present (parent_table, key_text) AS (
     SELECT 'warranty', warr_no FROM warranties
     UNION ALL SELECT 'person', person_id FROM persons

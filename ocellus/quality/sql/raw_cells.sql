@@ -30,7 +30,7 @@ SELECT row_no, table_name, split_part(spec, ':', 1) AS column_name, split_part(s
        place, place <= key_size AS in_key, raw_value, nullif(raw_value, '') AS value,
        CASE WHEN value IS NULL THEN NULL
             WHEN kind = 'date' THEN
-                if(regexp_full_match(value, '\d{4}-\d\d-\d\d') AND value >= '0001' AND try_cast(value AS DATE) IS NOT NULL,
+                if(regexp_full_match(value, '\d{4}-\d\d-\d\d') AND try_cast(value AS DATE) >= '0001-01-01',
                    NULL, 'not_a_date')
             WHEN kind NOT IN ('id', 'qty', 'money') THEN if(length(value) > try_cast(kind AS INT), 'too_long', NULL)
             WHEN NOT regexp_full_match(value, '[+-]?\d+(\.\d+)?') THEN 'not_a_number'

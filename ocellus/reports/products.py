@@ -21,7 +21,6 @@ from ocellus.functions.periods import (
     season_name,
     season_number,
 )
-from ocellus.operators.joins import lookup
 from ocellus.operators.relational import overall, stack, top_or_placeholder, top_per_group
 from ocellus.reports import NO_DATA
 from ocellus.sources.exports import Source, Tables, open_store

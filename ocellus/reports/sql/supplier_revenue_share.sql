@@ -1,5 +1,5 @@
 WITH credited AS (
-    SELECT supplier_id, name, sum(quantity * price) AS supplier_revenue, sum(sum(quantity * price)) OVER () AS everything
+    SELECT supplier_id, name, sum(quantity * price) AS supplier_revenue, sum(supplier_revenue) OVER () AS everything
     FROM (SELECT DISTINCT supplier_id, product_id FROM product_links WHERE link = 'supplies')
     JOIN suppliers USING (supplier_id)
     JOIN products USING (product_id)

@@ -5,7 +5,8 @@ WITH covered AS (
     FROM buys_details JOIN warranties USING (warr_no)
 ), result AS (
     SELECT year_quarter, status, count(*) AS warranty_count,
-           ((200 * sum(months) + count(months)) // (2 * nullif(count(months), 0)))::BIGINT * 0.01 AS avg_warranty_months,
+           ((200 * sum(months) + count(months)) // (2 * nullif(count(months), 0)))::BIGINT * 0.01
+               AS avg_warranty_months,
            grouping(status) AS level
     FROM covered
     GROUP BY ROLLUP (year_quarter, status)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -53,9 +55,19 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.uri}/{name}")
 
-    def create_temporary_subfolder(self, prefix: str) -> str:
+    def subfolder_until_exit(self, prefix: str) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""
         name = f"{prefix}-{uuid4().hex}"
         self._fs.mkdirs(self._path(name))
         self._fs.deleteOnExit(self._path(name))
         return f"{self.uri}/{name}"
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """A new, uniquely named subfolder that is removed when the block ends."""
+        name = uuid4().hex
+        self._fs.mkdirs(self._path(name))
+        try:
+            yield f"{self.uri}/{name}"
+        finally:
+            self._fs.delete(self._path(name), True)

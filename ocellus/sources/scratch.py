@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
@@ -16,6 +19,7 @@ from ocellus.sources.files import Folder
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _run_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,11 +33,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path in this application's own part of the shared folder, gone when it ends."""
+    """An unused path in this application's own part of the shared folder.
+
+    It is removed at the end of the enclosing ``scratch_scope``, or else when the application ends.
+    """
+    return f"{_scope.get() or _run_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends. No frame over them may outlive it."""
+    with Folder(spark, _run_folder(spark)).temporary_subfolder() as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
+def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _run_folders:
-        _run_folders[shared] = Folder(spark, shared).create_temporary_subfolder("ocellus")
-    return f"{_run_folders[shared]}/{uuid4().hex}"
+        _run_folders[shared] = Folder(spark, shared).subfolder_until_exit("ocellus")
+    return _run_folders[shared]
 
 
 def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -124,6 +124,17 @@ class Warehouse(Tables):
             entries = {name: self._entry(name, writes[name], pieces) for name, pieces in zip(writes, written)}
             self._commit(entries, notes or {})
 
+    def compact(self, name: str) -> None:
+        """Rewrite each partition of a Parquet table that appends have left in several pieces as one."""
+
+        def rewrite(label: str) -> list[str]:
+            return list(self._write(name, Write(self.read(name, [label]).hint("rebalance"))).values())
+
+        with self._lock:
+            split = [label for label, folders in self._pieces(name).items() if len(folders) > 1]
+            pieces = self._pieces(name) | dict(zip(split, concurrently(self.spark, rewrite, split)))
+            self._commit({name: {**self._state["tables"][name], "pieces": pieces}}, {})
+
     def withdraw(self, names: Collection[str]) -> None:
         """Stop listing the named tables. Their files stay where they are."""
         with self._lock:

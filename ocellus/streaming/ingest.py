@@ -71,7 +71,8 @@ def maintain_catalogue(
     for kind, applied in APPLIED_CHANGE.items():
         column, _ = ASSIGNMENTS[kind]
         newest = F.greatest(applied, f"{kind}.change_id")
-        assignments[column] = F.when(newest == F.col(f"{kind}.change_id"), F.col(f"{kind}.value")).otherwise(F.col(column))
+        is_newest = newest == F.col(f"{kind}.change_id")
+        assignments[column] = F.when(is_newest, F.col(f"{kind}.value")).otherwise(F.col(column))
         assignments[applied] = newest
 
     def writes_for(batch: DataFrame) -> Writes:

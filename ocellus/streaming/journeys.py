@@ -87,9 +87,11 @@ def match_prescriptions(prescriptions: DataFrame, purchases: DataFrame, warehous
         )
 
         tests_in_reach = months_between_days(first_buy, last_buy, days_before=FOLLOW_UP_DAYS)
-        matches = followed_by_purchases(with_stored(new_tests, warehouse, SEEN_PRESCRIPTIONS, tests_in_reach), new_purchases)
+        tests = with_stored(new_tests, warehouse, SEEN_PRESCRIPTIONS, tests_in_reach)
+        matches = followed_by_purchases(tests, new_purchases)
         if SEEN_PURCHASES in warehouse:
-            earlier = warehouse.read(SEEN_PURCHASES, months_between_days(first_test, last_test, days_after=FOLLOW_UP_DAYS))
+            purchases_in_reach = months_between_days(first_test, last_test, days_after=FOLLOW_UP_DAYS)
+            earlier = warehouse.read(SEEN_PURCHASES, purchases_in_reach)
             matches = matches.union(followed_by_purchases(new_tests, earlier))
         days_after = F.datediff("buy_date", "issue_date").alias("days_after")
         return {

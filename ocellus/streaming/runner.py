@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ocellus.operators.joins import keys_found
 from ocellus.operators.relational import stack
 from ocellus.sources.exports import SCHEMAS
+from ocellus.sources.scratch import scratch_scope
 from ocellus.sources.warehouse import Warehouse, Write
 
 Writes = Mapping[str, DataFrame | Write]
@@ -34,7 +35,8 @@ def publish_batches(
 
     def publish(batch: DataFrame, number: int) -> None:
         if number > warehouse.notes.get(note, -1):
-            warehouse.publish(writes_for(batch), {note: number})
+            with scratch_scope(warehouse.spark):
+                warehouse.publish(writes_for(batch), {note: number})
         else:
             # Published before a failure. Reading the batch still lets stateful operators save their state.
             batch.write.format("noop").mode("append").save()

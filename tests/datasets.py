@@ -132,7 +132,7 @@ class _Mess(Random):
             "persons": [self.person(number) for number in range(1, self.PERSONS + 1) if number != 7],
             "employees": [self.employee(number) for number in range(1, self.EMPLOYEES + 1) if number != 5],
             "products": [self.product(number) for number in range(1, self.PRODUCTS + 1) if number != 6],
-            "suppliers": [{"supplier_id": n, "name": self.one_of("A", "B")} for n in range(1, self.SUPPLIERS) if n != 3],
+            "suppliers": [{"supplier_id": n, "name": self.one_of(*"AB")} for n in range(1, self.SUPPLIERS) if n != 3],
             "warranties": [self.warranty(number) for number in range(1, self.WARRANTIES + 1)],
             "prescriptions": [self.prescription(number) for number in range(1, 200)],
             "product_links": [*links, link("rents", 1, 1)],
@@ -144,7 +144,8 @@ class _Mess(Random):
         rows = {}
         for _ in range(size):
             key = (self.some_id(parties), self.some_id(self.PRODUCTS - 8), self.choice(self.DAYS))
-            received = datetime.combine(key[2], datetime.min.time()) + timedelta(hours=self.choice([-3, 26, 191, 192, 900]))
+            delay = timedelta(hours=self.choice([-3, 26, 191, 192, 900]))
+            received = datetime.combine(key[2], datetime.min.time()) + delay
             rows[key, received] = {
                 **dict(zip(TABLES[name].key, key)),
                 "received_at": received,
@@ -249,7 +250,8 @@ class _Mess(Random):
         kinds = [*ALL_KINDS, *["insert_buys", "delete_buys", "insert_purchase"] * 3, "rename"]
         subjects = [{**row, "person_id": row["cust_person_id"]} for row in self.sample(purchases, 6)]
         subjects += self.sample(links, 15)
-        subjects += [link("buys", self.PERSONS - self.randrange(6), self.PRODUCTS - self.randrange(6)) for _ in range(20)]
+        for _ in range(20):
+            subjects.append(link("buys", self.PERSONS - self.randrange(6), self.PRODUCTS - self.randrange(6)))
         subjects += [link("buys", self.EMPLOYEES - self.randrange(5), self.randint(1, 6)) for _ in range(5)]
         rows = []
         for number in range(900):

@@ -45,7 +45,8 @@ def test_reach_estimates_are_within_five_percent_at_every_level(spark, folder):
 
 
 def test_merging_stored_summaries_twice_adds_no_buyers(spark, large, tmp_path):
-    _, [(buyers,)] = run_sql(large, "SELECT count(DISTINCT cust_person_id) FROM buys_details JOIN products USING (product_id)")
+    exact = "SELECT count(DISTINCT cust_person_id) FROM buys_details JOIN products USING (product_id)"
+    _, [(buyers,)] = run_sql(large, exact)
     approx_customer_reach(spark, large, tmp_path)
     summaries = Warehouse(spark, tmp_path)["reach_summaries"]
 
@@ -95,7 +96,8 @@ def test_attribution_prefers_the_strongest_evidence(spark, exports):
         ],
     )
 
-    result = attribute_purchases_to_staff(spark, folder).select("cust_person_id", "emp_person_id", "evidence", "confidence")
+    columns = ["cust_person_id", "emp_person_id", "evidence", "confidence"]
+    result = attribute_purchases_to_staff(spark, folder).select(*columns)
 
     assert_rows(
         result,
@@ -111,7 +113,8 @@ def test_attribution_prefers_the_strongest_evidence(spark, exports):
 
 def test_attribution_credits_each_purchase_and_each_booking_at_most_once(spark, folder):
     columns = ["cust_person_id", "product_id", "buy_date", "total_sale_value"]
-    _, purchases = run_sql(folder, f"SELECT {', '.join(columns)} FROM ({read_sql('ocellus.changes', 'current_purchases')})")
+    current = read_sql("ocellus.changes", "current_purchases")
+    _, purchases = run_sql(folder, f"SELECT {', '.join(columns)} FROM ({current})")
     _, bookings = run_sql(folder, "SELECT DISTINCT emp_person_id, product_id, date_sold FROM sells_details")
 
     result = attribute_purchases_to_staff(spark, folder)

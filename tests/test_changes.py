@@ -31,7 +31,9 @@ def shop(exports):
         products=[product(n, price=10, size_mm="50") for n in range(1, 5)],
         suppliers=[{"supplier_id": 1}],
         warranties=[{"warr_no": "W"}],
-        prescriptions=[{"prescription_id": n, "opti_emp_person_id": 4, "cust_person_id": n, "opt_id": "R"} for n in (1, 3)],
+        prescriptions=[
+            {"prescription_id": n, "opti_emp_person_id": 4, "cust_person_id": n, "opt_id": "R"} for n in (1, 3)
+        ],
         product_links=[link("buys", 1, 1), link("sells", 2, 2), link("supplies", 1, 3)],
         buys_details=[purchase(1, 1, DAY, warr_no="W")],
         sells_details=[staff_sale(2, 2, DAY, None)],
@@ -49,7 +51,8 @@ def test_insert_converts_values_and_fills_missing_columns(spark, store):
     schema = "quantity double, buy_date string, product_id int, cust_person_id int, warr_no string"
     changed = insert_rows(store, "buys_details", literal_rows(spark, schema, [(1.5, "2024-05-05", 1, 1, "")]))
 
-    assert_rows(changed["buys_details"], [*rows_of(store["buys_details"]), (1, 1, date(2024, 5, 5), None, None, None, 2)])
+    added = (1, 1, date(2024, 5, 5), None, None, None, 2)
+    assert_rows(changed["buys_details"], [*rows_of(store["buys_details"]), added])
 
 
 @pytest.mark.parametrize(
@@ -109,10 +112,13 @@ def test_delete_cascades_and_clears_without_leaving_orphans(store, table, condit
     touched = [name for name in TABLES if changed[name] is not store[name]]
     lost = {name: store[name].count() - changed[name].count() for name in touched}
     assert {name: rows for name, rows in lost.items() if rows} == losses
-    assert all(orphans(changed[key.child], changed[key.parent], key).isEmpty() for key in FOREIGN_KEYS if key.parent in losses)
+    for key in (key for name in losses for key in TABLES[name].dependants):
+        assert orphans(changed[key.child], changed[key.parent], key).isEmpty()
 
 
-@pytest.mark.parametrize("key", [key for key in FOREIGN_KEYS if key.on_delete == BLOCK], ids=lambda key: f"{key.child}-{key.parent}")
+@pytest.mark.parametrize(
+    "key", [key for key in FOREIGN_KEYS if key.on_delete == BLOCK], ids=lambda key: f"{key.child}-{key.parent}"
+)
 def test_a_pair_blocks_the_delete_of_either_side_even_through_a_cascade(store, key):
     table = "person" if key.parent in ("customer", "employee") else key.parent
     target = store[key.child].first()[key.columns[0]]
@@ -124,7 +130,8 @@ def test_deleting_persons_publishes_the_three_changed_exports(spark, shop, tmp_p
     result = deletes.delete_persons_cascade(spark, shop, tmp_path)
 
     nothing = (0, 0, 0, 0, 0)
-    assert_rows(result, [(1, "blocked", *nothing), (3, "deleted", 1, 1, 1, 0, 0), (4, "deleted", 1, 2, 0, 1, 1), (9, "unknown", *nothing)])
+    deleted = [(3, "deleted", 1, 1, 1, 0, 0), (4, "deleted", 1, 2, 0, 1, 1)]
+    assert_rows(result, [(1, "blocked", *nothing), *deleted, (9, "unknown", *nothing)])
     stored = Warehouse(spark, tmp_path)
     assert_rows(stored["persons"].select("person_id"), [(1,), (2,)])
     assert_rows(stored["employees"].select("emp_person_id", "supervisor_emp_person_id"), [(2, None)])
@@ -135,7 +142,10 @@ def test_deleting_links_removes_exactly_the_rows_it_reports(spark, messy, tmp_pa
     result = deletes.delete_links_cascade(spark, messy, tmp_path).collect()
 
     before, after = open_exports(spark, messy), Warehouse(spark, tmp_path)
-    reported = {details: sum(row.details_deleted for row in result if row.link == pair) for pair, details in PAIR_DETAILS.items()}
+    reported = {
+        details: sum(row.details_deleted for row in result if row.link == pair)
+        for pair, details in PAIR_DETAILS.items()
+    }
     reported["product_links"] = sum(row.links_deleted for row in result)
     for name, deleted in reported.items():
         assert after[name].exceptAll(before[name]).isEmpty()
@@ -166,7 +176,7 @@ def test_the_script_stores_its_tables_and_a_rerun_applies_nothing_twice(spark, m
 
 
 def test_merged_purchases_do_not_depend_on_the_order_of_batches(spark, exports):
-    versions = [purchase(1, 1, DAY, units, received_at=datetime(2024, 3, n)) for n, units in ((1, 5), (2, 7), (3, None))]
+    versions = [purchase(1, 1, DAY, units, received_at=datetime(2024, 3, n)) for n, units in enumerate([5, 7, None], 1)]
     feed = open_exports(spark, exports(buys_details=versions))["buys_details"]
     expected = (1, 1, date.fromisoformat(DAY), None, None, None, None, datetime(2024, 3, 3), datetime(2024, 3, 1))
 
@@ -182,7 +192,8 @@ def test_a_refresh_rewrites_only_touched_months_and_a_repeat_nothing(spark, expo
         return open_exports(spark, exports(buys_details=list(rows)))["buys_details"]
 
     warehouse = Warehouse(spark, tmp_path)
-    merge.refresh_monthly_sales(warehouse, feed(purchase(1, 1, "2024-01-05"), purchase(1, 1, DAY), purchase(1, 2, DAY)), 1)
+    first = feed(purchase(1, 1, "2024-01-05"), purchase(1, 1, DAY), purchase(1, 2, DAY))
+    merge.refresh_monthly_sales(warehouse, first, 1)
     january = warehouse.folders(merge.MONTHLY_SALES, ["2024-01"])
     correction = feed(purchase(1, 1, DAY, 4, total_sale_value=9, received_at=datetime(2025, 1, 1)))
     merge.refresh_monthly_sales(warehouse, correction, 2)
@@ -191,4 +202,5 @@ def test_a_refresh_rewrites_only_touched_months_and_a_repeat_nothing(spark, expo
 
     assert set(tmp_path.rglob("*")) == files
     assert warehouse.folders(merge.MONTHLY_SALES, ["2024-01"]) == january
-    assert_rows(warehouse[merge.MONTHLY_SALES], [("2024-01", 1, 1, 1, 0, 1), ("2024-02", 1, 1, 4, 9, 2), ("2024-02", 2, 1, 1, 0, 2)])
+    expected = [("2024-01", 1, 1, 1, 0, 1), ("2024-02", 1, 1, 4, 9, 2), ("2024-02", 2, 1, 1, 0, 2)]
+    assert_rows(warehouse[merge.MONTHLY_SALES], expected)

@@ -7,7 +7,8 @@ from tests.comparison import assert_rows
 def test_options_reach_the_job_and_the_result_is_saved(spark, small, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
-    cli.main(["underperforming_products", small, "--as-of", "2030-01-01", "--top-n", "all", "--save", f"{tmp_path}/out"])
+    options = ["--as-of", "2030-01-01", "--top-n", "all", "--save", f"{tmp_path}/out"]
+    cli.main(["underperforming_products", small, *options])
 
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(0, "No data", 0)])
 

@@ -88,7 +88,8 @@ def history_before(folder: str, cut: date) -> dict:
 def test_repeat_model_beats_recency_and_ignores_the_future(spark, medium, exports):
     scores = repeat_purchase_model(spark, medium).toPandas().set_index("cust_person_id")
 
-    assert area_under_roc(scores.bought_again, scores.probability) > area_under_roc(scores.bought_again, -scores.recency_days)
+    by_recency = area_under_roc(scores.bought_again, -scores.recency_days)
+    assert area_under_roc(scores.bought_again, scores.probability) > by_recency
     assert abs(scores.probability.mean() - scores.bought_again.mean()) <= 0.08
     blind = repeat_purchase_model(spark, exports(**history_before(medium, date(2024, 10, 1))))
     assert_rows(blind.select("cust_person_id", "probability"), scores.probability.items())
@@ -109,7 +110,8 @@ def test_price_model_beats_the_median_and_ignores_held_out_prices(spark, medium,
     held_out, training = prices[prices.held_out], prices[~prices.held_out & (prices.price > 0)]
     naive_error = (held_out.price - training.price.median()).abs().mean()
     assert (held_out.price - held_out.suggested_price).abs().mean() <= 0.6 * naive_error
-    altered = [{**row, "price": 1} if row["product_id"] in held_out.index else row for row in read_exports(medium)["products"]]
+    products = read_exports(medium)["products"]
+    altered = [{**row, "price": 1} if row["product_id"] in held_out.index else row for row in products]
     again = list_price_model(spark, exports(products=altered)).select("product_id", "suggested_price")
     assert_rows(again, prices.suggested_price.items())
 
@@ -166,7 +168,8 @@ def test_recommendations_hit_more_often_than_popularity(spark, medium, tmp_path)
     lists = lists_of(product_recommendations(spark, medium, tmp_path))
 
     hits = sum(any(item in later[buyer] for _, item, _ in lists[buyer]) for buyer in testable)
-    popular_hits = sum(bool(later[buyer] & set([i for i in ranking if i not in owned[buyer]][:10])) for buyer in testable)
+    popular = {buyer: [item for item in ranking if item not in owned[buyer]][:10] for buyer in testable}
+    popular_hits = sum(not later[buyer].isdisjoint(popular[buyer]) for buyer in testable)
     assert hits > popular_hits
     evaluation = Warehouse(spark, tmp_path)["recommendation_evaluation"]
     assert_rows(evaluation, [(len(testable), hits / len(testable), popular_hits / len(testable))])

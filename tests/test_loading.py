@@ -98,7 +98,7 @@ def test_import_matches_a_row_by_row_import(spark, folder, tmp_path):
     assert_holds(warehouse, database)
     assert_rows(
         warehouse[importing.QUARANTINE].groupBy("table_name", "reason").count(),
-        [(name, kind, tally[kind]) for name, tally in tallies.items() for kind in ("null_key", "orphan") if tally[kind]],
+        [(name, why, tally[why]) for name, tally in tallies.items() for why in ("null_key", "orphan") if tally[why]],
     )
 
 

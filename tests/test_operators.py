@@ -42,7 +42,8 @@ def test_a_leap_day_birthday_falls_on_28_february_in_other_years(spark):
 
 def test_calendar_helpers_cross_the_turn_of_the_year():
     assert previous_quarter(date(2025, 3, 31)) == (date(2024, 10, 1), date(2024, 12, 31))
-    assert months_between_days(date(2024, 1, 5), date(2024, 1, 31), 5, 30) == ["2023-12", "2024-01", "2024-02", "2024-03"]
+    assert months_between_days(date(2024, 1, 5), date(2024, 1, 5), 5, 30) == ["2023-12", "2024-01", "2024-02"]
+    assert months_between_days(date(2024, 1, 31), date(2024, 1, 31), 0, 30) == ["2024-01", "2024-02", "2024-03"]
     assert months_between_days(date.min, date.min, days_before=30) == ["0001-01"]
 
 
@@ -61,7 +62,7 @@ def test_running_totals_positions_and_previous_rows_span_blocks(spark, random, m
 
 
 def test_values_at_ranks_are_exact(spark, random):
-    samples = {group: sorted(random.choice([0, random.randint(-50, 50)]) for _ in range(size)) for group, size in enumerate([1, 2, 200])}
+    samples = {size: sorted(random.choice([0, random.randint(-50, 50)]) for _ in range(size)) for size in (1, 2, 200)}
     histogram = [(group, value, count) for group, values in samples.items() for value, count in Counter(values).items()]
 
     found = values_at_ranks(
@@ -82,7 +83,7 @@ def test_range_join_includes_both_bounds_across_bins(spark):
         (F.col("low"), F.col("high")),
         bin_width=4,
     )
-    assert_rows(joined, [(k, p, low, high) for k, p in points for key, low, high in spans if k == key and low <= p <= high])
+    assert_rows(joined, [(k, p, lo, hi) for k, p in points for key, lo, hi in spans if k == key and lo <= p <= hi])
 
 
 def test_chains_and_subtree_totals_with_deep_chains_long_loops_and_long_tails(spark, random):
@@ -120,7 +121,8 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, random):
 
 @pytest.mark.parametrize("large_group", [4, 1000])
 def test_overlapping_pairs_are_exact_with_and_without_large_groups(spark, random, large_group):
-    groups = [range(60), range(0, 60, 2), range(30), *(random.sample(range(60), random.randint(1, 9)) for _ in range(60))]
+    groups = [range(60), range(0, 60, 2), range(30)]
+    groups += [random.sample(range(60), random.randint(1, 9)) for _ in range(60)]
     held = {item: {n for n, group in enumerate(groups) if item in group} for item in range(60)}
     memberships = literal_rows(spark, "g int, item int", [(g, item) for item in held for g in held[item]])
     pairs = [(a, b, len(held[a]), len(held[b]), len(held[a] & held[b])) for a, b in combinations(held, 2)]
@@ -128,7 +130,9 @@ def test_overlapping_pairs_are_exact_with_and_without_large_groups(spark, random
     three = overlapping_pairs(memberships, ["g"], lambda size: F.lit(3), lambda a, b: F.lit(3), large_group)
     assert_rows(three, [pair for pair in pairs if pair[4] >= 3])
 
-    fifth = overlapping_pairs(memberships, ["g"], lambda n: F.ceil(n / 5), lambda a, b: F.ceil((a + b) / 6), large_group)
+    fifth = overlapping_pairs(
+        memberships, ["g"], lambda size: F.ceil(size / 5), lambda a, b: F.ceil((a + b) / 6), large_group
+    )
     assert_rows(fifth, [pair for pair in pairs if 5 * pair[4] >= pair[2] + pair[3] - pair[4]])
 
 

@@ -152,4 +152,5 @@ def test_a_new_price_revalues_old_purchases_in_the_second_set_only(spark, export
     reports_after_changes(spark, folder, tmp_path)
 
     warehouse = Warehouse(spark, tmp_path)
-    assert [warehouse[f"{edition}/brand_profitability"].first().total_revenue for edition in ("before", "after")] == [200, 300]
+    assert warehouse["before/brand_profitability"].first().total_revenue == 200
+    assert warehouse["after/brand_profitability"].first().total_revenue == 300

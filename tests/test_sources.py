@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from ocellus.model import FOREIGN_KEYS, TABLES
 from ocellus.quality.keys import orphan_rows
 from ocellus.sources.catalog import DROP_ORDER, CatalogWarehouse, Namespace
+from ocellus.sources.files import Folder
 from ocellus.sources.literals import literal_rows
-from ocellus.sources.scratch import materialize, shared_folder
+from ocellus.sources.scratch import materialize, materialize_all, scratch_scope, shared_folder
 from ocellus.sources.text_files import TEXT_FORMATS, load_purchase_files
 from ocellus.sources.warehouse import Warehouse, Write, append
 from tests.comparison import assert_rows
@@ -49,15 +50,29 @@ def test_partitions_can_be_appended_to_replaced_and_emptied(spark, tmp_path):
     assert_rows(warehouse.read("t", ["1", "7"]), [(15,)])
     assert warehouse.partitions("t") == ["0", "1"]
 
+    warehouse.compact("t")
+    assert len(warehouse.folders("t")) == 2
+    assert_rows(warehouse["t"], [(0,), (1,), (15,)])
+
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:").strip("/") in file
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    earlier = materialize(spark.range(2))
+    with scratch_scope(spark):
+        files = [file for frame in materialize_all(earlier, earlier) for file in frame.inputFiles()]
+
+    assert files and not any(Folder(spark, file).exists() for file in files)
+    assert earlier.count() == 2
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     def session(master: str, settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     assert shared_folder(session("local[2]", {})).startswith("file:")
@@ -113,7 +128,8 @@ def test_a_catalog_table_left_half_written_is_completed_not_doubled(spark, tmp_p
 @pytest.mark.parametrize("file_format", TEXT_FORMATS)
 def test_any_text_survives_a_round_trip(spark, file_format):
     pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\r\n", "\t", "#", "'", "é😀", "\0", "\ufeff", "\u2028", "\\N"]
-    texts = [None, "x" * 100_000, *(first + second + third for first in pieces for second in pieces for third in ("", '"', "a"))]
+    mixes = [first + second + third for first in pieces for second in pieces for third in ("", '"', "a")]
+    texts = [None, "x" * 100_000, *mixes]
     rows = [(text, n, text) for n, text in enumerate(texts)]
     warehouse = Warehouse(spark)
 

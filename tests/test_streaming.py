@@ -78,7 +78,8 @@ def test_corrections_replace_what_brand_sales_counted(run, store, expect):
     expect(
         stored[totals.BRAND_MONTH_SALES],
         f"""
-        SELECT strftime(buy_date, '%Y-%m'), brand, count(*), coalesce(sum(quantity), 0), coalesce(sum(quantity * price), 0)
+        SELECT strftime(buy_date, '%Y-%m'), brand, count(*),
+               coalesce(sum(quantity), 0), coalesce(sum(quantity * price), 0)
         FROM ({read_sql("ocellus.changes", "current_purchases")}) JOIN products USING (product_id) GROUP BY ALL
         """,
     )
@@ -89,7 +90,8 @@ def test_a_customer_in_several_batches_counts_once(run, store, expect):
     expect(
         stored[totals.PAYMENT_USAGE],
         """
-        SELECT payment_method, count(*), count(DISTINCT person_id), row_number() OVER (ORDER BY count(*) DESC, payment_method)
+        SELECT payment_method, count(*), count(DISTINCT person_id),
+               row_number() OVER (ORDER BY count(*) DESC, payment_method)
         FROM buys_details JOIN persons ON person_id = cust_person_id AND is_customer GROUP BY payment_method
         """,
     )
@@ -100,7 +102,8 @@ def test_stock_levels_combine_both_feeds(run, expect):
     expect(
         stored[totals.STOCK_LEVELS],
         f"""
-        SELECT product_id, sum(units_in), sum(units_out), sum(units_in - units_out) AS stock, max(stock_date), stock <= 0
+        SELECT product_id, sum(units_in), sum(units_out), sum(units_in - units_out) AS stock,
+               max(stock_date), stock <= 0
         FROM ({read_sql("ocellus.analytics", "stock_ledger")}) GROUP BY product_id
         """,
     )
@@ -110,7 +113,10 @@ def test_late_purchases_are_counted_and_stored_apart(run, expect):
     stored = run(totals.close_days, ["buys_details"])
 
     delayed = "(SELECT *, received_at::DATE - buy_date AS delay FROM buys_details)"
-    sums = [f"count(*) FILTER ({test}), coalesce(sum(total_sale_value) FILTER ({test}), 0)" for test in ("delay <= 7", "delay > 7")]
+    sums = [
+        f"count(*) FILTER ({condition}), coalesce(sum(total_sale_value) FILTER ({condition}), 0)"
+        for condition in ("delay <= 7", "delay > 7")
+    ]
     expect(stored[totals.DAILY_TAKINGS], f"SELECT buy_date, {', '.join(sums)}, max(delay) FROM {delayed} GROUP BY ALL")
     expect(stored[totals.LATE_PURCHASES], f"FROM {delayed} WHERE delay > 7")
 
