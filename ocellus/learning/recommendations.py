@@ -50,12 +50,15 @@ def product_recommendations(
     popularity, tastes = warehouse["product_popularity"], warehouse["brand_tastes"]
     buyers = tastes.groupBy(_BUYER).agg(F.sum("owned").alias("owned"))
 
-    whole_catalogue = buyers.withColumn("first_place", F.lit(1))
-    popular = materialize(_unowned_leaders(whole_catalogue, popularity, "overall_place", history, top_n))
+    # Wherever a buyer's own products stand in a list, ``top_n`` others are among its first ``owned + top_n``.
+    depth = F.col("owned") + top_n
+    catalogue_heads = buyers.withColumns({"first": F.lit(1), "last": depth})
+    popular = materialize(_unowned_products(catalogue_heads, popularity, "overall_place", history))
     unfamiliar = popular.join(tastes, [_BUYER, "brand"], "left_anti").withColumn("score", F.col("pull"))
 
-    own_brands = lookup(tastes, popularity.groupBy("brand").agg(F.min("brand_place").alias("first_place")), "brand")
-    familiar = _unowned_leaders(own_brands, popularity, "brand_place", history, top_n).withColumn(
+    shelves = popularity.groupBy("brand").agg(F.min("brand_place").alias("first"), F.max("brand_place").alias("last"))
+    brand_heads = lookup(tastes, shelves, "brand").withColumn("last", F.least("last", F.col("first") + depth - 1))
+    familiar = _unowned_products(brand_heads, popularity, "brand_place", history).withColumn(
         "score", F.col("owned") * F.col("brand_share") + F.col("pull")
     )
     order = [F.desc("score"), "product_id"]
@@ -102,20 +105,16 @@ def _openness(tastes: DataFrame, brands: DataFrame) -> float:
     return min(max((1 - loyalty) / (loyalty - by_chance), least), most)
 
 
-def _unowned_leaders(
-    readers: DataFrame, popularity: DataFrame, place: str, history: DataFrame, top_n: int
-) -> DataFrame:
-    """For each buyer and list, the products at its head that the buyer does not own.
+def _unowned_products(heads: DataFrame, popularity: DataFrame, place: str, history: DataFrame) -> DataFrame:
+    """For each row, the products placed from ``first`` to ``last`` that its buyer does not own.
 
-    A list starts at ``first_place``. Wherever the buyer's ``owned`` products stand in it, ``top_n``
-    others are among its first ``owned + top_n``. Long heads are read in runs, by several tasks.
+    A long stretch is read in runs, by several tasks.
     """
-    last = F.col("first_place") + F.col("owned") + top_n - 1
-    starts = F.posexplode(F.sequence("first_place", last, F.lit(_PLACES_PER_RUN))).alias("run", "start")
-    runs = readers.select("*", starts).repartition(shuffle_partitions(readers), _BUYER, "run")
-    places = F.explode(F.sequence("start", F.least(F.col("start") + _PLACES_PER_RUN - 1, last)))
-    leaders = lookup(runs.select(_BUYER, "owned", places.alias(place)), popularity, place)
-    return leaders.join(history, _PAIR, "left_anti")
+    starts = F.posexplode(F.sequence("first", "last", F.lit(_PLACES_PER_RUN))).alias("run", "start")
+    runs = heads.select("*", starts).repartition(shuffle_partitions(heads), _BUYER, "run")
+    places = F.explode(F.sequence("start", F.least(F.col("start") + _PLACES_PER_RUN - 1, "last")))
+    listed = lookup(runs.select(_BUYER, "owned", places.alias(place)), popularity, place)
+    return listed.join(history, _PAIR, "left_anti")
 
 
 def _hit_rates(answers: DataFrame, methods: dict[str, DataFrame]) -> DataFrame:

@@ -144,19 +144,24 @@ def lists_of(recommendations) -> dict:
     return lists
 
 
-def test_every_buyer_gets_ten_new_products_or_all_that_are_left(spark, messy):
+def test_every_buyer_gets_the_ten_best_new_products_or_all_that_are_left(spark, messy, tmp_path):
     owned, _ = owned_and_later(messy)
     catalogue = set().union(*owned.values())
 
-    lists = lists_of(product_recommendations(spark, messy))
+    lists = lists_of(product_recommendations(spark, messy, tmp_path))
 
+    model = Warehouse(spark, tmp_path)
+    tastes = {(buyer, brand): count for buyer, brand, count in rows_of(model["brand_tastes"])}
+    products = model["product_popularity"].collect()
     assert set(lists) == {buyer for buyer in owned if catalogue - owned[buyer]}
     for buyer, entries in lists.items():
         positions, items, scores = zip(*entries)
         candidates = catalogue - owned[buyer]
         assert positions == tuple(range(1, min(10, len(candidates)) + 1))
         assert len(set(items) & candidates) == len(items)
-        assert list(scores) == sorted(scores, reverse=True)
+        unowned = [row for row in products if row.product_id in candidates]
+        every_score = [tastes.get((buyer, row.brand), 0) * row.brand_share + row.pull for row in unowned]
+        assert list(scores) == sorted(every_score, reverse=True)[:10]
 
 
 def test_recommendations_hit_more_often_than_popularity(spark, medium, tmp_path):

@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ocellus.cli import all_jobs
@@ -9,11 +11,25 @@ from tests.comparison import assert_matches_sql
 JOBS = {name: job for name, job in all_jobs().items() if has_sql(job)}
 
 
-def is_ordered(statement: str) -> bool:
-    return any(line.startswith("ORDER BY") for line in statement.splitlines()[-2:])
+def compare(spark, name: str, folder: str) -> None:
+    statement = sql_for(JOBS[name])
+    ordered = any(line.startswith("ORDER BY") for line in statement.splitlines()[-2:])
+    assert_matches_sql(JOBS[name](spark, folder), folder, statement, ordered)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts all selected cases, several at a time: on data this small a job keeps only one core busy."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["data"]): pool.submit(compare, spark, case["name"], request.getfixturevalue(case["data"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, folder, name):
-    statement = sql_for(JOBS[name])
-    assert_matches_sql(JOBS[name](spark, folder), folder, statement, is_ordered(statement))
+@pytest.mark.parametrize("data", ["small", "messy", "empty"])
+def test_job_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
