@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import total
-from ocellus.operators.joins import lookup
+from ocellus.operators.joins import lookup, shuffle_partitions
 from ocellus.operators.relational import stack
 from ocellus.sources.scratch import materialize, materialize_measured
 
-_EDGES_PER_TASK = 1_000_000
+_EDGES_PER_TASK = 200_000
 
 
 def pagerank(
@@ -37,10 +37,9 @@ def pagerank(
     direct = sources.where(~wide).join(targets.withColumnRenamed("node", "to"), step).where("node != to")
     # A node on both sides of a wide step would feed itself; a negative edge takes that back.
     refunds = inlets.join(targets, [*step, "node"], "left_semi").selectExpr("node", "node AS to", "-1 AS weight")
-    edges = materialize(
-        stack([direct.selectExpr("node", "to", "1 AS weight"), refunds])
-        .groupBy("node", "to")
-        .agg(F.sum("weight").alias("weight"))
+    links = stack([direct.selectExpr("node", "to", "1 AS weight"), refunds])
+    edges, edge_count = materialize_measured(
+        links.groupBy("node", "to").agg(F.sum("weight").alias("weight")), F.count("*")
     )
     outlets = materialize(lookup(targets, inlets.select(*step).distinct(), step)) if has_wide_steps else None
 
@@ -58,7 +57,7 @@ def pagerank(
     placed = (
         lookup(edges, nodes, "node")
         .select("node", F.pmod(F.xxhash64("to"), F.col("shards")).alias("shard"), "to", "weight")
-        .repartition("node", "shard")
+        .repartition(min(edge_count // _EDGES_PER_TASK + 1, shuffle_partitions(edges)), "node", "shard")
         .sortWithinPartitions("node", "shard")
         .persist()
     )

@@ -11,7 +11,7 @@ from ocellus.changes.merge import merge_purchases
 from ocellus.functions.amounts import list_value, money_total, total
 from ocellus.functions.periods import month_label, month_of
 from ocellus.model import TABLES
-from ocellus.operators.relational import stack
+from ocellus.operators.relational import first_per_group, stack
 from ocellus.sources.exports import Tables
 from ocellus.sources.scratch import materialize
 from ocellus.sources.warehouse import Warehouse, append
@@ -21,7 +21,7 @@ BRAND_MONTH_SALES = "brand_month_sales"
 COUNTED = "counted_quantities"
 PAYMENT_USAGE = "payment_usage"
 PAYMENT_USERS = "payment_users"
-STOCK_LEVELS = "stock_levels"
+STOCK_UPDATES = "stock_updates"
 DAILY_TAKINGS = "daily_takings"
 LATE_PURCHASES = "late_purchases"
 
@@ -89,10 +89,13 @@ def track_payment_usage(purchases: DataFrame, store: Tables, warehouse: Warehous
     return publish_batches(purchases, warehouse, "track_payment_usage", writes_for)
 
 
-def track_stock(deliveries: DataFrame, purchases: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep ``stock_levels``: units in, units out and stock on hand of every product seen in either feed.
+def track_stock(
+    deliveries: DataFrame, purchases: DataFrame, warehouse: Warehouse, fold_after: int = 16
+) -> DataStreamWriter:
+    """Keep the stock of every product seen in either feed, to be read with ``stock_levels``.
 
-    Spark holds one row of state per product and hands on those that a batch has changed.
+    Spark holds one row of state per product, and a batch appends only the rows that it has changed.
+    After ``fold_after`` batches the outdated rows are left behind.
     """
     levels = (
         stock_movements(deliveries, purchases)
@@ -102,19 +105,28 @@ def track_stock(deliveries: DataFrame, purchases: DataFrame, warehouse: Warehous
             total("units_out").alias("units_out"),
             (total("units_in") - total("units_out")).alias("on_hand"),
             F.max("stock_date").alias("last_movement"),
+            F.count("*").alias("movements"),
         )
         .withColumn("sold_out", F.col("on_hand") <= 0)
     )
 
     def writes_for(changed: DataFrame) -> Writes:
-        if STOCK_LEVELS not in warehouse:
-            return {STOCK_LEVELS: changed}
-        changed = materialize(changed)
-        return {STOCK_LEVELS: warehouse[STOCK_LEVELS].join(changed, "product_id", "left_anti").union(changed)}
+        if len(warehouse.folders(STOCK_UPDATES)) < fold_after:
+            return {STOCK_UPDATES: append(changed)}
+        return {STOCK_UPDATES: _latest_stock(with_stored(changed, warehouse, STOCK_UPDATES))}
 
     return publish_batches(levels, warehouse, "track_stock", writes_for).outputMode("update")
 
 
+def stock_levels(warehouse: Warehouse) -> DataFrame:
+    """Units in, units out and stock on hand per product, as of the last batch of ``track_stock``."""
+    return _latest_stock(warehouse[STOCK_UPDATES]).drop("movements")
+
+
+def _latest_stock(updates: DataFrame) -> DataFrame:
+    return first_per_group(updates, ["product_id"], F.desc("movements"))
+
+
 def close_days(purchases: DataFrame, warehouse: Warehouse, grace_days: int = 7) -> DataStreamWriter:
     """Keep ``daily_takings``, counting apart the purchases received more than ``grace_days`` after their day.
 

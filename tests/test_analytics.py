@@ -13,6 +13,8 @@ from tests.brute_force import ranks_by_power_iteration
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.datasets import employee, purchase, read_exports, staff_sale
 
+EXACT_REACH = read_sql("ocellus.analytics", "exact_customer_reach")
+
 
 def test_purchase_rank_matches_plain_power_iteration(spark, folder):
     baskets = defaultdict(set)
@@ -28,14 +30,7 @@ def test_purchase_rank_matches_plain_power_iteration(spark, folder):
 
 
 def test_reach_estimates_are_within_five_percent_at_every_level(spark, folder):
-    _, exact = run_sql(
-        folder,
-        """
-        SELECT grouping(month, brand), month, brand, count(*), count(DISTINCT cust_person_id)
-        FROM (SELECT *, strftime(buy_date, '%Y-%m') AS month FROM buys_details JOIN products USING (product_id))
-        GROUP BY CUBE (month, brand) HAVING count(*) > 0
-        """,
-    )
+    _, exact = run_sql(folder, EXACT_REACH)
     buyers = {row[:-1]: row[-1] for row in exact}
 
     estimates = rows_of(approx_customer_reach(spark, folder))
@@ -45,8 +40,7 @@ def test_reach_estimates_are_within_five_percent_at_every_level(spark, folder):
 
 
 def test_merging_stored_summaries_twice_adds_no_buyers(spark, large, tmp_path):
-    exact = "SELECT count(DISTINCT cust_person_id) FROM buys_details JOIN products USING (product_id)"
-    _, [(buyers,)] = run_sql(large, exact)
+    _, [(buyers,)] = run_sql(large, f"SELECT buyers FROM ({EXACT_REACH}) WHERE level = 3")
     approx_customer_reach(spark, large, tmp_path)
     summaries = Warehouse(spark, tmp_path)["reach_summaries"]
 
@@ -56,13 +50,7 @@ def test_merging_stored_summaries_twice_adds_no_buyers(spark, large, tmp_path):
 
 
 def test_quantiles_are_real_values_near_their_rank(spark, folder):
-    _, exact = run_sql(
-        folder,
-        """
-        SELECT year(buy_date) || '-Q' || quarter(buy_date), category, count(*), list_sort(list(total_sale_value))
-        FROM buys_details JOIN products USING (product_id) WHERE total_sale_value IS NOT NULL GROUP BY ALL
-        """,
-    )
+    _, exact = run_sql(folder, read_sql("ocellus.analytics", "sorted_purchase_values"))
     groups = {row[:3]: row[3] for row in exact}
 
     estimates = rows_of(approx_purchase_quantiles(spark, folder))

@@ -6,49 +6,24 @@ from datetime import date
 import numpy as np
 import pytest
 
-from ocellus.analytics.customers import customer_rfm_scores
 from ocellus.learning.demand import demand_forecast
 from ocellus.learning.pricing import list_price_model
 from ocellus.learning.propensity import repeat_purchase_model, warranty_claim_model
 from ocellus.learning.recommendations import product_recommendations
 from ocellus.learning.segments import MEASURES, customer_segments
 from ocellus.sources.warehouse import Warehouse
-from ocellus.sql import read_sql, sql_for
+from ocellus.sql import read_sql
 from tests.brute_force import area_under_roc
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.datasets import read_exports
 
-SCORED_WARRANTIES = f"""
-    SELECT warr_no, lower(trim(status, ' ')) = 'claimed'
-    FROM ({read_sql("ocellus.analytics", "started_warranties")}) JOIN products USING (product_id)
-    WHERE status IS NOT NULL AND buy_date >= '2024-07-01'
-"""
-
-FIRST_PURCHASES = """
-    SELECT cust_person_id, product_id, min(buy_date) < '2024-10-01'
-    FROM buys_details JOIN products USING (product_id) WHERE quantity > 0 GROUP BY ALL
-"""
-
-# For each model, all its columns but the last, which is the learned one.
+# For each model, the statement of all its columns but the last, which is the learned one.
 KNOWN_COLUMNS = {
-    warranty_claim_model: SCORED_WARRANTIES,
-    repeat_purchase_model: """
-        SELECT cust_person_id, DATE '2024-10-01' - max(buy_date) FILTER (buy_date < '2024-10-01') AS recency,
-               bool_or(buy_date BETWEEN '2024-10-01' AND '2024-12-31')
-        FROM buys_details GROUP BY ALL HAVING recency IS NOT NULL
-    """,
-    list_price_model: "SELECT product_id, price, coalesce(price > 0 AND product_id % 5 = 0, false) FROM products",
-    customer_segments: f"SELECT cust_person_id, recency_days, visits, billed FROM ({sql_for(customer_rfm_scores)})",
-    demand_forecast: """
-        SELECT brand, category, month::DATE, coalesce(sum(quantity) FILTER (date_trunc('month', buy_date) = month), 0),
-               coalesce(sum(quantity) FILTER (buy_date BETWEEN '2023-07-01' AND '2024-06-30'), 0) / 12
-        FROM (
-            SELECT *, unnest(generate_series(DATE '2024-07-01', DATE '2024-12-01', INTERVAL 1 MONTH)) AS month
-            FROM buys_details JOIN products USING (product_id)
-            WHERE quantity > 0 AND brand IS NOT NULL AND category IS NOT NULL
-        )
-        GROUP BY brand, category, month HAVING min(buy_date) < '2024-07-01'
-    """,
+    warranty_claim_model: "recent_warranty_claims",
+    repeat_purchase_model: "returning_buyers",
+    list_price_model: "held_out_prices",
+    customer_segments: "customer_measures",
+    demand_forecast: "actual_demand",
 }
 
 
@@ -56,7 +31,7 @@ KNOWN_COLUMNS = {
 def test_models_score_the_right_rows_of_dirty_data(spark, messy, job):
     rows = rows_of(job(spark, messy))
 
-    assert_rows([row[:-1] for row in rows], run_sql(messy, KNOWN_COLUMNS[job])[1])
+    assert_rows([row[:-1] for row in rows], run_sql(messy, read_sql("ocellus.learning", KNOWN_COLUMNS[job]))[1])
     assert all(np.isfinite(row[-1]) and row[-1] >= 0 for row in rows)
 
 
@@ -132,7 +107,7 @@ def test_segments_are_tight_and_customers_lie_nearest_their_own(spark, medium, t
 
 def owned_and_later(folder: str) -> tuple[dict, dict]:
     owned, later = defaultdict(set), defaultdict(set)
-    for buyer, item, in_history in run_sql(folder, FIRST_PURCHASES)[1]:
+    for buyer, item, in_history in run_sql(folder, read_sql("ocellus.learning", "first_purchases"))[1]:
         (owned if in_history else later)[buyer].add(item)
     return owned, later
 

@@ -1,5 +1,6 @@
 """Every stream, fed in random order and crashed on the way, ends where a batch computation does."""
 
+from functools import partial
 from random import Random
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ from ocellus.sources.warehouse import Warehouse
 from ocellus.sql import read_sql
 from ocellus.streaming import ingest, journeys, totals
 from ocellus.streaming.runner import catch_up, read_feed
-from tests.comparison import assert_matches_sql, assert_rows, run_sql
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.datasets import read_exports
 
 BATCHES = 3
@@ -46,7 +47,7 @@ def run(spark, messy, tmp_path):
 
 @pytest.fixture
 def expect(messy):
-    return lambda frame, statement: assert_rows(frame, run_sql(messy, statement)[1])
+    return lambda frame, name: assert_matches_sql(frame, messy, read_sql("ocellus.streaming", name))
 
 
 @pytest.fixture
@@ -57,15 +58,8 @@ def store(spark, messy):
 def test_ingest_routes_each_distinct_purchase_once(run, store, expect):
     stored = run(ingest.ingest_purchases, ["buys_details"], store)
 
-    judged = """
-        SELECT DISTINCT b.*, CASE WHEN is_customer IS NOT TRUE THEN 'unknown_customer'
-                                  WHEN p.product_id IS NULL THEN 'unknown_product'
-                                  WHEN w.warr_no IS DISTINCT FROM b.warr_no THEN 'unknown_warranty' END AS reason
-        FROM buys_details b LEFT JOIN persons ON person_id = cust_person_id
-        LEFT JOIN products p ON p.product_id = b.product_id LEFT JOIN warranties w ON w.warr_no = b.warr_no
-    """
-    expect(stored[ingest.ACCEPTED], f"SELECT * EXCLUDE (reason) FROM ({judged}) WHERE reason IS NULL")
-    expect(stored[ingest.QUARANTINE], f"FROM ({judged}) WHERE reason IS NOT NULL")
+    accepted = stored[ingest.ACCEPTED].selectExpr("*", "'accepted' AS outcome")
+    expect(accepted.union(stored[ingest.QUARANTINE]), "judged_purchases")
 
 
 def test_older_statements_never_overwrite_newer_ones(run, store, messy):
@@ -74,72 +68,34 @@ def test_older_statements_never_overwrite_newer_ones(run, store, messy):
 
 
 def test_corrections_replace_what_brand_sales_counted(run, store, expect):
-    stored = run(totals.track_brand_sales, ["buys_details"], store)
-    expect(
-        stored[totals.BRAND_MONTH_SALES],
-        f"""
-        SELECT strftime(buy_date, '%Y-%m'), brand, count(*),
-               coalesce(sum(quantity), 0), coalesce(sum(quantity * price), 0)
-        FROM ({read_sql("ocellus.changes", "current_purchases")}) JOIN products USING (product_id) GROUP BY ALL
-        """,
-    )
+    expect(run(totals.track_brand_sales, ["buys_details"], store)[totals.BRAND_MONTH_SALES], "brand_month_sales")
 
 
 def test_a_customer_in_several_batches_counts_once(run, store, expect):
-    stored = run(totals.track_payment_usage, ["buys_details"], store)
-    expect(
-        stored[totals.PAYMENT_USAGE],
-        """
-        SELECT payment_method, count(*), count(DISTINCT person_id),
-               row_number() OVER (ORDER BY count(*) DESC, payment_method)
-        FROM buys_details JOIN persons ON person_id = cust_person_id AND is_customer GROUP BY payment_method
-        """,
-    )
-
-
-def test_stock_levels_combine_both_feeds(run, expect):
-    stored = run(totals.track_stock, ["supplies_details", "buys_details"])
-    expect(
-        stored[totals.STOCK_LEVELS],
-        f"""
-        SELECT product_id, sum(units_in), sum(units_out), sum(units_in - units_out) AS stock,
-               max(stock_date), stock <= 0
-        FROM ({read_sql("ocellus.analytics", "stock_ledger")}) GROUP BY product_id
-        """,
-    )
-
-
-def test_late_purchases_are_counted_and_stored_apart(run, expect):
+    expect(run(totals.track_payment_usage, ["buys_details"], store)[totals.PAYMENT_USAGE], "payment_usage")
+
+
+@pytest.mark.parametrize("fold_after", [2, 16])
+def test_stock_levels_combine_both_feeds(run, expect, fold_after):
+    stored = run(partial(totals.track_stock, fold_after=fold_after), ["supplies_details", "buys_details"])
+
+    expect(totals.stock_levels(stored), "stock_levels")
+    assert len(stored.folders(totals.STOCK_UPDATES)) <= fold_after
+
+
+def test_late_purchases_are_counted_and_stored_apart(run, expect, messy):
     stored = run(totals.close_days, ["buys_details"])
 
-    delayed = "(SELECT *, received_at::DATE - buy_date AS delay FROM buys_details)"
-    sums = [
-        f"count(*) FILTER ({condition}), coalesce(sum(total_sale_value) FILTER ({condition}), 0)"
-        for condition in ("delay <= 7", "delay > 7")
-    ]
-    expect(stored[totals.DAILY_TAKINGS], f"SELECT buy_date, {', '.join(sums)}, max(delay) FROM {delayed} GROUP BY ALL")
-    expect(stored[totals.LATE_PURCHASES], f"FROM {delayed} WHERE delay > 7")
+    expect(stored[totals.DAILY_TAKINGS], "daily_takings")
+    purchases = read_exports(messy)["buys_details"]
+    delayed = [(*row.values(), (row["received_at"].date() - row["buy_date"]).days) for row in purchases]
+    assert_rows(stored[totals.LATE_PURCHASES], [row for row in delayed if row[-1] > 7])
 
 
 def test_matches_are_found_once_whichever_side_comes_first(run, expect):
     stored = run(journeys.match_prescriptions, ["prescriptions", "buys_details"])
-    expect(
-        stored[journeys.MATCHES],
-        """
-        SELECT DISTINCT prescription_id, product_id, buy_date, cust_person_id, buy_date - issue_date AS days
-        FROM prescriptions JOIN buys_details USING (cust_person_id) WHERE days BETWEEN 0 AND 30
-        """,
-    )
-
-
-def test_late_purchases_extend_and_unite_episodes(run, messy):
-    episodes = []
-    for row in sorted(read_exports(messy)["buys_details"], key=lambda row: (row["cust_person_id"], row["buy_date"])):
-        buyer, day, billed = row["cust_person_id"], row["buy_date"], row["total_sale_value"] or 0
-        if episodes and episodes[-1][0] == buyer and (day - episodes[-1][2]).days <= 14:
-            _, first, _, purchases, billed_before = episodes.pop()
-            episodes.append((buyer, first, day, purchases + 1, billed_before + billed))
-        else:
-            episodes.append((buyer, day, day, 1, billed))
-
-    assert_rows(run(journeys.track_episodes, ["buys_details"])[journeys.EPISODES], episodes)
+    expect(stored[journeys.MATCHES], "prescription_purchases")
+
+
+def test_late_purchases_extend_and_unite_episodes(run, expect):
+    expect(run(journeys.track_episodes, ["buys_details"])[journeys.EPISODES], "shopping_episodes")
