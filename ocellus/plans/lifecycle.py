@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 from hashlib import sha256
 
@@ -16,9 +17,12 @@ from ocellus.plans.loading import load_tables, table_totals
 from ocellus.plans.reporting import report_digest, save_reports
 from ocellus.sources.catalog import CatalogWarehouse
 from ocellus.sources.exports import Source, open_exports
+from ocellus.sources.files import Folder
 from ocellus.sources.scratch import scratch_folder
 from ocellus.sources.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 def store_lifecycle(
     spark: SparkSession,
@@ -31,7 +35,8 @@ def store_lifecycle(
 
     The loaded tables live in the new catalog namespace ``namespace`` and their changed versions in
     ``<namespace>_changed``. Reports and quarantines stay in ``output`` after the drop. Run again with
-    the same ``output``, the job resumes at the first unfinished stage.
+    the same ``output``, the job resumes at the first unfinished stage. If that is in a new application
+    without a metastore, the catalog has forgotten the earlier tables, and the drop leaves their files.
 
     Returns the size and main total of every table and report, ``before`` and ``after`` the changes.
     """
@@ -50,6 +55,8 @@ def store_lifecycle(
         for name in (changed, namespace):
             warehouse.use(name)
             warehouse.namespace.drop_tables()
+            if left := Folder(spark, warehouse.root).names(name):
+                _log.warning("The catalog no longer manages these folders in %s/%s: %s", warehouse.root, name, left)
 
     stages = {
         "create": warehouse.namespace.create_tables,

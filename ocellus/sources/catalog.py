@@ -88,7 +88,7 @@ class Namespace:
         return dropped
 
     def has_table(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.name)
+        return self.spark.catalog.tableExists(self.qualified(table))
 
     def location_of(self, table: str) -> str:
         return self._metadata(table)["location"]
