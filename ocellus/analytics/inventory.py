@@ -15,10 +15,10 @@ from ocellus.functions.amounts import MONEY_TOTAL, or_zero, total
 from ocellus.functions.periods import REPORTING_DATE, month_label, previous_quarter
 from ocellus.operators.joins import as_of_join, range_join
 from ocellus.operators.ordered import running_totals
-from ocellus.operators.relational import first_per_group, stack
-from ocellus.reports.products import monthly_units
+from ocellus.operators.relational import first_per_group
 from ocellus.sources.exports import Source, Tables, open_exports, open_store
 from ocellus.sources.scratch import materialize
+from ocellus.views import monthly_units, stock_movements
 
 DEMAND_DAYS = 90
 COVER_DAYS = 30
@@ -27,16 +27,6 @@ COVER_DAYS = 30
 _UNITS_PER_BIN = 1024
 
 
-def stock_movements(deliveries: DataFrame, purchases: DataFrame) -> DataFrame:
-    """``product_id``, ``stock_date`` and ``units_in`` or ``units_out``. The inputs may be streams."""
-    return stack(
-        [
-            deliveries.selectExpr("product_id", "supply_date AS stock_date", "quantity AS units_in"),
-            purchases.selectExpr("product_id", "buy_date AS stock_date", "quantity AS units_out"),
-        ]
-    )
-
-
 def _movements(tables: Tables, until: date | None = None) -> DataFrame:
     movements = stock_movements(tables["supplies_details"], tables["buys_details"])
     return movements if until is None else movements.where(F.col("stock_date") <= until)

@@ -13,10 +13,9 @@ from ocellus.functions.text import folded, null_if_empty
 from ocellus.operators.joins import lookup
 from ocellus.operators.ordered import in_blocks, running_totals, values_at_ranks
 from ocellus.operators.relational import overall, top_per_group
-from ocellus.reports.customers import customer_details
-from ocellus.reports.products import monthly_units, units_per_product
 from ocellus.sources.exports import Source, Tables, open_store
 from ocellus.sources.scratch import materialize
+from ocellus.views import customer_details, monthly_units, units_per_product
 
 # A product is in class A or B if the products ranked above it hold less than this share of revenue.
 ABC_LIMITS = (Decimal("0.80"), Decimal("0.95"))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import or_zero, ratio, total
 from ocellus.functions.periods import month_number
-from ocellus.reports.products import monthly_units
 from ocellus.sources.exports import Source, open_store
 from ocellus.sources.scratch import materialize
 from ocellus.sources.warehouse import Warehouse
+from ocellus.views import monthly_units
 
 # A category's own seasons count as much as the chain's once it has this many units per calendar month.
 SEASON_PRIOR_UNITS = 100

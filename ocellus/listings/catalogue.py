@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ocellus.functions.amounts import list_value, money_total, rounded_ratio, total
 from ocellus.functions.text import folded
 from ocellus.operators.relational import overall, top_per_group
-from ocellus.reports.products import units_per_product
 from ocellus.sources.exports import Source, open_store
+from ocellus.views import units_per_product
 
 
 def product_catalogue(spark: SparkSession, source: Source) -> DataFrame:

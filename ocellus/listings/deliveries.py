@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ocellus.analytics.inventory import stock_movements
 from ocellus.functions.amounts import or_zero, rounded_ratio, total
 from ocellus.functions.periods import month_of
 from ocellus.operators.joins import lookup
 from ocellus.operators.relational import or_placeholder
 from ocellus.reports import NO_DATA
 from ocellus.sources.exports import Source, open_store
+from ocellus.views import stock_movements
 
 
 def stock_movement_log(spark: SparkSession, source: Source) -> DataFrame:

@@ -13,8 +13,8 @@ from ocellus.functions.periods import REPORTING_DATE, age_on, quarter_of
 from ocellus.model import TABLES
 from ocellus.operators.joins import lookup
 from ocellus.operators.relational import overall
-from ocellus.reports.customers import customer_details
 from ocellus.sources.exports import Source, open_exports, open_store
+from ocellus.views import customer_details
 
 
 def customers_in_age_range(

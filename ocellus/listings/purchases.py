@@ -19,9 +19,9 @@ from ocellus.functions.periods import (
 )
 from ocellus.functions.text import first_number
 from ocellus.operators.joins import lookup
-from ocellus.reports.customers import customer_details
 from ocellus.sources.exports import Source, open_store
 from ocellus.sources.literals import literal_rows
+from ocellus.views import customer_details
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 

@@ -13,13 +13,8 @@ from ocellus.functions.text import first_number
 from ocellus.operators.joins import lookup
 from ocellus.operators.relational import top_or_placeholder
 from ocellus.reports import NO_DATA
-from ocellus.sources.exports import Source, Tables, open_store
-
-
-def customer_details(store: Tables) -> DataFrame:
-    """The person record of each customer, keyed by ``cust_person_id``."""
-    persons = store["person"].withColumnRenamed("person_id", "cust_person_id")
-    return persons.join(store["customer"], "cust_person_id", "left_semi")
+from ocellus.sources.exports import Source, open_store
+from ocellus.views import customer_details
 
 
 def top_models_by_age(

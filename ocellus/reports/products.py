@@ -12,7 +12,6 @@ from ocellus.functions.amounts import MONEY_TOTAL, list_value, or_zero, ratio, t
 from ocellus.functions.periods import (
     REPORTING_DATE,
     month_label,
-    month_of,
     previous_quarter,
     quarter_end,
     quarter_label,
@@ -24,16 +23,7 @@ from ocellus.functions.periods import (
 from ocellus.operators.relational import overall, stack, top_or_placeholder, top_per_group
 from ocellus.reports import NO_DATA
 from ocellus.sources.exports import Source, Tables, open_store
-
-
-def units_per_product(store: Tables) -> DataFrame:
-    """``units`` bought of each product. Summing first leaves a best seller one row in later joins."""
-    return store["buys_details"].groupBy("product_id").agg(F.sum("quantity").alias("units"))
-
-
-def monthly_units(purchases: DataFrame) -> DataFrame:
-    """``units`` bought of each product in each ``month``."""
-    return purchases.groupBy("product_id", month_of("buy_date").alias("month")).agg(F.sum("quantity").alias("units"))
+from ocellus.views import monthly_units, units_per_product
 
 
 def brand_profitability(

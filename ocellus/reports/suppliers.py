@@ -9,8 +9,8 @@ from ocellus.functions.amounts import MONEY_TOTAL, list_value, rounded_ratio
 from ocellus.operators.joins import lookup
 from ocellus.operators.relational import divide, overall, top_or_placeholder
 from ocellus.reports import NO_DATA
-from ocellus.reports.products import units_per_product
 from ocellus.sources.exports import Source, open_store
+from ocellus.views import units_per_product
 
 HOUSE_BRAND = "Quorvane"
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ocellus.analytics.inventory import stock_movements
 from ocellus.changes.merge import merge_purchases
 from ocellus.functions.amounts import list_value, money_total, total
 from ocellus.functions.periods import month_label, month_of
@@ -16,6 +15,7 @@ from ocellus.sources.exports import Tables
 from ocellus.sources.scratch import materialize
 from ocellus.sources.warehouse import Warehouse, append
 from ocellus.streaming.runner import Writes, not_stored, publish_batches, with_stored
+from ocellus.views import stock_movements
 
 BRAND_MONTH_SALES = "brand_month_sales"
 COUNTED = "counted_quantities"
