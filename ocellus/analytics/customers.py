@@ -99,13 +99,12 @@ def customer_rfm_scores(spark: SparkSession, source: Source, as_of: date = REPOR
     def fifths(size: Column) -> list[Column]:
         return [F.ceil(size * level / SCORE_LEVELS) for level in range(1, SCORE_LEVELS)]
 
-    cuts = values_at_ranks(histogram, fifths, block_width=100).agg(F.collect_list(F.struct("group", "value")))
+    cuts = values_at_ranks(histogram, fifths, block_width=100).collect()
 
     def score(name: str) -> Column:
-        passed = F.filter("cuts", lambda cut: (cut["group"] == name) & (cut["value"] < merits[name]))
-        return (F.size(passed) + 1).alias(name)
+        return sum(((merits[name] > cut.value).cast("int") for cut in cuts if cut.group == name), F.lit(1))
 
-    return measures.withColumn("cuts", cuts.scalar()).select(*measures.columns, *map(score, merits))
+    return measures.withColumns({name: score(name) for name in merits})
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:

@@ -14,6 +14,7 @@ from ocellus.operators.joins import carry_forward, range_join
 from ocellus.operators.ordered import with_previous
 from ocellus.operators.relational import first_per_group, stack
 from ocellus.sources.exports import Source, open_exports, open_store
+from ocellus.sources.scratch import materialize
 
 # A purchase follows from a prescription if it is made at most this many days later.
 FOLLOW_UP_DAYS = 30
@@ -45,7 +46,8 @@ def prescription_progression(spark: SparkSession, source: Source) -> DataFrame:
         "eye",
         "details",
     )
-    readings = (
+    # Stored, because sorting samples its input first and would parse every text twice.
+    readings = materialize(
         eyes.withColumn("sphere", optical_reading("details", "SPH"))
         .where(F.col("sphere").isNotNull())
         .withColumn("cylinder", or_zero(optical_reading("details", "CYL")).cast(DIOPTRES))

@@ -43,9 +43,10 @@ def warranty_exposure_by_month(
         .agg(F.count("*").alias("warranties"), F.sum("refund_amt").alias("refunds"))
     )
     start, stop = F.greatest("first_month", month_of(F.lit(first))), F.least("last_month", F.lit(last))
+    in_range = F.col("last_month").isNotNull() & (start <= stop)
+    months = F.when(in_range, F.sequence(start, stop, F.expr("INTERVAL 1 MONTH")))
     return (
-        spans.where(F.col("last_month").isNotNull() & (start <= stop))
-        .withColumn("month_start", F.explode(F.sequence(start, stop, F.expr("INTERVAL 1 MONTH"))))
+        spans.withColumn("month_start", F.explode(months))
         .groupBy("month_start", "brand")
         .agg(F.sum("warranties").alias("in_force"), money_total("refunds").alias("refund_exposure"))
     )

@@ -50,15 +50,14 @@ def product_recommendations(
     popularity, tastes = warehouse["product_popularity"], warehouse["brand_tastes"]
     buyers = tastes.groupBy(_BUYER).agg(F.sum("owned").alias("owned"))
 
-    # Wherever a buyer's own products stand in a list, ``top_n`` others are among its first ``owned + top_n``.
-    depth = F.col("owned") + top_n
-    catalogue_heads = buyers.withColumns({"first": F.lit(1), "last": depth})
-    popular = materialize(_unowned_products(catalogue_heads, popularity, "overall_place", history))
+    whole_catalogue = buyers.withColumns({"first": F.lit(1), "last": F.lit(None)})
+    popular = materialize(
+        _first_unowned(whole_catalogue, popularity, "overall_place", history, top_n).select(*_PAIR, "brand", "pull")
+    )
     unfamiliar = popular.join(tastes, [_BUYER, "brand"], "left_anti").withColumn("score", F.col("pull"))
 
     shelves = popularity.groupBy("brand").agg(F.min("brand_place").alias("first"), F.max("brand_place").alias("last"))
-    brand_heads = lookup(tastes, shelves, "brand").withColumn("last", F.least("last", F.col("first") + depth - 1))
-    familiar = _unowned_products(brand_heads, popularity, "brand_place", history).withColumn(
+    familiar = _first_unowned(lookup(tastes, shelves, "brand"), popularity, "brand_place", history, top_n).withColumn(
         "score", F.col("owned") * F.col("brand_share") + F.col("pull")
     )
     order = [F.desc("score"), "product_id"]
@@ -67,7 +66,7 @@ def product_recommendations(
 
     later = bought.where(F.col("first_bought") >= cut).select(*_PAIR)
     answers = lookup(lookup(later, buyers, _BUYER, "left_semi"), popularity, "product_id", "left_semi")
-    baseline = top_per_group(popular, [_BUYER], ["overall_place"], top_n)
+    baseline = top_per_group(popular, [_BUYER], [F.desc("pull"), "product_id"], top_n)
     methods = {"model": warehouse["recommendations"], "popularity": baseline}
     warehouse.publish({"recommendation_evaluation": _hit_rates(answers, methods)})
     return warehouse["recommendations"]
@@ -105,16 +104,27 @@ def _openness(tastes: DataFrame, brands: DataFrame) -> float:
     return min(max((1 - loyalty) / (loyalty - by_chance), least), most)
 
 
-def _unowned_products(heads: DataFrame, popularity: DataFrame, place: str, history: DataFrame) -> DataFrame:
-    """For each row, the products placed from ``first`` to ``last`` that its buyer does not own.
+def _first_unowned(lists: DataFrame, popularity: DataFrame, place: str, history: DataFrame, top_n: int) -> DataFrame:
+    """For each buyer and list of places ``first`` to ``last``, at least its first ``top_n`` unowned products.
 
-    A long stretch is read in runs, by several tasks.
+    Wherever the buyer's ``owned`` products stand, those are among the first ``owned + top_n``. Places
+    are handled in runs of fixed length, so that a buyer of everything is spread over many tasks.
     """
-    starts = F.posexplode(F.sequence("first", "last", F.lit(_PLACES_PER_RUN))).alias("run", "start")
-    runs = heads.select("*", starts).repartition(shuffle_partitions(heads), _BUYER, "run")
-    places = F.explode(F.sequence("start", F.least(F.col("start") + _PLACES_PER_RUN - 1, "last")))
-    listed = lookup(runs.select(_BUYER, "owned", places.alias(place)), popularity, place)
-    return listed.join(history, _PAIR, "left_anti")
+    run = F.floor(F.col(place) / _PLACES_PER_RUN).alias("run")
+    taken = lookup(history, popularity, "product_id").groupBy(_BUYER, run).agg(F.collect_list(place).alias("taken"))
+
+    last = F.least("last", F.col("first") + F.col("owned") + top_n - 1)
+    runs = F.sequence(F.floor(F.col("first") / _PLACES_PER_RUN), F.floor(last / _PLACES_PER_RUN))
+    start = F.col("run") * _PLACES_PER_RUN
+    places = F.sequence(F.greatest("first", start), F.least(last, start + _PLACES_PER_RUN - 1))
+    free = F.slice(F.array_except(places, F.coalesce("taken", F.array())), 1, top_n)
+    heads = (
+        lists.withColumn("run", F.explode(runs))
+        .repartition(shuffle_partitions(lists), _BUYER, "run")
+        .join(taken, [_BUYER, "run"], "left")
+        .select(_BUYER, "owned", F.explode(free).alias(place))
+    )
+    return lookup(heads, popularity, place)
 
 
 def _hit_rates(answers: DataFrame, methods: dict[str, DataFrame]) -> DataFrame:
