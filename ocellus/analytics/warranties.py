@@ -11,8 +11,9 @@ from ocellus.functions.amounts import money_total, ratio
 from ocellus.functions.periods import month_of
 from ocellus.functions.text import first_number, folded
 from ocellus.operators.joins import lookup
-from ocellus.operators.relational import first_per_group, overall
+from ocellus.operators.relational import first_per_group
 from ocellus.sources.exports import Source, Tables, open_store
+from ocellus.sources.scratch import materialize
 
 
 def started_warranties(store: Tables) -> DataFrame:
@@ -55,7 +56,7 @@ def warranty_exposure_by_month(
 def warranty_claim_rates(spark: SparkSession, source: Source) -> DataFrame:
     """Claim rates and refunds by brand and material, each rate also as a multiple of the overall one."""
     store = open_store(spark, source)
-    groups = (
+    groups = materialize(
         lookup(started_warranties(store), store["product"], "product_id")
         .groupBy("brand", "material")
         .agg(
@@ -65,7 +66,7 @@ def warranty_claim_rates(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     rate = ratio("claims", "warranty_count")
-    overall_rate = overall(groups, ratio(F.sum("claims"), F.sum("warranty_count")))
+    overall_rate = groups.agg(ratio(F.sum("claims"), F.sum("warranty_count"))).scalar()
     return groups.select(
         "brand",
         "material",

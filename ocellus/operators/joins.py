@@ -123,3 +123,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], size: str
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle before it merges small ones."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(frame: DataFrame, tasks: float, *keys: str) -> DataFrame:
+    """Partition by keys over about so many tasks, for work that is not in proportion to the bytes read."""
+    return frame.repartition(min(int(tasks) + 1, shuffle_partitions(frame)), *keys)

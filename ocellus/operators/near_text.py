@@ -1,9 +1,13 @@
 """Pairs of texts at most two edits apart, found without comparing every text with every other.
 
-Cut a text into five segments. Two edits touch at most two of them, so the other three also stand
-in its partner, at most two places away. Texts are joined on hashes of those three segments and
-only the matches are compared. This is the partition filter of Li, Deng, Wang and Feng (VLDB 2011),
-with more segments so that a common first name alone makes no match.
+Texts are joined on signatures that any two near texts must share, and only the matches are compared.
+
+* In a block of a few rows, which is the usual case, the block itself is signature enough.
+* Otherwise a short text is signed with everything that is left of it after deleting up to two
+  characters (Bocek, Hunt and Stiller, 2007). Only texts that are nearly equal meet, even among
+  thousands that share a surname.
+* That is too many for a long text, which is cut into five segments instead. Two edits leave three
+  of them standing, at most two places away (Li, Deng, Wang and Feng, VLDB 2011).
 """
 
 from __future__ import annotations
@@ -14,13 +18,16 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ocellus.operators.joins import lookup, tiled_join
+from ocellus.operators.joins import lookup, spread, tiled_join
 from ocellus.operators.relational import stack
-from ocellus.sources.scratch import materialize
+from ocellus.sources.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
 
+_SMALL_BLOCK = 16
+_SHORT_TEXT = 48
 _SEGMENTS = 5
+_TEXTS_PER_TASK = 2000
 
 # How much longer the partner is, and how far the part between the two edits has moved.
 _GROWTH_AND_SHIFT = ((0, 0), (0, -1), (0, 1), (1, 0), (1, 1), (2, 1))
@@ -32,26 +39,38 @@ def near_text_pairs(rows: DataFrame, block: Sequence[str], tile_size: int = 1024
     ``rows`` has a unique, orderable ``record``. The result has ``a`` < ``b``, two records, and their
     edit ``distance``. Equal texts are compared once, however many rows carry them.
     """
-    crowded = rows.groupBy(*block).count().where("count > 1").select(*block)
-    rows = materialize(lookup(rows, crowded, block).select(F.struct(*block).alias("block"), "text", "record"))
-    texts = rows.groupBy("block", "text").agg(F.count("*").alias("copies"))
+    with_company = lookup(rows, rows.groupBy(*block).count().where("count > 1"), block)
+    crowded = (F.col("count") > _SMALL_BLOCK).alias("crowded")
+    rows = materialize(with_company.select(F.struct(*block).alias("block"), crowded, "text", "record"))
+    texts = rows.groupBy("block", "crowded", "text").agg(F.count("*").alias("copies"))
+    near = _near_distinct_texts(texts, tile_size)
 
     repeated = texts.where("copies > 1").selectExpr(
         "block", "text AS text_a", "text AS text_b", "copies", "0 AS distance"
     )
-    text_pairs = materialize(stack([repeated, _near_distinct_texts(texts, tile_size)]))
+    text_pairs = materialize(stack([repeated, near]))
 
     def records(side: str) -> DataFrame:
-        return lookup(rows.toDF("block", f"text_{side}", side), text_pairs, ["block", f"text_{side}"])
+        named = rows.selectExpr("block", f"text AS text_{side}", f"record AS {side}")
+        return lookup(named, text_pairs, ["block", f"text_{side}"])
 
     pairs = tiled_join(records("a"), records("b"), ["block", "text_a", "text_b", "distance"], "copies", tile_size)
     return pairs.where("distance > 0 OR a < b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "distance")
 
 
 def _near_distinct_texts(texts: DataFrame, tile_size: int) -> DataFrame:
-    signed = _with_signatures(texts)
-    sizes = signed.groupBy("signature").agg(F.count("*").alias("size"), F.bool_or("own").alias("owned"))
-    shared = materialize(lookup(signed, sizes.where("size > 1 AND owned"), "signature"))
+    numbered = texts.withColumn("text_id", F.monotonically_increasing_id())
+    texts, crowd = materialize_measured(numbered, F.count_if("crowded"))
+    by_block = texts.where("NOT crowded").selectExpr("text_id", "xxhash64(block) AS signature", "true AS own")
+    dealt, length = spread(texts.where("crowded"), crowd / _TEXTS_PER_TASK, "text_id"), F.length("text")
+    # Texts near the limit are signed both ways, since their partners may lie on either side of it.
+    short, long = dealt.where(length <= _SHORT_TEXT), dealt.where(length > _SHORT_TEXT - MAX_EDITS)
+    # Stored, because Spark does not expect explode to multiply rows and might broadcast them.
+    signed = materialize(stack([by_block, _signed_by_deletions(short), _signed_by_segments(long)]))
+
+    meets_another = (F.min("text_id") < F.max("text_id")) & F.bool_or("own")
+    sizes = signed.groupBy("signature").agg(F.when(meets_another, F.count("*")).alias("size")).dropna()
+    shared = materialize(lookup(signed, sizes, "signature").distinct().join(texts, "text_id"))
 
     def side(frame: DataFrame, name: str) -> DataFrame:
         return frame.selectExpr("signature", "size", "block", f"text AS text_{name}", f"copies AS copies_{name}")
@@ -71,7 +90,17 @@ def _near_distinct_texts(texts: DataFrame, tile_size: int) -> DataFrame:
     )
 
 
-def _with_signatures(texts: DataFrame) -> DataFrame:
+def _signed_by_deletions(texts: DataFrame) -> DataFrame:
+    def without_one(frame: DataFrame, earliest: Column) -> DataFrame:
+        """Each text once per ``place``, without the character there. The place after its end deletes nothing."""
+        places = frame.withColumn("place", F.explode(F.sequence(earliest, F.length("text") + 1)))
+        return places.withColumn("text", F.overlay("text", F.lit(""), "place", 1))
+
+    remainders = without_one(without_one(texts.withColumn("block", F.xxhash64("block")), F.lit(1)), F.col("place"))
+    return remainders.select("text_id", F.xxhash64("block", "text").alias("signature"), F.lit(True).alias("own"))
+
+
+def _signed_by_segments(texts: DataFrame) -> DataFrame:
     """Each text with its ``own`` signatures, and with those that a partner no longer than it may have."""
     masks = {
         (first, second, growth, shift if second > first + 1 else 0)
@@ -96,4 +125,4 @@ def _with_signatures(texts: DataFrame) -> DataFrame:
         segments(second + 1, F.lit(_SEGMENTS), F.col("growth")),
     )
     own = (F.col("growth") == 0) & (F.col("shift") == 0)
-    return texts.select("*", mask).select(*texts.columns, signature.alias("signature"), own.alias("own"))
+    return texts.select("*", mask).select("text_id", signature.alias("signature"), own.alias("own"))

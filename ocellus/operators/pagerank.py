@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import total
-from ocellus.operators.joins import lookup, shuffle_partitions
+from ocellus.operators.joins import lookup, spread
 from ocellus.operators.relational import stack
 from ocellus.sources.scratch import materialize, materialize_measured
 
@@ -54,13 +54,10 @@ def pagerank(
         return scores.select("node", "score")
 
     # The edges stay in place, those of a hot node over several tasks, and only the scores travel.
-    placed = (
-        lookup(edges, nodes, "node")
-        .select("node", F.pmod(F.xxhash64("to"), F.col("shards")).alias("shard"), "to", "weight")
-        .repartition(min(edge_count // _EDGES_PER_TASK + 1, shuffle_partitions(edges)), "node", "shard")
-        .sortWithinPartitions("node", "shard")
-        .persist()
-    )
+    shard = F.pmod(F.xxhash64("to"), F.col("shards")).alias("shard")
+    sharded = lookup(edges, nodes, "node").select("node", shard, "to", "weight")
+    key = ["node", "shard"]
+    placed = spread(sharded, edge_count / _EDGES_PER_TASK, *key).sortWithinPartitions(*key).persist()
     try:
         passed_on = linked / node_count
         for _ in range(iterations):

@@ -38,7 +38,8 @@ def overall(frame: DataFrame, aggregate: Column) -> Column:
     """An aggregate over the whole frame, as a scalar subquery that its own rows can be compared with.
 
     The subquery also reads every column. Otherwise column pruning would give it a plan of its own
-    and the input would be scanned twice; with equal plans Spark reuses the shuffle.
+    and the input would be scanned twice; with equal plans Spark reuses the shuffle. A join that Spark
+    has split for a hot key is not reused but repeated unsplit, so store such a frame first.
     """
     every_column = F.max(F.xxhash64(*frame.columns))
     return frame.agg(F.struct(aggregate.alias("value"), every_column)).scalar().getField("value")

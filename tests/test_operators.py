@@ -153,7 +153,7 @@ def test_near_texts_are_all_found_whatever_their_length(spark, random):
             text = text[:place] + random.choice(["", "a", "é", "😀"]) + text[place + random.randint(0, 1) :]
         return text
 
-    stems = ["".join(random.choices("abé😀", k=length)) for length in [*range(14), 23, 60]]
+    stems = ["".join(random.choices("abé😀", k=length)) for length in [*range(14), 23, 46, 47, 48, 49, 60]]
     rows = [(random.randint(0, 1), misspelt(stem), n) for n, stem in enumerate(stems * 16)]
     measured = ((a, b, edit_distance(x, y)) for (g, x, a), (h, y, b) in combinations(rows, 2) if g == h)
 
@@ -162,6 +162,13 @@ def test_near_texts_are_all_found_whatever_their_length(spark, random):
     assert_rows(found, [pair for pair in measured if pair[2] <= 2])
 
 
+def test_a_crowd_with_one_surname_is_not_compared_pair_by_pair(spark):
+    crowd = spark.range(20_000).selectExpr("0 AS g", "left(md5(string(id)), 12) || ' featherstonehaugh' AS text", "id")
+    twin = crowd.where("id = 7").selectExpr("g", "substr(text, 2) || 'e'", "-1")
+
+    assert_rows(near_text_pairs(crowd.union(twin).withColumnRenamed("id", "record"), ["g"]), [(-1, 7, 2)])
+
+
 @pytest.mark.parametrize("wide_step", [2, 100])
 def test_pagerank_is_the_same_through_edges_and_through_wide_steps(spark, random, wide_step):
     steps = [tuple(random.sample(range(n), random.randint(1, 6)) for n in (12, 15)) for _ in range(25)]
