@@ -1,19 +1,36 @@
-"""Running batch jobs from the command line: ``python -m ocellus <job> <exports folder> [options]``."""
+"""Running jobs from the command line: ``python -m ocellus <job> <folder> [options]``."""
 
 from __future__ import annotations
 
 import inspect
 import pkgutil
-from argparse import SUPPRESS, ArgumentParser, RawDescriptionHelpFormatter
+from argparse import SUPPRESS, ArgumentParser, RawTextHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from decimal import Decimal
 from importlib import import_module
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 import ocellus
 from ocellus.session import build_session
+from ocellus.sources.exports import open_store
+from ocellus.sources.warehouse import Warehouse
+from ocellus.streaming import ingest, journeys, totals
+from ocellus.streaming.runner import catch_up, read_feed
+
+# Each streaming job and the feeds that it reads.
+STREAMS = {
+    ingest.ingest_purchases: ["buys_details"],
+    ingest.maintain_catalogue: ["change_log"],
+    totals.track_brand_sales: ["buys_details"],
+    totals.track_payment_usage: ["buys_details"],
+    totals.track_stock: ["supplies_details", "buys_details"],
+    totals.close_days: ["buys_details"],
+    journeys.track_episodes: ["buys_details"],
+    journeys.match_prescriptions: ["prescriptions", "buys_details"],
+}
 
 # How to read an option, by the annotation of the job's parameter.
 _READERS: dict[str, Callable[[str], object]] = {
@@ -42,38 +59,74 @@ def _is_job(member: object) -> bool:
     return required == ["spark", "source"] and signature.return_annotation == "DataFrame"
 
 
-def _help(text: str) -> str:
-    return text.replace("%", "%%")
+def _run_batch(job: Callable[..., DataFrame], source: str, save: str | None, show: int, **options) -> None:
+    result = job(build_session(), source, **options)
+    if save:
+        result.write.parquet(save)
+    else:
+        result.show(show, truncate=False)
+
+
+def _run_stream(
+    job: Callable[..., DataStreamWriter],
+    inbox: str,
+    output: str,
+    every: str | None,
+    files_per_batch: int | None,
+    source: str | None = None,
+    **options,
+) -> None:
+    spark = build_session()
+    feeds = [read_feed(spark, f"{inbox}/{feed}", feed, files_per_batch) for feed in STREAMS[job]]
+    if source:
+        options["store"] = open_store(spark, source)
+    writer = job(*feeds, warehouse=Warehouse(spark, output), **options)
+    if every:
+        writer.trigger(processingTime=every).start().awaitTermination()
+    else:
+        catch_up(writer)
+
+
+def _add_batch_arguments(command: ArgumentParser, job: Callable) -> None:
+    command.set_defaults(run=_run_batch, job=job)
+    command.add_argument("source", help="the folder that holds the exports")
+    command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
+    command.add_argument("--show", metavar="ROWS", type=int, default=20, help="otherwise print this many rows")
+
+
+def _add_stream_arguments(command: ArgumentParser, job: Callable) -> None:
+    command.set_defaults(run=_run_stream, job=job)
+    command.add_argument("inbox", help=f"the folder below which files arrive, in {' and '.join(STREAMS[job])}")
+    command.add_argument("--output", required=True, help="the warehouse for results and progress")
+    command.add_argument("--every", help="keep running, with a batch at this interval; by default catch up and stop")
+    command.add_argument("--files-per-batch", type=int, help="read at most this many files of a feed at a time")
+    if "store" in inspect.signature(job).parameters:
+        command.add_argument("--source", required=True, help="the folder that holds the exports to look rows up in")
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="ocellus", description=ocellus.__doc__)
     commands = parser.add_subparsers(title="jobs", required=True, metavar="job")
-    for name, job in sorted(all_jobs().items()):
+    for job in sorted([*all_jobs().values(), *STREAMS], key=lambda job: job.__name__):
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
-            name,
-            help=_help(about.splitlines()[0]),
-            description=about,
-            formatter_class=RawDescriptionHelpFormatter,
+            job.__name__, help=_escaped(about.splitlines()[0]), description=about, formatter_class=RawTextHelpFormatter
         )
-        command.set_defaults(job=job)
-        command.add_argument("source", help="the folder that holds the exports")
-        command.add_argument("--save", metavar="FOLDER", help="write the result to this new folder as Parquet")
-        command.add_argument("--show", metavar="ROWS", type=int, default=20, help="otherwise print this many rows")
+        add_arguments = _add_stream_arguments if job in STREAMS else _add_batch_arguments
+        add_arguments(command, job)
         for parameter in inspect.signature(job).parameters.values():
             if reader := _READERS.get(parameter.annotation):
-                option = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(option, type=reader, default=SUPPRESS, help=_help(f"default: {parameter.default}"))
+                option, default = f"--{parameter.name.replace('_', '-')}", _escaped(f"default: {parameter.default}")
+                command.add_argument(option, type=reader, default=SUPPRESS, help=default)
     return parser
 
 
+def _escaped(help_text: str) -> str:
+    return help_text.replace("%", "%%")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the command line names."""
     options = vars(_parser().parse_args(arguments))
-    job, folder, rows = options.pop("job"), options.pop("save"), options.pop("show")
-    result = job(build_session(), **options)
-    if folder:
-        result.write.parquet(folder)
-    else:
-        result.show(rows, truncate=False)
+    run = options.pop("run")
+    run(**options)

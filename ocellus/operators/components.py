@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining or not merges:
         merged_into = materialize(_choose_neighbours(edges, seed=len(merges)))
         merges.append(merged_into)
-        edges, remaining = materialize_measured(_contract(edges, merged_into), F.count("*"))
+        edges, remaining = materialize_measured(_merged_edges(edges, merged_into), F.count("*"))
 
     components = merges.pop()
     while merges:
@@ -47,7 +47,7 @@ def _follow(first: DataFrame, second: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("onward", "component").alias("component"))
 
 
-def _contract(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merged_into: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         edges = lookup(edges, merged_into.toDF(end, f"new_{end}"), end)
     return (

@@ -54,9 +54,9 @@ def ingest_purchases(purchases: DataFrame, store: Tables, warehouse: Warehouse)
 
 
 def maintain_catalogue(
-    change_log: DataFrame, products: DataFrame, warehouse: Warehouse, buckets: int = 16
+    change_log: DataFrame, store: Tables, warehouse: Warehouse, buckets: int = 16
 ) -> DataStreamWriter:
-    """Keep ``catalogue``, which starts as ``products``, current with size and price updates.
+    """Keep ``catalogue``, which starts as the store's products, current with size and price updates.
 
     A statement that arrives after a newer one for the same column changes nothing. The table is
     divided into ``buckets`` when it is first stored, and a batch rewrites only those it touches.
@@ -64,7 +64,7 @@ def maintain_catalogue(
     buckets = warehouse.notes.get("catalogue.buckets", buckets)
     bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("string")
     if CATALOGUE not in warehouse:
-        unchanged = products.withColumns(dict.fromkeys(APPLIED_CHANGE.values(), F.lit(None).cast("bigint")))
+        unchanged = store["product"].withColumns(dict.fromkeys(APPLIED_CHANGE.values(), F.lit(None).cast("bigint")))
         warehouse.publish({CATALOGUE: Write(unchanged, bucket)}, {"catalogue.buckets": buckets})
 
     assignments = {}

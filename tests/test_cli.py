@@ -1,7 +1,11 @@
+import shutil
+
 import pytest
 
 from ocellus import cli
-from tests.comparison import assert_rows
+from ocellus.sources.warehouse import Warehouse
+from ocellus.sql import read_sql
+from tests.comparison import assert_matches_sql, assert_rows
 
 
 def test_options_reach_the_job_and_the_result_is_saved(spark, small, tmp_path, monkeypatch):
@@ -13,6 +17,17 @@ def test_options_reach_the_job_and_the_result_is_saved(spark, small, tmp_path, m
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(0, "No data", 0)])
 
 
+def test_a_stream_catches_up_with_its_inbox_and_stops(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    (tmp_path / "buys_details").mkdir()
+    shutil.copy(f"{small}/buys_details.parquet", tmp_path / "buys_details")
+
+    cli.main(["track_payment_usage", str(tmp_path), "--source", small, "--output", f"{tmp_path}/out"])
+
+    usage = Warehouse(spark, f"{tmp_path}/out")["payment_usage"]
+    assert_matches_sql(usage, small, read_sql("ocellus.streaming", "payment_usage"))
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         cli.main(["--help"])

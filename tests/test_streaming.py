@@ -63,7 +63,7 @@ def test_ingest_routes_each_distinct_purchase_once(run, store, expect):
 
 
 def test_older_statements_never_overwrite_newer_ones(run, store, messy):
-    stored = run(ingest.maintain_catalogue, ["change_log"], store["product"])
+    stored = run(ingest.maintain_catalogue, ["change_log"], store)
     assert_matches_sql(stored[ingest.CATALOGUE], messy, read_sql("ocellus.changes", "updated_products"))
 
 
