@@ -109,7 +109,7 @@ def _usual_sellers(bookings: DataFrame) -> DataFrame:
     """From each hiring day on, in the column ``buy_date``, the busiest seller of a product hired so far."""
     sellers = bookings.groupBy("product_id", "emp_person_id", "hire_date").count()
     hired = F.coalesce("hire_date", F.expr("DATE '0001-01-01'")).alias("buy_date")
-    merit = F.struct("count", (-F.col("emp_person_id")).alias("seniority"), "emp_person_id")
+    merit = F.struct("count", (-F.col("emp_person_id")).alias("tie_break"), "emp_person_id")
     days = sellers.groupBy("product_id", hired).agg(F.max(merit).alias("best"), F.sum("count").alias("bookings"))
     so_far = Window.partitionBy("product_id").orderBy("buy_date")
     leaders = days.withColumns({"best": F.max("best").over(so_far), "bookings": F.sum("bookings").over(so_far)})

@@ -74,6 +74,7 @@ COUNTED_TABLES = {
     "supplies_details": ("supplies", {"set_delivery_quantity": "product_id"}),
 }
 
+# Counts are kept like accounts in a ledger: an entry adds its ``delta`` to one account at one moment.
 _ACCOUNT = ["kind", "target"]
 _MOMENT = ["change_id", "block"]
 
@@ -191,6 +192,7 @@ def _with_removal(rows: DataFrame, removals: DataFrame, table: str) -> DataFrame
 
 
 def _orphan_after(removals: DataFrame, new_pairs: DataFrame) -> DataFrame:
+    """Mark as ``orphaned`` the inserts that come after the removal of their customer or product."""
     dated = _with_removal(_with_removal(new_pairs, removals, "person"), removals, "product")
     return dated.withColumn("orphaned", F.col("orphaned") | happened("person_removed") | happened("product_removed"))
 
@@ -220,6 +222,7 @@ def _settle_removals(deletes: DataFrame, ledger: DataFrame, new_pairs: DataFrame
 
 
 def _blockable_delete_verdicts(deletes: DataFrame, removals: DataFrame) -> DataFrame:
+    """Deletes before the one that succeeds are blocked, and those after it match nothing."""
     succeeds = F.col("change_id").eqNullSafe(F.col("removed"))
     blocked = F.col("stored") & ~succeeds & ~happened("removed")
     verdicts = affecting(lookup(deletes, removals, _ACCOUNT, "left"), succeeds)
@@ -227,6 +230,7 @@ def _blockable_delete_verdicts(deletes: DataFrame, removals: DataFrame) -> DataF
 
 
 def _plain_delete_verdicts(log: DataFrame, store: Tables, table: str) -> DataFrame:
+    """Deletes of rows that nothing blocks and nothing brings back: only the first has an effect."""
     key = DELETE_KEYS[table]
     deletes = flag_existing(of_kind(log, f"delete_{table}"), store, stored=(table, key))
     dated = lookup(deletes, _first_deletes(log, table), key, "left")

@@ -52,6 +52,7 @@ _LIMITED_ARGUMENTS = (
 
 
 def of_kind(statements: DataFrame, *kinds: str) -> DataFrame:
+    """The statements of any of the given kinds."""
     return statements.where(F.col("kind").isin(*kinds))
 
 
@@ -125,6 +126,7 @@ def store_verdicts(statements: DataFrame, parts: Collection[DataFrame]) -> DataF
 
 
 def applied_only(verdicts: DataFrame) -> DataFrame:
+    """The judged statements that were neither rejected nor blocked."""
     return verdicts.where(F.col("outcome") == APPLIED)
 
 

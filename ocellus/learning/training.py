@@ -33,6 +33,7 @@ def categories(*columns: str) -> dict[str, Column]:
 
 
 def hasher(inputs: Sequence[str]) -> FeatureHasher:
+    """Turns numeric and text inputs into the vector ``features``."""
     return FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
 
 

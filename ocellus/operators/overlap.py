@@ -51,7 +51,9 @@ def overlapping_pairs(
     set_aside = materialize(_groups_to_set_aside(members, group, least_for_item, large_group))
     searched = members.join(set_aside, ["item", *group], "left_anti")
     unseen = set_aside.groupBy("item").agg(F.count("*").alias("unseen"))
-    found = _count_shared(lookup(searched, unseen, "item", "left"), group, needed, large_group)
+    left_over = searched.where(F.col("group_size") > large_group).groupBy(*group).count()
+    resized = lookup(searched, left_over, group, "left").withColumn("group_size", F.coalesce("count", "group_size"))
+    found = _count_shared(lookup(resized.drop("count"), unseen, "item", "left"), group, needed, large_group)
     at_most = F.col("shared") + or_zero(F.greatest("unseen_a", "unseen_b"))
     candidates = materialize(found.where(at_most >= needed).select(*_PAIR, "shared"))
 
