@@ -20,6 +20,8 @@ from ocellus.sources.warehouse import Warehouse
 from ocellus.streaming import ingest, journeys, totals
 from ocellus.streaming.runner import catch_up, read_feed
 
+JOB_PACKAGES = ("analytics", "changes", "learning", "listings", "plans", "quality", "reports", "sources")
+
 # Each streaming job and the feeds that it reads.
 STREAMS = {
     ingest.ingest_purchases: ["buys_details"],
@@ -45,9 +47,10 @@ _READERS: dict[str, Callable[[str], object]] = {
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The library's public functions that need only a session and a source to return a DataFrame."""
-    names = [info.name for info in pkgutil.walk_packages(ocellus.__path__, "ocellus.")]
-    modules = [import_module(name) for name in names if not name.endswith("__main__")]
+    """The public functions of ``JOB_PACKAGES`` that need only a session and a source to return a DataFrame."""
+    packages = [import_module(f"ocellus.{name}") for name in JOB_PACKAGES]
+    found = [info for package in packages for info in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")]
+    modules = [import_module(info.name) for info in found]
     return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
 
 

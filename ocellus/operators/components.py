@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ocellus.operators.joins import lookup
-from ocellus.sources.scratch import materialize, materialize_measured
+from ocellus.sources.scratch import materialize, materialize_measured, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while remaining or not merges:
         merged_into = materialize(_choose_neighbours(edges, seed=len(merges)))
         merges.append(merged_into)
-        edges, remaining = materialize_measured(_merged_edges(edges, merged_into), F.count("*"))
+        merged, remaining = materialize_measured(_merged_edges(edges, merged_into), F.count("*"))
+        release(edges)
+        edges = merged
 
     components = merges.pop()
     while merges:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -62,12 +62,16 @@ class Folder:
         self._fs.deleteOnExit(self._path(name))
         return f"{self.uri}/{name}"
 
+    def removable_subfolder(self) -> tuple[str, Callable[[], object]]:
+        """The path of a new, uniquely named subfolder, and a function that removes it again."""
+        name = uuid4().hex
+        return f"{self.uri}/{name}", lambda: self._fs.delete(self._path(name), True)
+
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """A new, uniquely named subfolder that is removed when the block ends."""
-        name = uuid4().hex
-        self._fs.mkdirs(self._path(name))
+        path, remove = self.removable_subfolder()
         try:
-            yield f"{self.uri}/{name}"
+            yield path
         finally:
-            self._fs.delete(self._path(name), True)
+            remove()

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -20,6 +21,7 @@ NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"
 
 _run_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_removers: WeakKeyDictionary[DataFrame, Callable[[], object]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -37,7 +39,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It is removed at the end of the enclosing ``scratch_scope``, or else when the application ends.
     """
-    return f"{_scope.get() or _run_folder(spark)}/{uuid4().hex}"
+    return f"{_current_folder(spark)}/{uuid4().hex}"
 
 
 @contextmanager
@@ -51,6 +53,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def _current_folder(spark: SparkSession) -> str:
+    return _scope.get() or _run_folder(spark)
+
+
 def _run_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _run_folders:
@@ -58,15 +64,25 @@ def _run_folder(spark: SparkSession) -> str:
     return _run_folders[shared]
 
 
-def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
     """Compute a frame once and read it back from a scratch table, cutting its lineage.
 
     Unlike a checkpointed RDD, the table keeps column pruning and a true size for join planning.
+    ``options`` are those of Spark's Parquet writer.
     """
     spark = frame.sparkSession
-    path = scratch_folder(spark)
-    frame.write.options(**NO_SUCCESS_MARKER).parquet(path, partitionBy=partition_by)
-    return spark.read.schema(frame.schema).parquet(path)
+    path, remove = Folder(spark, _current_folder(spark)).removable_subfolder()
+    frame.write.options(**NO_SUCCESS_MARKER, **options).parquet(path, partitionBy=partition_by)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _removers[stored] = remove
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables that nothing will read again. Frames that ``materialize`` did not return are left alone."""
+    for table in tables:
+        if remove := _removers.pop(table, None):
+            remove()
 
 
 def materialize_measured(frame: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
