@@ -5,3 +5,10 @@ Every operator takes a DataFrame with an integer ``doc_id`` and a string ``text`
 disturb an operator: where it returns its input rows they are passed on, except that a column named
 like one of its results is replaced.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# The functions that run inside tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ocellus.sources.scratch import materialize
+from ocellus.sources.scratch import materialize, scratch_scope
 
+DOC_TYPE = "struct<id: long, text_hash: long>"
 # Stands for a null doc_id in a document's key, so that such documents sort last.
 NO_ID = 2**63 - 1
 
@@ -69,6 +71,13 @@ def store_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dic
     return stored, {name: observation.get.get(name) or 0 for name in measures}
 
 
+def store_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` what ``build`` returns, and remove the scratch tables that it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(store, build())
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)

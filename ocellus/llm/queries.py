@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.llm.boilerplate import remove_boilerplate
 from ocellus.llm.copies import copy_groups
 from ocellus.llm.corpus import read_documents, whole_text
+from ocellus.llm.license_templates import BASE_PHRASES
+from ocellus.llm.licenses import find_licenses
 from ocellus.llm.mixing import mix_sources
+from ocellus.llm.near_copies import near_copy_classes
+from ocellus.llm.packing import pack_documents, pieces_of
+from ocellus.llm.passages import remove_repeated_passages
+from ocellus.llm.quality import assess_quality
 from ocellus.llm.sharding import shard_documents
+from ocellus.llm.substrings import remove_repeated_bytes
 
 
 def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
@@ -25,6 +32,13 @@ def shard_manifest(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def passage_removals(spark: SparkSession, source: str) -> DataFrame:
+    """How many words each document loses to earlier passages of 20 words, and a digest of those it keeps."""
+    single_spaced = F.trim(F.regexp_replace(whole_text(), r"\s\s+|[\t-\r]", " "))
+    cleaned = remove_repeated_passages(read_documents(spark, source), window=20)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 def texts_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
     """Each document's text without the lines that ten or more sources share."""
     cleaned = remove_boilerplate(read_documents(spark, source))
@@ -37,6 +51,58 @@ def exact_copy_groups(spark: SparkSession, source: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def near_copy_links(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard similarity of 0.8 over five-word shingles."""
+    return near_copy_classes(read_documents(spark, source)).select("doc_id", "class_id", "n_links", "class_size")
+
+
+def byte_removals(spark: SparkSession, source: str) -> DataFrame:
+    """How many bytes each document loses to repeated strings of 400, and a digest of those it keeps."""
+    return remove_repeated_bytes(read_documents(spark, source), length=400).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def packing_manifest(spark: SparkSession, source: str) -> DataFrame:
+    """Where each piece of each document lies among sequences of 1024 tokens."""
+    return pieces_of(pack_documents(read_documents(spark, source))).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
 def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     """One shuffled epoch in which each source weighs the square root of its size."""
     return mix_sources(read_documents(spark, source))
+
+
+def license_summary(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's licence labels and best score, and where the three base phrases stand in it."""
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
+
+    base = F.filter("matches", lambda match: match["template"] < len(BASE_PHRASES))
+    return (
+        find_licenses(read_documents(spark, source))
+        .withColumn("base", base)
+        .select(
+            "doc_id",
+            "n_words",
+            F.size("base").cast("long").alias("n_base"),
+            F.array_min("base.start").alias("first_word"),
+            F.array_max("base.start").alias("last_word"),
+            labels("base").alias("base_labels"),
+            labels("matches").alias("labels"),
+            F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+        )
+    )
+
+
+def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's statistics, its distance from the norm of its language and source, and whether it stays."""
+    statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return assess_quality(read_documents(spark, source)).select("doc_id", *statistics, "base_failed", "kept", "distance")
