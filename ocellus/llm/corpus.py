@@ -10,6 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ocellus.operators.joins import lookup
 from ocellus.sources.scratch import materialize, scratch_scope
 
 DOC_TYPE = "struct<id: long, text_hash: long>"
@@ -53,6 +54,11 @@ def carrying(docs: DataFrame, *columns: Column | str, without: tuple[str, ...] =
     return docs.drop(*without).select(F.struct("*").alias("row"), *columns)
 
 
+def attach(rows: DataFrame, findings: DataFrame, on: str | list[str] = "doc", how: str = "left") -> DataFrame:
+    """Join documents with what was found about them. That grows with the corpus, so it is never broadcast."""
+    return lookup(rows, findings.hint("merge"), on, how)
+
+
 def uniform(*columns: Column | str) -> Column:
     """A number in [0, 1) that looks random but is decided by the given values."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ocellus.llm import arrays
-from ocellus.llm.corpus import DOC_TYPE, carrying, document_key, id_of, store, store_alone, whole_text
+from ocellus.llm.corpus import DOC_TYPE, attach, carrying, document_key, id_of, store, store_alone, whole_text
 from ocellus.llm.robust import fit_mcd, squared_distance
 from ocellus.operators.joins import lookup
 
@@ -69,7 +69,7 @@ def assess_quality(docs: DataFrame, max_distance: float = 8.0, min_group: int =
 def drop_low_quality(docs: DataFrame, max_distance: float = 8.0, min_group: int = 30) -> DataFrame:
     """The documents that ``assess_quality`` keeps, with all their columns."""
     rejected = _verdicts(docs, max_distance, min_group).where(~F.col("kept")).select("doc", "group").distinct()
-    return lookup(carrying(docs, document_key(), _group()), rejected, ["doc", "group"], "left_anti").select("row.*")
+    return attach(carrying(docs, document_key(), _group()), rejected, ["doc", "group"], "left_anti").select("row.*")
 
 
 def _verdicts(docs: DataFrame, max_distance: float, min_group: int) -> DataFrame:

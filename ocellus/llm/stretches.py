@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ocellus.llm import arrays
-from ocellus.llm.corpus import DOC_TYPE, carrying, document_key, store, store_measured, whole_text
+from ocellus.llm.corpus import DOC_TYPE, attach, carrying, document_key, store, store_measured, whole_text
 from ocellus.operators.joins import lookup
 from ocellus.operators.relational import first_per_group, stack
 from ocellus.sources.scratch import release
@@ -80,7 +80,7 @@ def cut_out(docs: DataFrame, spans: DataFrame, reading: Reading, without: tuple[
         parts = arrays.text_portions(texts)
         return pa.concat_arrays([_without_spans(reading.texts(texts[rows]), spans[rows]) for rows in parts])
 
-    rows = lookup(carrying(docs, document_key(), without=without), spans, "doc", "left")
+    rows = attach(carrying(docs, document_key(), without=without), spans)
     text = F.coalesce("row.text", F.lit("")).cast("binary")
     return rows.select("row", cut(text, "spans").alias("cut")).select("row", "cut.*")
 
