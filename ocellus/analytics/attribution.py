@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import ratio
 from ocellus.model import TABLES
 from ocellus.operators.joins import as_of_join, lookup
+from ocellus.operators.ordered import running_totals
 from ocellus.operators.relational import stack
 from ocellus.sources.exports import Source, Tables, open_exports
-from ocellus.sources.scratch import materialize
+from ocellus.sources.scratch import materialize, release
 
-_ROWS_PER_SHARD = 5_000_000
 
-
-def attribute_purchases_to_staff(spark: SparkSession, source: Source) -> DataFrame:
+def attribute_purchases_to_staff(spark: SparkSession, source: Source, block_size: int = 100_000) -> DataFrame:
     """The latest version of every purchase, with the employee who most likely served it.
 
     ``evidence`` tells why, strongest first:
@@ -28,6 +27,9 @@ def attribute_purchases_to_staff(spark: SparkSession, source: Source) -> DataFra
     A booking explains at most one purchase. ``confidence`` is the chance of being right if the
     candidates that the evidence cannot tell apart are equally likely. Each purchase occurs once, so
     summing ``total_sale_value`` by employee credits nothing twice.
+
+    A busy product's day is divided over tasks by ranges of ``block_size`` person ids, which has no
+    effect on the result.
     """
     exports = open_exports(spark, source)
     purchases = _current(exports, "buys_details", "quantity", "total_sale_value")
@@ -37,7 +39,7 @@ def attribute_purchases_to_staff(spark: SparkSession, source: Source) -> DataFra
         .withColumnRenamed("date_sold", "buy_date")
         .where("hire_date IS NULL OR hire_date <= buy_date")
     )
-    paired = materialize(_pair_off(lookup(stack([purchases, bookings]), _shards(exports), "product_id", "left")))
+    paired = _pair_off(purchases, bookings.drop("hire_date"), block_size)
     guess = F.coalesce("booked", "usual")
     return as_of_join(paired, _usual_sellers(bookings), ["product_id"], "buy_date").select(
         *purchases.columns,
@@ -56,51 +58,66 @@ def _guess(seller: Column, evidence: Column, confidence: Column) -> Column:
     return F.struct(seller.alias("emp_person_id"), evidence.alias("evidence"), confidence.alias("confidence"))
 
 
-def _shards(exports: Tables) -> DataFrame:
-    """The products with too many rows for one task, should they all fall on one day, and their ``shards``."""
-    rows = stack(exports[name].select("product_id") for name in ("buys_details", "sells_details"))
-    return rows.groupBy("product_id").agg(F.ceil(F.count("*") / _ROWS_PER_SHARD).alias("shards")).where("shards > 1")
-
+def _pair_off(purchases: DataFrame, bookings: DataFrame, block_size: int) -> DataFrame:
+    """The purchases, each with the guess ``booked`` if it has a partner.
 
-def _pair_off(rows: DataFrame) -> DataFrame:
-    """From purchases and bookings together, the purchases, each with the guess ``booked`` if it has a partner.
-
-    Within a product and day, the rows that the other side can match in quantity queue up by
-    quantity, and so do the rest. A purchase and a booking with the same place are partners.
+    Within a product and day, the rows that the other side can match in quantity queue up by quantity
+    and person, and so do the rest. A purchase and a booking with the same place are partners.
     """
-    party = F.coalesce("cust_person_id", "emp_person_id")
-    is_purchase = F.col("cust_person_id").isNotNull()
-    group = ["product_id", "buy_date", "shard"]
-
-    def count(side: Column, window: WindowSpec) -> Column:
-        return F.when(side, F.count("cust_person_id").over(window)).otherwise(F.count("emp_person_id").over(window))
+    is_purchase = F.col("is_purchase")
+    # Inside a struct, a null quantity joins like any other.
+    rows = materialize(
+        stack([purchases, bookings]).withColumns(
+            {
+                "alike": F.struct("product_id", "buy_date", "quantity"),
+                "is_purchase": F.col("cust_person_id").isNotNull(),
+                "person": F.coalesce("cust_person_id", "emp_person_id"),
+            }
+        )
+    )
+    block = F.floor(F.col("person") / block_size)
+    numbered = running_totals(rows, ["alike", "is_purchase"], block, ["person"], {"number": F.lit(1)})
+
+    matched = F.col("number") <= F.col("couples")
+    spare_before = F.when(is_purchase, F.col("spare_purchases_before")).otherwise(F.col("spare_bookings_before"))
+    before = F.when(matched, F.col("couples_before")).otherwise(spare_before - F.col("couples"))
+    place = F.struct("product_id", "buy_date", matched.alias("matched"), (before + F.col("number")).alias("number"))
+    evidence = F.when(matched, "same_quantity").otherwise("same_day")
+    confidence = 1 / F.when(matched, F.col("rivals")).otherwise(F.col("spare_rivals"))
+    placed = materialize(
+        lookup(numbered, _queues(rows), "alike").select(
+            *purchases.columns,
+            is_purchase,
+            place.alias("place"),
+            _guess(F.col("emp_person_id"), evidence, confidence).alias("booked"),
+        )
+    )
+    partners = placed.where(~is_purchase).select("place", "booked")
+    paired = materialize(placed.where(is_purchase).select(*purchases.columns, "place").join(partners, "place", "left"))
+    release(rows, placed)
+    return paired
 
-    def place(window: WindowSpec) -> Column:
-        return count(is_purchase, window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
-    def size(side: Column, window: WindowSpec) -> Column:
-        return count(side, window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+def _queues(rows: DataFrame) -> DataFrame:
+    """For each product, day and quantity: how many ``couples`` it has, and where its rows start in the queues."""
+    day = Window.partitionBy("alike.product_id", "alike.buy_date")
+    bought, booked, couples = F.col("bought"), F.col("booked"), F.least("bought", "booked")
 
-    def rivals(window: WindowSpec) -> Column:
-        return F.greatest(size(is_purchase, window), size(~is_purchase, window))
+    def before(count: Column) -> Column:
+        return F.sum(count).over(day.orderBy("alike.quantity")) - count
 
-    alike = Window.partitionBy(*group, "quantity").orderBy("party")
-    queue = Window.partitionBy(*group, "matched").orderBy("quantity", "party")
-    couple = Window.partitionBy(*group, "matched", "place")
-    evidence = F.when(F.col("matched"), "same_quantity").otherwise("same_day")
-    confidence = 1 / F.when(F.col("matched"), F.col("alike")).otherwise(F.col("queued"))
+    sides = [F.count("cust_person_id").alias("bought"), F.count("emp_person_id").alias("booked")]
     return (
-        rows.withColumns({"party": party, "shard": F.pmod(F.xxhash64(party), F.col("shards"))})
-        .repartition(*group)
-        .withColumns({"matched": place(alike) <= size(~is_purchase, alike), "alike": rivals(alike)})
-        .withColumns({"place": place(queue), "queued": rivals(queue)})
-        .withColumn("seller", F.max("emp_person_id").over(couple))
-        .where(is_purchase)
+        rows.groupBy("alike")
+        .agg(*sides)
         .select(
-            *TABLES["buys_details"].key,
-            "quantity",
-            "total_sale_value",
-            F.when(F.col("seller").isNotNull(), _guess(F.col("seller"), evidence, confidence)).alias("booked"),
+            "alike",
+            couples.alias("couples"),
+            before(couples).alias("couples_before"),
+            before(bought - couples).alias("spare_purchases_before"),
+            before(booked - couples).alias("spare_bookings_before"),
+            F.greatest(bought, booked).alias("rivals"),
+            F.greatest(F.sum(bought - couples).over(day), F.sum(booked - couples).over(day)).alias("spare_rivals"),
         )
     )
 

@@ -4,6 +4,8 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
+import pytest
+
 from ocellus.analytics.affinity import product_purchase_rank
 from ocellus.analytics.attribution import attribute_purchases_to_staff
 from ocellus.analytics.estimates import approx_customer_reach, approx_purchase_quantiles, combine_reach
@@ -99,6 +101,28 @@ def test_attribution_prefers_the_strongest_evidence(spark, exports):
     )
 
 
+@pytest.mark.parametrize("block_size", [3, 10**12])
+def test_attribution_of_a_busy_day_does_not_depend_on_the_block_size(spark, exports, many_tasks, block_size):
+    bought = [1] * 30 + [2] * 10 + [None] * 5 + [7] * 15
+    booked = [1] * 20 + [2] * 25 + [None] * 5
+    folder = exports(
+        employees=[employee(100 + n) for n in range(50)],
+        buys_details=[purchase(n, 1, "2024-03-01", units) for n, units in enumerate(bought)],
+        sells_details=[staff_sale(100 + n, 1, "2024-03-01", units) for n, units in enumerate(booked)],
+    )
+
+    result = attribute_purchases_to_staff(spark, folder, block_size)
+
+    assert_rows(
+        result.select("cust_person_id", "emp_person_id", "evidence", "confidence"),
+        [(n, 100 + n, "same_quantity", 1 / 30) for n in range(20)]
+        + [(30 + n, 120 + n, "same_quantity", 1 / 25) for n in range(10)]
+        + [(40 + n, 145 + n, "same_quantity", 1 / 5) for n in range(5)]
+        + [(buyer, 130 + n, "same_day", 1 / 25) for n, buyer in enumerate([*range(20, 30), *range(45, 50)])]
+        + [(n, 100, "usual_seller", 1 / 50) for n in range(50, 60)],
+    )
+
+
 def test_attribution_credits_each_purchase_and_each_booking_at_most_once(spark, folder):
     columns = ["cust_person_id", "product_id", "buy_date", "total_sale_value"]
     current = read_sql("ocellus.changes", "current_purchases")
