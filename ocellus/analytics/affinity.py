@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ocellus.functions.amounts import ratio
 from ocellus.operators.itemsets import frequent_itemsets
 from ocellus.operators.joins import lookup
-from ocellus.operators.overlap import overlapping_pairs
+from ocellus.operators.overlap import overlapping_pairs, similar_pairs
 from ocellus.operators.pagerank import pagerank
 from ocellus.sources.exports import Source, Tables, open_store
 from ocellus.sources.scratch import materialize
@@ -42,21 +42,17 @@ def products_bought_together(spark: SparkSession, source: Source, min_baskets: i
     )
 
 
-def similar_products_by_buyers(spark: SparkSession, source: Source, min_similarity: float = 0.2) -> DataFrame:
-    """All pairs of products whose buyers overlap by at least ``min_similarity``, as substitutes.
+def similar_products_by_buyers(
+    spark: SparkSession, source: Source, min_similarity: float = 0.2, sketch_size: int = 64
+) -> DataFrame:
+    """Pairs of products whose buyers overlap by at least ``min_similarity``, as substitutes.
 
-    Similarity is the number of buyers of both divided by the number of buyers of either.
+    Similarity is the number of buyers of both divided by the number of buyers of either, and is exact.
+    Products with over ``sketch_size`` buyers are searched by sketches, which miss under 1% of their pairs.
     """
     sales = _sales(open_store(spark, source))
     buyers = materialize(sales.select("cust_person_id", F.col("product_id").alias("item")).distinct())
-    part, whole = Fraction(str(min_similarity)).as_integer_ratio()
-    pairs = overlapping_pairs(
-        buyers,
-        ["cust_person_id"],
-        least_for_item=lambda size: F.ceil(size * part / whole),
-        least_for_pair=lambda size_a, size_b: F.ceil((size_a + size_b) * part / (part + whole)),
-    )
-    return pairs.select(
+    return similar_pairs(buyers, ["cust_person_id"], min_similarity, sketch_size).select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         F.col("shared").alias("shared_buyers"),

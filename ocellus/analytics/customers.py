@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import MONEY_TOTAL, money_total, or_zero, ratio
-from ocellus.functions.periods import REPORTING_DATE, month_label, month_number, month_of
+from ocellus.functions.periods import REPORTING_DATE, month_label, month_number, month_of, or_today
 from ocellus.operators.joins import lookup
 from ocellus.operators.ordered import values_at_ranks
 from ocellus.sources.exports import Source, Tables, open_store
@@ -85,12 +85,13 @@ def rfm_measures(store: Tables, as_of: date) -> DataFrame:
     )
 
 
-def customer_rfm_scores(spark: SparkSession, source: Source, as_of: date = REPORTING_DATE) -> DataFrame:
+def customer_rfm_scores(spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """Every buyer's exact quintile, from 1 (worst) to 5, on recency, frequency and money spent.
 
     A score counts the fifths of all buyers who are strictly worse, so equal values score equally.
     That takes only four cut points per measure; the customers themselves are never sorted.
     """
+    as_of = or_today(as_of)
     measures = materialize(rfm_measures(open_store(spark, source), as_of))
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("visits"), "m_score": F.col("billed")}
     values = measures.select(*[merit.cast(MONEY_TOTAL).alias(score) for score, merit in merits.items()])

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import MONEY_TOTAL, or_zero, total
-from ocellus.functions.periods import REPORTING_DATE, month_label, previous_quarter
+from ocellus.functions.periods import REPORTING_DATE, month_label, or_today, previous_quarter
 from ocellus.operators.joins import as_of_join, range_join
 from ocellus.operators.ordered import running_totals
 from ocellus.operators.relational import first_per_group
@@ -48,8 +48,9 @@ def stock_ledger(spark: SparkSession, source: Source) -> DataFrame:
     return _ledger(_movements(open_store(spark, source)))
 
 
-def stockout_periods(spark: SparkSession, source: Source, as_of: date = REPORTING_DATE) -> DataFrame:
+def stockout_periods(spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """The unbroken runs of days, up to ``as_of``, that a product closed with no stock."""
+    as_of = or_today(as_of)
     days = Window.partitionBy("product_id").orderBy("stock_date")
     in_stock = F.col("closing_stock") > 0
     ledger = _ledger(_movements(open_store(spark, source), until=as_of)).withColumns(
@@ -80,11 +81,12 @@ def stockout_periods(spark: SparkSession, source: Source, as_of: date = REPORTIN
     )
 
 
-def restock_list(spark: SparkSession, source: Source, as_of: date = REPORTING_DATE) -> DataFrame:
+def restock_list(spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """Products whose stock will not cover thirty days at the pace of the last ninety.
 
     Each comes with the units to order and the supplier whose latest known unit cost is lowest.
     """
+    as_of = or_today(as_of)
     exports = open_exports(spark, source)
     recent = F.col("stock_date") >= as_of - timedelta(days=DEMAND_DAYS)
     need = F.ceil(F.col("sold_90_days") * COVER_DAYS / DEMAND_DAYS)
@@ -105,11 +107,12 @@ def restock_list(spark: SparkSession, source: Source, as_of: date = REPORTING_DA
     return short.join(best.select("product_id", "supplier_id", "unit_cost"), "product_id", "left")
 
 
-def unsold_products(spark: SparkSession, source: Source, as_of: date = REPORTING_DATE) -> DataFrame:
+def unsold_products(spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """Products without a sale in the quarter before ``as_of``, and their stock at its end.
 
     These are the products that ``underperforming_products`` cannot see. A return is not a sale.
     """
+    as_of = or_today(as_of)
     store = open_store(spark, source)
     first, last = previous_quarter(as_of)
     stock = (

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import money_total, or_zero, ratio
-from ocellus.functions.periods import REPORTING_DATE
+from ocellus.functions.periods import REPORTING_DATE, or_today
 from ocellus.functions.text import DIOPTRES, is_usable_email, is_usable_phone, optical_reading
-from ocellus.operators.joins import carry_forward, range_join
+from ocellus.operators.joins import carry_forward, lookup, tiled_join
 from ocellus.operators.ordered import with_previous
 from ocellus.operators.relational import first_per_group, stack
 from ocellus.sources.exports import Source, open_exports, open_store
@@ -21,17 +21,27 @@ FOLLOW_UP_DAYS = 30
 
 RECALL_MONTHS = 24
 
+_DAYS_PER_BIN = 8
+
 
 def dated(prescriptions: DataFrame) -> DataFrame:
     """The prescriptions that name a customer and a day."""
     return prescriptions.where("cust_person_id IS NOT NULL AND issue_date IS NOT NULL")
 
 
-def followed_by_purchases(prescriptions: DataFrame, purchases: DataFrame) -> DataFrame:
-    """Each prescription with each purchase by its customer within the follow-up period."""
-    issued = F.unix_date("issue_date")
-    period = (issued, issued + FOLLOW_UP_DAYS)
-    return range_join(purchases, prescriptions, ["cust_person_id"], F.unix_date("buy_date"), period, bin_width=8)
+def followed_by_purchases(prescriptions: DataFrame, purchases: DataFrame, tile_size: int = 1024) -> DataFrame:
+    """Each prescription with each purchase by its customer within the follow-up period.
+
+    They meet by customer and bin of days. A bin with over ``tile_size`` rows on a side is joined in tiles.
+    """
+    issued, key = F.unix_date("issue_date"), ["cust_person_id", "bin"]
+    bins = F.sequence(F.floor(issued / _DAYS_PER_BIN), F.floor((issued + FOLLOW_UP_DAYS) / _DAYS_PER_BIN))
+    tests = prescriptions.withColumn("bin", F.explode(bins))
+    bought = purchases.withColumn("bin", F.floor(F.unix_date("buy_date") / _DAYS_PER_BIN))
+    counts = stack([tests, bought]).groupBy(*key).agg(F.array(F.count("issue_date"), F.count("buy_date")).alias("rows"))
+    sizes = materialize(counts.where(F.array_min("rows") > 0).select(*key, F.array_max("rows").alias("size")))
+    pairs = tiled_join(lookup(tests, sizes, key), lookup(bought, sizes, key), key, "size", tile_size)
+    return pairs.where(F.datediff("buy_date", "issue_date").between(0, FOLLOW_UP_DAYS)).drop("bin")
 
 
 def prescription_progression(spark: SparkSession, source: Source) -> DataFrame:
@@ -105,8 +115,9 @@ def prescription_conversion(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def prescription_recall_list(spark: SparkSession, source: Source, as_of: date = REPORTING_DATE) -> DataFrame:
+def prescription_recall_list(spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """Customers whose last eye test is at least two years old, with their first usable phone and email."""
+    as_of = or_today(as_of)
     exports = open_exports(spark, source)
     latest = first_per_group(
         dated(exports["prescriptions"]), ["cust_person_id"], F.desc("issue_date"), F.desc("prescription_id")

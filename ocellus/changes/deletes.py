@@ -14,7 +14,7 @@ from ocellus.operators.mutations import without
 from ocellus.operators.relational import stack
 from ocellus.outcomes import BLOCKED
 from ocellus.session import concurrently
-from ocellus.sources.exports import EXPORT_OF, LINK_PARTY, Source, Tables, model_view, open_exports
+from ocellus.sources.exports import EXPORT_OF, LINK_PARTY, ModelView, Source, Tables, open_exports
 from ocellus.sources.scratch import materialize
 from ocellus.sources.warehouse import Warehouse
 
@@ -53,7 +53,7 @@ def _exports_after(deletion: Deletion, exports: Tables, *tables: str) -> dict[st
 
 
 def _requested_deletion(exports: Tables, table: str) -> Deletion:
-    return Deletion(model_view(exports), table, delete_targets(exports["change_log"], table))
+    return Deletion(ModelView(exports), table, delete_targets(exports["change_log"], table))
 
 
 def delete_warranties_set_null(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -109,7 +109,7 @@ def delete_persons_cascade(spark: SparkSession, source: Source, output: str | No
 
     blockers = _requested_deletion(exports, "person").blockers().values()
     blocked = materialize(stack(effect(BLOCKED, rows) for rows in blockers).distinct())
-    deletion = Deletion(model_view(exports), "person", requested.join(blocked, "person_id", "left_anti"))
+    deletion = Deletion(ModelView(exports), "person", requested.join(blocked, "person_id", "left_anti"))
     Warehouse(spark, output).publish(_exports_after(deletion, exports, "person", "employee", "prescription"))
 
     cleared = {key.child: rows for key, rows in deletion.cleared().items()}

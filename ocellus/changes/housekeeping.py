@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ocellus.functions.periods import REPORTING_DATE
+from ocellus.functions.periods import REPORTING_DATE, or_today
 from ocellus.functions.text import folded, is_usable_email, is_usable_phone
 from ocellus.model import TABLES
 from ocellus.operators.joins import lookup
-from ocellus.operators.mutations import delete_keys, delete_where, insert_rows, update_where
+from ocellus.operators.mutations import delete_keys, delete_where, insertable, update_where
 from ocellus.sources.exports import Source, Tables, open_store
-from ocellus.sources.warehouse import Warehouse
+from ocellus.sources.warehouse import Warehouse, append
 
 # What gets entered when a birth date is not known.
 FILLER_BIRTH_DATE = date(1900, 1, 1)
@@ -26,19 +27,26 @@ def _published(spark: SparkSession, output: str | None, changed: Tables, main: s
 
 
 def register_missing_pairs(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Add the buys pairs that are missing for purchases by known customers of known products."""
-    store = open_store(spark, source)
+    """Add the buys pairs that are missing for purchases by known customers of known products.
+
+    If ``output`` already holds the pairs, only the missing ones are written.
+    """
+    warehouse = Warehouse(spark, output)
+    store = ChainMap(warehouse, open_store(spark, source))
     key = TABLES["buys"].key
     missing = store["buys_details"].select(*key).distinct().join(store["buys"].distinct(), key, "left_anti")
     for foreign_key in TABLES["buys"].foreign_keys:
         missing = lookup(missing, store[foreign_key.parent], foreign_key.columns, "left_semi")
-    return _published(spark, output, insert_rows(store, "buys", missing), "buys")
+    added = insertable(store, "buys", missing)
+    warehouse.publish({"buys": append(added) if "buys" in warehouse else store["buys"].union(added)})
+    return warehouse["buys"]
 
 
 def clear_impossible_birth_dates(
-    spark: SparkSession, source: Source, output: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession, source: Source, output: str | None = None, as_of: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Make birth dates null that are the filler or lie after ``as_of``."""
+    as_of = or_today(as_of)
     impossible = (F.col("dob") == FILLER_BIRTH_DATE) | (F.col("dob") > as_of)
     changed = update_where(open_store(spark, source), "person", impossible, {"dob": F.lit(None)})
     return _published(spark, output, changed, "person")
@@ -52,10 +60,11 @@ def delete_filler_contacts(spark: SparkSession, source: Source, output: str | No
 
 
 def delete_supplies_of_unknown_suppliers(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Delete the supplies pairs whose supplier is not on file, and their deliveries with them."""
+    """Delete the supplies pairs whose supplier is null or not on file, and the deliveries that refer to them."""
     store = open_store(spark, source)
-    strays = lookup(store["supplies"], store["supplier"], "supplier_id", "left_anti")
-    return _published(spark, output, delete_keys(store, "supplies", strays), "supplies_details", "supplies")
+    sound, strays = (lookup(store["supplies"], store["supplier"], "supplier_id", how) for how in ("semi", "anti"))
+    changed = ChainMap({"supplies": sound}, delete_keys(store, "supplies", strays))
+    return _published(spark, output, changed, "supplies_details", "supplies")
 
 
 def delete_expired_warranties(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -9,8 +9,7 @@ Three facts let the statements be judged in bulk rather than one by one:
 
 What remains is circular: an inserted pair blocks the delete of its customer and product, and their
 deletion orphans the insert. Each statement depends only on earlier ones, so there is exactly one
-consistent answer. It is reached by assuming that nobody is deleted and correcting that until
-nothing moves, which takes as many passes as the longest chain of such dependencies.
+consistent answer, which ``removals`` finds without going back to the stored tables.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from collections import ChainMap
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ocellus.changes.removals import settle_removals
 from ocellus.changes.script import pair_inserts, purchase_inserts, script_effects
 from ocellus.changes.statements import (
     ALL_KINDS,
@@ -32,6 +32,7 @@ from ocellus.changes.statements import (
     applied_only,
     apply_once,
     delete_targets,
+    effective_kinds,
     flag_existing,
     happened,
     judge_inserts,
@@ -48,7 +49,7 @@ from ocellus.outcomes import APPLIED, BLOCKED
 from ocellus.plans.importing import clean_exports
 from ocellus.session import concurrently
 from ocellus.sources.exports import Source, Tables, open_exports
-from ocellus.sources.scratch import materialize, materialize_all, materialize_measured
+from ocellus.sources.scratch import materialize, materialize_all
 from ocellus.sources.warehouse import Warehouse
 
 LIFE = [*PAIR, "life"]
@@ -199,26 +200,17 @@ def _orphan_after(removals: DataFrame, new_pairs: DataFrame) -> DataFrame:
 
 def _settle_removals(deletes: DataFrame, ledger: DataFrame, new_pairs: DataFrame, pair_deletes: DataFrame) -> DataFrame:
     """``kind``, ``target`` and the statement by which each person, product and supplier is ``removed``."""
-    requests = deletes.where("stored").select(*_ACCOUNT, *_MOMENT)
-    sides = _accounts({"delete_person": "person_id", "delete_product": "product_id"})
-    # From pass to pass removals only appear or move earlier, so these two numbers show any change.
-    fingerprint = F.struct(F.count("*"), F.sum(F.col("removed").cast("decimal(20,0)")))
-    inserts, previous = new_pairs, (0, None)
-    while True:
-        sound = inserts.where("fault IS NULL AND NOT stored AND NOT orphaned")
-        begun = sound.groupBy(*LIFE).agg(*[F.min(column).alias(column) for column in _MOMENT])
-        ended = pair_deletes.join(begun, LIFE, "left_semi")
-        entries = [
-            begun.select(sides, *_MOMENT, F.lit(1).alias("delta")),
-            ended.select(sides, *_MOMENT, F.lit(-1).alias("delta")),
-        ]
-        unblocked = _with_balance(requests, stack([ledger, *entries])).where("balance = 0")
-        removals, current = materialize_measured(
-            unblocked.groupBy(*_ACCOUNT).agg(F.min("change_id").alias("removed")), fingerprint
-        )
-        if tuple(current) == previous:
-            return removals
-        inserts, previous = _orphan_after(removals, new_pairs), tuple(current)
+    requests = _with_balance(deletes.where("stored").select(*_ACCOUNT, *_MOMENT), ledger).where("balance = 0")
+    sound = new_pairs.where("fault IS NULL AND NOT stored AND NOT orphaned")
+    # If the first sound insert of a life is orphaned by a removal, so are all later ones.
+    begun = sound.groupBy(*LIFE).agg(*[F.min(column).alias(column) for column in _MOMENT])
+    ended = pair_deletes.select(*LIFE, *_MOMENT).toDF(*LIFE, "ended", "ended_block")
+    person, product = (F.concat_ws(" ", F.lit(f"delete_{table}"), f"{table}_id") for table in ("person", "product"))
+    holds = begun.join(ended, LIFE, "left").withColumns({"row": person, "partner": product}).drop(*LIFE)
+
+    removals = settle_removals(requests.select(F.concat_ws(" ", *_ACCOUNT).alias("row"), *_MOMENT), holds)
+    name = F.split("row", " ")
+    return removals.select(name[0].alias("kind"), name[1].cast("bigint").alias("target"), "removed")
 
 
 def _blockable_delete_verdicts(deletes: DataFrame, removals: DataFrame) -> DataFrame:
@@ -253,9 +245,10 @@ def _bulk_verdicts(counting: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def log_effects(verdicts: DataFrame, store: Tables) -> dict[str, DataFrame]:
     """The tables that the judged statements change, as they stand after the last one."""
-    effective = verdicts.where("rows_affected > 0")
+    effective, kinds = verdicts.where("rows_affected > 0"), effective_kinds(verdicts)
 
-    def after_deleting(tables: Tables, names: tuple[str, ...]) -> dict[str, DataFrame]:
+    def after_deleting(tables: Tables, candidates: tuple[str, ...]) -> dict[str, DataFrame]:
+        names = [name for name in candidates if f"delete_{name}" in kinds]
         deletions = concurrently(
             verdicts.sparkSession, lambda name: Deletion(tables, name, delete_targets(effective, name)), names
         )
@@ -266,5 +259,5 @@ def log_effects(verdicts: DataFrame, store: Tables) -> dict[str, DataFrame]:
     lasting = materialize(lookup(effective, last_deletes, PAIR, "left").where(~is_undone))
 
     changed = after_deleting(store, tuple(PAIR_DETAILS))
-    changed = changed | script_effects(ChainMap(changed, store), lasting)
+    changed = changed | script_effects(ChainMap(changed, store), lasting, kinds)
     return changed | after_deleting(ChainMap(changed, store), (*BLOCKABLE, "warranty"))

@@ -18,6 +18,7 @@ from ocellus.changes.statements import (
     affecting,
     applied_only,
     apply_once,
+    effective_kinds,
     flag_existing,
     happened,
     judge_inserts,
@@ -26,9 +27,20 @@ from ocellus.changes.statements import (
 )
 from ocellus.changes.updates import DELIVERY_KINDS, PRODUCT_KINDS, with_updates
 from ocellus.operators.joins import lookup
-from ocellus.sources.exports import Source, Tables, model_view, open_exports
+from ocellus.sources.exports import EXPORT_OF, ModelView, Source, Tables, open_exports
 from ocellus.sources.scratch import materialize_all
-from ocellus.sources.warehouse import Warehouse
+from ocellus.sources.warehouse import Warehouse, Writes, append
+
+# The model tables that the script changes, and the kinds of statement that change each.
+CHANGED_BY = {
+    "buys": ("insert_buys",),
+    "buys_details": ("insert_purchase",),
+    "product": PRODUCT_KINDS,
+    "supplies_details": DELIVERY_KINDS,
+    "sells_details": ("delete_staff_sales",),
+}
+
+_EXPORTS_CHANGED_BY = {EXPORT_OF.get(name, "product_links"): kinds for name, kinds in CHANGED_BY.items()}
 
 
 def pair_inserts(statements: DataFrame, store: Tables) -> DataFrame:
@@ -77,37 +89,46 @@ def _other_verdicts(statements: DataFrame, store: Tables) -> list[DataFrame]:
     ]
 
 
-def _with_inserts(rows: DataFrame, applied: DataFrame, kind: str) -> DataFrame:
-    """A model table or export, and the rows that the applied statements of one kind add to it."""
-    added = of_kind(applied, kind).withColumns(
+def _inserted(applied: DataFrame, kinds: Collection[str], columns: list[str]) -> DataFrame:
+    """The rows that applied inserts add, in the columns of a model table or export."""
+    added = of_kind(applied, *kinds).withColumns(
         {
             "link": F.lit("buys"),
-            "supplier_id": F.lit(None),
+            "supplier_id": F.lit(None).cast("bigint"),
             "cust_person_id": F.col("person_id"),
             "total_sale_value": F.col("amount"),
             "received_at": F.col("changed_at"),
         }
     )
-    return rows.union(added.select(*rows.columns))
+    return added.select(*columns)
+
+
+def _after(rows: DataFrame, applied: DataFrame, kinds: Collection[str]) -> DataFrame:
+    """A whole table after the applied statements of the kinds that change it."""
+    if INSERT_KEYS.keys() & kinds:
+        return rows.union(_inserted(applied, kinds, rows.columns))
+    if "delete_staff_sales" in kinds:
+        return without_staff_sales(rows, applied)
+    return with_updates(rows, applied, kinds)
 
 
-def _insert_effects(tables: Tables, applied: DataFrame, pairs: str) -> dict[str, DataFrame]:
-    return {
-        pairs: _with_inserts(tables[pairs], applied, "insert_buys"),
-        "buys_details": _with_inserts(tables["buys_details"], applied, "insert_purchase"),
-    }
+def script_effects(store: Tables, applied: DataFrame, kinds: Collection[str] = SCRIPT_KINDS) -> dict[str, DataFrame]:
+    """The model tables that statements of the given kinds change, after the applied ones."""
+    return {name: _after(store[name], applied, own) for name, own in CHANGED_BY.items() if set(own) & set(kinds)}
 
 
-def script_effects(
-    tables: Tables, applied: DataFrame, pairs: str = "buys", products: str = "product"
-) -> dict[str, DataFrame]:
-    """The five tables that the applied statements change. Two of them are named otherwise in the exports."""
-    return {
-        **_insert_effects(tables, applied, pairs),
-        products: with_updates(tables[products], applied, PRODUCT_KINDS),
-        "supplies_details": with_updates(tables["supplies_details"], applied, DELIVERY_KINDS),
-        "sells_details": without_staff_sales(tables["sells_details"], applied),
-    }
+def _export_writes(warehouse: Warehouse, exports: Tables, verdicts: DataFrame, kinds: Collection[str]) -> Writes:
+    """An export is stored whole at first. After that inserts are appended, and untouched tables left alone."""
+    applied, effective = applied_only(verdicts), effective_kinds(verdicts)
+    writes = {}
+    for name, own in _EXPORTS_CHANGED_BY.items():
+        if name not in warehouse and set(own) <= set(kinds):
+            writes[name] = _after(exports[name], applied, own)
+        elif effective & INSERT_KEYS.keys() & set(own):
+            writes[name] = append(_inserted(applied, own, warehouse[name].columns))
+        elif effective & set(own):
+            writes[name] = _after(warehouse[name], applied, own)
+    return writes
 
 
 def judge_script(statements: DataFrame, store: Tables) -> DataFrame:
@@ -118,7 +139,7 @@ def judge_script(statements: DataFrame, store: Tables) -> DataFrame:
 def change_model_tables(warehouse: Warehouse, change_log: DataFrame) -> None:
     """Apply the script to the model tables of a warehouse."""
 
-    def run(statements: DataFrame) -> tuple[DataFrame, Tables]:
+    def run(statements: DataFrame) -> tuple[DataFrame, Writes]:
         verdicts = judge_script(statements, warehouse)
         return verdicts, script_effects(warehouse, applied_only(verdicts))
 
@@ -129,9 +150,9 @@ def change_exports(warehouse: Warehouse, exports: Tables) -> Tables:
     """Apply the script to the exports, or to the versions of them that the warehouse already holds."""
     current = ChainMap(warehouse, exports)
 
-    def run(statements: DataFrame) -> tuple[DataFrame, Tables]:
-        verdicts = judge_script(statements, model_view(current))
-        return verdicts, script_effects(current, applied_only(verdicts), pairs="product_links", products="products")
+    def run(statements: DataFrame) -> tuple[DataFrame, Writes]:
+        verdicts = judge_script(statements, ModelView(current))
+        return verdicts, _export_writes(warehouse, current, verdicts, SCRIPT_KINDS)
 
     apply_once(exports["change_log"], SCRIPT_KINDS, warehouse, run)
     return current
@@ -156,9 +177,9 @@ def insert_purchases(spark: SparkSession, source: Source, output: str | None = N
     warehouse = Warehouse(spark, output)
     current = ChainMap(warehouse, open_exports(spark, source))
 
-    def run(statements: DataFrame) -> tuple[DataFrame, Tables]:
-        verdicts = store_verdicts(statements, _insert_verdicts(statements, model_view(current)))
-        return verdicts, _insert_effects(current, applied_only(verdicts), "product_links")
+    def run(statements: DataFrame) -> tuple[DataFrame, Writes]:
+        verdicts = store_verdicts(statements, _insert_verdicts(statements, ModelView(current)))
+        return verdicts, _export_writes(warehouse, current, verdicts, INSERT_KEYS)
 
     apply_once(current["change_log"], INSERT_KEYS, warehouse, run)
     return warehouse["buys_details"]

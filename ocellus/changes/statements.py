@@ -16,7 +16,7 @@ from ocellus.operators.relational import stack
 from ocellus.outcomes import APPLIED, BAD_VALUE, DUPLICATE_KEY, NULL_KEY, ORPHAN
 from ocellus.sources.exports import Tables
 from ocellus.sources.scratch import materialize, materialize_measured, scratch_scope
-from ocellus.sources.warehouse import Warehouse, append
+from ocellus.sources.warehouse import Warehouse, Writes, append
 
 JOURNAL = "change_journal"
 QUARANTINE = "change_quarantine"
@@ -130,11 +130,16 @@ def applied_only(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.col("outcome") == APPLIED)
 
 
+def effective_kinds(verdicts: DataFrame) -> set[str]:
+    """The kinds of which some statement has changed a row. Tables that only the others touch need no writing."""
+    return set(verdicts.where("rows_affected > 0").agg(F.collect_set("kind")).first()[0])
+
+
 def apply_once(
     change_log: DataFrame,
     kinds: Collection[str],
     warehouse: Warehouse,
-    run: Callable[[DataFrame], tuple[DataFrame, Tables]],
+    run: Callable[[DataFrame], tuple[DataFrame, Writes]],
 ) -> None:
     """Give ``run`` the statements that the warehouse's journal lacks, and publish what it returns.
 

@@ -43,6 +43,8 @@ _READERS: dict[str, Callable[[str], object]] = {
     "float": float,
     "Decimal": Decimal,
     "date": lambda text: date.today() if text == "today" else date.fromisoformat(text),
+    "date | None": lambda text: None if text == "today" else date.fromisoformat(text),
+    "bool": lambda text: bool(("no", "yes").index(text)),
 }
 
 

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The day that jobs take as today unless given an ``as_of``. Fixed, so that reruns agree.
+# The day that jobs take as today by default. Fixed, so that reruns agree; ``as_of=None`` reads the clock.
 REPORTING_DATE = date(2025, 1, 15)
 
 # Seasons of three months each, the first starting in December.
 SEASONS = ("Winter", "Spring", "Summer", "Fall")
 
 
+def or_today(as_of: date | None) -> date:
+    """The given day, or the clock's if it is None. A job asks once, so that all its steps agree."""
+    return as_of or date.today()
+
+
 def month_of(day: Column | str) -> Column:
     """The first day of the month. Cheaper to group by than its label."""
     return F.trunc(day, "month")
@@ -71,11 +77,7 @@ def previous_quarter(as_of: date) -> tuple[date, date]:
     return quarter_start(last), last
 
 
-def months_between_days(first: date | None, last: date | None, days_before: int = 0, days_after: int = 0) -> list[str]:
-    """The ``month_label`` of every month that a span of days touches once it is widened at either end."""
-    if first is None or last is None:
-        return []
-    first = date.fromordinal(max(first.toordinal() - days_before, date.min.toordinal()))
-    last = date.fromordinal(min(last.toordinal() + days_after, date.max.toordinal()))
-    numbers = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-    return [f"{number // 12:04d}-{number % 12 + 1:02d}" for number in numbers]
+def months_around(days: Iterable[date], before: int = 0, after: int = 0) -> list[str]:
+    """The ``month_label`` of every month that holds one of the days, or a day so near to one."""
+    near = {day.toordinal() + offset for day in days for offset in range(-before, after + 1)}
+    return sorted({date.fromordinal(day).isoformat()[:7] for day in near if 1 <= day <= date.max.toordinal()})

@@ -66,19 +66,22 @@ def demand_forecast(
 
 
 def _monthly_factors(history: DataFrame) -> DataFrame:
-    """``season`` and ``growth`` for each category and each ``step`` of the coming year, from the last two."""
+    """``season`` and ``growth`` for each category and each ``step`` of the coming year, from all history."""
+    step_of_year = F.pmod("step", F.lit(12)).alias("step")
+    traded = history.groupBy("step").agg(F.sum("units").alias("units"))
     observed = (
-        history.where("step >= -24")
-        .groupBy("category", F.pmod("step", F.lit(12)).alias("step"))
-        .agg(F.sum("units").alias("units"), F.sum(F.when(F.col("step") >= -12, F.col("units"))).alias("recent"))
+        history.groupBy("category", step_of_year)
+        .agg(F.sum("units").alias("units"))
+        .join(traded.groupBy(step_of_year).agg(F.count("*").alias("years")), "step")
+        .select("category", "step", ratio("units", "years").alias("units"))
     )
     calendar = history.select("category").distinct().withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(11))))
     cells = materialize(calendar.join(observed, ["category", "step"], "left").fillna(0))
 
-    chain = cells.groupBy("step").agg(F.sum("units").alias("units"), F.sum("recent").alias("recent"))
-    # Only months that traded in both years are compared, or a young chain would seem to explode.
-    comparable = chain.where("recent > 0 AND units > recent")
-    growth = comparable.agg(ratio(F.sum("recent"), F.sum(F.col("units") - F.col("recent")))).scalar()
+    # Only months that also traded a year earlier are compared, or a young chain would seem to explode.
+    comparable = traded.join(traded.selectExpr("step + 12 AS step", "units AS year_before"), "step")
+    growth = comparable.agg(ratio(F.sum("units"), F.sum("year_before"))).scalar()
+    chain = cells.groupBy("step").agg(F.sum("units").alias("units"))
     chain_season = F.coalesce(ratio("units", chain.agg(F.avg("units")).scalar()), F.lit(1.0))
     typical = F.avg("units").over(Window.partitionBy("category"))
     season = (F.col("units") + SEASON_PRIOR_UNITS * F.col("chain_season")) / (typical + SEASON_PRIOR_UNITS)

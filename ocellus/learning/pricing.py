@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ocellus.learning.training import PRODUCT_ATTRIBUTES, categories, hasher, save_model
+from ocellus.learning.training import HASHED_FEATURES, PRODUCT_ATTRIBUTES, categories, hasher, save_model
 from ocellus.operators.relational import stack
 from ocellus.sources.exports import Source, open_store
 from ocellus.sources.literals import literal_rows
@@ -19,11 +19,16 @@ PRIOR_PRECISION = 0.1
 
 
 def list_price_model(
-    spark: SparkSession, source: Source, output: str | None = None, hold_out_every: int = 5
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    hold_out_every: int = 5,
+    features: int = HASHED_FEATURES,
 ) -> DataFrame:
     """A suggested price for every product, learned from those that have a positive price.
 
     Brand, category and so on each multiply the price, so the model is linear in its logarithm.
+    Their values are hashed into so many ``features``.
     Priced products whose id is a multiple of ``hold_out_every`` are kept back to measure the error.
     """
     priced = F.coalesce(F.col("price") > 0, F.lit(False))
@@ -43,7 +48,7 @@ def list_price_model(
     )
 
     warehouse = Warehouse(spark, output)
-    fitted = Pipeline(stages=[hasher(PRODUCT_ATTRIBUTES), regression]).fit(examples)
+    fitted = Pipeline(stages=[hasher(PRODUCT_ATTRIBUTES, features), regression]).fit(examples)
     model = save_model(fitted, warehouse, "price_model")
     scored = model.transform(products).withColumn("suggested_price", F.exp("prediction"))
     warehouse.publish({"suggested_prices": scored.select("product_id", "price", "held_out", "suggested_price")})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ocellus.analytics.warranties import is_claimed, started_warranties
 from ocellus.learning.training import (
+    HASHED_FEATURES,
     PRODUCT_ATTRIBUTES,
     categories,
     chance,
@@ -27,16 +28,18 @@ CLAIM_PRIOR_PRECISION = 10.0
 
 HORIZON_MONTHS = 3
 
-# Training looks back from the cut by one horizon for recent habits, and by a year for the same season.
-TRAINING_MONTHS_BACK = (3, 12)
-
 
 def warranty_claim_model(
-    spark: SparkSession, source: Source, output: str | None = None, cut: date = date(2024, 7, 1)
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cut: date = date(2024, 7, 1),
+    features: int = HASHED_FEATURES,
 ) -> DataFrame:
     """The chance of a claim on each warranty first bought from ``cut`` on, beside what really happened.
 
-    It is learned from the earlier warranties, by their period and the attributes of their product.
+    It is learned from the earlier warranties, by their period and the attributes of their product,
+    whose values are hashed into so many ``features``.
     """
     store = open_store(spark, source)
     inputs = ["period", *PRODUCT_ATTRIBUTES]
@@ -51,7 +54,7 @@ def warranty_claim_model(
     examples = alike.agg(F.count("*").alias("weight"))
 
     warehouse = Warehouse(spark, output)
-    fitted = fit_classifier(materialize(examples), inputs, CLAIM_PRIOR_PRECISION / (training_size + 1))
+    fitted = fit_classifier(materialize(examples), inputs, CLAIM_PRIOR_PRECISION / (training_size + 1), features)
     scored = save_model(fitted, warehouse, "claim_model").transform(warranties.where(~earlier))
     warehouse.publish({"claim_scores": scored.select("warr_no", "claimed", chance().alias("claim_probability"))})
     scores = warehouse["claim_scores"]
@@ -60,18 +63,27 @@ def warranty_claim_model(
 
 
 def repeat_purchase_model(
-    spark: SparkSession, source: Source, output: str | None = None, cut: date = date(2024, 10, 1)
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cut: date = date(2024, 10, 1),
+    months_back: Sequence[int] = (3, 12),
+    features: int = HASHED_FEATURES,
 ) -> DataFrame:
     """The chance that each past buyer buys in the three months from ``cut``, beside whether they did.
 
-    The examples are the same question asked at earlier dates, whose answers were known by ``cut``.
+    The examples are the same question asked ``months_back`` before the cut, of each buyer's whole history:
+    by default one horizon back for recent habits, and a year back for the same season. The inputs are
+    hashed into so many ``features``.
     """
+    if min(months_back) < HORIZON_MONTHS:
+        raise ValueError(f"Answers are known only for dates at least {HORIZON_MONTHS} months before the cut.")
     visits = materialize(open_store(spark, source)["buys_details"].select("cust_person_id", "buy_date").distinct())
-    examples = _buying_habits(visits.where(F.col("buy_date") < cut), cut, TRAINING_MONTHS_BACK)
+    examples = _buying_habits(visits.where(F.col("buy_date") < cut), cut, months_back)
     inputs = examples.drop("cust_person_id", "recency_days", "label").columns
 
     warehouse = Warehouse(spark, output)
-    fitted = fit_classifier(materialize(examples.withColumn("weight", F.lit(1.0))), inputs, penalty=1e-4)
+    fitted = fit_classifier(materialize(examples.withColumn("weight", F.lit(1.0))), inputs, 1e-4, features)
     scored = save_model(fitted, warehouse, "repeat_model").transform(_buying_habits(visits, cut, [0]))
     columns = ["cust_person_id", "recency_days", F.col("label").alias("bought_again"), chance().alias("probability")]
     warehouse.publish({"repeat_scores": scored.select(*columns)})

@@ -23,21 +23,24 @@ from ocellus.sources.exports import Source, open_store
 from ocellus.sources.scratch import materialize, materialize_all
 from ocellus.sources.warehouse import Warehouse
 
-# Limits on the learned openness, for histories too short to tell.
-OPENNESS_RANGE = (0.1, 1000.0)
-
 _BUYER = "cust_person_id"
 _PAIR = [_BUYER, "product_id"]
 _PLACES_PER_RUN = 10_000
 
 
 def product_recommendations(
-    spark: SparkSession, source: Source, output: str | None = None, cut: date = date(2024, 10, 1), top_n: int = 10
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    cut: date = date(2024, 10, 1),
+    top_n: int = 10,
+    openness_range: tuple[float, float] = (0.1, 1000.0),
 ) -> DataFrame:
     """For each buyer, the ``top_n`` products they are most likely to buy and have not bought before ``cut``.
 
     ``recommendation_evaluation`` tells how many buyers went on to buy something from their list, for
-    these lists and for plain popularity.
+    these lists and for plain popularity. The learned openness is kept within ``openness_range``, for
+    histories too short to tell.
     """
     store = open_store(spark, source)
     products = store["product"].withColumns(categories("brand")).select("product_id", "brand")
@@ -46,7 +49,7 @@ def product_recommendations(
     history = bought.where(F.col("first_bought") < cut).drop("first_bought")
 
     warehouse = Warehouse(spark, output)
-    warehouse.publish(_fit(history))
+    warehouse.publish(_fit(history, openness_range))
     popularity, tastes = warehouse["product_popularity"], warehouse["brand_tastes"]
     buyers = tastes.groupBy(_BUYER).agg(F.sum("owned").alias("owned"))
 
@@ -72,7 +75,7 @@ def product_recommendations(
     return warehouse["recommendations"]
 
 
-def _fit(history: DataFrame) -> dict[str, DataFrame]:
+def _fit(history: DataFrame, openness_range: tuple[float, float]) -> dict[str, DataFrame]:
     """The model: how many products of each brand a buyer owns, and how strongly each product draws."""
     tastes, counts = materialize_all(
         history.groupBy(_BUYER, "brand").agg(F.count("*").alias("owned")),
@@ -85,20 +88,19 @@ def _fit(history: DataFrame) -> dict[str, DataFrame]:
     popularity = lookup(places, brands, "brand").withColumns(
         {
             "brand_share": ratio("buyers", "brand_buyers"),
-            "pull": ratio("buyers", counts.agg(F.sum("buyers")).scalar()) * _openness(tastes, brands),
+            "pull": ratio("buyers", counts.agg(F.sum("buyers")).scalar()) * _openness(tastes, brands, *openness_range),
         }
     )
     return {"brand_tastes": tastes, "product_popularity": popularity}
 
 
-def _openness(tastes: DataFrame, brands: DataFrame) -> float:
+def _openness(tastes: DataFrame, brands: DataFrame, least: float, most: float) -> float:
     """The weight of general popularity against one owned product, by the method of moments."""
     owned, brand_buyers = F.col("owned").cast("double"), F.col("brand_buyers").cast("double")
     alike = ratio(F.sum(owned * (owned - 1)), F.sum(owned) * (F.sum(owned) - 1))
     # The chance that two products share a brand: of one buyer, and of anyone.
     loyalty = tastes.groupBy(_BUYER).agg(alike.alias("alike")).agg(F.avg("alike")).first()[0]
     by_chance = brands.agg(ratio(F.sum(brand_buyers**2), F.sum(brand_buyers) ** 2)).first()[0]
-    least, most = OPENNESS_RANGE
     if loyalty is None or loyalty <= by_chance:
         return most
     return min(max((1 - loyalty) / (loyalty - by_chance), least), most)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.analytics.customers import rfm_measures
-from ocellus.functions.periods import REPORTING_DATE
+from ocellus.functions.periods import REPORTING_DATE, or_today
 from ocellus.learning.training import save_model
 from ocellus.session import concurrently
 from ocellus.sources.exports import Source, open_store
@@ -25,7 +25,7 @@ def customer_segments(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = REPORTING_DATE,
+    as_of: date | None = REPORTING_DATE,
     segments: int = 5,
     attempts: int = 3,
 ) -> DataFrame:
@@ -34,6 +34,7 @@ def customer_segments(
     K-means depends on where it starts, so the tightest of several ``attempts`` is kept. The saved
     model includes the scaling, and ``segment_profiles`` describes each segment.
     """
+    as_of = or_today(as_of)
     customers, count = materialize_measured(rfm_measures(open_store(spark, source), as_of), F.count("*"))
     if not count:
         return customers.withColumn("segment", F.lit(0))

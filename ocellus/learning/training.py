@@ -9,11 +9,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import ratio
 from ocellus.functions.text import folded
+from ocellus.operators.ordered import in_blocks, running_totals
 from ocellus.operators.relational import stack
 from ocellus.sources.literals import literal_rows
 from ocellus.sources.warehouse import Warehouse
@@ -23,21 +24,18 @@ HASHED_FEATURES = 2**14
 
 PRODUCT_ATTRIBUTES = ("brand", "category", "material", "lenstype", "color")
 
-# Probabilities that agree to this many places count as tied in the area under the ROC curve.
-_ROC_PLACES = 4
-
 
 def categories(*columns: str) -> dict[str, Column]:
     """Text columns as model inputs: spellings unified, and a missing value a category of its own."""
     return {column: F.coalesce(folded(column), F.lit("")) for column in columns}
 
 
-def hasher(inputs: Sequence[str]) -> FeatureHasher:
-    """Turns numeric and text inputs into the vector ``features``."""
-    return FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+def hasher(inputs: Sequence[str], features: int) -> FeatureHasher:
+    """Turns numeric and text inputs into a vector of so many ``features``."""
+    return FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=features)
 
 
-def fit_classifier(examples: DataFrame, inputs: Sequence[str], penalty: float) -> PipelineModel:
+def fit_classifier(examples: DataFrame, inputs: Sequence[str], penalty: float, features: int) -> PipelineModel:
     """A logistic regression of the boolean ``label`` on the inputs, each example counted ``weight`` times."""
     # Half an example of each class, without inputs, keeps the fit defined when a class never occurs.
     prior = literal_rows(examples.sparkSession, "label boolean, weight double", [(False, 0.5), (True, 0.5)])
@@ -45,7 +43,7 @@ def fit_classifier(examples: DataFrame, inputs: Sequence[str], penalty: float) -
         weightCol="weight", probabilityCol="chances", regParam=penalty, standardization=False, maxIter=50, tol=1e-4
     )
     labelled = stack([examples, prior]).withColumn("label", F.col("label").cast("double"))
-    return Pipeline(stages=[hasher(inputs), regression]).fit(labelled)
+    return Pipeline(stages=[hasher(inputs, features), regression]).fit(labelled)
 
 
 def chance() -> Column:
@@ -67,18 +65,17 @@ def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
 
 
 def classifier_evaluation(scored: DataFrame, label: str, probability: str) -> DataFrame:
-    """One row: ``examples``, ``observed_rate``, ``predicted_rate`` and ``area_under_roc``."""
-    bins = (
-        scored.groupBy(F.round(probability, _ROC_PLACES).alias("bin"))
-        .agg(
-            F.count_if(label).cast("double").alias("true"),
-            F.count_if(~F.col(label)).cast("double").alias("false"),
-            F.sum(probability).alias("expected"),
-        )
-        .withColumn("outranked", F.sum("false").over(Window.orderBy("bin")) - F.col("false") / 2)
+    """One row: ``examples``, ``observed_rate``, ``predicted_rate`` and the exact ``area_under_roc``."""
+    ties = scored.groupBy(probability).agg(
+        F.count_if(label).cast("double").alias("true"),
+        F.count_if(~F.col(label)).cast("double").alias("false"),
+        F.sum(probability).alias("expected"),
     )
+    ranked = running_totals(
+        in_blocks(ties.orderBy(probability)), [], F.col("block"), [probability], {"false_so_far": F.col("false")}
+    ).withColumn("outranked", F.col("false_so_far") - F.col("false") / 2)
     examples = F.sum("true") + F.sum("false")
-    return bins.agg(
+    return ranked.agg(
         examples.cast("bigint").alias("examples"),
         ratio(F.sum("true"), examples).alias("observed_rate"),
         ratio(F.sum("expected"), examples).alias("predicted_rate"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import list_value, money_total, rounded_ratio, total
 from ocellus.functions.text import folded
-from ocellus.operators.relational import overall, top_per_group
+from ocellus.operators.relational import overall, top_in_rankings
 from ocellus.sources.exports import Source, open_store
 from ocellus.views import units_per_product
 
@@ -48,10 +48,11 @@ def products_above_mean_price(spark: SparkSession, source: Source) -> DataFrame:
     return products.where(F.col("price") > products.agg(F.avg(F.col("price").cast("decimal(22,14)"))).scalar())
 
 
-def dearest_products_per_brand(spark: SparkSession, source: Source, top_n: int = 3) -> DataFrame:
-    """Each brand's flagships: its products with the highest list price."""
+def price_extremes_per_brand(spark: SparkSession, source: Source, top_n: int = 3) -> DataFrame:
+    """Each brand's flagships and entry models: its products that are among the ``dearest`` or the ``cheapest``."""
     priced = product_catalogue(spark, source).where("price > 0").select("brand", "product_id", "price")
-    return top_per_group(priced, ["brand"], [F.desc("price"), "product_id"], top_n, "price_rank")
+    rankings = {"dearest": [F.desc("price"), "product_id"], "cheapest": ["price", "product_id"]}
+    return top_in_rankings(priced, ["brand"], rankings, top_n)
 
 
 def brand_spellings(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,7 +63,7 @@ def brand_spellings(spark: SparkSession, source: Source) -> DataFrame:
 
 def frame_sizes(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's size as ``millimetres``, where the free text is a whole number with at most that unit."""
-    digits = F.regexp_extract("size_mm", r"\A([0-9]{1,3})( ?mm)?\z", 1)
+    digits = F.regexp_extract("size_mm", r"\A([0-9]+)( ?mm)?\z", 1)
     return product_catalogue(spark, source).select("product_id", "size_mm", digits.try_cast("int").alias("millimetres"))
 
 

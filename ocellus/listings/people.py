@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import money_total, or_zero, rounded_ratio, total
 from ocellus.functions.fields import parse
-from ocellus.functions.periods import REPORTING_DATE, age_on, quarter_of
+from ocellus.functions.periods import REPORTING_DATE, age_on, or_today, quarter_of
 from ocellus.model import TABLES
 from ocellus.operators.joins import lookup
 from ocellus.operators.relational import overall
@@ -18,9 +18,10 @@ from ocellus.views import customer_details
 
 
 def customers_in_age_range(
-    spark: SparkSession, source: Source, as_of: date = REPORTING_DATE, min_age: int = 30, max_age: int = 40
+    spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE, min_age: int = 30, max_age: int = 40
 ) -> DataFrame:
     """The customers whose age on ``as_of`` lies in a range, both ends included."""
+    as_of = or_today(as_of)
     customers = customer_details(open_store(spark, source)).withColumn("age", age_on(F.lit(as_of), F.col("dob")))
     return customers.where(F.col("age").between(min_age, max_age)).select("cust_person_id", "f_name", "l_name", "age")
 
@@ -36,7 +37,8 @@ def big_spenders(spark: SparkSession, source: Source, times_mean: int = 3) -> Da
     """The buyers who were billed more than a multiple of the mean over all buyers."""
     purchases = open_store(spark, source)["buys_details"]
     buyers = purchases.groupBy("cust_person_id").agg(money_total("total_sale_value").alias("billed"))
-    return buyers.where(F.col("billed") > overall(buyers, rounded_ratio(F.sum("billed") * times_mean, F.count("*"))))
+    everyone = overall(buyers, F.struct(F.sum("billed").alias("billed"), F.count("*").alias("buyers")))
+    return buyers.where(F.col("billed") * everyone["buyers"] > everyone["billed"] * times_mean)
 
 
 def visit_numbers(spark: SparkSession, source: Source) -> DataFrame:
@@ -86,13 +88,14 @@ def salaries_beside_mean(spark: SparkSession, source: Source) -> DataFrame:
     return staff.withColumn("mean_salary", staff.agg(rounded_ratio(F.sum("salary"), F.count("salary"))).scalar())
 
 
-def staff_tenure(spark: SparkSession, source: Source, as_of: date = REPORTING_DATE) -> DataFrame:
+def staff_tenure(spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """The months, with fractions, from each employee's hiring to ``as_of``."""
+    as_of = or_today(as_of)
     months = F.months_between(F.lit(as_of), "hire_date", roundOff=False)
     return open_store(spark, source)["employee"].select("emp_person_id", "hire_date", months.alias("months"))
 
 
-def staff_by_years_of_service(spark: SparkSession, source: Source, as_of: date = REPORTING_DATE) -> DataFrame:
+def staff_by_years_of_service(spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """The number of employees by completed years of service."""
     years = F.floor(F.col("months") / 12).alias("years")
     return staff_tenure(spark, source, as_of).groupBy(years).agg(F.count("*").alias("employees"))
@@ -115,7 +118,8 @@ def prescription_expiry(spark: SparkSession, source: Source, valid_months: int =
     return open_store(spark, source)["prescription"].select("prescription_id", "cust_person_id", "issue_date", expires)
 
 
-def valid_prescriptions(spark: SparkSession, source: Source, as_of: date = REPORTING_DATE) -> DataFrame:
+def valid_prescriptions(spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """The prescriptions that can be used on ``as_of``, with the days they have left."""
+    as_of = or_today(as_of)
     issued = prescription_expiry(spark, source).where(F.col("issue_date") <= as_of)
     return issued.withColumn("days_left", F.datediff("expires_on", F.lit(as_of))).where("days_left > 0")

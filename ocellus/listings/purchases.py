@@ -11,6 +11,7 @@ from ocellus.functions.amounts import list_value, money_total, rounded_ratio, to
 from ocellus.functions.periods import (
     REPORTING_DATE,
     month_label,
+    or_today,
     previous_quarter,
     quarter_label,
     quarter_start,
@@ -110,8 +111,9 @@ def takings_by_weekday(spark: SparkSession, source: Source) -> DataFrame:
     return week.join(takings, "day_number", "left").fillna(0)
 
 
-def latest_quarter_takings(spark: SparkSession, source: Source, as_of: date = REPORTING_DATE) -> DataFrame:
+def latest_quarter_takings(spark: SparkSession, source: Source, as_of: date | None = REPORTING_DATE) -> DataFrame:
     """Daily takings of the quarter up to ``as_of`` or, while that has none, of the quarter before."""
+    as_of = or_today(as_of)
     days = takings_by_day(spark, source)
     current = days.where(F.col("buy_date").between(quarter_start(as_of), as_of))
     return current.union(days.where(F.col("buy_date").between(*previous_quarter(as_of)) & ~current.exists()))

@@ -1,4 +1,4 @@
 SELECT cust_person_id, coalesce(sum(total_sale_value), 0) AS billed
 FROM buys_details
 GROUP BY cust_person_id
-QUALIFY billed > round((3 * avg(billed) OVER ())::DECIMAL(38, 8), 2)
+QUALIFY billed * count(*) OVER () > 3 * sum(billed) OVER ()

@@ -1,3 +1,3 @@
 SELECT product_id, size_mm,
-       if(regexp_full_match(size_mm, '\d{1,3}( ?mm)?'), rtrim(size_mm, ' m'), NULL)::INT AS millimetres
+       try_cast(if(regexp_full_match(size_mm, '\d+( ?mm)?'), rtrim(size_mm, ' m'), NULL) AS INT) AS millimetres
 FROM products

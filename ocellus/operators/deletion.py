@@ -67,7 +67,11 @@ class Deletion:
 
     def apply_to(self, table: str, rows: DataFrame) -> DataFrame:
         """The given rows of a table afterwards. They may have more columns than the model declares."""
-        result = self._survivors(table, rows)
+        return self.with_references_cleared(table, self._survivors(table, rows)).select(*rows.columns)
+
+    def with_references_cleared(self, table: str, rows: DataFrame) -> DataFrame:
+        """The given rows of a table, with null in each optional foreign key whose parent goes."""
+        result = rows
         for foreign_key in self._reached(SET_NULL):
             if foreign_key.child == table:
                 flagged = flag_matches(result, self._vanishing(foreign_key).drop("target"), "_cleared")

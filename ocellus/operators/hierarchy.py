@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ocellus.operators.joins import flag_matches, lookup
-from ocellus.sources.scratch import materialize_measured
+from ocellus.sources.scratch import materialize_measured, release
 
 TOP = "top"
 BROKEN = "broken"
@@ -46,7 +46,8 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
         state, (unfinished, changed) = materialize_measured(_jump(previous), progress)
         # Endless chains have all run into their loops once they stop landing on fewer and fewer nodes.
         if unfinished and not changed and _open_targets(state).count() == _open_targets(previous).count():
-            break
+            unfinished = 0
+        release(previous)
 
     ended = F.col("ending").isNotNull()
     return flag_matches(state, _open_targets(state), "in_loop").select(
@@ -91,7 +92,9 @@ def subtree_totals(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
     parent = F.when(F.col("loop_id").isNull(), F.col("parent")).otherwise(F.nullif("loop_id", "node"))
     state, unfinished = materialize_measured(placed.select("node", parent.alias("up"), *measures), F.count("up"))
     while unfinished:
-        state, unfinished = materialize_measured(_pass_totals_up(state, measures), F.count("up"))
+        previous = state
+        state, unfinished = materialize_measured(_pass_totals_up(previous, measures), F.count("up"))
+        release(previous)
 
     heads = placed.select("node", F.coalesce("loop_id", "node").alias("head"))
     return lookup(heads, state.select(F.col("node").alias("head"), *measures), "head").drop("head")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ocellus.operators.joins import lookup
 from ocellus.operators.relational import stack
-from ocellus.sources.scratch import materialize, materialize_measured
+from ocellus.sources.scratch import materialize, materialize_measured, release
 
 
 def frequent_itemsets(memberships: DataFrame, min_count: int) -> DataFrame:
@@ -38,7 +38,8 @@ def frequent_itemsets(memberships: DataFrame, min_count: int) -> DataFrame:
         # A frequent set of k + 1 items has k + 1 frequent subsets of k items.
         if found < len(levels) + 2:
             break
-        growing = materialize(_merged(lookup(extended, frequent, "codes", "left_semi")))
+        previous, growing = growing, materialize(_merged(lookup(extended, frequent, "codes", "left_semi")))
+        release(previous)
 
     members = stack(levels).select("codes", "count", F.explode("codes").alias("code"))
     items = F.sort_array(F.collect_list("item")).alias("items")

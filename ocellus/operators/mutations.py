@@ -34,6 +34,11 @@ class ConstraintViolation(Exception):
 
 def insert_rows(store: Tables, name: str, rows: DataFrame) -> Tables:
     """Append rows by column name. Columns left out are null, and so is empty text."""
+    return ChainMap({name: store[name].unionByName(insertable(store, name, rows))}, store)
+
+
+def insertable(store: Tables, name: str, rows: DataFrame) -> DataFrame:
+    """The rows as ``insert_rows`` would add them, converted and checked, to be appended to a stored table."""
     table = TABLES[name]
     _require_columns(table.columns, rows.columns)
     values = {column: F.col(column) if column in rows.columns else F.lit(None) for column in table.columns}
@@ -41,10 +46,8 @@ def insert_rows(store: Tables, name: str, rows: DataFrame) -> Tables:
     _refuse(NULL_KEY, name, rows_without_key(new, table.key))
     keys = new.select(*table.key)
     _refuse(DUPLICATE_KEY, name, repeated_keys(keys.union(keys_found(keys, store[name])), table.key))
-
-    changed = ChainMap({name: store[name].unionByName(new)}, store)
-    _require_parents(changed, table, new, table.columns)
-    return changed
+    _require_parents(ChainMap({name: store[name].unionByName(new)}, store), table, new, table.columns)
+    return new
 
 
 def update_where(store: Tables, name: str, condition: Column, values: Mapping[str, Column]) -> Tables:
@@ -60,18 +63,23 @@ def update_where(store: Tables, name: str, condition: Column, values: Mapping[st
 
 
 def delete_where(store: Tables, name: str, condition: Column) -> Tables:
-    """Delete the rows where the condition is true, with all that follows from it."""
+    """Delete the rows where the condition is true, with all that follows from it.
+
+    A row with a null in its key goes like any other, but alone, since nothing can refer to it.
+    """
+    remaining = without(store[name], condition)
     if not TABLES[name].dependants:
-        return ChainMap({name: without(store[name], condition)}, store)
-    return delete_keys(store, name, store[name].where(condition).select(*TABLES[name].key))
+        return ChainMap({name: remaining}, store)
+    deletion = _unblocked(store, name, store[name].where(condition).select(*TABLES[name].key))
+    return ChainMap({name: deletion.with_references_cleared(name, remaining)}, deletion.changed_tables(), store)
 
 
 def delete_keys(store: Tables, name: str, keys: DataFrame) -> Tables:
-    """Delete rows by primary key, cascading to their children and clearing what points at them."""
-    deletion = Deletion(store, name, keys)
-    for foreign_key, blockers in deletion.blockers().items():
-        _refuse(BLOCKED, foreign_key.child, blockers)
-    return ChainMap(deletion.changed_tables(), store)
+    """Delete rows by primary key, cascading to their children and clearing what points at them.
+
+    A key with a null in it matches no row.
+    """
+    return ChainMap(_unblocked(store, name, keys).changed_tables(), store)
 
 
 def without(rows: DataFrame, condition: Column) -> DataFrame:
@@ -79,6 +87,13 @@ def without(rows: DataFrame, condition: Column) -> DataFrame:
     return rows.where(~condition.eqNullSafe(True))
 
 
+def _unblocked(store: Tables, name: str, keys: DataFrame) -> Deletion:
+    deletion = Deletion(store, name, keys)
+    for foreign_key, blockers in deletion.blockers().items():
+        _refuse(BLOCKED, foreign_key.child, blockers)
+    return deletion
+
+
 def _assigned(rows: DataFrame, table: Table, values: Mapping[str, Column]) -> DataFrame:
     _refuse(BAD_VALUE, table.name, rows.where(any_of(~fits(values[name], table.field(name)) for name in values)))
     return rows.withColumns({name: coerce(values[name], table.field(name)) for name in values})

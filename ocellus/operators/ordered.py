@@ -21,11 +21,7 @@ _INDEX_BITS = 33
 
 
 def running_totals(
-    frame: DataFrame,
-    keys: Sequence[str],
-    block: Column,
-    order: Sequence[Column | str],
-    totals: Mapping[str, Column],
+    frame: DataFrame, keys: Sequence[str], block: Column, order: Sequence[Column | str], totals: Mapping[str, Column]
 ) -> DataFrame:
     """Add, for each entry of ``totals``, its sum over the group's rows up to and including this one.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from ocellus.sources.scratch import materialize, materialize_measured
 # The most groups that one item sets aside. Fewer means more candidates but never a lost pair.
 _MAX_SET_ASIDE = 32
 
+# Sketches may share this many standard deviations less than expected, which under 1 pair in 100 does.
+_SLACK = 2.33
+
 _PAIR = ["item_a", "item_b", "size_a", "size_b"]
 
 
@@ -24,12 +28,13 @@ def overlapping_pairs(
     least_for_item: Callable[[Column], Column],
     least_for_pair: Callable[[Column, Column], Column],
     large_group: int = 256,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """All pairs ``item_a`` < ``item_b`` with enough ``shared`` groups, and their sizes. Exact.
 
-    ``memberships`` has one row per ``item`` and group; an item's size is its number of groups.
-    ``least_for_pair`` gives the overlap that two sizes need, and ``least_for_item`` the overlap that
-    an item of one size needs with any partner.
+    ``memberships`` has one row per ``item`` and group; an item's size is its number of groups, unless
+    ``sizes`` gives each ``item`` another ``size``. ``least_for_pair`` gives the overlap that two sizes
+    need, and ``least_for_item`` the overlap that an item of one size needs with any partner.
 
     A group of up to ``large_group`` items costs a bounded amount per member. Larger ones are kept
     out of the search by a prefix filter (Chaudhuri, Ganti and Kaushik, ICDE 2006): an item that needs
@@ -37,7 +42,7 @@ def overlapping_pairs(
     Those groups are then only looked up for the pairs found. What remains of a large group is
     joined in tiles, so that it is spread over the cluster.
     """
-    sizes = memberships.groupBy("item").agg(F.count("*").alias("size"))
+    sizes = _sizes(memberships) if sizes is None else sizes
     group_sizes = memberships.groupBy(*group).agg(F.count("*").alias("group_size")).where("group_size > 1")
     viable = sizes.where(F.col("size") >= least_for_item(F.col("size")))
     members, largest = materialize_measured(
@@ -66,6 +71,48 @@ def overlapping_pairs(
     return parts.groupBy(*_PAIR).agg(F.sum("shared").alias("shared")).where(F.col("shared") >= needed)
 
 
+def similar_pairs(memberships: DataFrame, group: Sequence[str], min_similarity: float, sketch_size: int) -> DataFrame:
+    """Pairs, as from ``overlapping_pairs``, whose groups have a Jaccard similarity of ``min_similarity`` or more.
+
+    Candidates come from MinHash sketches: an item is represented by about ``sketch_size`` of its groups,
+    those with the lowest hashes (Broder, 1997). So the search costs no more when items are in more groups.
+    Each candidate's overlap is then counted exactly. No pair of items within ``sketch_size`` is missed;
+    a pair of larger ones at the very threshold is missed less than once in a hundred times.
+    """
+    part, whole = Fraction(str(min_similarity)).as_integer_ratio()
+
+    def needed(size_a: Column, size_b: Column) -> Column:
+        return F.ceil((size_a + size_b) * part / (part + whole))
+
+    def surely_seen(expected: Column) -> Column:
+        return F.greatest(F.floor(expected - _SLACK * F.sqrt(expected)), F.lit(1))
+
+    def least_for_item(size: Column) -> Column:
+        return F.least(F.ceil(size * part / whole), surely_seen(F.lit(sketch_size * min_similarity)))
+
+    def least_for_pair(size_a: Column, size_b: Column) -> Column:
+        rate, overlap = sketch_size / F.greatest(size_a, size_b), needed(size_a, size_b)
+        return F.when(rate < 1, surely_seen(overlap * rate)).otherwise(overlap)
+
+    sizes = materialize(_sizes(memberships))
+    rank = F.shiftrightunsigned(F.xxhash64(*group), 1) / 2.0**63
+    sketches = lookup(memberships, sizes, "item").where(rank * F.col("size") <= sketch_size).drop("size")
+    found = materialize(overlapping_pairs(materialize(sketches), group, least_for_item, least_for_pair, sizes=sizes))
+
+    complete = F.greatest("size_a", "size_b") <= sketch_size
+    by_size = F.when(F.col("size_a") <= F.col("size_b"), F.array("item_a", "item_b")).otherwise(
+        F.array("item_b", "item_a")
+    )
+    probes = lookup(found.where(~complete).withColumn("item", by_size[0]), memberships, "item")
+    hits = probes.withColumn("item", by_size[1]).join(memberships, ["item", *group], "left_semi")
+    counted = found.where(complete).union(hits.groupBy(*_PAIR).count())
+    return counted.where(F.col("shared") >= needed(F.col("size_a"), F.col("size_b")))
+
+
+def _sizes(memberships: DataFrame) -> DataFrame:
+    return memberships.groupBy("item").agg(F.count("*").alias("size"))
+
+
 def _groups_to_set_aside(
     members: DataFrame, group: Sequence[str], least_for_item: Callable[[Column], Column], large_group: int
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ocellus.functions.amounts import total
 from ocellus.operators.joins import lookup, spread
 from ocellus.operators.relational import stack
-from ocellus.sources.scratch import materialize, materialize_measured
+from ocellus.sources.scratch import materialize, materialize_measured, release
 
 _EDGES_PER_TASK = 200_000
 
@@ -62,11 +62,13 @@ def pagerank(
         passed_on = linked / node_count
         for _ in range(iterations):
             spread_evenly = (1 - damping * passed_on) / node_count
-            received = _received(scores, placed, inlets, outlets, step)
+            previous = scores
+            received = _received(previous, placed, inlets, outlets, step)
             scores, passed_on = materialize_measured(
                 received.withColumn("score", spread_evenly + damping * F.col("flow")).drop("flow"),
                 F.expr("sum(if(out_weight > 0, score, 0))"),
             )
+            release(previous)
     finally:
         placed.unpersist()
     return scores.select("node", "score")

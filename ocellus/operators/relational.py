@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -34,6 +34,18 @@ def first_per_group(frame: DataFrame, keys: Sequence[str], *order: Column | str)
     return top_per_group(frame, keys, order, 1, "_rank").drop("_rank")
 
 
+def top_in_rankings(
+    frame: DataFrame, keys: Sequence[str], rankings: Mapping[str, Sequence[Column | str]], n: int
+) -> DataFrame:
+    """The distinct rows among their group's first ``n`` in any ranking, with a boolean flag named after each.
+
+    Every ranking is a limit of its own, which Spark applies before the shuffle. Windows joined by OR
+    would sort each whole group in one task.
+    """
+    placed = stack(top_per_group(frame, keys, order, n, flag) for flag, order in rankings.items())
+    return placed.groupBy(*frame.columns).agg(*[(F.count(flag) > 0).alias(flag) for flag in rankings])
+
+
 def overall(frame: DataFrame, aggregate: Column) -> Column:
     """An aggregate over the whole frame, as a scalar subquery that its own rows can be compared with.
 
@@ -48,18 +60,18 @@ def overall(frame: DataFrame, aggregate: Column) -> Column:
 def or_placeholder(frame: DataFrame, *values: Any) -> DataFrame:
     """The rows of a frame, or a single row of ``values`` if it has none.
 
-    Every row is counted twice, under itself and under null. That tells in one pass, and without
-    bringing the rows together, whether there were any.
+    Emptiness is decided by a one-row aggregate that reuses the frame's shuffles (see ``overall``).
     """
-    votes = frame.select(F.explode(F.array(F.struct(*frame.columns), F.lit(None))).alias("row"), F.lit(1).alias("n"))
-    blank = frame.sparkSession.range(1, numPartitions=1).select(F.lit(None), F.lit(0))
-    counted = votes.union(blank).groupBy("row").agg(F.sum("n").alias("n"))
-    copies = F.when(F.col("row").isNotNull(), F.col("n")).when(F.col("n") == 0, 1).cast("int")
-    return counted.select(F.inline(F.array_repeat(F.coalesce("row", _row_of(frame, values)), copies)))
+    probe = frame.agg(F.max(F.xxhash64(*frame.columns)).alias("any_row"))
+    return frame.union(probe.where(F.col("any_row").isNull()).select(F.inline(F.array(_row_of(frame, values)))))
 
 
-def top_or_placeholder(frame: DataFrame, order: Sequence[Column | str], n: int | None, *values: Any) -> DataFrame:
-    """The first ``n`` rows in ``order``, or all if ``n`` is None, or a placeholder row if there are none."""
+def top_or_placeholder(
+    frame: DataFrame, order: Sequence[Column | str], n: int | None, *values: Any, placeholder: bool = True
+) -> DataFrame:
+    """The first ``n`` rows in ``order``, or all if ``n`` is None, or if there are none a ``placeholder`` row."""
+    if not placeholder:
+        return frame.orderBy(*order) if n is None else frame.orderBy(*order).limit(n)
     if n is None:
         return or_placeholder(frame, *values).orderBy(*order)
     # At most n rows are left, so they can be gathered and tested for emptiness without a shuffle.

@@ -14,6 +14,7 @@ from ocellus.operators.relational import stack
 from ocellus.outcomes import NULL_KEY, ORPHAN
 from ocellus.plans.loading import table_totals
 from ocellus.session import concurrently
+from ocellus.sources.catalog import Namespace
 from ocellus.sources.exports import Source, Tables, exported_rows, open_exports
 from ocellus.sources.literals import literal_rows
 from ocellus.sources.scratch import materialize_measured
@@ -39,17 +40,21 @@ class _Sorted:
     counts: tuple[int, ...]
 
 
-def import_exports(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def import_exports(
+    spark: SparkSession, source: Source, output: str | None = None, namespace: str | None = None
+) -> DataFrame:
     """Publish the fifteen tables, replacing earlier ones, and account for every exported row.
 
     Rows with a null key and orphans are quarantined, and so are their children. Of rows that share
     a key, the last received stays, or a contact's first entry. An optional foreign key that
-    matches nothing is made null.
+    matches nothing is made null. With ``namespace``, the catalog's tables there are filled too.
     """
     results = _sort_exports(spark, open_exports(spark, source))
     warehouse = Warehouse(spark, output)
     tables = {name: result.kept for name, result in results.items()}
     warehouse.publish({**tables, QUARANTINE: stack(result.rejected for result in results.values())})
+    if namespace:
+        Namespace(spark, namespace).fill(warehouse)
 
     schema = ", ".join(["table_name string", *(f"{name} bigint" for name in _COUNTS)])
     counts = literal_rows(spark, schema, [(name, *result.counts) for name, result in results.items()])

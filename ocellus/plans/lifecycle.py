@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from contextlib import suppress
 from datetime import date
 from hashlib import sha256
 
@@ -11,24 +11,21 @@ from pyspark.sql import functions as F
 
 from ocellus.changes.script import change_model_tables
 from ocellus.functions.amounts import money_total
-from ocellus.functions.periods import REPORTING_DATE
+from ocellus.functions.periods import REPORTING_DATE, or_today
 from ocellus.model import TABLES
 from ocellus.plans.loading import load_tables, table_totals
 from ocellus.plans.reporting import report_digest, save_reports
-from ocellus.sources.catalog import CatalogWarehouse
+from ocellus.sources.catalog import CatalogWarehouse, DataLeftBehind
 from ocellus.sources.exports import Source, open_exports
-from ocellus.sources.files import Folder
 from ocellus.sources.scratch import scratch_folder
 from ocellus.sources.warehouse import Warehouse
 
-_log = logging.getLogger(__name__)
-
 
 def store_lifecycle(
     spark: SparkSession,
     source: Source,
     output: str | None = None,
-    as_of: date = REPORTING_DATE,
+    as_of: date | None = REPORTING_DATE,
     namespace: str | None = None,
 ) -> DataFrame:
     """Create the tables, load ``load_rows``, report, apply the change script, report again and drop.
@@ -36,10 +33,12 @@ def store_lifecycle(
     The loaded tables live in the new catalog namespace ``namespace`` and their changed versions in
     ``<namespace>_changed``. Reports and quarantines stay in ``output`` after the drop. Run again with
     the same ``output``, the job resumes at the first unfinished stage. If that is in a new application
-    without a metastore, the catalog has forgotten the earlier tables, and the drop leaves their files.
+    without a metastore, the catalog has forgotten the earlier tables and cannot remove their files. The
+    drop then stays unfinished, and fails with a ``DataLeftBehind`` that names exactly those folders.
 
     Returns the size and main total of every table and report, ``before`` and ``after`` the changes.
     """
+    as_of = or_today(as_of)
     inputs = open_exports(spark, source)
     root = output or scratch_folder(spark)
     namespace = namespace or f"store_{sha256(str(root).encode()).hexdigest()[:12]}"
@@ -52,11 +51,14 @@ def store_lifecycle(
 
     def drop() -> None:
         warehouse.withdraw(TABLES)
+        left = []
         for name in (changed, namespace):
             warehouse.use(name)
-            warehouse.namespace.drop_tables()
-            if left := Folder(spark, warehouse.root).names(name):
-                _log.warning("The catalog no longer manages these folders in %s/%s: %s", warehouse.root, name, left)
+            with suppress(DataLeftBehind):
+                warehouse.namespace.drop_tables()
+            left += warehouse.namespace.unmanaged_folders()
+        if left:
+            raise DataLeftBehind(left)
 
     stages = {
         "create": warehouse.namespace.create_tables,

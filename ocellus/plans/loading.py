@@ -16,6 +16,7 @@ from ocellus.operators.joins import flag_matches, lookup
 from ocellus.operators.relational import stack
 from ocellus.outcomes import BAD_SHAPE, BAD_VALUE, DUPLICATE_KEY, LOADED, NULL_KEY, ORPHAN
 from ocellus.session import concurrently
+from ocellus.sources.catalog import Namespace
 from ocellus.sources.exports import Source, Tables, open_exports
 from ocellus.sources.literals import literal_rows
 from ocellus.sources.scratch import materialize, scratch_scope
@@ -23,19 +24,25 @@ from ocellus.sources.warehouse import Warehouse, append
 
 QUARANTINE = "load_quarantine"
 
+_INPUT_NOTE = "load.input"
 _REJECTED_COLUMNS = ["row_no", "table_name", "fields", "outcome"]
 
 
-def bulk_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def bulk_load(
+    spark: SparkSession, source: Source, output: str | None = None, namespace: str | None = None
+) -> DataFrame:
     """Load ``load_rows`` into the fifteen tables and return what became of each row.
 
     A row is rejected for the first of: ``bad_shape``, ``bad_value``, ``null_key``, ``duplicate_key``
     (an earlier sound row has its key) and ``orphan`` (a parent was not loaded). Parents may come
-    after their children. Run again with the same ``output``, the load resumes where it stopped.
+    after their children. Run again with the same ``output``, the load resumes where it stopped; other
+    rows than it began with are refused. With ``namespace``, the catalog's tables there are filled too.
     """
     raw = open_exports(spark, source)["load_rows"]
     warehouse = Warehouse(spark, output)
     load_tables(raw, warehouse)
+    if namespace:
+        Namespace(spark, namespace).fill(warehouse)
     return raw.join(warehouse[QUARANTINE].select("row_no", "outcome"), "row_no", "left").select(
         "row_no", F.lower("table_name").alias("table_name"), F.coalesce("outcome", F.lit(LOADED)).alias("outcome")
     )
@@ -46,6 +53,7 @@ def load_tables(raw: DataFrame, warehouse: Warehouse) -> None:
 
     Each table appears whole, in one commit with its rejected rows and the note that it is done.
     """
+    _require_same_input(raw, warehouse)
     warehouse.declare({name: table.schema for name, table in TABLES.items()})
     pending = [step for step in (BAD_SHAPE, *TABLES) if _done_note(step) not in warehouse.notes]
     if not pending:
@@ -60,6 +68,16 @@ def load_tables(raw: DataFrame, warehouse: Warehouse) -> None:
             concurrently(warehouse.spark, partial(_load_step, routed, warehouse), steps)
 
 
+def _require_same_input(raw: DataFrame, warehouse: Warehouse) -> None:
+    """A warehouse takes one load, which it knows by a fingerprint that ignores the order of the rows."""
+    row_hash = F.xxhash64(F.to_json(F.struct("row_no", "table_name", "fields")))
+    fingerprint = "{} rows, checksum {}".format(*raw.agg(F.count("*"), total(row_hash.cast("decimal(28,0)"))).first())
+    if _INPUT_NOTE not in warehouse.notes:
+        warehouse.publish({}, {_INPUT_NOTE: fingerprint})
+    if warehouse.notes[_INPUT_NOTE] != fingerprint:
+        raise ValueError(f"{warehouse.root} holds the load of another input ({warehouse.notes[_INPUT_NOTE]}).")
+
+
 def _load_step(routed: DataFrame, warehouse: Warehouse, step: str) -> None:
     rows = routed.where(F.col("step") == step)
     if step == BAD_SHAPE:

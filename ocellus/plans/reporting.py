@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from ocellus.changes.script import change_exports
 from ocellus.functions.amounts import MONEY_TOTAL
-from ocellus.functions.periods import REPORTING_DATE
+from ocellus.functions.periods import REPORTING_DATE, or_today
 from ocellus.operators.ordered import with_position
 from ocellus.operators.relational import stack
 from ocellus.reports import customers, products, staff, suppliers
 from ocellus.session import concurrently
-from ocellus.sources.exports import Source, Tables, model_view, open_exports, open_store
+from ocellus.sources.exports import ModelView, Source, Tables, open_exports, open_store
 from ocellus.sources.warehouse import Warehouse
 
 
@@ -73,27 +73,29 @@ def report_digest(warehouse: Warehouse, edition: str) -> DataFrame:
 
 
 def report_suite(
-    spark: SparkSession, source: Source, output: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession, source: Source, output: str | None = None, as_of: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Save the ten reports under ``reports``, replacing an earlier run, and return their digest."""
+    as_of = or_today(as_of)
     warehouse = Warehouse(spark, output)
     save_reports(open_store(spark, source), warehouse, as_of, "reports")
     return report_digest(warehouse, "reports")
 
 
 def reports_after_changes(
-    spark: SparkSession, source: Source, output: str | None = None, as_of: date = REPORTING_DATE
+    spark: SparkSession, source: Source, output: str | None = None, as_of: date | None = REPORTING_DATE
 ) -> DataFrame:
     """Save the reports under ``before``, apply the change script, and save them again under ``after``.
 
     Returns the digest of the second set.
     """
+    as_of = or_today(as_of)
     exports = open_exports(spark, source)
     warehouse = Warehouse(spark, output)
 
     def save(edition: str) -> None:
         tables = change_exports(warehouse, exports) if edition == "after" else exports
-        save_reports(model_view(tables), warehouse, as_of, edition)
+        save_reports(ModelView(tables), warehouse, as_of, edition)
 
     # The changes leave the exports as they are, so they need not wait for the first set.
     concurrently(spark, save, ["before", "after"])

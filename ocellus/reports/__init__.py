@@ -1,8 +1,9 @@
 """The chain's standing business reports.
 
 Each takes a folder of exports or the model tables, counts repeated rows as they come, and returns
-its rows in order. A report without results returns one ``No data`` row. Sums that have no known
-term are null and sort as the largest value; ties are always broken, so reruns agree.
+its rows in order. A report without results returns one ``No data`` row, unless ``placeholder`` is
+false. Sums that have no known term are null and sort as the largest value; ties are always broken,
+so reruns agree.
 """
 
 NO_DATA = "No data"

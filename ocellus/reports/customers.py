@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import rounded_ratio
-from ocellus.functions.periods import REPORTING_DATE, age_on, quarter_label, quarter_of
+from ocellus.functions.periods import REPORTING_DATE, age_on, or_today, quarter_label, quarter_of
 from ocellus.functions.text import first_number
 from ocellus.operators.joins import lookup
 from ocellus.operators.relational import top_or_placeholder
@@ -20,15 +20,17 @@ from ocellus.views import customer_details
 def top_models_by_age(
     spark: SparkSession,
     source: Source,
-    as_of: date = REPORTING_DATE,
+    as_of: date | None = REPORTING_DATE,
     min_age: int = 30,
     max_age: int = 40,
     top_n: int | None = 3,
+    placeholder: bool = True,
 ) -> DataFrame:
     """The models bought most by customers who are of the given ages, inclusive, on ``as_of``.
 
     Products that share a model name count together.
     """
+    as_of = or_today(as_of)
     store = open_store(spark, source)
     buyers = customer_details(store).where(age_on(F.lit(as_of), F.col("dob")).between(min_age, max_age))
     models = (
@@ -40,10 +42,12 @@ def top_models_by_age(
         .agg(F.sum("units").alias("total_purchased"))
     )
     order = [F.desc_nulls_first("total_purchased"), F.asc_nulls_last("model")]
-    return top_or_placeholder(models, order, top_n, NO_DATA, 0)
+    return top_or_placeholder(models, order, top_n, NO_DATA, 0, placeholder=placeholder)
 
 
-def top_payment_method(spark: SparkSession, source: Source, top_n: int | None = 1) -> DataFrame:
+def top_payment_method(
+    spark: SparkSession, source: Source, top_n: int | None = 1, placeholder: bool = True
+) -> DataFrame:
     """The payment method on the most purchases, and exactly how many customers have used it."""
     store = open_store(spark, source)
     methods = (
@@ -55,10 +59,10 @@ def top_payment_method(spark: SparkSession, source: Source, top_n: int | None =
         .agg(F.sum("count").alias("usage_count"), F.count("*").alias("distinct_customers"))
     )
     order = [F.desc("usage_count"), F.asc_nulls_last("payment_method")]
-    return top_or_placeholder(methods, order, top_n, NO_DATA, 0, 0)
+    return top_or_placeholder(methods, order, top_n, NO_DATA, 0, 0, placeholder=placeholder)
 
 
-def warranty_rollup(spark: SparkSession, source: Source) -> DataFrame:
+def warranty_rollup(spark: SparkSession, source: Source, placeholder: bool = True) -> DataFrame:
     """Purchases under warranty and their mean warranty length, by quarter and status.
 
     The grand total comes first and each quarter ends with its subtotal. The length is the first
@@ -66,12 +70,9 @@ def warranty_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """
     store = open_store(spark, source)
     details = (
-        store["buys_details"]
-        .groupBy("warr_no", quarter_of("buy_date").alias("quarter"))
-        .count()
-        .join(store["warranty"], "warr_no")
-        .groupBy("quarter", "status", "period")
-        .agg(F.sum("count").alias("purchases"))
+        lookup(store["buys_details"], store["warranty"], "warr_no")
+        .groupBy(quarter_of("buy_date").alias("quarter"), "status", "period")
+        .agg(F.count("*").alias("purchases"))
         .withColumn("months", first_number("period", 9))
     )
     measured = F.when(F.col("months").isNotNull(), F.col("purchases").cast("decimal(20,0)"))
@@ -85,4 +86,4 @@ def warranty_rollup(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     order = [F.asc_nulls_first("year_quarter"), F.asc_nulls_last("status"), "level"]
-    return top_or_placeholder(rollup, order, None, NO_DATA, NO_DATA, 0, 0, 0).drop("level")
+    return top_or_placeholder(rollup, order, None, NO_DATA, NO_DATA, 0, 0, 0, placeholder=placeholder).drop("level")

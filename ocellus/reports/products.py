@@ -12,6 +12,8 @@ from ocellus.functions.amounts import MONEY_TOTAL, list_value, or_zero, ratio, t
 from ocellus.functions.periods import (
     REPORTING_DATE,
     month_label,
+    month_of,
+    or_today,
     previous_quarter,
     quarter_end,
     quarter_label,
@@ -20,14 +22,19 @@ from ocellus.functions.periods import (
     season_name,
     season_number,
 )
+from ocellus.operators.joins import lookup
 from ocellus.operators.relational import overall, stack, top_or_placeholder, top_per_group
 from ocellus.reports import NO_DATA
 from ocellus.sources.exports import Source, Tables, open_store
-from ocellus.views import monthly_units, units_per_product
+from ocellus.views import units_per_product
 
 
 def brand_profitability(
-    spark: SparkSession, source: Source, min_margin: Decimal = Decimal("0.20"), top_n: int | None = None
+    spark: SparkSession,
+    source: Source,
+    min_margin: Decimal = Decimal("0.20"),
+    top_n: int | None = None,
+    placeholder: bool = True,
 ) -> DataFrame:
     """Revenue, cost, profit and margin of the brands whose margin is above ``min_margin``, best first.
 
@@ -59,29 +66,30 @@ def brand_profitability(
         ratio(profit, revenue).alias("profit_margin"),
     )
     order = [F.desc("profit_margin"), F.asc_nulls_last("brand")]
-    return top_or_placeholder(profitable, order, top_n, NO_DATA, 0, 0, 0, 0)
+    return top_or_placeholder(profitable, order, top_n, NO_DATA, 0, 0, 0, 0, placeholder=placeholder)
 
 
 def underperforming_products(
-    spark: SparkSession, source: Source, as_of: date = REPORTING_DATE, top_n: int | None = 5
+    spark: SparkSession,
+    source: Source,
+    as_of: date | None = REPORTING_DATE,
+    top_n: int | None = 5,
+    placeholder: bool = True,
 ) -> DataFrame:
     """The weakest products of the quarter before ``as_of``, among those that sold below its mean.
 
     Products that did not sell at all neither appear nor lower the mean.
     """
+    as_of = or_today(as_of)
     store = open_store(spark, source)
     totals = _product_totals(store, *previous_quarter(as_of))
     weak = totals.where(F.col("total_qty") < overall(totals, _mean_rounded_up()))
     named = weak.join(store["product"], "product_id").select("product_id", "model", "total_qty")
-    return top_or_placeholder(named, ["total_qty", "product_id"], top_n, 0, NO_DATA, 0)
+    return top_or_placeholder(named, ["total_qty", "product_id"], top_n, 0, NO_DATA, 0, placeholder=placeholder)
 
 
 def underperformers_backfill(
-    spark: SparkSession,
-    source: Source,
-    first: date = date(2021, 10, 1),
-    last: date = date(2025, 6, 30),
-    top_n: int = 5,
+    spark: SparkSession, source: Source, first: date = date(2021, 10, 1), last: date = date(2025, 6, 30), top_n: int = 5
 ) -> DataFrame:
     """``underperforming_products`` for every quarter from ``first`` to ``last``, in one pass.
 
@@ -118,7 +126,7 @@ def _mean_rounded_up() -> Column:
 
 
 def category_sales_cube(
-    spark: SparkSession, source: Source, contains: str = "sunglasses", top_n: int | None = 5
+    spark: SparkSession, source: Source, contains: str = "sunglasses", top_n: int | None = 5, placeholder: bool = True
 ) -> DataFrame:
     """Units of a category by month and brand with all subtotals, earliest month first.
 
@@ -132,7 +140,7 @@ def category_sales_cube(
         .agg(F.sum("units").alias("total_sold"), F.grouping_id().alias("level"))
     )
     order = [F.asc_nulls_last("year_month"), F.desc_nulls_first("total_sold"), F.asc_nulls_last("brand"), "level"]
-    return top_or_placeholder(cube, order, top_n, NO_DATA, NO_DATA, 0, 0).drop("level")
+    return top_or_placeholder(cube, order, top_n, NO_DATA, NO_DATA, 0, 0, placeholder=placeholder).drop("level")
 
 
 def peak_category_months(
@@ -146,12 +154,13 @@ def peak_category_months(
 
 
 def _category_sales(store: Tables, contains: str) -> DataFrame:
-    """Monthly units of the products whose category holds the given text, in any case."""
+    """``month``, ``brand`` and ``units`` of the purchases whose category holds the given text, in any case."""
     products = store["product"].where(F.lower("category").contains(contains.lower()))
-    return monthly_units(store["buys_details"]).join(products, "product_id")
+    bought = lookup(store["buys_details"], products, "product_id")
+    return bought.select(month_of("buy_date").alias("month"), "brand", F.col("quantity").alias("units"))
 
 
-def seasonal_sellouts(spark: SparkSession, source: Source) -> DataFrame:
+def seasonal_sellouts(spark: SparkSession, source: Source, placeholder: bool = True) -> DataFrame:
     """Products whose sales reached their deliveries within a season, to restock first.
 
     Seasons are pooled across years and stock does not carry over. A season without a delivery is
@@ -170,4 +179,5 @@ def seasonal_sellouts(spark: SparkSession, source: Source) -> DataFrame:
         .join(store["product"], "product_id")
         .select("product_id", "model", season_name("season").alias("season"), "total_sold", "total_supplied")
     )
-    return top_or_placeholder(sold_out, ["season", "product_id"], None, 0, NO_DATA, NO_DATA, 0, 0)
+    order = ["season", "product_id"]
+    return top_or_placeholder(sold_out, order, None, 0, NO_DATA, NO_DATA, 0, 0, placeholder=placeholder)

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import MONEY_TOTAL, list_value, or_zero, rounded_ratio
 from ocellus.functions.periods import quarter_label, quarter_of
 from ocellus.operators.joins import lookup
-from ocellus.operators.relational import overall, top_or_placeholder, top_per_group
+from ocellus.operators.relational import overall, top_in_rankings, top_or_placeholder
 from ocellus.reports import NO_DATA
 from ocellus.sources.exports import Source, open_store
 
 
-def top_staff_by_quarter(spark: SparkSession, source: Source, top_n: int = 3) -> DataFrame:
+def top_staff_by_quarter(spark: SparkSession, source: Source, top_n: int = 3, placeholder: bool = True) -> DataFrame:
     """Each quarter's best sellers by units and by list value, flagged with the rankings they are in.
 
     A seller who is not on the staff list takes up a rank but is not shown.
@@ -25,25 +25,10 @@ def top_staff_by_quarter(spark: SparkSession, source: Source, top_n: int = 3) ->
         .groupBy(quarter_of("date_sold").alias("quarter"), "emp_person_id")
         .agg(F.sum("quantity").alias("total_qty"), F.sum(list_value()).cast(MONEY_TOTAL).alias("total_value"))
     )
-
-    # Entering each seller in two contests makes both rankings one limit, which Spark applies before
-    # the shuffle. Two windows joined by OR would sort all sellers of a quarter in one task.
-    def entry(contest: str, score: str, tie_break: str) -> Column:
-        return F.struct(
-            F.lit(contest).alias("contest"),
-            F.col(score).cast(MONEY_TOTAL).alias("score"),
-            F.col(tie_break).cast(MONEY_TOTAL).alias("tie_break"),
-        )
-
-    def flag(contest: str) -> Column:
-        return F.when(F.bool_or(F.col("contest") == contest), f"Top-{top_n}-by-{contest}").alias(f"top_{contest}_flag")
-
-    contests = F.array(entry("qty", "total_qty", "total_value"), entry("value", "total_value", "total_qty"))
-    ranking = [F.desc_nulls_first("score"), F.desc_nulls_first("tie_break"), "emp_person_id"]
+    units, value = F.desc_nulls_first("total_qty"), F.desc_nulls_first("total_value")
+    rankings = {"qty": [units, value, "emp_person_id"], "value": [value, units, "emp_person_id"]}
     winners = (
-        top_per_group(totals.select("*", F.inline(contests)), ["quarter", "contest"], ranking, top_n)
-        .groupBy(*totals.columns)
-        .agg(flag("qty"), flag("value"))
+        top_in_rankings(totals, ["quarter"], rankings, top_n)
         .join(store["employee"], "emp_person_id")
         .select(
             quarter_label("quarter").alias("quarter_label"),
@@ -51,15 +36,15 @@ def top_staff_by_quarter(spark: SparkSession, source: Source, top_n: int = 3) ->
             "emp_id",
             "total_qty",
             "total_value",
-            "top_qty_flag",
-            "top_value_flag",
+            *[F.when(F.col(name), f"Top-{top_n}-by-{name}").alias(f"top_{name}_flag") for name in rankings],
         )
     )
     order = ["quarter_label", F.desc_nulls_first("total_qty"), F.desc_nulls_first("total_value"), "emp_person_id"]
-    return top_or_placeholder(winners, order, None, NO_DATA, None, NO_DATA, 0, 0, None, None)
+    nobody = (NO_DATA, None, NO_DATA, 0, 0, None, None)
+    return top_or_placeholder(winners, order, None, *nobody, placeholder=placeholder)
 
 
-def prescription_workload(spark: SparkSession, source: Source) -> DataFrame:
+def prescription_workload(spark: SparkSession, source: Source, placeholder: bool = True) -> DataFrame:
     """Prescriptions issued by each optometrist, busiest first, beside the mean over all of them."""
     store = open_store(spark, source)
     issued = store["prescription"].groupBy("opti_emp_person_id").count()
@@ -70,4 +55,5 @@ def prescription_workload(spark: SparkSession, source: Source) -> DataFrame:
     )
     mean = overall(workload, rounded_ratio(F.sum("num_prescriptions"), F.count("*")))
     compared = workload.withColumn("avg_prescriptions_per_optometrist", mean)
-    return top_or_placeholder(compared, [F.desc("num_prescriptions"), "opti_emp_person_id"], None, 0, NO_DATA, 0, 0)
+    order = [F.desc("num_prescriptions"), "opti_emp_person_id"]
+    return top_or_placeholder(compared, order, None, 0, NO_DATA, 0, 0, placeholder=placeholder)

@@ -15,7 +15,9 @@ from ocellus.views import units_per_product
 HOUSE_BRAND = "Quorvane"
 
 
-def supplier_revenue_share(spark: SparkSession, source: Source, top_n: int | None = 5) -> DataFrame:
+def supplier_revenue_share(
+    spark: SparkSession, source: Source, top_n: int | None = 5, placeholder: bool = True
+) -> DataFrame:
     """The suppliers whose products bring the most list revenue, with their percent of all credits.
 
     Every supplier of a product is credited with all of its revenue. For shares that add up to the
@@ -32,7 +34,8 @@ def supplier_revenue_share(spark: SparkSession, source: Source, top_n: int | Non
     )
     all_credits = overall(credited, F.sum("supplier_revenue"))
     shares = credited.withColumn("pct_of_total", rounded_ratio(F.col("supplier_revenue") * 100, all_credits))
-    return top_or_placeholder(shares, [F.desc_nulls_first("supplier_revenue"), "supplier_id"], top_n, 0, NO_DATA, 0, 0)
+    order = [F.desc_nulls_first("supplier_revenue"), "supplier_id"]
+    return top_or_placeholder(shares, order, top_n, 0, NO_DATA, 0, 0, placeholder=placeholder)
 
 
 def suppliers_covering_all(spark: SparkSession, source: Source, required: DataFrame | None = None) -> DataFrame:

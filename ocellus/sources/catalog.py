@@ -6,12 +6,15 @@ import json
 from collections.abc import Collection
 from dataclasses import asdict
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.model import TABLES, Table, dependency_levels
 from ocellus.operators.relational import stack
+from ocellus.session import concurrently
+from ocellus.sources.exports import Tables
 from ocellus.sources.files import Folder
 from ocellus.sources.literals import literal_rows
 from ocellus.sources.warehouse import UNPARTITIONED, Warehouse, Write
@@ -37,12 +40,23 @@ DROP_ORDER = (
 
 CONSTRAINTS_PROPERTY = "ocellus.constraints"
 
+# In a namespace's folder, an empty file for each table folder that create_tables made.
+_CREATED = "_created"
+
 _DESCRIPTION = (
     "table_name string, column_name string, ordinal int, data_type string, max_length int, "
     "in_key boolean, parent_table string, on_delete string"
 )
 
 
+class DataLeftBehind(RuntimeError):
+    """A drop that could not remove everything. ``folders`` are the model's own that are still there."""
+
+    def __init__(self, folders: list[str]) -> None:
+        super().__init__(f"The catalog no longer manages these folders. Remove them and run again: {folders}")
+        self.folders = folders
+
+
 class Namespace:
     """A namespace of the catalog. ``location`` matters only if it has yet to be created."""
 
@@ -62,31 +76,65 @@ class Namespace:
         Keys and text limits are recorded as a table property, which ``constraints`` reads back.
         """
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.name} {_location_clause(self._location)}")
+        home = self._home()
         for table in (table for level in dependency_levels() for table in level if table.name in names):
+            # A session without a metastore forgets its tables. Their files come back as external tables.
+            leftover = home.absolute(table.name) if home.exists(table.name) else None
+            if not (leftover or self.has_table(table.name) or home.exists(f"{_CREATED}/{table.name}")):
+                home.create_text(f"{_CREATED}/{table.name}", "")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.qualified(table.name)} ({table.schema}) USING parquet "
-                f"{_location_clause(self._leftover_files(table.name))} "
+                f"{_location_clause(leftover)} "
                 f"TBLPROPERTIES ('{CONSTRAINTS_PROPERTY}' = {_quoted(json.dumps(_constraints(table)))})"
             )
 
-    def _leftover_files(self, table: str) -> str | None:
-        """A session without a metastore forgets its tables. Their files come back as external tables."""
-        if self._location and Folder(self.spark, self._location).exists(table):
-            return f"{self._location}/{table}"
-        return None
+    def fill(self, store: Tables) -> None:
+        """Make the tables, which are created if need be, hold the given rows, parents first.
+
+        Only missing rows are added, so an interrupted call can be repeated. Other rows are never removed:
+        a namespace that has any is refused.
+        """
+
+        def has_other_rows(name: str) -> bool:
+            return not self.spark.table(self.qualified(name)).subtract(store[name]).isEmpty()
+
+        def complete(table: Table) -> None:
+            missing = store[table.name].join(self.spark.table(self.qualified(table.name)), table.key, "left_anti")
+            missing.select(*table.columns).write.insertInto(self.qualified(table.name))
+
+        self.create_tables()
+        if any(concurrently(self.spark, has_other_rows, TABLES)):
+            raise ValueError(f"The namespace {self.name} holds other rows. Drop its tables or use another one.")
+        for level in dependency_levels():
+            concurrently(self.spark, complete, level)
 
     def drop_tables(self) -> list[str]:
         """Drop the model tables for good, children first, and return those that were still there.
 
         A table that merely shares a name with the model, but was not made by ``create_tables``, stays.
+        The files are removed by the catalog. One without a metastore has forgotten the tables of earlier
+        applications; their folders are then named in a ``DataLeftBehind`` error, and not touched.
         """
         dropped = []
         for name in DROP_ORDER:
             if self.has_table(name) and self.constraints(name):
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)} PURGE")
                 dropped.append(name)
+        if left := self.unmanaged_folders():
+            raise DataLeftBehind(left)
         return dropped
 
+    def unmanaged_folders(self) -> list[str]:
+        """The folders that ``create_tables`` made, in any application, for tables that the catalog does not list."""
+        home = self._home()
+        return [home.absolute(name) for name in home.names(_CREATED) if home.exists(name) and not self.has_table(name)]
+
+    def _home(self) -> Folder:
+        if self.spark.catalog.databaseExists(self.name):
+            return Folder(self.spark, unquote(self.spark.catalog.getDatabase(self.name).locationUri))
+        default = f"{self.spark.conf.get('spark.sql.warehouse.dir')}/{self.name.lower()}.db"
+        return Folder(self.spark, self._location or default)
+
     def has_table(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(table))
 

@@ -71,6 +71,14 @@ class LazyTables(Tables):
         return len(self._names)
 
 
+class ModelView(LazyTables):
+    """The ``exports`` in the shape of the model, uncleaned: keys may repeat and parents may be missing."""
+
+    def __init__(self, exports: Tables) -> None:
+        super().__init__(TABLES, lambda name: exported_rows(exports, name).select(*TABLES[name].columns))
+        self.exports = exports
+
+
 def open_exports(spark: SparkSession, source: Source) -> Tables:
     """The exports ``<source>/<name>.parquet`` with their declared schemas. Open tables pass through."""
     if isinstance(source, Mapping):
@@ -80,12 +88,7 @@ def open_exports(spark: SparkSession, source: Source) -> Tables:
 
 def open_store(spark: SparkSession, source: Source) -> Tables:
     """The model tables: the given ones, or views over the exports in the given folder."""
-    return source if isinstance(source, Mapping) else model_view(open_exports(spark, source))
-
-
-def model_view(exports: Tables) -> Tables:
-    """The exports in the shape of the model, uncleaned: keys may repeat and parents may be missing."""
-    return LazyTables(TABLES, lambda name: exported_rows(exports, name).select(*TABLES[name].columns))
+    return source if isinstance(source, Mapping) else ModelView(open_exports(spark, source))
 
 
 def exported_rows(exports: Tables, name: str) -> DataFrame:

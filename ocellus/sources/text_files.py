@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,36 +45,51 @@ TEXT_FORMATS = {"csv": as_csv, "json": as_json_lines}
 
 
 def warranty_file_round_trip(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Export the warranties, long terms included, in each text format, and return what reads back."""
+    """Export the warranties, long terms included, in each text format, and return what reads back.
+
+    Each run writes ``<output>/export-<id>/<format>``, so a format's folder holds every warranty once.
+    The tables ``warranties_<format>`` then stand for the new folders in place of those of an earlier run.
+    """
     warranties = open_store(spark, source)["warranty"]
     warehouse = Warehouse(spark, output)
-    warehouse.publish({f"warranties_{name}": as_files(warranties) for name, as_files in TEXT_FORMATS.items()})
+    export = f"export-{uuid4().hex}"
+    writes = {name: replace(as_files(warranties), folder=f"{export}/{name}") for name, as_files in TEXT_FORMATS.items()}
+    warehouse.publish({f"warranties_{name}": write for name, write in writes.items()})
     return stack(warehouse[f"warranties_{name}"].select(F.lit(name).alias("file_format"), "*") for name in TEXT_FORMATS)
 
 
-def read_delimited(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_delimited(spark: SparkSession, path: str, table: Table, multiline: bool = True) -> DataFrame:
     """Read headerless CSV records of a row number followed by the table's fields.
 
     Returns ``row_no``, the typed columns, and for records that do not fit a ``reason`` and their
-    ``raw_text``. Keys are not checked. Fields may hold line breaks, so each file is read by one task.
+    ``raw_text`` exactly as it was read. Keys are not checked. With ``multiline``, fields may hold line
+    breaks, and each file is read by one task. Without it, every line is a record and files are split.
     """
-    columns = ["row_no", *table.columns]
-    schema = ", ".join(f"{column} string" for column in [*columns, "misshapen"])
-    records = spark.read.options(**CSV_OPTIONS).csv(path, schema, columnNameOfCorruptRecord="misshapen")
+    schema = ", ".join(f"{column} string" for column in ["row_no", *table.columns, "misshapen"])
+    quoting = {name: value for name, value in CSV_OPTIONS.items() if name != "lineSep"}
+    fields = F.from_csv("raw_text", schema, {**quoting, "columnNameOfCorruptRecord": "misshapen"})
+    records = _raw_records(spark, path, multiline).select("raw_text", F.inline(F.array(fields)))
     values, unfit = parse_fields([F.col(column) for column in table.columns], table)
     row_no = F.col("row_no").try_cast("bigint")
     reason = F.when(F.col("misshapen").isNotNull(), BAD_SHAPE).when(unfit | row_no.isNull(), BAD_VALUE)
-    raw_text = F.coalesce("misshapen", F.to_csv(F.struct(*columns), CSV_OPTIONS))
-    judged = records.withColumn("reason", reason).select(
-        row_no.alias("row_no"), *values, "reason", F.when(F.col("reason").isNotNull(), raw_text).alias("raw_text")
-    )
-    # Spark counts only the fields that a query asks for, so the records are stored with all of them.
-    return materialize(judged)
+    raw_text = F.when(F.col("reason").isNotNull(), F.col("raw_text")).alias("raw_text")
+    return materialize(records.withColumn("reason", reason).select(row_no.alias("row_no"), *values, "reason", raw_text))
+
+
+def _raw_records(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    if not multiline:
+        return spark.read.text(path, lineSep="\n").toDF("raw_text").where(F.col("raw_text") != "")
+    # Spark hands out a record's text only if it is malformed, so it is read against a schema that none
+    # can meet. The one exception is a single empty field.
+    impossible = {"dateFormat": f"'{uuid4().hex}'yyyy", "enableDateTimeParsingFallback": "false"}
+    reader = spark.read.options(**CSV_OPTIONS, **impossible, columnNameOfCorruptRecord="raw_text")
+    records = reader.csv(path, "unreadable date, raw_text string")
+    return records.select(F.coalesce("raw_text", F.col("unreadable").cast("string"), F.lit('""')).alias("raw_text"))
 
 
-def load_purchase_files(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
+def load_purchase_files(spark: SparkSession, path: str, output: str | None = None, multiline: bool = True) -> DataFrame:
     """Store the sound records of purchase files as ``purchases``, the rest as ``file_quarantine``."""
-    records = read_delimited(spark, path, TABLES["buys_details"])
+    records = read_delimited(spark, path, TABLES["buys_details"], multiline)
     sound = F.col("reason").isNull()
     warehouse = Warehouse(spark, output)
     warehouse.publish(

@@ -9,8 +9,9 @@ One application writes to a warehouse at a time; any number may read it.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import takewhile
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -26,6 +27,10 @@ UNPARTITIONED = ""
 
 _COMMITS = "_commits"
 _PARTITION = "part"
+# A folder's name ends in this once for every compaction that its rows have been through.
+_MERGED = "m"
+
+Fold = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True, eq=False)
@@ -34,6 +39,7 @@ class Write:
 
     ``partition`` names each row's partition with a plain, non-null label such as a month.
     ``replaces`` lists the partitions whose stored rows go; by default the whole table does.
+    ``folder`` names a new folder under the root for the files, in place of ``<table>/<id>``.
     """
 
     rows: DataFrame
@@ -42,6 +48,10 @@ class Write:
     file_format: str = "parquet"
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
+    folder: str | None = None
+
+
+Writes = Mapping[str, DataFrame | Write]
 
 
 def append(rows: DataFrame, partition: Column | None = None) -> Write:
@@ -124,16 +134,29 @@ class Warehouse(Tables):
             entries = {name: self._entry(name, writes[name], pieces) for name, pieces in zip(writes, written)}
             self._commit(entries, notes or {})
 
-    def compact(self, name: str) -> None:
-        """Rewrite each partition of a Parquet table that appends have left in several pieces as one."""
+    def compact(self, name: str, fan_in: int | None = None, fold: Fold | None = None) -> None:
+        """Rewrite the pieces that appends have left in each partition of a Parquet table as one.
+
+        With ``fan_in``, only the newest pieces are merged, once there are so many of like age. After n
+        appends each row has then been rewritten about log n times, and about log n pieces are left.
+        ``fold`` may reduce the merged rows to fewer that mean the same.
+        """
 
         def rewrite(label: str) -> list[str]:
-            return list(self._write(name, Write(self.read(name, [label]).hint("rebalance"))).values())
+            kept, merged = pieces[label][: -due[label]], pieces[label][-due[label] :]
+            rows = self.spark.read.schema(table["schema"]).parquet(*[f"{self.root}/{folder}" for folder in merged])
+            folder = f"{name}/{uuid4().hex}{_MERGED * (_merges(merged[0]) + 1)}"
+            self._write(name, Write((fold(rows) if fold else rows).hint("rebalance"), folder=folder))
+            return [*kept, folder]
 
         with self._lock:
-            split = [label for label, folders in self._pieces(name).items() if len(folders) > 1]
-            pieces = self._pieces(name) | dict(zip(split, concurrently(self.spark, rewrite, split)))
-            self._commit({name: {**self._state["tables"][name], "pieces": pieces}}, {})
+            while True:
+                table, pieces = self._state["tables"][name], self._pieces(name)
+                due = {label: count for label, folders in pieces.items() if (count := _due(folders, fan_in)) > 1}
+                if not due:
+                    return
+                rewritten = dict(zip(due, concurrently(self.spark, rewrite, due)))
+                self._commit({name: {**table, "pieces": pieces | rewritten}}, {})
 
     def withdraw(self, names: Collection[str]) -> None:
         """Stop listing the named tables. Their files stay where they are."""
@@ -145,7 +168,7 @@ class Warehouse(Tables):
 
     def _write(self, name: str, write: Write) -> dict[str, str]:
         """Write rows to a new place and return the folder of each partition, relative to the root."""
-        folder = f"{name}/{uuid4().hex}"
+        folder = write.folder or f"{name}/{uuid4().hex}"
         writer = write.rows.write
         if write.partition is not None:
             labelled = write.rows.withColumn(_PARTITION, write.partition)
@@ -173,3 +196,16 @@ class Warehouse(Tables):
         }
         self._folder.create_text(f"{_COMMITS}/{state['version']:012d}.json", json.dumps(state))
         self._state = state
+
+
+def _merges(folder: str) -> int:
+    piece = folder.partition(f"/{_PARTITION}=")[0]
+    return len(piece) - len(piece.rstrip(_MERGED))
+
+
+def _due(folders: list[str], fan_in: int | None) -> int:
+    """How many of a partition's newest pieces should be merged."""
+    if fan_in is None:
+        return len(folders)
+    alike = len(list(takewhile(lambda folder: _merges(folder) <= _merges(folders[-1]), reversed(folders))))
+    return alike if alike >= fan_in else 0

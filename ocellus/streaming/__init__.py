@@ -2,4 +2,8 @@
 
 Rows may be months late and must still count, so no job uses a watermark. Each batch is published
 together with its number, which makes the output exactly-once across failures and restarts.
+
+A batch appends rows for its own keys only, however late they are. Every ``fold_after`` batches the
+newest pieces of a table are folded into one. Tables in which newer rows amend older ones are read
+through the function that their job names.
 """

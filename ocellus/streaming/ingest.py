@@ -11,21 +11,24 @@ from ocellus.changes.statements import read_statements
 from ocellus.changes.updates import ASSIGNMENTS, last_updates
 from ocellus.functions.periods import month_label
 from ocellus.model import TABLES
-from ocellus.operators.joins import flag_matches
+from ocellus.operators.joins import flag_matches, lookup
+from ocellus.operators.relational import first_per_group
 from ocellus.sources.exports import Tables
-from ocellus.sources.scratch import materialize, materialize_measured
-from ocellus.sources.warehouse import Warehouse, Write, append
-from ocellus.streaming.runner import Writes, not_stored, publish_batches
+from ocellus.sources.scratch import materialize
+from ocellus.sources.warehouse import Warehouse, Writes, append
+from ocellus.streaming.runner import FOLD_AFTER, not_stored, publish_batches
 
 ACCEPTED = "accepted_purchases"
 QUARANTINE = "purchase_quarantine"
-CATALOGUE = "catalogue"
+CATALOGUE_VERSIONS = "catalogue_versions"
 
 # The catalogue remembers, per kind of update, the statement that it last applied.
 APPLIED_CHANGE = {"set_size": "size_change_id", "set_price": "price_change_id"}
 
 
-def ingest_purchases(purchases: DataFrame, store: Tables, warehouse: Warehouse) -> DataStreamWriter:
+def ingest_purchases(
+    purchases: DataFrame, store: Tables, warehouse: Warehouse, fold_after: int = FOLD_AFTER
+) -> DataStreamWriter:
     """Append each purchase once to ``accepted_purchases``, or with a ``reason`` to ``purchase_quarantine``.
 
     A repeat has the same key and ``received_at``, so it is recognised from the stored rows of that one
@@ -50,22 +53,20 @@ def ingest_purchases(purchases: DataFrame, store: Tables, warehouse: Warehouse)
             QUARANTINE: append(judged.where("reason IS NOT NULL"), month),
         }
 
-    return publish_batches(purchases, warehouse, "ingest_purchases", writes_for)
+    return publish_batches(purchases, warehouse, "ingest_purchases", writes_for, fold_after)
 
 
 def maintain_catalogue(
-    change_log: DataFrame, store: Tables, warehouse: Warehouse, buckets: int = 16
+    change_log: DataFrame, store: Tables, warehouse: Warehouse, fold_after: int = FOLD_AFTER
 ) -> DataStreamWriter:
-    """Keep ``catalogue``, which starts as the store's products, current with size and price updates.
+    """Keep a copy of the store's products current with size and price updates, to be read with ``catalogue``.
 
-    A statement that arrives after a newer one for the same column changes nothing. The table is
-    divided into ``buckets`` when it is first stored, and a batch rewrites only those it touches.
+    A batch appends a new version of the products that it changes. A statement that arrives after a newer
+    one for the same column changes nothing.
     """
-    buckets = warehouse.notes.get("catalogue.buckets", buckets)
-    bucket = F.pmod(F.xxhash64("product_id"), F.lit(buckets)).cast("string")
-    if CATALOGUE not in warehouse:
+    if CATALOGUE_VERSIONS not in warehouse:
         unchanged = store["product"].withColumns(dict.fromkeys(APPLIED_CHANGE.values(), F.lit(None).cast("bigint")))
-        warehouse.publish({CATALOGUE: Write(unchanged, bucket)}, {"catalogue.buckets": buckets})
+        warehouse.publish({CATALOGUE_VERSIONS: unchanged})
 
     assignments = {}
     for kind, applied in APPLIED_CHANGE.items():
@@ -77,9 +78,20 @@ def maintain_catalogue(
 
     def writes_for(batch: DataFrame) -> Writes:
         valid = read_statements(batch, APPLIED_CHANGE).where("fault IS NULL")
-        updates, touched = materialize_measured(last_updates(valid, APPLIED_CHANGE), F.collect_set(bucket))
-        stored = warehouse.read(CATALOGUE, touched)
-        updated = stored.join(updates, "product_id", "left").withColumns(assignments).select(*stored.columns)
-        return {CATALOGUE: Write(updated, bucket, replaces=touched)}
+        updates = materialize(last_updates(valid, APPLIED_CHANGE))
+        stored = _latest_versions(lookup(warehouse[CATALOGUE_VERSIONS], updates, "product_id", "left_semi"))
+        updated = stored.join(updates, "product_id").withColumns(assignments).select(*stored.columns)
+        # In a partition of their own, the changes are folded without rewriting the first version.
+        return {CATALOGUE_VERSIONS: append(updated, F.lit("changed"))}
+
+    folds = {CATALOGUE_VERSIONS: _latest_versions}
+    return publish_batches(change_log, warehouse, "maintain_catalogue", writes_for, fold_after, folds)
+
+
+def catalogue(warehouse: Warehouse) -> DataFrame:
+    """Every product, as of the last batch of ``maintain_catalogue``."""
+    return _latest_versions(warehouse[CATALOGUE_VERSIONS])
+
 
-    return publish_batches(change_log, warehouse, "maintain_catalogue", writes_for)
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    return first_per_group(versions, ["product_id"], *map(F.desc, APPLIED_CHANGE.values()))

@@ -1,8 +1,4 @@
-"""Streams that follow customers over time: shopping episodes, and purchases after an eye test.
-
-Their state is kept in tables partitioned by month. A batch reads only the months within reach of
-its own dates, so its cost does not grow with the length of the history.
-"""
+"""Streams that follow customers over time: shopping episodes, and purchases after an eye test."""
 
 from __future__ import annotations
 
@@ -12,44 +8,54 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ocellus.analytics.prescriptions import FOLLOW_UP_DAYS, dated, followed_by_purchases
 from ocellus.functions.amounts import money_total
-from ocellus.functions.periods import month_label, months_between_days
+from ocellus.functions.periods import month_label, months_around
 from ocellus.model import TABLES
+from ocellus.operators.joins import lookup
 from ocellus.operators.relational import stack
-from ocellus.sources.scratch import materialize, materialize_measured
-from ocellus.sources.warehouse import Warehouse, Write, append
-from ocellus.streaming.runner import Writes, not_stored, publish_batches, with_stored
+from ocellus.sources.scratch import materialize
+from ocellus.sources.warehouse import Warehouse, Writes, append
+from ocellus.streaming.runner import FOLD_AFTER, not_stored, publish_batches, with_stored
 
-EPISODES = "shopping_episodes"
+SHOPPING_SPANS = "shopping_spans"
 MATCHES = "prescription_purchases"
 SEEN_PRESCRIPTIONS = "seen_prescriptions"
 SEEN_PURCHASES = "seen_purchases"
 
+_GAP_NOTE = "track_episodes.gap_days"
+
 
-def track_episodes(purchases: DataFrame, warehouse: Warehouse, gap_days: int = 14) -> DataStreamWriter:
-    """Keep ``shopping_episodes``: runs of a buyer's purchases that are at most ``gap_days`` apart.
+def track_episodes(
+    purchases: DataFrame, warehouse: Warehouse, gap_days: int = 14, fold_after: int = FOLD_AFTER
+) -> DataStreamWriter:
+    """Keep the runs of a buyer's purchases that are at most ``gap_days`` apart, to be read with ``episodes``.
 
-    A late purchase may extend an old episode or join two, which are then replaced.
+    Spans of days can be joined in any order, so a batch appends its own and reads no history at all. A
+    late purchase that extends an old episode or unites two replaces them in what ``episodes`` returns.
     """
+    if _GAP_NOTE not in warehouse.notes:
+        warehouse.publish({}, {_GAP_NOTE: gap_days})
+    if warehouse.notes[_GAP_NOTE] != gap_days:
+        raise ValueError(f"The episodes in {warehouse.root} were begun with gap_days={warehouse.notes[_GAP_NOTE]}.")
 
     def writes_for(batch: DataFrame) -> Writes:
-        days, earliest = materialize_measured(
-            batch.groupBy("cust_person_id", F.col("buy_date").alias("first_date")).agg(
-                F.max("buy_date").alias("last_date"),
-                F.count("*").alias("purchases"),
-                money_total("total_sale_value").alias("billed"),
-            ),
-            month_label(F.date_sub(F.min("first_date"), gap_days)),
+        days = batch.groupBy("cust_person_id", F.col("buy_date").alias("first_date")).agg(
+            F.max("buy_date").alias("last_date"),
+            F.count("*").alias("purchases"),
+            money_total("total_sale_value").alias("billed"),
         )
-        # Episodes are filed under their last day, and those that ended before the gap cannot change.
-        open_months = [month for month in warehouse.partitions(EPISODES) if earliest and month >= earliest]
-        episodes = _merge_spans(with_stored(days, warehouse, EPISODES, open_months), gap_days)
-        return {EPISODES: Write(episodes, month_label("last_date"), replaces=open_months)}
+        return {SHOPPING_SPANS: append(_merge_spans(days, gap_days))}
+
+    folds = {SHOPPING_SPANS: lambda spans: _merge_spans(spans, gap_days)}
+    return publish_batches(purchases, warehouse, "track_episodes", writes_for, fold_after, folds)
 
-    return publish_batches(purchases, warehouse, "track_episodes", writes_for)
+
+def episodes(warehouse: Warehouse) -> DataFrame:
+    """Every buyer's episodes, as of the last batch of ``track_episodes``."""
+    return _merge_spans(warehouse[SHOPPING_SPANS], warehouse.notes[_GAP_NOTE])
 
 
 def _merge_spans(spans: DataFrame, gap_days: int) -> DataFrame:
-    """Join a buyer's spans that overlap or nearly touch. A buyer has at most two that start on one day."""
+    """Join a buyer's spans that overlap or nearly touch. A buyer has at most one per day and stored piece."""
     in_turn = Window.partitionBy("cust_person_id").orderBy("first_date", "last_date")
     reached = F.max("last_date").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -66,33 +72,37 @@ def _merge_spans(spans: DataFrame, gap_days: int) -> DataFrame:
     )
 
 
-def match_prescriptions(prescriptions: DataFrame, purchases: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def match_prescriptions(
+    prescriptions: DataFrame, purchases: DataFrame, warehouse: Warehouse, fold_after: int = FOLD_AFTER
+) -> DataStreamWriter:
     """Append to ``prescription_purchases`` each purchase that a customer makes within thirty days of a test.
 
     Either side may arrive first. A match is written in the batch that brings its second half, and
-    repeats or corrections of a purchase add nothing.
+    repeats or corrections of a purchase add nothing. A batch reads only the stored months within thirty
+    days of its own dates, and of those only its own customers go on to the join.
     """
     test_columns = ["prescription_id", "cust_person_id", "issue_date"]
     purchase_key = TABLES["buys_details"].key
     feeds = stack([dated(prescriptions).select(*test_columns), purchases.select(*purchase_key)])
 
+    def seen(table: str, new: DataFrame, months: list[str], partners: DataFrame) -> DataFrame:
+        stored = with_stored(new.limit(0), warehouse, table, months)
+        return lookup(stored, partners.select("cust_person_id").distinct(), "cust_person_id", "left_semi")
+
     def writes_for(batch: DataFrame) -> Writes:
-        first_test, last_test, first_buy, last_buy = batch.agg(
-            F.min("issue_date"), F.max("issue_date"), F.min("buy_date"), F.max("buy_date")
-        ).first()
+        # The calendar bounds the number of days.
+        test_days, buy_days = batch.agg(F.collect_set("issue_date"), F.collect_set("buy_date")).first()
         new_tests = batch.where("issue_date IS NOT NULL").select(*test_columns)
         bought = batch.where("buy_date IS NOT NULL").select(*purchase_key).distinct()
         new_purchases = materialize(
-            not_stored(bought, warehouse, [SEEN_PURCHASES], purchase_key, months_between_days(first_buy, last_buy))
+            not_stored(bought, warehouse, [SEEN_PURCHASES], purchase_key, months_around(buy_days))
         )
 
-        tests_in_reach = months_between_days(first_buy, last_buy, days_before=FOLLOW_UP_DAYS)
-        tests = with_stored(new_tests, warehouse, SEEN_PRESCRIPTIONS, tests_in_reach)
-        matches = followed_by_purchases(tests, new_purchases)
-        if SEEN_PURCHASES in warehouse:
-            purchases_in_reach = months_between_days(first_test, last_test, days_after=FOLLOW_UP_DAYS)
-            earlier = warehouse.read(SEEN_PURCHASES, purchases_in_reach)
-            matches = matches.union(followed_by_purchases(new_tests, earlier))
+        old_tests = seen(SEEN_PRESCRIPTIONS, new_tests, months_around(buy_days, before=FOLLOW_UP_DAYS), new_purchases)
+        old_purchases = seen(SEEN_PURCHASES, new_purchases, months_around(test_days, after=FOLLOW_UP_DAYS), new_tests)
+        matches = followed_by_purchases(stack([new_tests, old_tests]), new_purchases).unionByName(
+            followed_by_purchases(new_tests, old_purchases)
+        )
         days_after = F.datediff("buy_date", "issue_date").alias("days_after")
         return {
             MATCHES: append(matches.select("prescription_id", "product_id", "buy_date", "cust_person_id", days_after)),
@@ -100,4 +110,4 @@ def match_prescriptions(prescriptions: DataFrame, purchases: DataFrame, warehous
             SEEN_PURCHASES: append(new_purchases, month_label("buy_date")),
         }
 
-    return publish_batches(feeds, warehouse, "match_prescriptions", writes_for)
+    return publish_batches(feeds, warehouse, "match_prescriptions", writes_for, fold_after)

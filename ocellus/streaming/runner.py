@@ -11,9 +11,9 @@ from ocellus.operators.joins import keys_found
 from ocellus.operators.relational import stack
 from ocellus.sources.exports import SCHEMAS
 from ocellus.sources.scratch import scratch_scope
-from ocellus.sources.warehouse import Warehouse, Write
+from ocellus.sources.warehouse import Fold, Warehouse, Writes
 
-Writes = Mapping[str, DataFrame | Write]
+FOLD_AFTER = 8
 
 
 def read_feed(spark: SparkSession, folder: str, export: str, files_per_batch: int | None = None) -> DataFrame:
@@ -25,18 +25,27 @@ def read_feed(spark: SparkSession, folder: str, export: str, files_per_batch: in
 
 
 def publish_batches(
-    stream: DataFrame, warehouse: Warehouse, job: str, writes_for: Callable[[DataFrame], Writes]
+    stream: DataFrame,
+    warehouse: Warehouse,
+    job: str,
+    writes_for: Callable[[DataFrame], Writes],
+    fold_after: int,
+    folds: Mapping[str, Fold] | None = None,
 ) -> DataStreamWriter:
     """A writer, ready to be given a trigger and started, that publishes ``writes_for`` each batch.
 
-    Progress is saved under the warehouse root, so starting the same job again resumes it.
+    Progress is saved under the warehouse root, so starting the same job again resumes it. Tables
+    that batches append to are compacted ``fold_after`` pieces at a time, through their entry in ``folds``.
     """
     note = f"{job}.last_batch"
 
     def publish(batch: DataFrame, number: int) -> None:
         if number > warehouse.notes.get(note, -1):
             with scratch_scope(warehouse.spark):
-                warehouse.publish(writes_for(batch), {note: number})
+                writes = writes_for(batch)
+                warehouse.publish(writes, {note: number})
+            for table in writes:
+                warehouse.compact(table, fold_after, (folds or {}).get(table))
         else:
             # Published before a failure. Reading the batch still lets stateful operators save their state.
             batch.write.format("noop").mode("append").save()

@@ -2,100 +2,112 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ocellus.changes.merge import merge_purchases
-from ocellus.functions.amounts import list_value, money_total, total
+from ocellus.functions.amounts import list_value, money_total, or_zero, total
 from ocellus.functions.periods import month_label, month_of
 from ocellus.model import TABLES
+from ocellus.operators.joins import lookup
+from ocellus.operators.ordered import with_position
 from ocellus.operators.relational import first_per_group, stack
 from ocellus.sources.exports import Tables
-from ocellus.sources.scratch import materialize
-from ocellus.sources.warehouse import Warehouse, append
-from ocellus.streaming.runner import Writes, not_stored, publish_batches, with_stored
+from ocellus.sources.scratch import materialize, materialize_measured
+from ocellus.sources.warehouse import Warehouse, Writes, append
+from ocellus.streaming.runner import FOLD_AFTER, publish_batches, with_stored
 from ocellus.views import stock_movements
 
-BRAND_MONTH_SALES = "brand_month_sales"
+BRAND_SALES_CHANGES = "brand_sales_changes"
 COUNTED = "counted_quantities"
 PAYMENT_USAGE = "payment_usage"
-PAYMENT_USERS = "payment_users"
 STOCK_UPDATES = "stock_updates"
 DAILY_TAKINGS = "daily_takings"
 LATE_PURCHASES = "late_purchases"
 
+_PURCHASE_KEY = TABLES["buys_details"].key
 
-def track_brand_sales(purchases: DataFrame, store: Tables, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep ``brand_month_sales``: purchases, units and list revenue, with corrections replacing old values.
 
-    Each batch is merged into ``counted_quantities``, and the months that it touches are summed anew.
+def track_brand_sales(
+    purchases: DataFrame, store: Tables, warehouse: Warehouse, fold_after: int = FOLD_AFTER
+) -> DataStreamWriter:
+    """Keep purchases, units and list revenue by month and brand, to be read with ``brand_month_sales``.
+
+    A batch looks up what ``counted_quantities`` holds for its own keys. Where its version is newer, it
+    appends that, and the difference that it makes to the totals; so a correction replaces the old value.
     """
 
     def writes_for(batch: DataFrame) -> Writes:
-        quantities = batch.select(*TABLES["buys_details"].key, "quantity", "received_at")
-        months = merge_purchases(warehouse, quantities, COUNTED)
-        totals = (
-            warehouse.read(COUNTED, months)
-            .groupBy("product_id", month_of("buy_date").alias("month"))
-            .agg(F.count("*").alias("purchases"), F.sum("quantity").alias("units"))
-            .join(store["product"], "product_id")
-            .groupBy("month", "brand")
+        arrived, months = materialize_measured(_latest_quantities(batch), F.collect_set(month_label("buy_date")))
+        stored = with_stored(arrived.limit(0), warehouse, COUNTED, months)
+        counted = _latest_quantities(lookup(stored, arrived, _PURCHASE_KEY, "left_semi"))
+        newer = materialize(
+            arrived.join(counted.toDF(*_PURCHASE_KEY, "counted", "counted_at"), _PURCHASE_KEY, "left").where(
+                "counted_at IS NULL OR received_at > counted_at"
+            )
+        )
+        differences = (
+            newer.groupBy("product_id", month_of("buy_date").alias("month"))
             .agg(
-                total("purchases").alias("purchases"),
-                total("units").alias("units"),
-                money_total(list_value("units")).alias("revenue"),
+                F.count_if(F.col("counted_at").isNull()).alias("purchases"),
+                F.sum(or_zero("quantity").cast("bigint") - or_zero("counted")).alias("units"),
             )
-            .select(month_label("month").alias("year_month"), "brand", "purchases", "units", "revenue")
+            .join(store["product"], "product_id")
+            .withColumns({"year_month": month_label("month"), "revenue": list_value("units")})
         )
-        if BRAND_MONTH_SALES in warehouse:
-            totals = totals.union(warehouse[BRAND_MONTH_SALES].where(~F.col("year_month").isin(months)))
-        return {BRAND_MONTH_SALES: totals}
+        return {
+            COUNTED: append(newer.select(*arrived.columns), month_label("buy_date")),
+            BRAND_SALES_CHANGES: append(_sum_by_brand(differences)),
+        }
+
+    folds = {COUNTED: _latest_quantities, BRAND_SALES_CHANGES: _sum_by_brand}
+    return publish_batches(purchases, warehouse, "track_brand_sales", writes_for, fold_after, folds)
 
-    return publish_batches(purchases, warehouse, "track_brand_sales", writes_for)
+
+def brand_month_sales(warehouse: Warehouse) -> DataFrame:
+    """Purchases, units and list revenue per month and brand, as of the last batch of ``track_brand_sales``."""
+    return _sum_by_brand(warehouse[BRAND_SALES_CHANGES])
+
+
+def _latest_quantities(versions: DataFrame) -> DataFrame:
+    return versions.groupBy(*_PURCHASE_KEY).agg(
+        F.max_by("quantity", "received_at").alias("quantity"), F.max("received_at").alias("received_at")
+    )
+
+
+def _sum_by_brand(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("year_month", "brand").agg(
+        total("purchases").alias("purchases"), total("units").alias("units"), money_total("revenue").alias("revenue")
+    )
 
 
 def track_payment_usage(purchases: DataFrame, store: Tables, warehouse: Warehouse) -> DataStreamWriter:
     """Keep ``payment_usage``: payment methods ranked by customers' purchases, with exact distinct customers.
 
-    ``payment_users`` remembers who has used which method, so that a returning customer counts once.
+    Spark's state store remembers who has used which method, so that a returning customer counts once.
     """
+    uses = purchases.select("cust_person_id", "payment_method").join(store["customer"], "cust_person_id", "left_semi")
+    first_uses = uses.dropDuplicates().withColumn("distinct_customers", F.lit(1))
+    gains = stack([uses.withColumn("usage_count", F.lit(1)), first_uses])
 
     def writes_for(batch: DataFrame) -> Writes:
-        # Inside a struct, the null method joins like any other.
-        uses = materialize(
-            batch.groupBy("cust_person_id", "payment_method")
-            .agg(F.count("*").alias("usage_count"))
-            .join(store["customer"].select("cust_person_id"), "cust_person_id")
-            .withColumn("method", F.struct("payment_method"))
-        )
-        key = ["cust_person_id", "method"]
-        first_uses = materialize(not_stored(uses.select(*key), warehouse, [PAYMENT_USERS], key))
-        gains = stack(
-            [
-                uses.select("payment_method", "usage_count"),
-                first_uses.select("method.payment_method", F.lit(1).alias("distinct_customers")),
-            ]
-        )
-        ranking = Window.orderBy(F.desc("usage_count"), F.asc_nulls_last("payment_method"))
         usage = (
-            with_stored(gains, warehouse, PAYMENT_USAGE)
+            with_stored(batch.drop("cust_person_id"), warehouse, PAYMENT_USAGE)
             .groupBy("payment_method")
             .agg(total("usage_count").alias("usage_count"), total("distinct_customers").alias("distinct_customers"))
-            .withColumn("usage_rank", F.row_number().over(ranking))
         )
-        return {PAYMENT_USAGE: usage, PAYMENT_USERS: append(first_uses)}
+        ranked = with_position(usage.orderBy(F.desc("usage_count"), F.asc_nulls_last("payment_method")), "usage_rank")
+        return {PAYMENT_USAGE: ranked.select(*usage.columns, F.col("usage_rank").cast("int"))}
 
-    return publish_batches(purchases, warehouse, "track_payment_usage", writes_for)
+    return publish_batches(gains, warehouse, "track_payment_usage", writes_for, FOLD_AFTER)
 
 
 def track_stock(
-    deliveries: DataFrame, purchases: DataFrame, warehouse: Warehouse, fold_after: int = 16
+    deliveries: DataFrame, purchases: DataFrame, warehouse: Warehouse, fold_after: int = FOLD_AFTER
 ) -> DataStreamWriter:
     """Keep the stock of every product seen in either feed, to be read with ``stock_levels``.
 
     Spark holds one row of state per product, and a batch appends only the rows that it has changed.
-    After ``fold_after`` batches the outdated rows are left behind.
     """
     levels = (
         stock_movements(deliveries, purchases)
@@ -111,11 +123,10 @@ def track_stock(
     )
 
     def writes_for(changed: DataFrame) -> Writes:
-        if len(warehouse.folders(STOCK_UPDATES)) < fold_after:
-            return {STOCK_UPDATES: append(changed)}
-        return {STOCK_UPDATES: _latest_stock(with_stored(changed, warehouse, STOCK_UPDATES))}
+        return {STOCK_UPDATES: append(changed)}
 
-    return publish_batches(levels, warehouse, "track_stock", writes_for).outputMode("update")
+    folds = {STOCK_UPDATES: _latest_stock}
+    return publish_batches(levels, warehouse, "track_stock", writes_for, fold_after, folds).outputMode("update")
 
 
 def stock_levels(warehouse: Warehouse) -> DataFrame:
@@ -127,7 +138,9 @@ def _latest_stock(updates: DataFrame) -> DataFrame:
     return first_per_group(updates, ["product_id"], F.desc("movements"))
 
 
-def close_days(purchases: DataFrame, warehouse: Warehouse, grace_days: int = 7) -> DataStreamWriter:
+def close_days(
+    purchases: DataFrame, warehouse: Warehouse, grace_days: int = 7, fold_after: int = FOLD_AFTER
+) -> DataStreamWriter:
     """Keep ``daily_takings``, counting apart the purchases received more than ``grace_days`` after their day.
 
     Those rows are also appended to ``late_purchases``. Lateness is read from the row itself, so the
@@ -149,7 +162,7 @@ def close_days(purchases: DataFrame, warehouse: Warehouse, grace_days: int = 7)
         return {DAILY_TAKINGS: takings, LATE_PURCHASES: append(batch.where(late))}
 
     delayed = purchases.withColumn("delay_days", F.datediff(F.to_date("received_at"), "buy_date"))
-    return publish_batches(delayed, warehouse, "close_days", writes_for)
+    return publish_batches(delayed, warehouse, "close_days", writes_for, fold_after)
 
 
 def _sum_by_day(entries: DataFrame) -> DataFrame:

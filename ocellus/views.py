@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ocellus.functions.periods import month_of
 from ocellus.operators.relational import stack
-from ocellus.sources.exports import Tables
+from ocellus.sources.exports import ModelView, Tables, exported_rows
 
 
 def units_per_product(store: Tables) -> DataFrame:
@@ -23,6 +23,9 @@ def monthly_units(purchases: DataFrame) -> DataFrame:
 def customer_details(store: Tables) -> DataFrame:
     """The person record of each customer, keyed by ``cust_person_id``."""
     persons = store["person"].withColumnRenamed("person_id", "cust_person_id")
+    if isinstance(store, ModelView):
+        # One export holds both tables, so a filter does the work of the join.
+        return exported_rows(store.exports, "customer").select(*persons.columns)
     return persons.join(store["customer"], "cust_person_id", "left_semi")
 
 

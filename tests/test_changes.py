@@ -7,7 +7,7 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from ocellus.changes import deletes, merge, script, updates
+from ocellus.changes import deletes, housekeeping, merge, script, updates
 from ocellus.changes.statements import QUARANTINE
 from ocellus.model import BLOCK, FOREIGN_KEYS, PAIR_DETAILS, TABLES
 from ocellus.operators.constraints import orphans
@@ -175,6 +175,50 @@ def test_the_script_stores_its_tables_and_a_rerun_applies_nothing_twice(spark, m
     assert_rows(stored[QUARANTINE].select("change_id", "outcome"), rows_of(rejected))
 
 
+def test_a_later_insert_adds_one_small_piece_and_leaves_the_other_tables(spark, exports, tmp_path):
+    tables = {"persons": [customer(1)], "products": [product(1), product(2)], "product_links": [link("buys", 1, 1)]}
+    first = [("set_size", {"product_id": 1, "size_mm": "52"})]
+    later = [("insert_buys", {"person_id": 1, "product_id": 2}), ("set_price", {"product_id": 9, "amount": 1})]
+    script.apply_changes(spark, exports(**tables, change_log=log(*first)), tmp_path)
+    before = Warehouse(spark, tmp_path)
+
+    script.apply_changes(spark, exports(**tables, change_log=log(*first, *later)), tmp_path)
+
+    after = Warehouse(spark, tmp_path)
+    for name in ("products", *PAIR_DETAILS.values()):
+        assert after.folders(name) == before.folders(name) != []
+    *kept, added = after.folders("product_links")
+    assert kept == before.folders("product_links")
+    assert_rows(spark.read.parquet(added), [(2, "buys", 1, None)])
+
+
+def test_registering_pairs_again_appends_only_the_new_ones(spark, exports, tmp_path):
+    tables = {"persons": [customer(1)], "products": [product(1), product(2)], "product_links": [link("buys", 7, 7)]}
+    housekeeping.register_missing_pairs(spark, exports(**tables, buys_details=[purchase(1, 1, DAY)]), tmp_path)
+
+    bought = [purchase(1, item, DAY) for item in (1, 2, 2, 3)]
+    pairs = housekeeping.register_missing_pairs(spark, exports(**tables, buys_details=bought), tmp_path)
+
+    assert_rows(pairs, [(7, 7), (1, 1), (1, 2)])
+    assert_rows(spark.read.parquet(Warehouse(spark, tmp_path).folders("buys")[-1]), [(1, 2)])
+
+
+def test_rows_with_a_null_key_are_deleted_like_any_other(spark, exports, tmp_path):
+    folder = exports(
+        suppliers=[{"supplier_id": 1}],
+        product_links=[link("supplies", *pair) for pair in [(1, 1), (None, 1), (1, 2), (9, 2), (9, None)]],
+        supplies_details=[delivery(1, 1, DAY), delivery(9, 2, DAY), delivery(9, 3, DAY)],
+    )
+
+    changed = delete_where(open_store(spark, folder), "supplies", F.col("product_id") == 1)
+    assert_rows(changed["supplies"], [(1, 2), (9, 2), (9, None)])
+    assert_rows(changed["supplies_details"].select("supplier_id", "product_id"), [(9, 2), (9, 3)])
+
+    deliveries = housekeeping.delete_supplies_of_unknown_suppliers(spark, folder, tmp_path)
+    assert_rows(Warehouse(spark, tmp_path)["supplies"], [(1, 1), (1, 2)])
+    assert_rows(deliveries.select("supplier_id", "product_id"), [(1, 1), (9, 3)])
+
+
 def test_merged_purchases_do_not_depend_on_the_order_of_batches(spark, exports):
     versions = [purchase(1, 1, DAY, units, received_at=datetime(2024, 3, n)) for n, units in enumerate([5, 7, None], 1)]
     feed = open_exports(spark, exports(buys_details=versions))["buys_details"]

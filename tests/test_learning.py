@@ -15,7 +15,7 @@ from ocellus.sources.warehouse import Warehouse
 from ocellus.sql import read_sql
 from tests.brute_force import area_under_roc
 from tests.comparison import assert_rows, rows_of, run_sql
-from tests.datasets import read_exports
+from tests.datasets import product, purchase, read_exports
 
 # For each model, the statement of all its columns but the last, which is the learned one.
 KNOWN_COLUMNS = {
@@ -46,7 +46,7 @@ def test_claim_model_ranks_well_and_ignores_the_statuses_it_scores(spark, medium
     area = area_under_roc(scores.claimed, scores.claim_probability)
     assert area >= 0.62
     assert abs(scores.claim_probability.mean() - scores.claimed.mean()) <= 0.03
-    assert Warehouse(spark, tmp_path)["claim_evaluation"].first().area_under_roc == pytest.approx(area, abs=1e-3)
+    assert Warehouse(spark, tmp_path)["claim_evaluation"].first().area_under_roc == pytest.approx(area, abs=1e-12)
 
     tables = read_exports(medium)
     for row in tables["warranties"]:
@@ -79,6 +79,20 @@ def test_forecast_beats_last_years_mean_and_ignores_the_future(spark, large, mes
     assert_rows(blind.drop("actual_units"), rows_of(demand_forecast(spark, messy).drop("actual_units")))
 
 
+def test_seasons_are_means_over_all_years_in_which_their_month_was_seen(spark, exports, tmp_path):
+    units = {f"{2022 + n // 12}-{n % 12 + 1:02}-01": 10 for n in range(30)} | {"2022-01-01": 46}
+    folder = exports(
+        products=[product(1, brand="A", category="Frames")],
+        buys_details=[purchase(1, 1, day, quantity) for day, quantity in units.items()],
+    )
+
+    demand_forecast(spark, folder, tmp_path)
+
+    # January, step 6 from July, sold a mean of 22 and every other month 10.
+    seasons = Warehouse(spark, tmp_path)["demand_factors"].select("step", "season")
+    assert_rows(seasons, [(step, (22 if step == 6 else 10) / 11) for step in range(12)])
+
+
 def test_price_model_beats_the_median_and_ignores_held_out_prices(spark, medium, exports):
     prices = list_price_model(spark, medium).toPandas().set_index("product_id").astype({"price": float})
 

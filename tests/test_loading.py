@@ -6,6 +6,7 @@ from ocellus.changes.statements import JOURNAL, SCRIPT_KINDS
 from ocellus.model import TABLES
 from ocellus.plans import importing, lifecycle, loading
 from ocellus.plans.reporting import REPORTS
+from ocellus.sources.catalog import Namespace
 from ocellus.sources.exports import open_exports
 from ocellus.sources.warehouse import Warehouse
 from tests.comparison import assert_rows, rows_of
@@ -86,6 +87,21 @@ def test_an_interrupted_load_resumes_without_rewriting_or_doubling(spark, messy,
     assert_rows(loading.control_totals(finished), expected)
 
 
+def test_a_load_fills_a_namespace_once_and_its_output_refuses_another_input(spark, exports, tmp_path):
+    def supplier(name: str) -> str:
+        return exports(load_rows=[{"row_no": 1, "table_name": "supplier", "fields": ["7", name, "", ""]}])
+
+    Namespace(spark, "loaded").create_tables()
+    for _ in ("first", "again"):
+        loading.bulk_load(spark, supplier("A"), tmp_path, namespace="loaded")
+
+    with pytest.raises(ValueError, match="another input"):
+        loading.bulk_load(spark, supplier("B"), tmp_path)
+    with pytest.raises(ValueError, match="holds other rows"):
+        importing.import_exports(spark, exports(suppliers=[{"supplier_id": 7, "name": "B"}]), namespace="loaded")
+    assert_rows(spark.sql("SELECT * FROM loaded.supplier"), [(7, "A", None, None)])
+
+
 def test_import_matches_a_row_by_row_import(spark, folder, tmp_path):
     database = Database()
     tallies = database.import_exports(read_exports(folder))
@@ -103,7 +119,9 @@ def test_import_matches_a_row_by_row_import(spark, folder, tmp_path):
 
 
 def test_a_second_import_replaces_the_first(spark, messy, empty, tmp_path):
-    importing.import_exports(spark, messy, tmp_path)
+    importing.import_exports(spark, messy, tmp_path, namespace="imported")
+    assert_rows(spark.table("imported.buys_details"), rows_of(Warehouse(spark, tmp_path)["buys_details"]))
+
     importing.import_exports(spark, empty, tmp_path)
 
     assert all(table.isEmpty() for table in Warehouse(spark, tmp_path).values())

@@ -10,15 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import rounded_ratio
-from ocellus.functions.periods import age_on, months_between_days, previous_quarter
+from ocellus.functions.periods import age_on, months_around, previous_quarter
 from ocellus.operators.components import connected_components
 from ocellus.operators.hierarchy import follow_chains, subtree_totals
 from ocellus.operators.itemsets import frequent_itemsets
 from ocellus.operators.joins import range_join
 from ocellus.operators.near_text import near_text_pairs
 from ocellus.operators.ordered import running_totals, values_at_ranks, with_position, with_previous
-from ocellus.operators.overlap import overlapping_pairs
+from ocellus.operators.overlap import overlapping_pairs, similar_pairs
 from ocellus.operators.pagerank import pagerank
+from ocellus.operators.relational import top_in_rankings
 from ocellus.sources.literals import literal_rows
 from tests.brute_force import edit_distance, ranks_by_power_iteration
 from tests.comparison import assert_rows, rows_of
@@ -42,9 +43,9 @@ def test_a_leap_day_birthday_falls_on_28_february_in_other_years(spark):
 
 def test_calendar_helpers_cross_the_turn_of_the_year():
     assert previous_quarter(date(2025, 3, 31)) == (date(2024, 10, 1), date(2024, 12, 31))
-    assert months_between_days(date(2024, 1, 5), date(2024, 1, 5), 5, 30) == ["2023-12", "2024-01", "2024-02"]
-    assert months_between_days(date(2024, 1, 31), date(2024, 1, 31), 0, 30) == ["2024-01", "2024-02", "2024-03"]
-    assert months_between_days(date.min, date.min, days_before=30) == ["0001-01"]
+    assert months_around([date(2024, 1, 5)], 5, 30) == ["2023-12", "2024-01", "2024-02"]
+    assert months_around([date(2024, 1, 31)], 0, 30) == ["2024-01", "2024-02", "2024-03"]
+    assert months_around([date.min, date.max], 30, 30) == ["0001-01", "9999-12"]
 
 
 def test_running_totals_positions_and_previous_rows_span_blocks(spark, random, many_tasks):
@@ -136,6 +137,36 @@ def test_overlapping_pairs_are_exact_with_and_without_large_groups(spark, random
     assert_rows(fifth, [pair for pair in pairs if 5 * pair[4] >= pair[2] + pair[3] - pair[4]])
 
 
+def test_sketches_find_similar_pairs_at_a_fraction_of_the_pair_work(spark, random, monkeypatch):
+    tastes = [random.sample(range(8000), 800) for _ in range(20)]
+    held = {item: {*random.sample(tastes[item % 20], random.randint(3, 600))} for item in range(160)}
+    held[160] = held[159]
+    memberships = [(g, item) for item in held for g in held[item]]
+    searched = []
+
+    def recording(sketches, *arguments, **options):
+        searched.extend(g for (g,) in rows_of(sketches.select("g")))
+        return overlapping_pairs(sketches, *arguments, **options)
+
+    monkeypatch.setattr("ocellus.operators.overlap.overlapping_pairs", recording)
+    found = set(rows_of(similar_pairs(spark.createDataFrame(memberships, "g int, item int"), ["g"], 0.2, 64)))
+
+    pairs = [(a, b, len(held[a]), len(held[b]), len(held[a] & held[b])) for a, b in combinations(held, 2)]
+    expected = {pair for pair in pairs if 5 * pair[4] >= pair[2] + pair[3] - pair[4]}
+    assert pairs[-1] in found <= expected and len(found) >= 0.98 * len(expected) > 100
+    full_work = sum(size**2 for size in Counter(g for g, _ in memberships).values())
+    assert sum(size**2 for size in Counter(searched).values()) < full_work / 4
+
+
+def test_a_row_is_flagged_with_every_ranking_that_it_leads(spark):
+    rows = literal_rows(spark, "g int, a int, b int", [(1, 1, 9), (1, 2, 1), (1, 3, 2), (1, 4, 3), (None, 5, None)])
+
+    assert_rows(
+        top_in_rankings(rows, ["g"], {"by_a": ["a"], "by_b": ["b"]}, 2),
+        [(1, 1, 9, True, False), (1, 2, 1, True, True), (1, 3, 2, False, True), (None, 5, None, True, True)],
+    )
+
+
 def test_one_giant_group_yields_no_candidates(spark):
     giant = spark.range(300_000).selectExpr("0 AS g", "id AS item")
     own_groups = spark.range(300_000).selectExpr("explode(array(id div 2 + 1, -id - 1)) AS g", "id AS item")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ocellus.operators.joins import lookup
 from ocellus.plans.reporting import REPORTS
+from ocellus.reports.customers import top_models_by_age, warranty_rollup
 from ocellus.reports.products import brand_profitability, underperforming_products
 from ocellus.reports.staff import prescription_workload, top_staff_by_quarter
 
@@ -46,6 +47,12 @@ def test_the_quarter_and_the_columns_reach_the_scan(spark, small):
     assert "ReadSchema: struct<product_id:bigint,quantity:int>" in executed_plan(brand_profitability(spark, small))
 
 
+def test_persons_are_scanned_once_and_purchases_shuffled_once(spark, small, many_tasks):
+    assert executed_plan(top_models_by_age(spark, small)).count("persons.parquet") == 1
+    # One shuffle of the purchases and one of the warranties.
+    assert executed_plan(warranty_rollup(spark, small, placeholder=False)).count("hashpartitioning(warr_no") == 2
+
+
 def test_rankings_are_cut_before_the_shuffle_and_means_need_no_window(spark, small):
     assert re.search("WindowGroupLimit.*Partial", executed_plan(top_staff_by_quarter(spark, small)))
     assert "Window" not in executed_plan(prescription_workload(spark, small))

@@ -1,5 +1,8 @@
 from datetime import date
+from random import Random
+from unittest.mock import Mock
 
+from ocellus.changes import removals
 from ocellus.changes.replay import replay_change_log
 from ocellus.changes.statements import ALL_KINDS, QUARANTINE
 from ocellus.model import TABLES
@@ -68,3 +71,47 @@ def test_deletes_and_inserts_that_depend_on_each_other_in_a_chain(spark, exports
     result = replay_change_log(spark, folder).orderBy("change_id").select("outcome", "rows_affected")
 
     assert_rows(result, [step[2:] for step in steps], ordered=True)
+
+
+def test_a_chain_of_hundreds_of_links_takes_no_more_passes_than_a_short_one(spark, exports, monkeypatch):
+    # Each delete orphans the insert that would block the next, except where person 200 is blocked for a while.
+    statements = [("insert_buys", {"person_id": 200, "product_id": 0})]
+    for n in range(1, 301):
+        statements += [
+            ("delete_person", {"person_id": n}),
+            ("insert_buys", {"person_id": n, "product_id": n}),
+            *[("delete_buys", {"person_id": n, "product_id": n})] * (n == 260),
+            ("delete_product", {"product_id": n}),
+            ("insert_buys", {"person_id": n + 1, "product_id": n}),
+        ]
+    folder = exports(
+        persons=[customer(n) for n in range(302)],
+        products=[product(n) for n in range(302)],
+        change_log=log(*statements),
+    )
+    bulk_pass = Mock(wraps=removals._settle_plain_holds)
+    monkeypatch.setattr(removals, "_settle_plain_holds", bulk_pass)
+    database, inputs = Database(), read_exports(folder)
+    database.import_exports(inputs)
+    verdicts = database.run(inputs["change_log"], ALL_KINDS)
+
+    assert_rows(replay_change_log(spark, folder), verdicts)
+    assert sum(verdict[2] == "blocked" for verdict in verdicts) == 121
+    assert bulk_pass.call_count <= 2
+
+
+def test_tangled_deletes_and_inserts_match_running_them_one_by_one(spark, exports, many_tasks):
+    random = Random(3)
+    kinds = random.choices(["insert_buys", "delete_buys", "delete_person", "delete_product"], [5, 6, 1, 1], k=3000)
+    people = [random.randrange(100) for _ in kinds]
+    arguments = [{"person_id": n, "product_id": n + random.randrange(2)} for n in people]
+    folder = exports(
+        persons=[customer(n) for n in range(101)],
+        products=[product(n) for n in range(101)],
+        product_links=[link("buys", n, n) for n in range(0, 100, 7)],
+        change_log=log(*zip(kinds, arguments)),
+    )
+    database, inputs = Database(), read_exports(folder)
+    database.import_exports(inputs)
+
+    assert_rows(replay_change_log(spark, folder), database.run(inputs["change_log"], ALL_KINDS))

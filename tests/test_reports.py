@@ -3,6 +3,8 @@
 from datetime import date
 from decimal import Decimal
 
+from ocellus.functions.periods import previous_quarter
+from ocellus.listings.people import valid_prescriptions
 from ocellus.plans.reporting import REPORTS, report_suite, reports_after_changes
 from ocellus.reports import customers, products, staff, suppliers
 from ocellus.sources.literals import literal_rows
@@ -154,3 +156,25 @@ def test_a_new_price_revalues_old_purchases_in_the_second_set_only(spark, export
     warehouse = Warehouse(spark, tmp_path)
     assert warehouse["before/brand_profitability"].first().total_revenue == 200
     assert warehouse["after/brand_profitability"].first().total_revenue == 300
+
+
+def test_the_placeholder_can_be_switched_off(spark, empty, small):
+    for report in REPORTS:
+        assert report.build(spark, empty, placeholder=False).isEmpty()
+    for build in (products.brand_profitability, customers.top_payment_method):
+        assert_rows(build(spark, small, placeholder=False), rows_of(build(spark, small)), ordered=True)
+
+
+def test_no_reporting_date_means_the_clock(spark, exports):
+    today = date.today()
+    last_quarter = previous_quarter(today)[0].isoformat()
+    folder = exports(
+        persons=[customer(1, dob=date(today.year - 35, 1, 1))],
+        products=[product(1, model="Weak"), product(2, model="Strong")],
+        buys_details=[purchase(1, 1, last_quarter, 1), purchase(1, 2, last_quarter, 5)],
+        prescriptions=[{"prescription_id": 1, "cust_person_id": 1, "issue_date": today}],
+    )
+
+    assert_rows(products.underperforming_products(spark, folder, as_of=None), [(1, "Weak", 1)])
+    assert_rows(customers.top_models_by_age(spark, folder, as_of=None), [("Strong", 5), ("Weak", 1)])
+    assert valid_prescriptions(spark, folder, as_of=None).count() == 1

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from ocellus.model import FOREIGN_KEYS, TABLES
 from ocellus.quality.keys import orphan_rows
-from ocellus.sources.catalog import DROP_ORDER, CatalogWarehouse, Namespace
+from ocellus.sources.catalog import DROP_ORDER, CatalogWarehouse, DataLeftBehind, Namespace
 from ocellus.sources.files import Folder
 from ocellus.sources.literals import literal_rows
-from ocellus.sources.scratch import materialize, materialize_all, scratch_scope, shared_folder
-from ocellus.sources.text_files import TEXT_FORMATS, load_purchase_files
+from ocellus.sources.scratch import materialize, materialize_all, release, scratch_scope, shared_folder
+from ocellus.sources.text_files import TEXT_FORMATS, load_purchase_files, warranty_file_round_trip
 from ocellus.sources.warehouse import Warehouse, Write, append
 from tests.comparison import assert_rows
 from tests.datasets import purchase
@@ -55,6 +55,30 @@ def test_partitions_can_be_appended_to_replaced_and_emptied(spark, tmp_path):
     assert_rows(warehouse["t"], [(0,), (1,), (15,)])
 
 
+def test_many_appends_leave_few_pieces_and_seldom_rewrite_old_rows(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    pieces = []
+    for number in range(20):
+        warehouse.publish({"t": append(spark.range(number, number + 1, numPartitions=1), F.lit("am"))})
+        warehouse.compact("t", fan_in=3, fold=lambda rows: rows.agg(F.sum("id").alias("id")))
+        pieces.append(warehouse.folders("t"))
+
+    assert [len(folders) for folders in pieces] == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3, 4]
+    assert len({folders[0] for folders in pieces}) == 3
+    assert_rows(warehouse["t"], [(sum(range(9)),), (sum(range(9, 18)),), (18,), (19,)])
+
+
+def test_release_removes_only_scratch_tables(spark, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "input"))
+    given = spark.read.parquet(str(tmp_path / "input"))
+    stored = materialize(given)
+    files = stored.inputFiles()
+
+    release(given, stored, stored)
+
+    assert given.count() == 2 and not any(Folder(spark, file).exists() for file in files)
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert shared_folder(spark).removeprefix("file:").strip("/") in file
@@ -103,7 +127,23 @@ def test_creating_again_keeps_rows_and_dropping_spares_other_tables(spark, tmp_p
     spark.range(3).write.saveAsTable("shop.notes")
     assert namespace.drop_tables() == [name for name in DROP_ORDER if name != "sells"]
     assert namespace.drop_tables() == []
-    assert {path.name for path in tmp_path.iterdir()} == {"sells", "notes"}
+    assert Folder(spark, tmp_path).names() == ["notes", "sells"]
+
+
+def test_a_drop_names_the_folders_that_a_forgetful_catalog_cannot_remove(spark, tmp_path):
+    Namespace(spark, "first_run", str(tmp_path / "a b")).create_tables(["supplier", "product"])
+    (tmp_path / "a b" / "person").mkdir()
+    # Under another name, the catalog knows as little of these tables as it would after a restart.
+    restarted = Namespace(spark, "second_run", str(tmp_path / "a b"))
+    restarted.create_tables(["supplier", "person", "warranty"])
+
+    with pytest.raises(DataLeftBehind) as failure:
+        restarted.drop_tables()
+
+    assert failure.value.folders == [f"file:{tmp_path}/a b/{name}" for name in ("product", "supplier")]
+    assert Folder(spark, tmp_path / "a b").names() == ["person", "product", "supplier"]
+    Namespace(spark, "first_run").drop_tables()
+    assert restarted.drop_tables() == []
 
 
 def test_children_are_dropped_before_their_parents():
@@ -146,6 +186,9 @@ def test_purchase_records_are_either_typed_or_quarantined(spark, tmp_path):
         5: ("bad_value", "5,1,2,2024-02-30,,,1,1"),
         6: ("bad_value", "6,1,2,2024-01-01,,, 1,1"),
         7: ("bad_value", "7,1,2,2024-01-01,,,1,99999.5"),
+        8: ("bad_value", '8,"1",2,2024-02-30,"","Ca\nsh",1,1'),
+        9: ("bad_shape", "9"),
+        None: ("bad_shape", '""'),
     }
     sound = ['1,007,2,2024-02-29,"W,""1""\r\n", Cash ,-0.005,1.5', '2,,,,"",,,']
     (tmp_path / "in.csv").write_bytes("\n".join([*sound, *(text for _, text in faulty.values())]).encode())
@@ -156,6 +199,28 @@ def test_purchase_records_are_either_typed_or_quarantined(spark, tmp_path):
     assert_rows(Warehouse(spark, tmp_path / "out")["file_quarantine"], [(n, *fault) for n, fault in faulty.items()])
 
 
+@pytest.mark.parametrize("multiline", [True, False])
+def test_records_of_a_large_file_keep_their_raw_text(spark, tmp_path, configure, multiline):
+    configure({"spark.sql.files.maxPartitionBytes": "500k"})
+    # Made-up records, every other one with a day that does not exist.
+    records = [f'{n},"1",2,2024-02-{29 + n % 2},"é""{"w" * (n % 90)}","Cash",1,1' for n in range(30_000)]
+    (tmp_path / "in.csv").write_bytes("\n".join([*records, "", ""]).encode())
+
+    purchases = load_purchase_files(spark, str(tmp_path / "in.csv"), tmp_path / "out", multiline)
+
+    assert_rows(purchases.select("row_no", "warr_no"), [(n, f'é"{"w" * (n % 90)}') for n in range(0, 30_000, 2)])
+    assert_rows(Warehouse(spark, tmp_path / "out")["file_quarantine"].select("raw_text"), zip(records[1::2]))
+    assert (len(purchases.inputFiles()) == 1) == multiline
+
+
+def test_no_folder_holds_an_export_twice_after_a_rerun(spark, exports, tmp_path):
+    warranty_file_round_trip(spark, exports(warranties=[{"warr_no": "old"}]), tmp_path)
+    again = warranty_file_round_trip(spark, exports(warranties=[{"warr_no": "new"}]), tmp_path)
+
+    assert_rows(again.select("file_format", "warr_no"), [("csv", "new"), ("json", "new")])
+    assert [spark.read.text(str(folder)).count() for folder in tmp_path.glob("*/json")] == [1, 1]
+
+
 def test_orphans_are_saved_for_each_foreign_key(spark, exports, tmp_path):
     orphan_rows(spark, exports(buys_details=[purchase(1, 2, "2024-01-01")]), tmp_path)
 

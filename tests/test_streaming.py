@@ -1,19 +1,22 @@
 """Every stream, fed in random order and crashed on the way, ends where a batch computation does."""
 
+from datetime import date, datetime
 from functools import partial
 from random import Random
+from shutil import copy
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ocellus.analytics.prescriptions import followed_by_purchases
 from ocellus.sources.exports import open_store
 from ocellus.sources.warehouse import Warehouse
 from ocellus.sql import read_sql
 from ocellus.streaming import ingest, journeys, totals
 from ocellus.streaming.runner import catch_up, read_feed
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.datasets import read_exports
+from tests.datasets import customer, log, product, purchase, read_exports
 
 BATCHES = 3
 
@@ -27,6 +30,11 @@ class CrashingWarehouse(Warehouse):
             raise InterruptedError
 
 
+def folding(job):
+    """The job, folding its tables as often as it can."""
+    return partial(job, fold_after=2)
+
+
 @pytest.fixture
 def run(spark, messy, tmp_path):
     def run_job(job, feeds, *static) -> Warehouse:
@@ -56,19 +64,20 @@ def store(spark, messy):
 
 
 def test_ingest_routes_each_distinct_purchase_once(run, store, expect):
-    stored = run(ingest.ingest_purchases, ["buys_details"], store)
+    stored = run(folding(ingest.ingest_purchases), ["buys_details"], store)
 
     accepted = stored[ingest.ACCEPTED].selectExpr("*", "'accepted' AS outcome")
     expect(accepted.union(stored[ingest.QUARANTINE]), "judged_purchases")
 
 
 def test_older_statements_never_overwrite_newer_ones(run, store, messy):
-    stored = run(ingest.maintain_catalogue, ["change_log"], store)
-    assert_matches_sql(stored[ingest.CATALOGUE], messy, read_sql("ocellus.changes", "updated_products"))
+    stored = run(folding(ingest.maintain_catalogue), ["change_log"], store)
+    assert_matches_sql(ingest.catalogue(stored), messy, read_sql("ocellus.changes", "updated_products"))
 
 
 def test_corrections_replace_what_brand_sales_counted(run, store, expect):
-    expect(run(totals.track_brand_sales, ["buys_details"], store)[totals.BRAND_MONTH_SALES], "brand_month_sales")
+    stored = run(folding(totals.track_brand_sales), ["buys_details"], store)
+    expect(totals.brand_month_sales(stored), "brand_month_sales")
 
 
 def test_a_customer_in_several_batches_counts_once(run, store, expect):
@@ -93,9 +102,59 @@ def test_late_purchases_are_counted_and_stored_apart(run, expect, messy):
 
 
 def test_matches_are_found_once_whichever_side_comes_first(run, expect):
-    stored = run(journeys.match_prescriptions, ["prescriptions", "buys_details"])
+    stored = run(folding(journeys.match_prescriptions), ["prescriptions", "buys_details"])
     expect(stored[journeys.MATCHES], "prescription_purchases")
 
 
 def test_late_purchases_extend_and_unite_episodes(run, expect):
-    expect(run(journeys.track_episodes, ["buys_details"])[journeys.EPISODES], "shopping_episodes")
+    expect(journeys.episodes(run(folding(journeys.track_episodes), ["buys_details"])), "shopping_episodes")
+
+
+MONTHS = [date(2024, month, 1) for month in range(1, 7)]
+HISTORY = {
+    "persons": [customer(n) for n in range(9)],
+    "products": [product(n, brand=f"B{n}", price=10) for n in range(9)],
+    "buys_details": [purchase(n, n, day.isoformat(), payment_method="Cash") for n in range(9) for day in MONTHS],
+    "prescriptions": [{"prescription_id": n, "cust_person_id": n, "issue_date": MONTHS[0]} for n in range(9)],
+    "change_log": log(*(("set_price", {"product_id": n, "amount": 20}) for n in range(9))),
+}
+LATE = {
+    "buys_details": [purchase(3, 3, "2024-01-10", payment_method="Cash", received_at=datetime(2030, 1, 1))],
+    "change_log": [{"change_id": 99, "kind": "set_size", "product_id": 3, "size_mm": "52"}],
+}
+
+
+@pytest.mark.parametrize(
+    ("job", "feeds", "needs_store"),
+    [
+        (journeys.track_episodes, ["buys_details"], False),
+        (journeys.match_prescriptions, ["prescriptions", "buys_details"], False),
+        (totals.track_brand_sales, ["buys_details"], True),
+        (totals.track_payment_usage, ["buys_details"], True),
+        (ingest.maintain_catalogue, ["change_log"], True),
+    ],
+)
+def test_one_very_late_row_writes_at_most_one_row_of_each_table(spark, exports, tmp_path, job, feeds, needs_store):
+    history, warehouse = exports(**HISTORY), Warehouse(spark, tmp_path / "out")
+
+    def deliver(folder: str, name: str) -> set[str]:
+        for feed in feeds:
+            (tmp_path / feed).mkdir(exist_ok=True)
+            copy(f"{folder}/{feed}.parquet", tmp_path / feed / name)
+        streams = [read_feed(spark, str(tmp_path / feed), feed) for feed in feeds]
+        catch_up(job(*streams, *[open_store(spark, history)] * needs_store, warehouse))
+        return {folder for table in warehouse for folder in warehouse.folders(table)}
+
+    before = deliver(history, "history.parquet")
+    written = deliver(exports(**LATE), "late.parquet") - before
+
+    assert max(spark.read.parquet(folder).count() for folder in written) == 1 <= len(written) <= len(warehouse)
+
+
+def test_a_busy_customer_loses_no_match_when_joined_in_tiles(spark):
+    tests = spark.range(40).selectExpr("1 AS cust_person_id", "date_from_unix_date(int(id div 2)) AS issue_date")
+    bought = spark.range(150).selectExpr("1 AS cust_person_id", "date_from_unix_date(int(id div 3)) AS buy_date")
+
+    pairs = followed_by_purchases(tests, bought, tile_size=5).selectExpr("unix_date(issue_date)", "unix_date(buy_date)")
+
+    assert_rows(pairs, [(t // 2, b // 3) for t in range(40) for b in range(150) if 0 <= b // 3 - t // 2 <= 30])
