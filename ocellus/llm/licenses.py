@@ -136,8 +136,8 @@ def _template_grams(templates: Sequence[Template]) -> tuple[pa.Array, pa.Table]:
         min_score=pa.array([template.min_score for template in templates], pa.float64()),
         words=lengths,
     )
-    grams = _gram_hashes(words, starts, vocabulary)
-    return vocabulary, pa.table({"gram": grams, "template": described.take(number), "place": starts - words.bounds[number]})
+    grams, places = _gram_hashes(words, starts, vocabulary), starts - words.bounds[number]
+    return vocabulary, pa.table({"gram": grams, "template": described.take(number), "place": places})
 
 
 def _gram_rows(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:

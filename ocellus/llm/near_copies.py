@@ -52,7 +52,8 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), blo
     """One row of each of the ``near_copy_classes``: that with the smallest id, or any one of those that share it."""
     classes = store_alone(docs.sparkSession, lambda: _classes(docs, similarity, block_size))
     copies = classes.where(F.col("doc") != F.col("head")).select("doc").distinct()
-    return first_per_group(carrying(docs, document_key()), ["doc"], "doc").join(copies, "doc", "left_anti").select("row.*")
+    distinct_rows = first_per_group(carrying(docs, document_key()), ["doc"], "doc")
+    return distinct_rows.join(copies, "doc", "left_anti").select("row.*")
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -191,7 +192,8 @@ def _links_in(tile: pa.RecordBatch, similarity: Similarity, required: list[int])
     while (leader[one] != leader[other]).any():
         np.minimum.at(leader, one, leader[other])
         leader = leader[leader]
-    return pa.record_batch({"node": tile["node"], "links": links, "leader": tile["node"].take(leader)}).filter(links > 0)
+    found = pa.record_batch({"node": tile["node"], "links": links, "leader": tile["node"].take(leader)})
+    return found.filter(links > 0)
 
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

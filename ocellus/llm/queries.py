@@ -105,4 +105,5 @@ def license_summary(spark: SparkSession, source: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's statistics, its distance from the norm of its language and source, and whether it stays."""
     statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return assess_quality(read_documents(spark, source)).select("doc_id", *statistics, "base_failed", "kept", "distance")
+    verdicts = assess_quality(read_documents(spark, source))
+    return verdicts.select("doc_id", *statistics, "base_failed", "kept", "distance")

@@ -202,7 +202,8 @@ def _excerpt_rows(regions: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         starts, lengths = bounds[region] + wanted["byte_start"].to_numpy(), wanted["byte_length"].to_numpy()
         wanted = wanted.append_column("doc", batch["doc"].take(region))
         for rows in arrays.portions(lengths, arrays.SLICE_BYTES):
-            text = arrays.binary_array(data[arrays.ranges(starts[rows], lengths[rows])], arrays.bounds_of(lengths[rows]))
+            excerpts = data[arrays.ranges(starts[rows], lengths[rows])]
+            text = arrays.binary_array(excerpts, arrays.bounds_of(lengths[rows]))
             yield wanted[rows].select([*_VARIANT, "copies", "doc", "start", "crowded"]).append_column("data", text)
 
 

@@ -29,7 +29,8 @@ def test_sites_are_counted_rather_than_occurrences(spark):
 
 def test_lines_near_the_threshold_are_judged_exactly_with_a_coarse_sketch(spark, many_tasks):
     spreads = [3, 40, *range(190, 211), 600]
-    docs = [Doc(n, "\n".join(f"on {sites} sites" for sites in spreads if n < sites), source=f"s{n}") for n in range(600)]
+    texts = ["\n".join(f"on {sites} sites" for sites in spreads if n < sites) for n in range(600)]
+    docs = [Doc(n, text, source=f"site{n}") for n, text in enumerate(texts)]
 
     cleaned = remove_boilerplate(frame(spark, docs), min_sites=200, precision=6)
 

@@ -19,7 +19,8 @@ def test_the_threshold_is_inclusive_and_classes_follow_chains(spark):
 
     assert_rows(
         near_copy_classes(frame(spark, map(Doc, range(8), texts))),
-        [(0, 0, 3, 1), (1, 0, 3, 2), (2, 0, 3, 1), (3, 3, 1, 0), (4, 4, 1, 0), (5, 5, 2, 1), (6, 5, 2, 1), (7, 7, 1, 0)],
+        [(0, 0, 3, 1), (1, 0, 3, 2), (2, 0, 3, 1), (3, 3, 1, 0), (4, 4, 1, 0)]
+        + [(5, 5, 2, 1), (6, 5, 2, 1), (7, 7, 1, 0)],
     )
 
 
@@ -58,7 +59,8 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones():
     signatures, first = Signatures(pa.array([row.tobytes() for row in values]), similarity), np.arange(2000)
 
     agreement = (values[first] == values[first + 2000]).mean(axis=1)
-    assert (agreement.mean(), agreement.std()) == pytest.approx((0.8, (0.8 * 0.2 / similarity.values) ** 0.5), abs=0.003)
+    assert agreement.mean() == pytest.approx(0.8, abs=0.003)
+    assert agreement.std() == pytest.approx((0.8 * 0.2 / similarity.values) ** 0.5, abs=0.003)
     assert len(signatures.plausible(similarity.required_matches(), first, first + 2000)[0]) == 2000
     assert len(signatures.plausible(similarity.required_matches(), first, first + 4000)[0]) == 0
 

@@ -15,7 +15,8 @@ BASE_COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "
 def test_the_estimate_ignores_a_third_of_outliers_and_agrees_with_exact_steps(spark):
     random = np.random.default_rng(0)
     clean = random.multivariate_normal([1, 2], [[1, 0.8], [0.8, 1]], 2000)
-    groups = {"clean": clean, "spoilt": np.vstack([clean, random.normal([9, -6], 1, (1000, 2))]), "flat": np.ones((9, 2))}
+    outliers = random.normal([9, -6], 1, (1000, 2))
+    groups = {"clean": clean, "spoilt": np.vstack([clean, outliers]), "flat": np.ones((9, 2))}
     rows = [(name, vector) for name, vectors in groups.items() for vector in vectors.tolist()]
 
     models = dict(fit_mcd(spark.createDataFrame(rows, "group string, vector array<double>"), [0.001, 0.001]).collect())
@@ -62,8 +63,9 @@ def test_odd_documents_and_the_limits_of_the_base_rule(spark, odd):
     twice = "a b c d e\na b c d e\n"
     docs = [*odd, *map(Doc, range(100, 104), [prose(9, 0), prose(10, 0), twice + prose(40, 0), twice + prose(39, 0)])]
 
-    rows = assess_quality(with_clashing_columns(frame(spark, docs)), min_group=3).select(*BASE_COLUMNS, "kept").collect()
+    verdicts = assess_quality(with_clashing_columns(frame(spark, docs)), min_group=3)
 
+    rows = verdicts.select(*BASE_COLUMNS, "kept").collect()
     assert_rows([row[:-1] for row in rows], [(doc.doc_id, *statistics(doc.text)) for doc in docs])
     assert [statistics(doc.text)[-1] for doc in docs[-4:]] == [True, False, False, True]
     assert {(row.base_failed, row.kept) for row in rows} <= {(True, False), (False, False), (False, True)}

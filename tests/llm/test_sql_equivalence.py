@@ -5,8 +5,10 @@ from ocellus.llm import queries
 from ocellus.sql import sql_for
 from tests.comparison import assert_rows
 
+WITH_SQL = [queries.passage_removals, queries.texts_without_boilerplate, queries.exact_copy_groups]
 
-@pytest.mark.parametrize("query", [queries.passage_removals, queries.texts_without_boilerplate, queries.exact_copy_groups])
+
+@pytest.mark.parametrize("query", WITH_SQL)
 def test_query_matches_its_sql(spark, medium, query):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{medium}/documents.parquet").create_view("documents")

@@ -49,7 +49,8 @@ def test_all_occurrences_go_and_none_crosses_documents(spark):
 
 
 def test_the_sample_corpus(spark, small):
-    expected = [(*counts, len(spans), sha256(kept).hexdigest()) for *counts, spans, kept in brute_force(read_docs(small), 400)]
+    removals = brute_force(read_docs(small), 400)
+    expected = [(*counts, len(spans), sha256(kept).hexdigest()) for *counts, spans, kept in removals]
 
     assert_rows(byte_removals(spark, small), expected)
 
