@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ocellus.functions.amounts import ratio
-from ocellus.model import TABLES
+from ocellus.functions.amounts import MONEY_TOTAL, list_value, money_total, ratio
+from ocellus.functions.periods import quarter_label, quarter_of
 from ocellus.operators.joins import as_of_join, lookup
 from ocellus.operators.ordered import running_totals
 from ocellus.operators.relational import stack
-from ocellus.sources.exports import Source, Tables, open_exports
+from ocellus.sources.exports import Source, open_exports
 from ocellus.sources.scratch import materialize, release
+from ocellus.views import latest_versions
 
 
 def attribute_purchases_to_staff(spark: SparkSession, source: Source, block_size: int = 100_000) -> DataFrame:
@@ -32,10 +33,10 @@ def attribute_purchases_to_staff(spark: SparkSession, source: Source, block_size
     effect on the result.
     """
     exports = open_exports(spark, source)
-    purchases = _current(exports, "buys_details", "quantity", "total_sale_value")
+    purchases = latest_versions(exports, "buys_details").drop("warr_no", "payment_method", "received_at")
     staff = exports["employees"].select("emp_person_id", "hire_date")
     bookings = materialize(
-        lookup(_current(exports, "sells_details", "quantity"), staff, "emp_person_id")
+        lookup(latest_versions(exports, "sells_details").drop("received_at"), staff, "emp_person_id")
         .withColumnRenamed("date_sold", "buy_date")
         .where("hire_date IS NULL OR hire_date <= buy_date")
     )
@@ -49,9 +50,31 @@ def attribute_purchases_to_staff(spark: SparkSession, source: Source, block_size
     )
 
 
-def _current(exports: Tables, name: str, *columns: str) -> DataFrame:
-    latest = [F.max_by(column, "received_at").alias(column) for column in columns]
-    return exports[name].groupBy(*TABLES[name].key).agg(*latest)
+def billed_value_by_employee(spark: SparkSession, source: Source, guesses: bool = True) -> DataFrame:
+    """Per quarter, the billed value of each employee's purchases beside what they booked at list price.
+
+    A purchase goes whole to the employee that ``attribute_purchases_to_staff`` gives it, or to the null
+    employee. Without ``guesses``, so do the purchases for which no booking is left.
+    """
+    exports = open_exports(spark, source)
+    credited = F.when(F.lit(guesses) | (F.col("evidence") != "usual_seller"), F.col("emp_person_id"))
+    billed = attribute_purchases_to_staff(spark, exports).withColumn("emp_person_id", credited)
+    sales = lookup(latest_versions(exports, "sells_details"), exports["employees"], "emp_person_id", "left_semi")
+    booked = lookup(sales, exports["products"], "product_id", "left")
+    figures = {
+        "purchases": F.count("buy_date"),
+        "billed_value": money_total("total_sale_value"),
+        "staff_sales": F.count("date_sold"),
+        "booked_value": money_total(list_value()),
+    }
+    return (
+        stack([billed, booked])
+        .groupBy(quarter_of(F.coalesce("buy_date", "date_sold")).alias("quarter"), "emp_person_id")
+        .agg(*[figure.alias(name) for name, figure in figures.items()])
+        .join(exports["employees"], "emp_person_id", "left")
+        .select(quarter_label("quarter").alias("quarter_label"), "emp_person_id", "emp_id", *figures)
+        .withColumn("difference", (F.col("billed_value") - F.col("booked_value")).cast(MONEY_TOTAL))
+    )
 
 
 def _guess(seller: Column, evidence: Column, confidence: Column) -> Column:

@@ -9,6 +9,7 @@ from ocellus.functions.text import folded, is_usable_email, is_usable_phone
 from ocellus.operators.components import connected_components
 from ocellus.operators.joins import lookup
 from ocellus.operators.near_text import near_text_pairs
+from ocellus.operators.relational import stack
 from ocellus.sources.exports import Source, open_store
 from ocellus.sources.scratch import materialize
 
@@ -18,13 +19,8 @@ def duplicate_person_candidates(spark: SparkSession, source: Source) -> DataFram
 
     Case is ignored. ``same_street`` is further evidence for whoever decides on merging them.
     """
-    persons = open_store(spark, source)["person"].dropna(subset=["f_name", "l_name", "dob", "zip"])
-    named = persons.select(
-        "dob",
-        "zip",
-        F.lower(F.concat_ws(" ", "f_name", "l_name")).alias("text"),
-        F.struct("person_id", "street").alias("record"),
-    )
+    persons = _with_names(open_store(spark, source)["person"])
+    named = persons.select("dob", "zip", "text", F.struct("person_id", "street").alias("record"))
     return near_text_pairs(named, ["dob", "zip"]).select(
         F.col("a.person_id").alias("person_a"),
         F.col("b.person_id").alias("person_b"),
@@ -33,6 +29,23 @@ def duplicate_person_candidates(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def same_person_groups(persons: DataFrame) -> DataFrame:
+    """``person_id`` and the ``lowest`` id of each group that chains of candidates in the same street connect."""
+    home = ["dob", "zip", "street"]
+    named = _with_names(persons).where("street IS NOT NULL").select("person_id", *home, "text")
+    # Records that agree exactly are tied to one of them, which alone is compared with other spellings.
+    spellings = materialize(named.groupBy(*home, "text").agg(F.min("person_id").alias("record")))
+    exact = lookup(named, spellings, [*home, "text"]).selectExpr("record AS a", "person_id AS b").where("a != b")
+    members = materialize(connected_components(stack([exact, near_text_pairs(spellings, home)])))
+    groups = members.groupBy("component").agg(F.min("node").alias("lowest"))
+    return lookup(members, groups, "component").select(F.col("node").alias("person_id"), "lowest")
+
+
+def _with_names(persons: DataFrame) -> DataFrame:
+    known = persons.dropna(subset=["f_name", "l_name", "dob", "zip"])
+    return known.withColumn("text", F.lower(F.concat_ws(" ", "f_name", "l_name")))
+
+
 def contact_households(spark: SparkSession, source: Source) -> DataFrame:
     """Every person's household: all who are connected to them by shared phones or emails.
 

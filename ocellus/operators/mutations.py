@@ -32,6 +32,12 @@ class ConstraintViolation(Exception):
         self.rows = rows
 
 
+def refuse_any(reason: str, table: str, offending: DataFrame) -> None:
+    """Raise a ``ConstraintViolation`` unless there are no offending rows."""
+    if not offending.isEmpty():
+        raise ConstraintViolation(reason, table, offending)
+
+
 def insert_rows(store: Tables, name: str, rows: DataFrame) -> Tables:
     """Append rows by column name. Columns left out are null, and so is empty text."""
     return ChainMap({name: store[name].unionByName(insertable(store, name, rows))}, store)
@@ -43,9 +49,9 @@ def insertable(store: Tables, name: str, rows: DataFrame) -> DataFrame:
     _require_columns(table.columns, rows.columns)
     values = {column: F.col(column) if column in rows.columns else F.lit(None) for column in table.columns}
     new = _assigned(materialize(rows), table, values).select(*table.columns)
-    _refuse(NULL_KEY, name, rows_without_key(new, table.key))
+    refuse_any(NULL_KEY, name, rows_without_key(new, table.key))
     keys = new.select(*table.key)
-    _refuse(DUPLICATE_KEY, name, repeated_keys(keys.union(keys_found(keys, store[name])), table.key))
+    refuse_any(DUPLICATE_KEY, name, repeated_keys(keys.union(keys_found(keys, store[name])), table.key))
     _require_parents(ChainMap({name: store[name].unionByName(new)}, store), table, new, table.columns)
     return new
 
@@ -90,26 +96,21 @@ def without(rows: DataFrame, condition: Column) -> DataFrame:
 def _unblocked(store: Tables, name: str, keys: DataFrame) -> Deletion:
     deletion = Deletion(store, name, keys)
     for foreign_key, blockers in deletion.blockers().items():
-        _refuse(BLOCKED, foreign_key.child, blockers)
+        refuse_any(BLOCKED, foreign_key.child, blockers)
     return deletion
 
 
 def _assigned(rows: DataFrame, table: Table, values: Mapping[str, Column]) -> DataFrame:
-    _refuse(BAD_VALUE, table.name, rows.where(any_of(~fits(values[name], table.field(name)) for name in values)))
+    refuse_any(BAD_VALUE, table.name, rows.where(any_of(~fits(values[name], table.field(name)) for name in values)))
     return rows.withColumns({name: coerce(values[name], table.field(name)) for name in values})
 
 
 def _require_parents(store: Tables, table: Table, rows: DataFrame, columns: Collection[str]) -> None:
     for foreign_key in table.foreign_keys:
         if any(column in columns for column in foreign_key.columns):
-            _refuse(ORPHAN, table.name, orphans(rows, store[foreign_key.parent], foreign_key))
+            refuse_any(ORPHAN, table.name, orphans(rows, store[foreign_key.parent], foreign_key))
 
 
 def _require_columns(allowed: Collection[str], given: Collection[str]) -> None:
     if refused := sorted(set(given) - set(allowed)):
         raise ValueError(f"These columns cannot be set: {', '.join(refused)}")
-
-
-def _refuse(reason: str, table: str, offending: DataFrame) -> None:
-    if not offending.isEmpty():
-        raise ConstraintViolation(reason, table, offending)

@@ -9,3 +9,4 @@ NULL_KEY = "null_key"
 DUPLICATE_KEY = "duplicate_key"
 ORPHAN = "orphan"
 BLOCKED = "blocked"
+CLASH = "clash"

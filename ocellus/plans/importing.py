@@ -49,20 +49,24 @@ def import_exports(
     a key, the last received stays, or a contact's first entry. An optional foreign key that
     matches nothing is made null. With ``namespace``, the catalog's tables there are filled too.
     """
-    results = _sort_exports(spark, open_exports(spark, source))
     warehouse = Warehouse(spark, output)
-    tables = {name: result.kept for name, result in results.items()}
-    warehouse.publish({**tables, QUARANTINE: stack(result.rejected for result in results.values())})
+    counts = import_tables(open_exports(spark, source), warehouse)
     if namespace:
         Namespace(spark, namespace).fill(warehouse)
-
-    schema = ", ".join(["table_name string", *(f"{name} bigint" for name in _COUNTS)])
-    counts = literal_rows(spark, schema, [(name, *result.counts) for name, result in results.items()])
     return counts.join(table_totals(spark, warehouse), "table_name").select(
         *counts.columns[:-1], F.col("row_count").alias("stored_rows"), "cleared_refs"
     )
 
 
+def import_tables(exports: Tables, warehouse: Warehouse) -> DataFrame:
+    """Publish the fifteen tables and the quarantine together, and return the counts of what was read and left out."""
+    results = _sort_exports(warehouse.spark, exports)
+    tables = {name: result.kept for name, result in results.items()}
+    warehouse.publish({**tables, QUARANTINE: stack(result.rejected for result in results.values())})
+    schema = ", ".join(["table_name string", *(f"{name} bigint" for name in _COUNTS)])
+    return literal_rows(warehouse.spark, schema, [(name, *result.counts) for name, result in results.items()])
+
+
 def clean_exports(spark: SparkSession, exports: Tables) -> dict[str, DataFrame]:
     """The fifteen tables that ``import_exports`` would publish."""
     return {name: result.kept for name, result in _sort_exports(spark, exports).items()}

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from contextlib import suppress
 from datetime import date
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from ocellus.plans.loading import load_tables, table_totals
 from ocellus.plans.reporting import report_digest, save_reports
 from ocellus.sources.catalog import CatalogWarehouse, DataLeftBehind
 from ocellus.sources.exports import Source, open_exports
-from ocellus.sources.scratch import scratch_folder
 from ocellus.sources.warehouse import Warehouse
 
 
@@ -40,10 +38,9 @@ def store_lifecycle(
     """
     as_of = or_today(as_of)
     inputs = open_exports(spark, source)
-    root = output or scratch_folder(spark)
-    namespace = namespace or f"store_{sha256(str(root).encode()).hexdigest()[:12]}"
+    warehouse = CatalogWarehouse(spark, output, namespace)
+    namespace = warehouse.namespace.name
     changed = f"{namespace}_changed"
-    warehouse = CatalogWarehouse(spark, root, namespace)
 
     def change() -> None:
         warehouse.use(changed)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection
 from dataclasses import asdict
+from hashlib import sha256
 from typing import Any
 from urllib.parse import unquote
 
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from ocellus.model import TABLES, Table, dependency_levels
 from ocellus.operators.relational import stack
 from ocellus.session import concurrently
-from ocellus.sources.exports import Tables
+from ocellus.sources.exports import LazyTables, Tables
 from ocellus.sources.files import Folder
 from ocellus.sources.literals import literal_rows
 from ocellus.sources.warehouse import UNPARTITIONED, Warehouse, Write
@@ -88,23 +89,28 @@ class Namespace:
                 f"TBLPROPERTIES ('{CONSTRAINTS_PROPERTY}' = {_quoted(json.dumps(_constraints(table)))})"
             )
 
+    def tables(self) -> Tables:
+        """The model tables as SQL users see them."""
+        return LazyTables(TABLES, lambda name: self.spark.table(self.qualified(name)))
+
     def fill(self, store: Tables) -> None:
-        """Make the tables, which are created if need be, hold the given rows, parents first.
+        """Make the tables, which are created if need be, hold the given rows.
 
-        Only missing rows are added, so an interrupted call can be repeated. Other rows are never removed:
-        a namespace that has any is refused.
+        An interrupted call can be repeated. Other rows are never removed: a namespace that has any is refused.
         """
+        self.create_tables()
+        stored = self.tables()
+        if not all(concurrently(self.spark, lambda name: stored[name].subtract(store[name]).isEmpty(), TABLES)):
+            raise ValueError(f"The namespace {self.name} holds other rows. Drop its tables or use another one.")
+        self.add_missing(store)
 
-        def has_other_rows(name: str) -> bool:
-            return not self.spark.table(self.qualified(name)).subtract(store[name]).isEmpty()
+    def add_missing(self, store: Tables) -> None:
+        """Insert the given rows whose keys the tables lack, parents first."""
 
         def complete(table: Table) -> None:
-            missing = store[table.name].join(self.spark.table(self.qualified(table.name)), table.key, "left_anti")
+            missing = store[table.name].join(self.tables()[table.name], table.key, "left_anti")
             missing.select(*table.columns).write.insertInto(self.qualified(table.name))
 
-        self.create_tables()
-        if any(concurrently(self.spark, has_other_rows, TABLES)):
-            raise ValueError(f"The namespace {self.name} holds other rows. Drop its tables or use another one.")
         for level in dependency_levels():
             concurrently(self.spark, complete, level)
 
@@ -179,12 +185,13 @@ class Namespace:
 class CatalogWarehouse(Warehouse):
     """A warehouse that writes model tables into the managed tables of a namespace under its root.
 
-    A managed table has one place for its rows, so a namespace holds one version of the model.
+    A managed table has one place for its rows, so a namespace holds one version of the model. Unless a
+    name is given, it is derived from the root.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str) -> None:
+    def __init__(self, spark: SparkSession, root: str | None = None, namespace: str | None = None) -> None:
         super().__init__(spark, root)
-        self.use(namespace)
+        self.use(namespace or f"store_{sha256(self.root.encode()).hexdigest()[:12]}")
 
     def use(self, namespace: str) -> None:
         """Direct further writes to this namespace, which must be new or lie under the root."""

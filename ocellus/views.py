@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ocellus.functions.periods import month_of
+from ocellus.model import TABLES
 from ocellus.operators.relational import stack
 from ocellus.sources.exports import ModelView, Tables, exported_rows
 
 
+def latest_versions(exports: Tables, name: str) -> DataFrame:
+    """A detail feed with one row per business key: the one that was received last."""
+    key = TABLES[name].key
+    latest = [F.max_by(column, "received_at").alias(column) for column in exports[name].drop(*key).columns]
+    return exports[name].groupBy(*key).agg(*latest)
+
+
 def units_per_product(store: Tables) -> DataFrame:
     """``units`` bought of each product. Summing first leaves a best seller one row in later joins."""
     return store["buys_details"].groupBy("product_id").agg(F.sum("quantity").alias("units"))
