@@ -7,7 +7,7 @@ from math import ceil, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ocellus.llm.corpus import carrying, document_key, store
+from ocellus.llm.corpus import attach, carrying, document_key, store
 from ocellus.operators.joins import lookup
 from ocellus.sources.scratch import release
 
@@ -37,7 +37,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
     release(lines, widespread)
 
     rows = carrying(docs, document_key(), without=("n_lines", "removed_lines"))
-    split = lookup(rows, removals, "doc", "left").withColumn("lines", _lines("row.text"))
+    split = attach(rows, removals).withColumn("lines", _lines("row.text"))
     kept_numbers = F.array_except(F.sequence(F.lit(0), F.array_size("lines") - 1), "numbers")
     kept_text = F.array_join(F.transform(kept_numbers, lambda number: F.get("lines", number)), "\n")
     return split.select(
