@@ -152,5 +152,6 @@ def test_lifecycle_resumes_after_a_failure_and_leaves_only_reports(spark, small,
     assert_rows(result, expected)
     assert_rows(warehouse[JOURNAL], verdicts)
     assert not spark.catalog.listTables("branch") and not spark.catalog.listTables("branch_changed")
-    assert not list(tmp_path.glob("branch*/*"))
+    # Of the two namespaces, only the record of which folders they had is left.
+    assert [path.name for path in tmp_path.glob("branch*/*")] == ["_created", "_created"]
     assert not set(TABLES) & set(warehouse)

@@ -127,7 +127,7 @@ def test_creating_again_keeps_rows_and_dropping_spares_other_tables(spark, tmp_p
     spark.range(3).write.saveAsTable("shop.notes")
     assert namespace.drop_tables() == [name for name in DROP_ORDER if name != "sells"]
     assert namespace.drop_tables() == []
-    assert Folder(spark, tmp_path).names() == ["notes", "sells"]
+    assert {path.name for path in tmp_path.iterdir()} == {"sells", "notes", "_created"}
 
 
 def test_a_drop_names_the_folders_that_a_forgetful_catalog_cannot_remove(spark, tmp_path):
