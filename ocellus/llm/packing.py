@@ -11,11 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ocellus.llm import arrays
 from ocellus.llm.corpus import whole_text
-from ocellus.llm.tokens import encode, load_tokenizer
+from ocellus.llm.tokens import Encoder
 
 _ID_BYTES = 4
 _PIECE = "struct<doc_id: long, row_id: long, start: long, length: long, doc_tokens: long, offset: long>"
@@ -59,11 +58,11 @@ def pack_documents(
     a null or repeated id are all packed, and told apart by the piece's ``row_id``. Ties go to the earlier
     document and sequence. An empty table gives no rows.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_file))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in arrays.bounded(batches, "text", pool_bytes):
-            yield _sequences(pool, tokenizer.value, layout)
+            yield _sequences(pool, encoder.value, layout)
 
     return (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
@@ -114,8 +113,8 @@ def place(lengths: Iterable[int], layout: Layout) -> list[tuple[int, int, int, i
     return sorted(placed)
 
 
-def _sequences(pool: pa.RecordBatch, tokenizer: Tokenizer, layout: Layout) -> pa.RecordBatch:
-    ids, bounds = encode(tokenizer, pool["text"])
+def _sequences(pool: pa.RecordBatch, encoder: Encoder, layout: Layout) -> pa.RecordBatch:
+    ids, bounds = encoder.encode(pool["text"])
     ids, bounds = np.insert(ids, bounds[1:], layout.end_id), bounds + np.arange(len(bounds))
     doc_tokens = np.diff(bounds)
     sequence, offset, document, start, length = np.array(place(doc_tokens.tolist(), layout)).T

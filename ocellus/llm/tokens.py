@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+from base64 import b64decode
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -15,37 +18,68 @@ from ocellus.llm import arrays
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-_BYTES_PER_CALL = 2**16
+# How a byte-level tokenizer splits text before it merges bytes.
+_BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SHORT_CHUNK_BYTES = 256
+# UTF-8 stays below this byte for the first 2048 code points, which current Unicode versions class alike.
+_OLD_SCRIPTS = 0xE0
+_BYTES_AT_ONCE = 2**16
 
 
-def load_tokenizer(file: str | None = None) -> Tokenizer:
-    """A tokenizer from its JSON file, by default ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``."""
-    if file is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder that holds {DEFAULT_VOCABULARY}.")
-    tokenizer = Tokenizer.from_file(file or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+class Encoder:
+    """Gives the ids of a tokenizer's JSON file, by default ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``.
 
-
-def encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and their bounds, without special tokens added.
-
-    A byte-level tokenizer never joins a printable ASCII character with a space after it. So its texts are
-    cut there and each distinct chunk is encoded once, which gives the same ids several times as fast.
+    Two shortcuts leave those ids as they are. A byte-level tokenizer never joins a printable ASCII character
+    with a space after it, so its texts are cut there and each distinct chunk is encoded once. And if the
+    same vocabulary lies beside the file as ``.tiktoken`` ranks, that faster library encodes the ordinary chunks.
     """
-    data, bounds = arrays.byte_view(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    if _splits_before_spaces(tokenizer):
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
 
-    chunks = arrays.binary_array(data, cuts).dictionary_encode()
-    ids, id_bounds = _encode_each(tokenizer, chunks.dictionary)
-    chunk = chunks.indices.to_numpy()
-    lengths = np.diff(id_bounds)[chunk]
-    return ids[arrays.ranges(id_bounds[chunk], lengths)], arrays.bounds_of(lengths)[np.searchsorted(cuts, bounds)]
+    def __init__(self, file: str | None = None) -> None:
+        if file is None and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}.")
+        path = Path(file) if file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        self.tokenizer = Tokenizer.from_file(str(path))
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self._cuts_at_spaces = _splits_before_spaces(self.tokenizer)
+        self._by_ranks = _read_ranks(path.with_suffix(".tiktoken")) if self._cuts_at_spaces else None
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, without special tokens added, and their bounds."""
+        data, bounds = arrays.byte_view(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self._cuts_at_spaces:
+            is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+
+        chunks = arrays.binary_array(data, cuts).dictionary_encode()
+        ids, id_bounds = self._encode_each(chunks.dictionary)
+        chunk = chunks.indices.to_numpy()
+        lengths = np.diff(id_bounds)[chunk]
+        return ids[arrays.ranges(id_bounds[chunk], lengths)], arrays.bounds_of(lengths)[np.searchsorted(cuts, bounds)]
+
+    def _encode_each(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        def ids_of(chunk: bytes, ordinary: bool) -> list[int]:
+            if ordinary:
+                return self._by_ranks.encode_ordinary(chunk.decode(errors="replace"))
+            return self.tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids
+
+        ids, lengths = [np.zeros(0, "<u4")], []
+        for rows in arrays.text_portions(chunks, _BYTES_AT_ONCE):
+            some = chunks[rows]
+            encoded = list(map(ids_of, some.to_numpy(zero_copy_only=False), self._ordinary(some).tolist()))
+            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
+            lengths.extend(map(len, encoded))
+        return np.concatenate(ids), arrays.bounds_of(np.array(lengths, np.int64))
+
+    def _ordinary(self, chunks: pa.Array) -> np.ndarray:
+        """Which chunks can be encoded by ranks: short ones in long-standing scripts, without an added token."""
+        data, bounds = arrays.byte_view(chunks)
+        ordinary = (np.diff(bounds) <= _SHORT_CHUNK_BYTES) & (np.maximum.reduceat(data, bounds[:-1]) < _OLD_SCRIPTS)
+        for token in self.tokenizer.get_added_tokens_decoder().values():
+            ordinary &= ~pc.match_substring(chunks, token.content).to_numpy(zero_copy_only=False)
+        return ordinary & (self._by_ranks is not None)
 
 
 def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
@@ -59,13 +93,8 @@ def _splits_before_spaces(tokenizer: Tokenizer) -> bool:
     )
 
 
-def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    ids, lengths = [np.zeros(0, "<u4")], []
-    for rows in arrays.text_portions(texts, _BYTES_PER_CALL):
-        strings = [text.decode(errors="replace") for text in texts[rows].to_numpy(zero_copy_only=False)]
-        encoded = [encoding.ids for encoding in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-        lengths.extend(map(len, encoded))
-    return np.concatenate(ids), arrays.bounds_of(np.array(lengths, np.int64))
+def _read_ranks(path: Path) -> Encoding | None:
+    if not path.is_file():
+        return None
+    ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+    return Encoding(path.name, pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})

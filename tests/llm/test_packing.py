@@ -7,27 +7,33 @@ from zlib import crc32
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from ocellus.llm.packing import Layout, pack_documents, place
 from ocellus.llm.queries import packing_manifest
-from ocellus.llm.tokens import encode, load_tokenizer
+from ocellus.llm.tokens import Encoder
 from tests.comparison import assert_rows
 from tests.llm.corpora import Doc, frame, prose, read_docs
 
 
+def vocabulary(name: str) -> str:
+    return str(Path(os.environ["TOKENIZER_DIR"], name))
+
+
 @pytest.fixture(scope="module")
 def ids_of():
-    tokenizer = load_tokenizer()
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_chunks_gives_the_ids_of_whole_texts(file):
-    tokenizer, random = load_tokenizer(str(Path(os.environ["TOKENIZER_DIR"], file))), Random(0)
+    tokenizer, random = Tokenizer.from_file(vocabulary(file)), Random(0)
     parts = [" ", " ", "  ", "\n", "\t", " ", "　", "\x1c", "'s", "'", "ll", "a", "The", "é", "😀", "42", "!?"]
     texts = ["".join(random.choices([*parts, "<|endoftext|>"], k=random.randrange(15))) for _ in range(3000)]
+    texts += [f"a{chr(code)}'s 1{chr(code)}'s  {chr(code)}" for code in range(0x900)]
 
-    ids, bounds = encode(tokenizer, pa.array(texts))
+    ids, bounds = Encoder(vocabulary(file)).encode(pa.array(texts))
 
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
