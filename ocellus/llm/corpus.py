@@ -41,7 +41,8 @@ def document_key() -> Column:
     It depends on the row alone, so a task that is run again gives it the same value.
     """
     known_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
-    return F.struct(known_id.alias("id"), F.xxhash64(whole_text()).alias("text_hash")).alias("doc")
+    # Typed as it reads back from Parquet. A join would otherwise cast it, and so shuffle the texts again.
+    return F.struct(known_id, F.xxhash64(whole_text())).cast(DOC_TYPE).alias("doc")
 
 
 def id_of(key: str) -> Column:
