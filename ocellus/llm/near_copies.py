@@ -8,7 +8,8 @@
 
 Pairs never become rows. Steps 3 and 4 work on *tiles*, each at most two bounded blocks of nodes, and
 return a few rows per node: the blocks in which it has candidates, then its number of links and a node to
-which it is connected. A large group of near copies is thus spread over many tasks, and no pair is skipped.
+which it is connected. A large bucket is thus spread over many tasks. A group of near copies that is too
+large for one block first has its *core* taken out of the pairing, since its links can be proved in bulk.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ocellus.llm import arrays
+from ocellus.llm.cores import find_cores
 from ocellus.llm.corpus import DOC_TYPE, carrying, document_key, id_of, store, store_alone, uniform, whole_text
 from ocellus.llm.minhash import Pairs, ShingleSets, Signatures, Similarity
 from ocellus.operators.components import connected_components
@@ -31,6 +33,7 @@ from ocellus.operators.relational import first_per_group
 # A text with more shingles than this takes up more than one place in a block.
 _SHINGLES_PER_PLACE = 512
 _PAIRS_AT_ONCE = 2**16
+_TILED = ["tile", "side", "node", "core"]
 
 
 def near_copy_classes(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 1024) -> DataFrame:
@@ -43,20 +46,20 @@ def near_copy_classes(docs: DataFrame, similarity: Similarity = Similarity(), bl
     shingle; a null or blank one has no links. A text of any length is read whole, and an empty table gives
     no rows. ``block_size`` bounds the work of a task, not the links.
     """
-    return store_alone(docs.sparkSession, lambda: _classes(docs, similarity, block_size)).select(
-        id_of("doc").alias("doc_id"), id_of("head").alias("class_id"), "class_size", "n_links"
-    )
+    classes = store_alone(docs.sparkSession, lambda: _classes(docs, similarity, block_size, count_links=True))
+    return classes.select(id_of("doc").alias("doc_id"), id_of("head").alias("class_id"), "class_size", "n_links")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 1024) -> DataFrame:
     """One row of each of the ``near_copy_classes``: that with the smallest id, or any one of those that share it."""
-    classes = store_alone(docs.sparkSession, lambda: _classes(docs, similarity, block_size))
+    classes = store_alone(docs.sparkSession, lambda: _classes(docs, similarity, block_size, count_links=False))
     copies = classes.where(F.col("doc") != F.col("head")).select("doc").distinct()
     distinct_rows = first_per_group(carrying(docs, document_key()), ["doc"], "doc")
     return distinct_rows.join(copies, "doc", "left_anti").select("row.*")
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+def _classes(docs: DataFrame, similarity: Similarity, block_size: int, count_links: bool) -> DataFrame:
+    """Each ``doc`` with the ``head`` and ``class_size`` of its class and, if they are to be counted, ``n_links``."""
     texts = docs.select(document_key(), whole_text().alias("text"))
     schema = f"doc {DOC_TYPE}, digest binary, shingles long, signature binary"
     signed = store(texts.mapInArrow(partial(_sign, similarity=similarity), schema))
@@ -66,8 +69,9 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
         .agg(F.min("doc").alias("doc"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    candidates = _in_blocks(nodes, _bucket_memberships(nodes, similarity), block_size)
-    links = store(_verified(candidates, _screened(candidates, similarity, block_size), texts, similarity))
+    candidates, texts = _candidates(nodes, texts, similarity, block_size, count_links)
+    verified = _verified(candidates, _screened(candidates, similarity, block_size), texts, similarity)
+    links = store(verified.unionByName(_links_within_cores(candidates)))
 
     edges = links.where(F.col("node") != F.col("leader")).select(F.col("node").alias("a"), F.col("leader").alias("b"))
     linked = store(
@@ -86,7 +90,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_size: int) -> DataFr
         "doc",
         F.coalesce("head", "doc").alias("head"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.when(F.lit(count_links), F.coalesce("n_links", F.lit(0))).alias("n_links"),
     )
 
 
@@ -109,31 +113,59 @@ def _bucket_memberships(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _in_blocks(nodes: DataFrame, memberships: DataFrame, block_size: int) -> DataFrame:
-    """The nodes that have candidates, each with its ``block``: its cell, or a part of it if that is large."""
-    members = store(nodes.drop("digest").join(memberships, "node"))
+def _candidates(
+    nodes: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The nodes that share a bucket, and their texts.
+
+    Each has a ``block``, which is its cell or a part of a large one, and may there belong to the ``core``.
+    """
+    members = store(nodes.drop("digest").join(_bucket_memberships(nodes, similarity), "node"))
+    texts = store(first_per_group(texts, ["doc"], "doc").join(members, "doc").select("node", "cell", "text"))
     places = F.least(F.greatest(F.col("shingles") / _SHINGLES_PER_PLACE, F.lit(1)), F.lit(block_size))
-    cells = members.groupBy("cell").agg(F.ceil(F.sum(places) / block_size).alias("blocks"))
-    block = F.xxhash64("cell", _part_of(F.col("blocks")))
-    return store(lookup(members, cells, "cell").withColumn("block", block).drop("cell", "blocks", "shingles"))
+    cells = store(members.groupBy("cell").agg(F.ceil(F.sum(places) / block_size).alias("blocks")))
+    cores = find_cores(lookup(texts, cells.where(F.col("blocks") > 1), "cell", "left_semi"), similarity, count_links)
+
+    block = F.xxhash64("cell", _part_of(F.col("blocks"))).alias("block")
+    placed = lookup(members.join(cores, "node", "left"), cells, "cell")
+    return store(placed.select("node", "copies", "signature", "buckets", block, "core")), texts
+
+
+def _links_within_cores(candidates: DataFrame) -> DataFrame:
+    members = candidates.where(F.col("core").isNotNull())
+    cores = members.groupBy("core").agg(F.sum("copies").alias("documents"), F.min("node").alias("leader"))
+    return lookup(members, cores, "core").selectExpr("node", "documents - copies AS links", "leader")
 
 
 def _screened(candidates: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """``node`` and the ``partner_blocks`` that hold its candidates after pruning."""
-    parts = F.ceil(F.col("size") / block_size)
-    dealt = candidates.select("node", "block", "signature", F.inline("buckets")).withColumns(
-        {"own": _part_of(parts), "other": F.explode(F.sequence(F.lit(0), parts - 1))}
+    """``node`` and the ``partner_blocks`` that hold its candidates after pruning.
+
+    A large bucket is cut into parts, each of which meets every other. Only the parts of its largest core,
+    which come last, do not meet each other.
+    """
+    members = candidates.select("node", "block", "core", "signature", F.inline("buckets"))
+    cores = members.where(F.col("core").isNotNull() & (F.col("size") > block_size)).groupBy("bucket", "core").count()
+    largest = store(first_per_group(cores, ["bucket"], F.desc("count"), "core").toDF("bucket", "main", "inside"))
+
+    inside, is_inside = F.coalesce("inside", F.lit(0)), F.col("core") == F.col("main")
+    outer, inner = F.ceil((F.col("size") - inside) / block_size), F.ceil(inside / block_size)
+    to_meet = F.when(is_inside, outer).otherwise(outer + inner)
+    dealt = lookup(members, largest, "bucket", "left").withColumns(
+        {
+            "own": F.when(is_inside, outer + _part_of(inner)).otherwise(_part_of(outer)),
+            "other": F.explode(F.when(to_meet > 0, F.sequence(F.lit(0), to_meet - 1))),
+        }
     )
-    tiles = _tiled(dealt, "own", "other", "bucket").select("tile", "side", "node", "block", "band", "signature")
+    tiles = _tiled(dealt, "own", "other", "bucket").select(*_TILED, "block", "band", "signature")
     survivors = tiles.mapInArrow(partial(_screen, similarity=similarity), "node long, partner_block long")
     return survivors.groupBy("node").agg(F.collect_set("partner_block").alias("partner_blocks"))
 
 
 def _verified(candidates: DataFrame, partners: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """For each node and tile: its ``links`` to documents there, and a ``leader`` to which links connect it."""
-    wanted = candidates.drop("buckets").join(partners, "node").join(first_per_group(texts, ["doc"], "doc"), "doc")
+    wanted = candidates.drop("buckets").join(partners, "node").join(texts, "node")
     dealt = wanted.withColumn("other", F.explode("partner_blocks"))
-    tiles = _tiled(dealt, "block", "other").select("tile", "side", "node", "copies", "signature", "text")
+    tiles = _tiled(dealt, "block", "other").select(*_TILED, "copies", "signature", "text")
     return tiles.mapInArrow(partial(_verify, similarity=similarity), "node long, links long, leader long")
 
 
@@ -210,10 +242,13 @@ def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs(tiles: pa.RecordBatch) -> Iterator[Pairs]:
-    """The row numbers of the pairs within each tile, a bounded number at a time."""
+    """The row numbers of the pairs within each tile that are not of one core, a bounded number at a time."""
     tile, side, row = tiles["tile"].to_numpy(), tiles["side"].to_numpy(), np.arange(len(tiles))
+    core = tiles["core"].fill_null(-1).to_numpy()
     run = np.cumsum(arrays.changes(tile) | arrays.changes(side))
     first_partner = np.where(side == 0, row + 1, np.searchsorted(run, run, "right"))
     partners = np.searchsorted(tile, tile, "right") - first_partner
     for rows in arrays.portions(partners, _PAIRS_AT_ONCE):
-        yield np.repeat(row[rows], partners[rows]), arrays.ranges(first_partner[rows], partners[rows])
+        left, right = np.repeat(row[rows], partners[rows]), arrays.ranges(first_partner[rows], partners[rows])
+        unproved = (core[left] != core[right]) | (core[left] < 0)
+        yield left[unproved], right[unproved]

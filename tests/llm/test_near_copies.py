@@ -38,7 +38,19 @@ def test_large_groups_lose_no_link_when_they_are_cut_into_tiles(spark, configure
     docs += [Doc(200 + n, f"{passage} {prose(n % 25, n + 10)}") for n in range(80)]
     docs += [Doc(300 + n, numbered(4 * n, 4 * n + 60)) for n in range(40)]
 
-    assert_rows(near_copy_classes(frame(spark, docs), block_size=block_size), brute_force.near_copy_classes(docs))
+    expected = brute_force.near_copy_classes(docs)
+    assert_rows(near_copy_classes(frame(spark, docs), block_size=block_size), expected)
+    kept = drop_near_copies(frame(spark, docs), block_size=block_size)
+    assert_rows(kept.select("doc_id"), {(class_id,) for _, class_id, *_ in expected})
+
+
+def test_a_huge_group_of_close_copies_is_linked_without_its_800_million_pairs(spark):
+    page, count = prose(200, 0), 40_000
+    docs = [Doc(n, f"{edited(page, 1, n)} {n}") for n in range(count)]
+
+    classes = near_copy_classes(frame(spark, docs)).groupBy("class_id", "class_size", "n_links").count()
+
+    assert_rows(classes, [(0, count, count - 1, count)])
 
 
 def test_required_matches_follow_the_posterior():
