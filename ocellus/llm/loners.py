@@ -1,0 +1,37 @@
+"""Clearing a crowded bucket of texts that merely share a passage, without looking at their pairs.
+
+Two texts of similarity t or more each share at least that part of their shingles. So a text that has too
+many shingles to itself is linked to none of the others. Texts made from one template are mostly of this kind.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ocellus.llm import arrays
+from ocellus.llm.minhash import ShingleSets, Similarity
+
+
+def find_loners(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``node`` of those rows of ``node`` and ``text`` that provably have no link to any of the others."""
+
+    def shingle_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.bounded(batches, "text"):
+            sets = ShingleSets(batch["text"], similarity.shingle_words)
+            owner = {"node": batch["node"].take(sets.text), "size": sets.sizes[sets.text]}
+            yield pa.record_batch({"shingle": sets.shingles.view("int64"), **owner})
+
+    return (
+        texts.mapInArrow(shingle_rows, "shingle long, node long, size long")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("size").alias("size"))
+        .where(F.col("holders") == 1)
+        .groupBy("node", "size")
+        .count()
+        .where((F.col("size") - F.col("count")) / F.col("size") < similarity.threshold)
+        .select("node")
+    )

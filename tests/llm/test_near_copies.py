@@ -53,6 +53,16 @@ def test_a_huge_group_of_close_copies_is_linked_without_its_800_million_pairs(sp
     assert_rows(classes, [(0, count, count - 1, count)])
 
 
+def test_pages_of_one_template_are_told_apart_and_their_few_near_copies_found(spark):
+    template, count = prose(70, 0), 30_000
+    docs = [Doc(n, f"{template} {numbered(25 * n, 25 * n + 25)}") for n in range(count)]
+    docs += [Doc(count + doc.doc_id, f"{doc.text} more") for doc in docs[:50]]
+
+    linked = near_copy_classes(frame(spark, docs)).where("n_links > 0 OR class_id != doc_id")
+
+    assert_rows(linked, [(first + n, n, 2, 1) for first in (0, count) for n in range(50)])
+
+
 def test_required_matches_follow_the_posterior():
     similarity, grid = Similarity(tolerance=1e-4), (np.arange(100_000) + 0.5) / 100_000
 
