@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ocellus.operators.joins import lookup
 from ocellus.sources.scratch import materialize, materialize_measured, release
 
+_EDGES_PER_TASK = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node``, ``component`` for every node on an undirected edge ``a``, ``b``.
@@ -19,9 +21,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, remaining = materialize_measured(edges.select("a", "b"), F.count("*"))
     while remaining or not merges:
-        merged_into = materialize(_choose_neighbours(edges, seed=len(merges)))
+        # The tasks shrink in number with the graph, or the last passes would cost as much as the first.
+        graph = edges.coalesce(remaining // _EDGES_PER_TASK + 1)
+        merged_into = materialize(_choose_neighbours(graph, seed=len(merges)))
         merges.append(merged_into)
-        merged, remaining = materialize_measured(_merged_edges(edges, merged_into), F.count("*"))
+        merged, remaining = materialize_measured(_merged_edges(graph, merged_into), F.count("*"))
         release(edges)
         edges = merged
 
