@@ -25,7 +25,7 @@ _SHARD_BYTES = 2**17
 _FIRST_CHARACTER = 0x10000
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20, max_variants: int = 4096) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, max_variants: int = 1024) -> DataFrame:
     """All documents, without the words covered by a run of ``window`` words that also starts earlier.
 
     Words are separated by ASCII white space and compared unchanged. Earlier means under a smaller id, or
@@ -55,7 +55,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, max_variants: in
     )
 
 
-def repeated_passages(docs: DataFrame, window: int = 20, max_variants: int = 4096) -> DataFrame:
+def repeated_passages(docs: DataFrame, window: int = 20, max_variants: int = 1024) -> DataFrame:
     """Where text was copied from: ``doc_id``, ``start``, ``length``, ``first_doc_id`` and ``first_start``.
 
     There is a row for each occurrence of a recurring passage, the first included, under the rules of
