@@ -27,7 +27,8 @@ def sql_for(job: Callable) -> str:
 
 def has_sql(job: Callable) -> bool:
     """Whether SQL can state, and does state, what a job returns."""
-    return files(_package(job)).joinpath("sql", f"{job.__name__}.sql").is_file()
+    package = _package(job)
+    return bool(package) and files(package).joinpath("sql", f"{job.__name__}.sql").is_file()
 
 
 def _package(job: Callable) -> str:
