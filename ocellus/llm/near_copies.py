@@ -148,17 +148,18 @@ def _links_within_cores(candidates: DataFrame) -> DataFrame:
 def _screened(candidates: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     """``node`` and the ``partner_blocks`` that hold its candidates after pruning.
 
-    A large bucket is cut into parts, each of which meets every other. Only the parts of its largest core,
-    which come last, do not meet each other.
+    What remains of a crowded bucket is cut into parts, each of which meets every other. Only the parts of
+    its largest core, which come last, do not meet each other.
     """
     members = candidates.select("node", "block", "core", "signature", F.inline("buckets"))
-    cores = members.where(F.col("core").isNotNull() & (F.col("size") > block_size)).groupBy("bucket", "core").count()
-    largest = store(first_per_group(cores, ["bucket"], F.desc("count"), "core").toDF("bucket", "main", "inside"))
+    by_core = members.where(F.col("size") > block_size).groupBy("bucket", "core").count()
+    largest_core = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
+    crowded = store(by_core.groupBy("bucket").agg(F.sum("count").alias("remaining"), largest_core.alias("main")))
 
-    inside, is_inside = F.coalesce("inside", F.lit(0)), F.col("core") == F.col("main")
-    outer, inner = F.ceil((F.col("size") - inside) / block_size), F.ceil(inside / block_size)
+    inside, is_inside = F.coalesce("main.count", F.lit(0)), F.col("core") == F.col("main.core")
+    outer, inner = F.ceil((F.coalesce("remaining", "size") - inside) / block_size), F.ceil(inside / block_size)
     to_meet = F.when(is_inside, outer).otherwise(outer + inner)
-    dealt = lookup(members, largest, "bucket", "left").withColumns(
+    dealt = lookup(members, crowded, "bucket", "left").withColumns(
         {
             "own": F.when(is_inside, outer + _part_of(inner)).otherwise(_part_of(outer)),
             "other": F.explode(F.when(to_meet > 0, F.sequence(F.lit(0), to_meet - 1))),
