@@ -73,7 +73,10 @@ def top_or_placeholder(
     if not placeholder:
         return frame.orderBy(*order) if n is None else frame.orderBy(*order).limit(n)
     if n is None:
-        return or_placeholder(frame, *values).orderBy(*order)
+        # The placeholder is sorted in after all rows, and stays only if that makes it the very first.
+        last = frame.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(_row_of(frame, values))), "id")
+        ordered = frame.withColumn("_last", F.lit(-1)).union(last).orderBy("_last", *order)
+        return ordered.where((F.monotonically_increasing_id() == 0) | (F.col("_last") < 0)).drop("_last")
     # At most n rows are left, so they can be gathered and tested for emptiness without a shuffle.
     gathered = frame.orderBy(*order).limit(n).agg(F.collect_list(F.struct(*frame.columns)).alias("rows"))
     rows = F.when(F.size("rows") > 0, F.col("rows")).otherwise(F.array(_row_of(frame, values)))
