@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ocellus.llm import arrays
 from ocellus.llm.corpus import whole_text
-from ocellus.llm.tokens import Encoder
+from ocellus.llm.tokens import Encoder, load_vocabulary
 
 _ID_BYTES = 4
 _PIECE = "struct<doc_id: long, row_id: long, start: long, length: long, doc_tokens: long, offset: long>"
@@ -58,11 +58,11 @@ def pack_documents(
     a null or repeated id are all packed, and told apart by the piece's ``row_id``. Ties go to the earlier
     document and sequence. An empty table gives no rows.
     """
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(tokenizer_file))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(load_vocabulary(tokenizer_file))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pool in arrays.bounded(batches, "text", pool_bytes):
-            yield _sequences(pool, encoder.value, layout)
+            yield _sequences(pool, Encoder(*vocabulary.value), layout)
 
     return (
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))

@@ -26,23 +26,33 @@ _OLD_SCRIPTS = 0xE0
 _BYTES_AT_ONCE = 2**16
 
 
+def load_vocabulary(file: str | None = None) -> tuple[Tokenizer, Encoding | None]:
+    """A tokenizer from its JSON file and, if it lies beside that as ``.tiktoken`` ranks, the same vocabulary again.
+
+    The default is ``DEFAULT_VOCABULARY`` in the folder ``$TOKENIZER_DIR``. The result holds nothing of this
+    package, so it can be broadcast to executors that lack it.
+    """
+    if file is None and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}.")
+    path = Path(file) if file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    tokenizer = Tokenizer.from_file(str(path))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer, _read_ranks(path.with_suffix(".tiktoken"))
+
+
 class Encoder:
-    """Gives the ids of a tokenizer's JSON file, by default ``DEFAULT_VOCABULARY`` in ``$TOKENIZER_DIR``.
+    """Gives the ids that the tokenizer gives for whole texts.
 
     Two shortcuts leave those ids as they are. A byte-level tokenizer never joins a printable ASCII character
-    with a space after it, so its texts are cut there and each distinct chunk is encoded once. And if the
-    same vocabulary lies beside the file as ``.tiktoken`` ranks, that faster library encodes the ordinary chunks.
+    with a space after it, so its texts are cut there and each distinct chunk is encoded once. And if its
+    vocabulary is also given as ranks, that faster library encodes the ordinary chunks.
     """
 
-    def __init__(self, file: str | None = None) -> None:
-        if file is None and "TOKENIZER_DIR" not in os.environ:
-            raise ValueError(f"Name a tokenizer file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}.")
-        path = Path(file) if file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-        self.tokenizer = Tokenizer.from_file(str(path))
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self._cuts_at_spaces = _splits_before_spaces(self.tokenizer)
-        self._by_ranks = _read_ranks(path.with_suffix(".tiktoken")) if self._cuts_at_spaces else None
+    def __init__(self, tokenizer: Tokenizer, by_ranks: Encoding | None) -> None:
+        self.tokenizer = tokenizer
+        self._cuts_at_spaces = _splits_before_spaces(tokenizer)
+        self._by_ranks = by_ranks if self._cuts_at_spaces else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens added, and their bounds."""

@@ -1,4 +1,5 @@
 import os
+import pickle
 from collections import defaultdict
 from pathlib import Path
 from random import Random
@@ -11,7 +12,7 @@ from tokenizers import Tokenizer
 
 from ocellus.llm.packing import Layout, pack_documents, place
 from ocellus.llm.queries import packing_manifest
-from ocellus.llm.tokens import Encoder
+from ocellus.llm.tokens import Encoder, load_vocabulary
 from tests.comparison import assert_rows
 from tests.llm.corpora import Doc, frame, prose, read_docs
 
@@ -33,12 +34,16 @@ def test_encoding_by_chunks_gives_the_ids_of_whole_texts(file):
     texts = ["".join(random.choices([*parts, "<|endoftext|>"], k=random.randrange(15))) for _ in range(3000)]
     texts += [f"a{chr(code)}'s 1{chr(code)}'s  {chr(code)}" for code in range(0x900)]
 
-    ids, bounds = Encoder(vocabulary(file)).encode(pa.array(texts))
+    ids, bounds = Encoder(*load_vocabulary(vocabulary(file))).encode(pa.array(texts))
 
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
 
+def test_the_vocabulary_can_be_read_by_an_executor_without_this_package():
+    assert b"ocellus.llm" not in pickle.dumps(load_vocabulary())
+
+
 def test_a_document_goes_to_the_cheapest_sequence_rather_than_the_emptiest():
     # With 40 tokens the first sequence costs 173, and with 21 and 20 the second costs 111.
     assert place([40, 21, 20, 10], Layout(capacity=60, model_width=1)) == [
