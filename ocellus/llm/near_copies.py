@@ -9,7 +9,7 @@
 Pairs never become rows. Steps 3 and 4 work on *tiles*, each at most two bounded blocks of nodes, and
 return a few rows per node: the blocks in which it has candidates, then its number of links and a node to
 which it is connected. A large bucket is thus spread over many tasks. Before that, two exact arguments take
-out what most often makes it large: ``cores`` proves links in bulk, and ``loners`` proves their absence.
+out what most often makes it large: ``cores`` proves links in bulk, and ``rare_shingles`` their absence.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from ocellus.llm import arrays
 from ocellus.llm.cores import find_cores
 from ocellus.llm.corpus import DOC_TYPE, carrying, document_key, id_of, store, store_alone, uniform, whole_text
-from ocellus.llm.loners import find_loners
 from ocellus.llm.minhash import Pairs, ShingleSets, Signatures, Similarity
+from ocellus.llm.rare_shingles import rare_buckets
 from ocellus.operators.components import connected_components
-from ocellus.operators.joins import flag_matches, lookup, shuffle_partitions
+from ocellus.operators.joins import lookup, shuffle_partitions
 from ocellus.operators.relational import first_per_group
 
 # A text with more shingles than this takes up more than one place in a block.
@@ -120,25 +120,31 @@ def _candidates(
     """The nodes that share a bucket, and their texts.
 
     Each has a ``block``, which is its cell or a part of a large one, and may there belong to the ``core``.
-    A node with no link to any member of any crowded bucket keeps only its other ``buckets``.
     """
     members = store(nodes.drop("digest").join(_bucket_memberships(nodes, similarity), "node"))
-    texts = store(first_per_group(texts, ["doc"], "doc").join(members, "doc").select("node", "cell", "text"))
+    crowded = (F.array_max("buckets.size") > block_size).alias("crowded")
+    wanted = members.select("doc", "node", "cell", crowded)
+    texts = store(first_per_group(texts, ["doc"], "doc").join(wanted, "doc").drop("doc"))
+    sifted = _sifted(members, texts.where("crowded").select("node", "text"), similarity, block_size)
+
     places = F.least(F.greatest(F.col("shingles") / _SHINGLES_PER_PLACE, F.lit(1)), F.lit(block_size))
-    cells = store(members.groupBy("cell").agg(F.ceil(F.sum(places) / block_size).alias("blocks")))
+    cells = store(sifted.groupBy("cell").agg(F.ceil(F.sum(places) / block_size).alias("blocks")))
     cores = find_cores(lookup(texts, cells.where(F.col("blocks") > 1), "cell", "left_semi"), similarity, count_links)
 
-    crowd = texts.join(members.where(F.array_max("buckets.size") > block_size), "node", "left_semi")
-    uncrowded = F.filter("buckets", lambda bucket: bucket["size"] <= block_size)
-    sifted = flag_matches(members, find_loners(crowd, similarity), "alone").withColumn(
-        "buckets", F.when(F.col("alone"), uncrowded).otherwise(F.col("buckets"))
-    )
-
     block = F.xxhash64("cell", _part_of(F.col("blocks"))).alias("block")
     placed = lookup(sifted.join(cores, "node", "left"), cells, "cell")
     return store(placed.select("node", "copies", "signature", "buckets", block, "core")), texts
 
 
+def _sifted(members: DataFrame, crowd: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """The members, with the distinctive texts of the crowd moved to the buckets and cells of their rare shingles."""
+    uncrowded = F.filter("buckets", lambda bucket: bucket["size"] <= block_size)
+    retained = F.when(F.col("distinctive"), uncrowded).otherwise(F.col("buckets"))
+    return members.join(rare_buckets(crowd, similarity, block_size), "node", "left").withColumns(
+        {"buckets": F.concat(retained, F.coalesce("rare_buckets", F.array())), "cell": F.coalesce("rare_cell", "cell")}
+    )
+
+
 def _links_within_cores(candidates: DataFrame) -> DataFrame:
     members = candidates.where(F.col("core").isNotNull())
     cores = members.groupBy("core").agg(F.sum("copies").alias("documents"), F.min("node").alias("leader"))

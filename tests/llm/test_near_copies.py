@@ -5,6 +5,7 @@ import pytest
 from ocellus.llm.minhash import STEP, ShingleSets, Signatures, Similarity
 from ocellus.llm.near_copies import drop_near_copies, near_copy_classes
 from ocellus.llm.queries import near_copy_links
+from ocellus.llm.rare_shingles import rare_buckets
 from tests.comparison import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpora import Doc, assert_passed_on, edited, frame, prose, read_docs
@@ -63,6 +64,26 @@ def test_pages_of_one_template_are_told_apart_and_their_few_near_copies_found(sp
     assert_rows(linked, [(first + n, n, 2, 1) for first in (0, count) for n in range(50)])
 
 
+def test_pages_of_one_template_meet_only_their_own_versions(spark):
+    template = prose(70, 0)
+    pages = [f"{template} {numbered(25 * n, 25 * n + 25)}" for n in range(300)]
+    texts = [*pages, *(f"{page} more" for page in pages), f"{template} bare"]
+    crowd = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+
+    found = rare_buckets(crowd, Similarity(), 1024).select("node", "distinctive", "rare_buckets.size", "rare_cell")
+
+    assert_rows(found, [(n, True, [2], n % 300) for n in range(600)] + [(600, False, [], None)])
+
+
+def test_a_page_that_leaves_the_crowd_keeps_its_links_to_those_that_stay(spark):
+    template = prose(84, 0)
+    # Against 80 shingles of template, a page is distinctive from 21 words of its own on.
+    texts = [f"{template} {numbered(50 * n, 50 * n + own)}" for n in range(25) for own in (3, 9, 19, 21, 30, 45)]
+    docs = list(map(Doc, range(len(texts)), texts))
+
+    assert_rows(near_copy_classes(frame(spark, docs), block_size=7), brute_force.near_copy_classes(docs))
+
+
 def test_required_matches_follow_the_posterior():
     similarity, grid = Similarity(tolerance=1e-4), (np.arange(100_000) + 0.5) / 100_000
 
