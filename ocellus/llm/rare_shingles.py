@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from ocellus.llm import arrays
 from ocellus.llm.corpus import store
 from ocellus.llm.minhash import ShingleSets, Similarity
-from ocellus.operators.joins import flag_matches
-from ocellus.operators.relational import top_per_group
+from ocellus.operators.joins import flag_matches, lookup
 
 # A shingle is rare if at most this many texts hold it. Texts with too few such shingles stay in the crowd.
 _MAX_HOLDERS = 128
@@ -64,11 +63,12 @@ def _holders_of_rare_shingles(texts: DataFrame, similarity: Similarity, max_hold
             yield pa.record_batch({"shingle": sets.shingles.view("int64"), **holder})
 
     holdings = texts.mapInArrow(shingle_rows, "shingle long, node long, shingles long")
+    # Counts are added up on the map side, so the holders of a common shingle are never brought together.
+    common = store(holdings.groupBy("shingle").count().where(F.col("count") > max_holders).select("shingle"))
     return (
-        top_per_group(holdings, ["shingle"], ["node"], max_holders + 1)
+        lookup(holdings, common, "shingle", "left_anti")
         .groupBy("shingle")
         .agg(F.sort_array(F.collect_list(F.struct("node", "shingles"))).alias("holders"))
-        .where(F.size("holders") <= max_holders)
         .groupBy("holders")
         .count()
         .select(
