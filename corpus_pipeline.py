@@ -31,11 +31,12 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources share, and any document that consisted of nothing else.
 
+    The first document with such a line keeps it, so that a widely reprinted text is not lost altogether.
     ``n_chars`` is counted again where lines went. All other rows pass unchanged, null or empty texts too.
     """
     changed = F.size("removed_lines") > 0
     return (
-        remove_boilerplate(docs.select(*DOCUMENT_COLUMNS))
+        remove_boilerplate(docs.select(*DOCUMENT_COLUMNS), keep_first=True)
         .withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
         .where(~changed | F.col("text").rlike(r"\S"))
         .select(*DOCUMENT_COLUMNS)

@@ -7,7 +7,7 @@ from math import ceil, sqrt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ocellus.llm.corpus import attach, carrying, document_key, store
+from ocellus.llm.corpus import attach, carrying, document_key, store, store_alone
 from ocellus.operators.joins import lookup
 from ocellus.sources.scratch import release
 
@@ -18,13 +18,19 @@ _LINE = ["line_hash", "line_crc"]
 _STANDARD_ERRORS = 6
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source", precision: int = 12) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame, min_sites: int = 10, site: str = "source", precision: int = 12, keep_first: bool = False
+) -> DataFrame:
     """All documents, without the lines that occur under at least ``min_sites`` different values of ``site``.
 
     Lines end at a line feed and are compared without the white space around them. Blank lines stay, and
     so do lines that one site repeats however often. ``removed_lines`` lists the numbers, from 0, of the
     lines that went, and ``n_lines`` counts those that the text had.
 
+    An article that many sites reprint looks like boilerplate too. With ``keep_first``, each such line stays
+    in the document with the smallest id that has it, so the corpus keeps one copy of the article. A null
+    id comes after all others, and texts that share an id are ordered by their hash.
+
     A null site does not count as a site, though its documents lose their boilerplate too. A null text
     stays null and has no lines, a text of nothing but boilerplate becomes empty, repeated rows are
     treated alike, and an empty table gives no rows. ``precision`` is the base-2 logarithm of the number
@@ -33,7 +39,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
     lines = store(_hashed_lines(docs, site))
     widespread = _widespread(lines, min_sites, precision)
     found = lookup(lines, widespread, _LINE, "left_semi")
-    removals = store(found.groupBy("doc").agg(F.sort_array(F.collect_set("number")).alias("numbers")))
+    removals = store_alone(docs.sparkSession, lambda: _by_document(_after_first(found) if keep_first else found))
     release(lines, widespread)
 
     rows = carrying(docs, document_key(), without=("n_lines", "removed_lines"))
@@ -75,3 +81,14 @@ def _widespread(lines: DataFrame, min_sites: int, precision: int) -> DataFrame:
     widespread = store(plausible.where(certain).unionByName(recounted.where(F.col("sites") >= min_sites)))
     release(plausible)
     return widespread
+
+
+def _after_first(lines: DataFrame) -> DataFrame:
+    """The occurrences of each line outside the first document that has it."""
+    stored = store(lines.drop("site"))
+    firsts = stored.groupBy(*_LINE).agg(F.min("doc").alias("first_doc"))
+    return lookup(stored, firsts, _LINE).where(F.col("doc") != F.col("first_doc"))
+
+
+def _by_document(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("doc").agg(F.sort_array(F.collect_set("number")).alias("numbers"))

@@ -37,6 +37,17 @@ def test_lines_near_the_threshold_are_judged_exactly_with_a_coarse_sketch(spark,
     assert_rows(cleaned.select("doc_id", "text"), enumerate(without_boilerplate(docs, 200)))
 
 
+def test_a_reprinted_article_can_be_kept_once_without_the_boilerplate_around_it(spark, many_tasks):
+    docs = [Doc(n, f"Home\nheadline\nby site {n}\nstory", source=f"site{n}") for n in (7, 5, None)]
+    docs += [Doc(1, "Home\nweather"), docs[1], Doc(9, "headline\nstory"), Doc(0, None)]
+
+    assert_rows(
+        remove_boilerplate(frame(spark, docs), min_sites=3, keep_first=True).select("doc_id", "text"),
+        [(0, None), (1, "Home\nweather"), (7, "by site 7"), (9, ""), (None, "by site None")]
+        + [(5, "headline\nby site 5\nstory")] * 2,
+    )
+
+
 def test_odd_documents(odd, odd_frame):
     cleaned = remove_boilerplate(odd_frame, min_sites=2)
 

@@ -21,8 +21,9 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, odd, tmp_pa
 
     assert {tuple(rows[0].asDict()) for rows in results[:-1]} == {corpus_pipeline.DOCUMENT_COLUMNS}
     assert sorted(row.doc_id for row in good) == [doc.doc_id for doc in clean + near_copies]
-    assert sorted(stripped) == [(*doc, len(doc.text)) for doc in clean + near_copies]
-    assert sorted(distinct) == [(*doc, len(doc.text)) for doc in clean]
+    originals = [clean[0]._replace(text=f"{clean[0].text}\n{footer}"), *clean[1:]]
+    assert sorted(stripped) == [(*doc, len(doc.text)) for doc in originals + near_copies]
+    assert sorted(distinct) == [(*doc, len(doc.text)) for doc in originals]
     assert set(mixed) < set(distinct) and len(mixed) > len(set(mixed))
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == Counter(row.doc_id for row in mixed)
 
@@ -30,12 +31,12 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, odd, tmp_pa
     assert Counter(piece.doc_id for piece in whole_run) == Counter(row.doc_id for row in mixed)
 
 
-def test_only_documents_that_were_all_boilerplate_leave_the_line_stage(spark):
+def test_only_later_copies_of_a_text_on_many_sites_leave_the_line_stage(spark):
     docs = [Doc(n, "Home\n\n", source=f"site{n}") for n in range(10)] + [Doc(10, None), Doc(11, ""), Doc(None, "own")]
 
     stripped = corpus_pipeline.strip_boilerplate(spark, with_clashing_columns(frame(spark, docs)), "")
 
-    assert {row[:2] for row in stripped.collect()} == {(10, None), (11, ""), (None, "own")}
+    assert {row[:2] for row in stripped.collect()} == {(0, "Home\n\n"), (10, None), (11, ""), (None, "own")}
 
 
 def test_no_documents(spark, no_docs, tmp_path):
