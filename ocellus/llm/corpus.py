@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.operators.joins import lookup
+from ocellus.operators.ordered import running_totals
 from ocellus.sources.scratch import materialize, scratch_scope
 
 DOC_TYPE = "struct<id: long, text_hash: long>"
@@ -85,6 +86,19 @@ def store_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFram
         return outside.run(store, build())
 
 
+def number_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``repeat``, which counts from 1 the rows that share a ``key``, so that they can be told apart.
+
+    No task sorts more than one partition's part of a key. The result is stored, so each row keeps its number.
+    """
+
+    def numbered() -> DataFrame:
+        blocks = store(rows.withColumn("block", F.spark_partition_id()))
+        return running_totals(blocks, [key], F.col("block"), [key], {"repeat": F.lit(1)}).drop("block")
+
+    return store_alone(rows.sparkSession, numbered)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     before = spark.conf.get(_SHUFFLE_CLEANUP)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import groupby
 from math import ceil
 from typing import NamedTuple
@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ocellus.llm.corpus import carrying, store_measured, stored_size, whole_text
+from ocellus.llm.corpus import carrying, number_repeats, store, store_measured, stored_size, whole_text
 from ocellus.operators.joins import shuffle_partitions
 from ocellus.sources.scratch import release
 
@@ -51,8 +51,8 @@ def shard_documents(docs: DataFrame, shards: int = 16, tolerance: float = 0.001,
     Size is the text's UTF-8 bytes (none if null) plus 1. Each boundary between shards is off by at most
     ``tolerance`` of a shard, or half of the largest document if that is more; so a very long text, or
     too few texts, may leave shards empty. The order is pseudo-random. Equal texts are neighbours, and
-    share a shard unless that would break the bound. Rows equal in both text and id cannot be told
-    apart: they always share a shard, in consecutive slots. An empty table gives no rows.
+    share a shard unless that would break the bound. The same holds for repeated rows and for copies
+    without an id. An empty table gives no rows.
 
     Every shard is cut further into key ranges, one per task, so no task sorts a whole shard.
     """
@@ -70,7 +70,13 @@ def shard_documents(docs: DataFrame, shards: int = 16, tolerance: float = 0.001,
     between_tasks = [
         _Target(part_bytes * part, _TASK_TOLERANCE * part_bytes) for part in range(shards * parts) if part % parts
     ]
-    splitters = _find_splitters(keys, between_shards + between_tasks) if size["total"] else {}
+    targets = between_shards + between_tasks if size["total"] else []
+    splitters = _find_splitters(keys, targets)
+    if texts := _texts_in_the_way(splitters, size["largest"]):
+        release(keys)
+        rows = _with_repeats_apart(rows, texts)
+        keys = store(rows.drop("row"))
+        splitters = _find_splitters(keys, targets)
     release(keys)
 
     origin = _Edge(0, 0, 0)
@@ -89,6 +95,25 @@ def _sort_key(seed: int) -> Column:
     return F.shiftleft(text, _COPY_BITS).bitwiseOR(copy)
 
 
+def _texts_in_the_way(splitters: Mapping[_Target, _Edge], largest: int) -> set[int]:
+    """The text bits of the keys that so many rows share that a splitter missed its target. At most one per target."""
+    return {
+        (edge.key if edge.bytes_below <= target.bytes_below else edge.key - 1) >> _COPY_BITS
+        for target, edge in splitters.items()
+        if abs(edge.bytes_below - target.bytes_below) > max(target.tolerance, largest / 2)
+    }
+
+
+def _with_repeats_apart(rows: DataFrame, texts: set[int]) -> DataFrame:
+    """The rows, with those of the given texts spread over their text's keys even where they share an id."""
+    text = F.shiftright("key", _COPY_BITS)
+    copy = F.shiftrightunsigned(F.xxhash64("key", "repeat"), 64 - _COPY_BITS)
+    spread = number_repeats(rows.where(text.isin(texts)), "key").select(
+        "row", F.shiftleft(text, _COPY_BITS).bitwiseOR(copy).alias("key"), "size"
+    )
+    return rows.where(~text.isin(texts)).union(spread)
+
+
 def _find_splitters(keys: DataFrame, targets: Sequence[_Target]) -> dict[_Target, _Edge]:
     """Narrow each target down to ever smaller cells of ``2 ** bits`` keys, until an edge of one will do."""
     probes = max(_LEAST_PROBES, 8 * len(targets))

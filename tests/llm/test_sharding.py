@@ -39,6 +39,22 @@ def test_a_text_with_half_of_all_rows_is_spread_over_shards_and_tasks(spark, con
     assert max(Counter(row.task for row in rows).values()) < 1.5 * len(docs) / 12
 
 
+def test_a_row_that_is_repeated_throughout_is_spread_whatever_the_partitioning(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "12"})
+    docs = [Doc(number, prose(10, number)) for number in range(1000)]
+    docs += [Doc(7, prose(10, 7)), Doc(None, prose(10, 8))] * 1000
+
+    rows, again = [
+        shard_documents(frame(spark, docs, parts), shards=4).withColumn("task", F.spark_partition_id()).collect()
+        for parts in (5, 1)
+    ]
+
+    assert_rows([row[:4] for row in rows], docs)
+    assert_balanced(rows, 4)
+    assert max(Counter(row.task for row in rows).values()) < 1.5 * len(docs) / 12
+    assert Counter(rows) == Counter(again)
+
+
 def test_small_groups_of_copies_share_a_shard_whatever_the_partitioning(spark):
     docs = [Doc(0, prose(200, 0)), *(Doc(number, prose(10, number % 100)) for number in range(1, 500))]
 
