@@ -8,7 +8,7 @@ from math import inf
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ocellus.llm.corpus import carrying, store, store_measured, stored_size, uniform, whole_text
+from ocellus.llm.corpus import carrying, number_repeats, store, store_measured, stored_size, uniform, whole_text
 from ocellus.operators.joins import lookup, shuffle_partitions
 from ocellus.sources.scratch import release
 
@@ -33,16 +33,26 @@ def mix_sources(
     A document appears a Poisson-distributed number of times, with its source's ``rate`` as the mean.
     Its rows are numbered by ``copy`` from 0, and all rows are sorted by ``shuffle_key``, also across
     partitions. Both draws are hashes of ``seed``, id, source and text: they do not depend on partitioning
-    or retries, and repeated rows draw alike. A null source is a source of its own, a null or empty text
-    weighs one byte, and an empty table gives no rows.
+    or retries. Rows that agree in all three are numbered, and each draws for itself. A null source is a
+    source of its own, a null or empty text weighs one byte, and an empty table gives no rows.
     """
     if not all(0 <= value < inf for value in [epochs, *(weights or {}).values()]):
         raise ValueError("Weights and epochs must be finite and not negative.")
     identity = F.xxhash64(F.lit(seed), "doc_id", "source", whole_text()).alias("identity")
     rows = carrying(docs, _source_key(), identity, without=("rate", "copy", "shuffle_key"))
+    repeated = F.col("rows") > 1
+    identities, count = store_measured(
+        docs.groupBy(_source_key(), identity).agg(F.sum(stored_size()).alias("bytes"), F.count("*").alias("rows")),
+        repeated=F.count_if(repeated),
+    )
+    if count["repeated"]:
+        rows = _with_repeats_apart(rows, store(identities.where(repeated).select("identity")))
+    distributions = _distributions(identities, weights, exponent, epochs)
+    release(identities)
+
     draw = uniform("identity")
     copies = (
-        lookup(rows, _distributions(docs, weights, exponent, epochs), "source_key")
+        lookup(rows, distributions, "source_key")
         .withColumn("count", F.col("least") + F.size(F.filter("cumulative", lambda chance: chance <= draw)))
         .withColumn("copy", F.explode(F.when(F.col("count") > 0, F.sequence(F.lit(0), F.col("count") - 1))))
         .select("row", "rate", "copy", uniform("identity", "copy").alias("shuffle_key"))
@@ -58,12 +68,19 @@ def _source_key() -> Column:
     return F.struct(F.col("source").cast("string").alias("name")).alias("source_key")
 
 
+def _with_repeats_apart(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Give each repeated row an identity of its own, or all of them would draw one count and go to one task."""
+    numbered = number_repeats(lookup(rows, repeated, "identity", "left_semi"), "identity")
+    renamed = numbered.withColumn("identity", F.xxhash64("identity", "repeat")).drop("repeat")
+    return lookup(rows, repeated, "identity", "left_anti").union(renamed)
+
+
 def _distributions(
-    docs: DataFrame, weights: Mapping[str | None, float] | None, exponent: float, epochs: float
+    sizes: DataFrame, weights: Mapping[str | None, float] | None, exponent: float, epochs: float
 ) -> DataFrame:
     """For each wanted source its ``rate``, and the ``cumulative`` chances of the counts from ``least`` on."""
     weight = F.pow("bytes", exponent) if weights is None else _named_weight(weights)
-    sources = docs.groupBy(_source_key()).agg(F.sum(stored_size()).alias("bytes")).withColumn("weight", weight)
+    sources = sizes.groupBy("source_key").agg(F.sum("bytes").alias("bytes")).withColumn("weight", weight)
     sources, total = store_measured(sources, bytes=F.sum("bytes"), weight=F.sum("weight"))
 
     bytes_per_weight = epochs * total["bytes"] / total["weight"] if total["weight"] else 0.0

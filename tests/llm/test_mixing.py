@@ -2,6 +2,7 @@ from collections import Counter
 from math import exp, factorial
 
 import pytest
+from pyspark.sql import functions as F
 
 from ocellus.llm.mixing import mix_sources
 from tests.comparison import rows_of
@@ -42,6 +43,19 @@ def test_the_order_is_global_and_depends_only_on_the_seed(spark):
     assert sum(source == "web" for *_, source in rows[:900]) == pytest.approx(400, rel=0.15)
 
 
+def test_a_source_of_one_repeated_row_reaches_its_weight_and_is_spread_over_tasks(spark, many_tasks):
+    docs, weights = DOCS[:3000] + [Doc(None, "same text", source="echo")] * 3000, {"web": 3, "echo": 1}
+
+    rows, again = [
+        mix_sources(frame(spark, docs, parts), weights).withColumn("task", F.spark_partition_id()).collect()
+        for parts in (5, 1)
+    ]
+
+    echoes = Counter(row.task for row in rows if row.source == "echo")
+    assert echoes == pytest.approx({0: 500, 1: 500, 2: 500}, rel=0.15)
+    assert rows == again
+
+
 def test_a_very_high_rate_does_not_underflow(spark):
     assert mix_sources(frame(spark, DOCS[:2]), epochs=5000).count() == pytest.approx(10_000, rel=0.05)
 
