@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ocellus.functions.fields import any_null
 from ocellus.model import TABLES, ForeignKey
-from ocellus.operators.joins import flag_matches, lookup
+from ocellus.operators.joins import flag_matches, large, lookup
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -39,7 +39,7 @@ def orphans(rows: DataFrame, parents: DataFrame, foreign_key: ForeignKey) -> Dat
         # Only pairs repeat in the exports, and many copies of one would all meet in one task.
         known = known.distinct()
     referring = rows.where(~any_null(foreign_key.columns))
-    return lookup(referring, known, foreign_key.columns, "left_anti").select(*rows.columns)
+    return lookup(referring, large(known), foreign_key.columns, "left_anti").select(*rows.columns)
 
 
 def flag_orphans(rows: DataFrame, parents: DataFrame, foreign_key: ForeignKey, flag: str) -> DataFrame:
