@@ -11,7 +11,7 @@ from ocellus.changes.statements import read_statements
 from ocellus.changes.updates import ASSIGNMENTS, last_updates
 from ocellus.functions.periods import month_label
 from ocellus.model import TABLES
-from ocellus.operators.joins import flag_matches, lookup
+from ocellus.operators.joins import flag_unknown, lookup
 from ocellus.operators.relational import first_per_group
 from ocellus.sources.exports import Tables
 from ocellus.sources.scratch import materialize
@@ -36,17 +36,14 @@ def ingest_purchases(
     """
     identity = [*TABLES["buys_details"].key, "received_at"]
     month = month_label("received_at")
-    reason = (
-        F.when(~F.col("customer"), "unknown_customer")
-        .when(~F.col("product"), "unknown_product")
-        .when(F.col("warr_no").isNotNull() & ~F.col("warranty"), "unknown_warranty")
-    )
+    parents = ("customer", "product", "warranty")
+    reason = F.coalesce(*[F.when(F.col(f"unknown_{parent}"), f"unknown_{parent}") for parent in parents])
 
     def writes_for(batch: DataFrame) -> Writes:
         months = months_in(batch, "received_at")
-        rows = not_stored(batch.distinct(), warehouse, [ACCEPTED, QUARANTINE], identity, months)
-        for parent in ("customer", "product", "warranty"):
-            rows = flag_matches(rows, store[parent].select(*TABLES[parent].key), parent)
+        rows = not_stored(batch.repartition(*identity).distinct(), warehouse, [ACCEPTED, QUARANTINE], identity, months)
+        for parent in parents:
+            rows = flag_unknown(rows, batch, store[parent].select(*TABLES[parent].key), f"unknown_{parent}")
         judged = materialize(rows.select(*batch.columns, reason.alias("reason")))
         return {
             ACCEPTED: append(judged.where("reason IS NULL").drop("reason"), month),

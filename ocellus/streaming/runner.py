@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from ocellus.operators.joins import keys_found
+from ocellus.operators.joins import large, possible_matches
 from ocellus.operators.relational import stack
 from ocellus.sources.exports import SCHEMAS
 from ocellus.sources.scratch import scratch_scope
@@ -74,4 +74,4 @@ def not_stored(
     stored = [warehouse.read(table, partitions) for table in tables if warehouse.folders(table, partitions)]
     if not stored:
         return rows
-    return rows.join(keys_found(rows.select(*key), stack(stored)), key, "left_anti").select(*rows.columns)
+    return rows.join(large(possible_matches(stack(stored), rows, key)), key, "left_anti").select(*rows.columns)

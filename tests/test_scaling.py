@@ -4,7 +4,13 @@ import re
 
 import pytest
 
+from ocellus.operators.joins import flag_unknown
 from ocellus.quality.keys import orphan_rows
+from ocellus.sources.exports import open_store
+from ocellus.sources.literals import literal_rows
+from ocellus.sources.warehouse import Warehouse
+from ocellus.streaming import ingest
+from ocellus.streaming.runner import catch_up, read_feed
 from tests.comparison import assert_rows
 from tests.datasets import purchase
 
@@ -38,3 +44,30 @@ def test_orphans_are_found_without_broadcasting_parents(spark, exports, plans):
 
     assert_rows(found, [("buys_details", "buys", "1|2", 1), ("buys_details", "warranty", "W", 1)])
     assert not steps(plans, "BroadcastExchange")
+
+
+def test_arriving_purchases_are_checked_without_broadcasting_parents(spark, exports, plans):
+    folder = exports(
+        persons=[{"person_id": 1, "is_customer": True}],
+        products=[{"product_id": 2}],
+        buys_details=[purchase(1, 2, "2024-01-01"), purchase(1, 2, "2024-01-02", warr_no="W")],
+    )
+    warehouse, feed = Warehouse(spark), read_feed(spark, f"{folder}/buys_details*", "buys_details")
+
+    catch_up(ingest.ingest_purchases(feed, open_store(spark, folder), warehouse))
+
+    assert_rows(warehouse[ingest.ACCEPTED].select("warr_no"), [(None,)])
+    assert_rows(warehouse[ingest.QUARANTINE].select("warr_no", "reason"), [("W", "unknown_warranty")])
+    checks = [plan for plan in plans if re.search(r"(persons|products|warranties)\.parquet", plan)]
+    assert checks and not steps(checks, "BroadcastExchange")
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_unknown_values_are_broadcast_only_if_they_fit(spark, plans, broadcast_bytes):
+    rows = literal_rows(spark, "key string", [("a",), ("b",), ("b",), (None,)])
+    keys = literal_rows(spark, "key string", [("a",), ("a",), (None,)])
+
+    flagged = flag_unknown(rows, rows, keys, "unknown", broadcast_bytes)
+
+    assert_rows(flagged, [("a", False), ("b", True), ("b", True), (None, False)])
+    assert bool(steps(plans, "BroadcastExchange")) == bool(broadcast_bytes)
