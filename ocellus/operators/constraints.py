@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ocellus.functions.fields import any_null
 from ocellus.model import TABLES, ForeignKey
-from ocellus.operators.joins import flag_matches, large, lookup
+from ocellus.operators.joins import flag_large_matches, large, lookup
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -44,5 +44,5 @@ def orphans(rows: DataFrame, parents: DataFrame, foreign_key: ForeignKey) -> Dat
 
 def flag_orphans(rows: DataFrame, parents: DataFrame, foreign_key: ForeignKey, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row is an orphan. The keys of the parents must be unique."""
-    matched = flag_matches(rows, referable_keys(parents, foreign_key), flag)
+    matched = flag_large_matches(rows, referable_keys(parents, foreign_key), flag)
     return matched.withColumn(flag, ~(F.col(flag) | any_null(foreign_key.columns)))

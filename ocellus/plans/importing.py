@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.functions.fields import any_null
-from ocellus.model import SET_NULL, Table, dependency_levels
-from ocellus.operators.constraints import flag_orphans
+from ocellus.model import SET_NULL, ForeignKey, Table, dependency_levels
+from ocellus.operators.constraints import flag_orphans, referable_keys
+from ocellus.operators.joins import flag_unknown, in_bounded_tasks, large
 from ocellus.operators.relational import stack
 from ocellus.outcomes import NULL_KEY, ORPHAN
 from ocellus.plans.loading import table_totals
@@ -81,19 +83,28 @@ def _sort_exports(spark: SparkSession, exports: Tables) -> dict[str, _Sorted]:
 
 
 def _sort_rows(rows: DataFrame, table: Table, parents: dict[str, _Sorted]) -> _Sorted:
-    judged = _one_row_per_key(rows, table).withColumns(
-        {"reason": F.when(any_null(table.key), NULL_KEY), "cleared": F.lit(False)}
-    )
-    orphaned = F.col(ORPHAN)
-    for key in table.foreign_keys:
+    def checked(judged: DataFrame, key: ForeignKey) -> DataFrame:
         # A table's key into itself is declared last, when it is known which of its rows stay.
         known = judged.where("reason IS NULL") if key.parent == table.name else parents[key.parent].kept
+        orphaned = F.col(ORPHAN)
         if key.on_delete == SET_NULL:
+            flagged = flag_unknown(judged, rows, referable_keys(known, key), ORPHAN)
             changes = {column: F.when(~orphaned, F.col(column)) for column in key.columns}
             changes["cleared"] = F.col("cleared") | orphaned
         else:
+            flagged = flag_orphans(judged, known, key, ORPHAN)
             changes = {"reason": F.coalesce("reason", F.when(orphaned, ORPHAN))}
-        judged = flag_orphans(judged, known, key, ORPHAN).withColumns(changes).drop(ORPHAN)
+        return flagged.withColumns(changes).drop(ORPHAN)
+
+    keyless = any_null(table.key)
+    unchecked = {"reason": F.when(keyless, NULL_KEY), "cleared": F.lit(False)}
+    judged = rows.select(*table.columns, F.lit(1).alias("copies")).withColumns(unchecked)
+    keys = table.foreign_keys
+    if table.key_size > 1:
+        owner, *keys = keys
+        keyed = _one_row_per_key(rows, table, referable_keys(parents[owner.parent].kept, owner))
+        judged = keyed.withColumn("cleared", F.lit(False)).unionByName(judged.where(keyless))
+    judged = reduce(checked, keys, judged)
 
     judged, counts = materialize_measured(judged, F.expr(f"array({', '.join(_COUNTS.values())})"))
     rejected = judged.where("reason IS NOT NULL").select(
@@ -102,13 +113,17 @@ def _sort_rows(rows: DataFrame, table: Table, parents: dict[str, _Sorted]) -> _S
     return _Sorted(judged.where("reason IS NULL").select(*table.columns), rejected, tuple(counts))
 
 
-def _one_row_per_key(rows: DataFrame, table: Table) -> DataFrame:
-    """The model columns and how many ``copies`` each row stands for. Rows with a null key stay apart."""
-    singles = rows.select(*table.columns, F.lit(1).alias("copies"))
-    if table.key_size == 1:
-        return singles
+def _one_row_per_key(rows: DataFrame, table: Table, owners: DataFrame) -> DataFrame:
+    """The model columns of each complete key, its number of ``copies``, and a ``reason`` if its owner is missing.
+
+    A composite key begins with the key of one of the ``owners``, so one shuffle serves to group and to check.
+    """
     precedence = -F.col("entry_no") if "entry_no" in rows.columns else F.col("received_at")
     values = [F.max_by(column, precedence).alias(column) for column in table.columns[table.key_size :]]
-    keyless = any_null(table.key)
-    keyed = rows.where(~keyless).groupBy(*table.key).agg(*values, F.count("*").alias("copies"))
-    return keyed.union(singles.where(keyless))
+    return (
+        in_bounded_tasks(rows.where(~any_null(table.key)), rows.count() + owners.count(), *owners.columns)
+        .groupBy(*table.key)
+        .agg(*values, F.count("*").alias("copies"))
+        .join(large(owners.withColumn("owned", F.lit(True))), owners.columns, "left")
+        .select(*table.columns, "copies", F.when(F.col("owned").isNull(), ORPHAN).alias("reason"))
+    )

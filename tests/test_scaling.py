@@ -5,6 +5,7 @@ import re
 import pytest
 
 from ocellus.operators.joins import flag_unknown
+from ocellus.plans.importing import import_exports
 from ocellus.quality.keys import orphan_rows
 from ocellus.sources.exports import open_store
 from ocellus.sources.literals import literal_rows
@@ -71,3 +72,14 @@ def test_unknown_values_are_broadcast_only_if_they_fit(spark, plans, broadcast_b
 
     assert_rows(flagged, [("a", False), ("b", True), ("b", True), (None, False)])
     assert bool(steps(plans, "BroadcastExchange")) == bool(broadcast_bytes)
+
+
+def test_the_import_shuffles_purchases_once(spark, messy, plans, configure, monkeypatch):
+    monkeypatch.setattr("ocellus.operators.joins._ROWS_PER_TASK", 100)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    import_exports(spark, messy)
+
+    (cleaning,) = [plan for plan in plans if "max_by(payment_method" in plan]
+    # The purchases, and the pairs that they refer to.
+    assert steps([cleaning], r"Exchange hashpartitioning\((.*), \d+\)") == ["cust_person_id, product_id"] * 2
