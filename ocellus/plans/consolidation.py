@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.model import TABLES
+from ocellus.operators.joins import large, possible_matches
 from ocellus.operators.relational import stack
 from ocellus.outcomes import CLASH
 from ocellus.plans import importing, loading
@@ -46,7 +47,8 @@ def consolidate_branch(
 
 def _record_addition(branch: Warehouse, warehouse: Warehouse) -> None:
     def clashing(name: str) -> DataFrame:
-        rows = branch[name].join(warehouse[name], TABLES[name].key, "left_semi")
+        offered, key = branch[name], TABLES[name].key
+        rows = offered.join(large(possible_matches(warehouse[name], offered, key)), key, "left_semi")
         return rows.select(F.lit(name).alias("table_name"), F.to_json(F.struct(*TABLES[name].columns)).alias("row"))
 
     def row_counts(store: Warehouse, name: str) -> DataFrame:

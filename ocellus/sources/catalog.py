@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.model import TABLES, Table, dependency_levels
+from ocellus.operators.joins import large, possible_matches
 from ocellus.operators.relational import stack
 from ocellus.session import concurrently
 from ocellus.sources.exports import LazyTables, Tables
@@ -108,7 +109,9 @@ class Namespace:
         """Insert the given rows whose keys the tables lack, parents first."""
 
         def complete(table: Table) -> None:
-            missing = store[table.name].join(self.tables()[table.name], table.key, "left_anti")
+            rows = store[table.name]
+            stored = possible_matches(self.tables()[table.name], rows, table.key)
+            missing = rows.join(large(stored), table.key, "left_anti")
             missing.select(*table.columns).write.insertInto(self.qualified(table.name))
 
         for level in dependency_levels():

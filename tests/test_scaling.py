@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ocellus.operators.joins import flag_unknown
+from ocellus.operators.joins import flag_unknown, possible_matches
 from ocellus.plans.importing import import_exports
 from ocellus.quality.keys import orphan_rows
 from ocellus.sources.exports import open_store
@@ -83,3 +83,13 @@ def test_the_import_shuffles_purchases_once(spark, messy, plans, configure, monk
     (cleaning,) = [plan for plan in plans if "max_by(payment_method" in plan]
     # The purchases, and the pairs that they refer to.
     assert steps([cleaning], r"Exchange hashpartitioning\((.*), \d+\)") == ["cust_person_id, product_id"] * 2
+
+
+def test_stored_keys_are_sifted_before_the_shuffle_without_losing_a_match(spark):
+    stored = spark.range(20_000).selectExpr("id DIV 2 AS party", "id % 2 AS product")
+    offered = spark.range(0, 10_000, 100).selectExpr("int(id) AS party", "0 AS product")
+
+    sifted = possible_matches(stored, offered, ["party", "product"])
+
+    assert offered.join(sifted, ["party", "product"]).count() == 100
+    assert sifted.count() < 300
