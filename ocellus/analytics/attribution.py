@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import MONEY_TOTAL, list_value, money_total, ratio
 from ocellus.functions.periods import quarter_label, quarter_of
-from ocellus.operators.joins import as_of_join, lookup
+from ocellus.model import TABLES
+from ocellus.operators.joins import as_of_join, in_bounded_tasks, lookup
 from ocellus.operators.ordered import running_totals
 from ocellus.operators.relational import stack
-from ocellus.sources.exports import Source, open_exports
-from ocellus.sources.scratch import materialize, release
+from ocellus.sources.exports import Source, Tables, open_exports
+from ocellus.sources.scratch import materialize, materialize_measured, release
 from ocellus.views import latest_versions
 
+_DAY = ["product_id", "buy_date"]
+
 
 def attribute_purchases_to_staff(spark: SparkSession, source: Source, block_size: int = 100_000) -> DataFrame:
     """The latest version of every purchase, with the employee who most likely served it.
@@ -29,18 +32,18 @@ def attribute_purchases_to_staff(spark: SparkSession, source: Source, block_size
     candidates that the evidence cannot tell apart are equally likely. Each purchase occurs once, so
     summing ``total_sale_value`` by employee credits nothing twice.
 
-    A busy product's day is divided over tasks by ranges of ``block_size`` person ids, which has no
-    effect on the result.
+    A product's day with more than ``block_size`` rows is divided over tasks by ranges of so many person
+    ids, which has no effect on the result.
     """
     exports = open_exports(spark, source)
-    purchases = latest_versions(exports, "buys_details").drop("warr_no", "payment_method", "received_at")
+    purchases = _latest(exports, "buys_details").drop("warr_no", "payment_method")
     staff = exports["employees"].select("emp_person_id", "hire_date")
     bookings = materialize(
-        lookup(latest_versions(exports, "sells_details").drop("received_at"), staff, "emp_person_id")
+        lookup(_latest(exports, "sells_details"), staff, "emp_person_id")
         .withColumnRenamed("date_sold", "buy_date")
         .where("hire_date IS NULL OR hire_date <= buy_date")
     )
-    paired = _pair_off(purchases, bookings.drop("hire_date"), block_size)
+    paired = _pair_off(purchases, bookings.drop("hire_date"), _days(exports, bookings), block_size)
     guess = F.coalesce("booked", "usual")
     return as_of_join(paired, _usual_sellers(bookings), ["product_id"], "buy_date").select(
         *purchases.columns,
@@ -77,27 +80,77 @@ def billed_value_by_employee(spark: SparkSession, source: Source, guesses: bool
     )
 
 
+def _latest(exports: Tables, name: str) -> DataFrame:
+    return latest_versions(exports, name, by=TABLES[name].key).drop("received_at")
+
+
+def _days(exports: Tables, bookings: DataFrame) -> DataFrame:
+    """The product and day of every booking and every version of a purchase, which need no shuffle to read."""
+    return stack([exports["buys_details"], bookings]).select(*_DAY)
+
+
 def _guess(seller: Column, evidence: Column, confidence: Column) -> Column:
     return F.struct(seller.alias("emp_person_id"), evidence.alias("evidence"), confidence.alias("confidence"))
 
 
-def _pair_off(purchases: DataFrame, bookings: DataFrame, block_size: int) -> DataFrame:
+def _pair_off(purchases: DataFrame, bookings: DataFrame, days: DataFrame, block_size: int) -> DataFrame:
     """The purchases, each with the guess ``booked`` if it has a partner.
 
     Within a product and day, the rows that the other side can match in quantity queue up by quantity
     and person, and so do the rest. A purchase and a booking with the same place are partners.
     """
-    is_purchase = F.col("is_purchase")
-    # Inside a struct, a null quantity joins like any other.
-    rows = materialize(
-        stack([purchases, bookings]).withColumns(
-            {
-                "alike": F.struct("product_id", "buy_date", "quantity"),
-                "is_purchase": F.col("cust_person_id").isNotNull(),
-                "person": F.coalesce("cust_person_id", "emp_person_id"),
-            }
+    size, day = days.count(), F.struct(*_DAY)
+    crowded = in_bounded_tasks(days, size, *_DAY).groupBy(*_DAY).count().where(F.col("count") > block_size)
+    busy, any_busy = materialize_measured(crowded.select(day.alias("day")), F.count("*") > 0)
+    if not any_busy:
+        return _pair_off_whole_days(purchases, bookings, size)
+
+    def sides(how: str) -> list[DataFrame]:
+        return [lookup(side.withColumn("day", day), busy, "day", how).drop("day") for side in (purchases, bookings)]
+
+    quiet = _pair_off_whole_days(*sides("left_anti"), size)
+    return stack([quiet, _pair_off_in_blocks(*sides("left_semi"), block_size).drop("place")])
+
+
+def _pair_off_whole_days(purchases: DataFrame, bookings: DataFrame, size: int) -> DataFrame:
+    """``_pair_off`` in a single shuffle of at most ``size`` rows, for days that fit in a task."""
+
+    def among(*columns: str) -> WindowSpec:
+        return Window.partitionBy(*_DAY, *columns)
+
+    def counts(column: str) -> list[Column]:
+        return [F.count(person).over(among(column)) for person in ("cust_person_id", "emp_person_id")]
+
+    def turn(column: str, *order: Column | str) -> Column:
+        """A row's number on its own side. Bookings come first, so that one sort serves both sides."""
+        number = F.row_number().over(among(column).orderBy("is_purchase", *order, "person"))
+        return number - F.when(F.col("is_purchase"), counts(column)[1]).otherwise(0)
+
+    matched, seller = F.col("matched"), F.col("seller")
+    evidence = F.when(matched, "same_quantity").otherwise("same_day")
+    confidence = 1 / F.when(matched, F.col("rivals")).otherwise(F.col("spare_rivals"))
+    return materialize(
+        _with_sides(in_bounded_tasks(stack([purchases, bookings]), size, *_DAY))
+        .withColumns(
+            {"matched": turn("quantity") <= F.least(*counts("quantity")), "rivals": F.greatest(*counts("quantity"))}
         )
+        .withColumns({"place": turn("matched", "quantity"), "spare_rivals": F.greatest(*counts("matched"))})
+        .withColumn("seller", F.max("emp_person_id").over(among("matched", "place")))
+        .where("is_purchase")
+        .select(*purchases.columns, F.when(seller.isNotNull(), _guess(seller, evidence, confidence)).alias("booked"))
     )
+
+
+def _with_sides(rows: DataFrame) -> DataFrame:
+    buyer = F.col("cust_person_id")
+    return rows.withColumns({"is_purchase": buyer.isNotNull(), "person": F.coalesce(buyer, "emp_person_id")})
+
+
+def _pair_off_in_blocks(purchases: DataFrame, bookings: DataFrame, block_size: int) -> DataFrame:
+    """``_pair_off`` for days of any size."""
+    is_purchase = F.col("is_purchase")
+    # Inside a struct, a null quantity joins like any other.
+    rows = materialize(_with_sides(stack([purchases, bookings])).withColumn("alike", F.struct(*_DAY, "quantity")))
     block = F.floor(F.col("person") / block_size)
     numbered = running_totals(rows, ["alike", "is_purchase"], block, ["person"], {"number": F.lit(1)})
 

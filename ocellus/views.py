@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ocellus.functions.periods import month_of
 from ocellus.model import TABLES
+from ocellus.operators.joins import in_bounded_tasks
 from ocellus.operators.relational import stack
 from ocellus.sources.exports import ModelView, Tables, exported_rows
 
 
-def latest_versions(exports: Tables, name: str) -> DataFrame:
-    """A detail feed with one row per business key: the one that was received last."""
-    key = TABLES[name].key
-    latest = [F.max_by(column, "received_at").alias(column) for column in exports[name].drop(*key).columns]
-    return exports[name].groupBy(*key).agg(*latest)
+def latest_versions(exports: Tables, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """A detail feed with one row per business key: the one that was received last.
+
+    With ``by``, some or all columns of the key, the feed is first dealt by them to tasks of bounded size.
+    """
+    feed, key = exports[name], TABLES[name].key
+    latest = [F.max_by(column, "received_at").alias(column) for column in feed.drop(*key).columns]
+    return (in_bounded_tasks(feed, feed.count(), *by) if by else feed).groupBy(*key).agg(*latest)
 
 
 def units_per_product(store: Tables) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from ocellus.analytics.attribution import attribute_purchases_to_staff
 from ocellus.operators.joins import flag_unknown, possible_matches
 from ocellus.plans.importing import import_exports
 from ocellus.quality.keys import orphan_rows
@@ -12,8 +13,8 @@ from ocellus.sources.literals import literal_rows
 from ocellus.sources.warehouse import Warehouse
 from ocellus.streaming import ingest
 from ocellus.streaming.runner import catch_up, read_feed
-from tests.comparison import assert_rows
-from tests.datasets import purchase
+from tests.comparison import assert_rows, rows_of
+from tests.datasets import purchase, staff_sale
 
 
 @pytest.fixture
@@ -93,3 +94,19 @@ def test_stored_keys_are_sifted_before_the_shuffle_without_losing_a_match(spark)
 
     assert offered.join(sifted, ["party", "product"]).count() == 100
     assert sifted.count() < 300
+
+
+def test_quiet_days_are_paired_off_without_a_join_and_like_busy_ones(spark, exports, plans):
+    bought, booked = [1, 2, None, 1, 3, 1, 2], [1, 5, None, 2, 4]
+    folder = exports(
+        employees=[{"emp_person_id": n} for n in range(40)],
+        buys_details=[purchase(n, n % 3, f"2024-01-0{1 + n // 45}", bought[n % 7]) for n in range(55)],
+        sells_details=[staff_sale(n, n % 4, f"2024-01-0{1 + n // 25}", booked[n % 5]) for n in range(40)],
+    )
+
+    whole_days = rows_of(attribute_purchases_to_staff(spark, folder))
+
+    assert not steps(plans, r"Join \[.*(?:alike|place)")
+    assert {row[-2] for row in whole_days} == {"same_quantity", "same_day", "usual_seller"}
+    for block_size in (1, 12):
+        assert_rows(attribute_purchases_to_staff(spark, folder, block_size), whole_days)
