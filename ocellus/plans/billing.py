@@ -29,7 +29,7 @@ def customer_invoices(spark: SparkSession, source: Source, output: str | None =
     ``is_complete`` if the buyer is a customer and no line lacks its quantity, list price or billed value.
     """
     exports = open_exports(spark, source)
-    purchases = latest_versions(exports, "buys_details")
+    purchases = latest_versions(exports, "buys_details", by=["cust_person_id", "buy_date"])
     documents = (
         lookup(purchases, exports["products"], "product_id", "left")
         .withColumn("doc_type", F.when(F.col("quantity") < 0, "credit_note").otherwise("invoice"))
@@ -65,7 +65,9 @@ def _numbered(documents: DataFrame) -> DataFrame:
     placed = with_position(documents.orderBy("doc_type", "buy_date", "cust_person_id"), "position")
     in_series = placed.withColumn("series", F.struct("doc_type", F.year("buy_date")))
     firsts = in_series.groupBy("series").agg(F.min("position").alias("first"))
-    return lookup(in_series, firsts, "series").withColumn("doc_no", F.col("position") - F.col("first") + 1)
+    # Two rows a year. Without the hint Spark shuffles by series before it finds that out.
+    rebased = lookup(in_series, F.broadcast(firsts), "series")
+    return rebased.withColumn("doc_no", F.col("position") - F.col("first") + 1)
 
 
 def _reconcile(invoices: DataFrame, purchases: DataFrame) -> None:

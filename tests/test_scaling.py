@@ -6,6 +6,7 @@ import pytest
 
 from ocellus.analytics.attribution import attribute_purchases_to_staff
 from ocellus.operators.joins import flag_unknown, possible_matches
+from ocellus.plans.billing import customer_invoices
 from ocellus.plans.importing import import_exports
 from ocellus.quality.keys import orphan_rows
 from ocellus.sources.exports import open_store
@@ -110,3 +111,12 @@ def test_quiet_days_are_paired_off_without_a_join_and_like_busy_ones(spark, expo
     assert {row[-2] for row in whole_days} == {"same_quantity", "same_day", "usual_seller"}
     for block_size in (1, 12):
         assert_rows(attribute_purchases_to_staff(spark, folder, block_size), whole_days)
+
+
+def test_invoices_are_numbered_without_gathering_a_year_in_one_task(spark, exports, plans, many_tasks):
+    folder = exports(buys_details=[purchase(n, 1, f"{2023 + n // 3}-01-01") for n in range(6)])
+
+    numbers = customer_invoices(spark, folder).select("cust_person_id", "doc_no")
+
+    assert_rows(numbers, [(n, n % 3 + 1) for n in range(6)])
+    assert set(steps(plans, r"(\w+Join) \[(?:series|block)")) == {"BroadcastHashJoin"}
