@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ocellus.functions.amounts import MONEY_TOTAL, list_value, money_total, or_zero, ratio, total
 from ocellus.functions.periods import age_on, month_label, month_of
 from ocellus.functions.text import folded, null_if_empty
-from ocellus.operators.joins import lookup
+from ocellus.operators.joins import in_bounded_tasks, large, lookup
 from ocellus.operators.ordered import in_blocks, running_totals, values_at_ranks
 from ocellus.operators.relational import overall, top_per_group
 from ocellus.sources.exports import Source, Tables, open_store
@@ -97,11 +97,13 @@ def regional_sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
 def top_models_per_age_band(spark: SparkSession, source: Source, top_n: int = 3) -> DataFrame:
     """The best-selling models in each ten-year band of the customer's age on the day of purchase."""
     store = open_store(spark, source)
-    bought = lookup(store["buys_details"], customer_details(store), "cust_person_id").where("dob <= buy_date")
+    purchases, products = store["buys_details"], store["product"].where(F.col("model").isNotNull())
+    bought = lookup(purchases, large(customer_details(store)), "cust_person_id").where("dob <= buy_date")
     band = (age_on(F.col("buy_date"), F.col("dob")) / 10).cast("int") * 10
+    named = lookup(bought.withColumn("age_band", band), large(products), "product_id")
     models = (
-        lookup(bought, store["product"].where(F.col("model").isNotNull()), "product_id")
-        .groupBy(band.alias("age_band"), "model")
+        in_bounded_tasks(named, purchases.count(), "model", "cust_person_id")
+        .groupBy("age_band", "model")
         .agg(total("quantity").alias("units"), F.count_distinct("cust_person_id").alias("buyers"))
     )
     best = top_per_group(models, ["age_band"], [F.desc("units"), "model"], top_n, "model_rank")

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from ocellus.analytics.attribution import attribute_purchases_to_staff
-from ocellus.operators.joins import flag_unknown, possible_matches
+from ocellus.analytics.sales import top_models_per_age_band
+from ocellus.operators.joins import flag_unknown, in_bounded_tasks, possible_matches
 from ocellus.plans.billing import customer_invoices
 from ocellus.plans.importing import import_exports
 from ocellus.quality.keys import orphan_rows
@@ -120,3 +121,18 @@ def test_invoices_are_numbered_without_gathering_a_year_in_one_task(spark, expor
 
     assert_rows(numbers, [(n, n % 3 + 1) for n in range(6)])
     assert set(steps(plans, r"(\w+Join) \[(?:series|block)")) == {"BroadcastHashJoin"}
+
+
+def test_buyers_of_models_are_counted_in_bounded_tasks(spark, messy, plans, monkeypatch):
+    monkeypatch.setattr("ocellus.operators.joins._ROWS_PER_TASK", 100)
+
+    assert rows_of(top_models_per_age_band(spark, messy))
+
+    assert not steps(plans, "BroadcastExchange")
+    assert steps(plans, r"Exchange hashpartitioning\(.*model, cust_person_id, \d+\), (\w+)") == ["REPARTITION_BY_NUM"]
+
+
+def test_more_rows_mean_more_tasks_whatever_the_session_says(spark, plans):
+    rows_of(in_bounded_tasks(spark.range(3), 10**8, "id"))
+
+    assert steps(plans, r"hashpartitioning\(id, (\d+)") == ["201"]
