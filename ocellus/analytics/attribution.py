@@ -62,7 +62,7 @@ def billed_value_by_employee(spark: SparkSession, source: Source, guesses: bool
     exports = open_exports(spark, source)
     credited = F.when(F.lit(guesses) | (F.col("evidence") != "usual_seller"), F.col("emp_person_id"))
     billed = attribute_purchases_to_staff(spark, exports).withColumn("emp_person_id", credited)
-    sales = lookup(latest_versions(exports, "sells_details"), exports["employees"], "emp_person_id", "left_semi")
+    sales = lookup(_latest(exports, "sells_details"), exports["employees"], "emp_person_id", "left_semi")
     booked = lookup(sales, exports["products"], "product_id", "left")
     figures = {
         "purchases": F.count("buy_date"),

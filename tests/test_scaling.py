@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from ocellus.analytics.attribution import attribute_purchases_to_staff
+from ocellus.analytics.attribution import attribute_purchases_to_staff, billed_value_by_employee
 from ocellus.analytics.sales import top_models_per_age_band
 from ocellus.operators.joins import flag_unknown, in_bounded_tasks, possible_matches
 from ocellus.plans.billing import customer_invoices
@@ -136,3 +136,12 @@ def test_more_rows_mean_more_tasks_whatever_the_session_says(spark, plans):
     rows_of(in_bounded_tasks(spark.range(3), 10**8, "id"))
 
     assert steps(plans, r"hashpartitioning\(id, (\d+)") == ["201"]
+
+
+def test_billed_value_groups_no_feed_before_it_is_dealt_to_bounded_tasks(spark, messy, plans, monkeypatch):
+    monkeypatch.setattr("ocellus.operators.joins._ROWS_PER_TASK", 100)
+
+    assert rows_of(billed_value_by_employee(spark, messy))
+
+    origins = steps(plans, r"Exchange hashpartitioning\(\w+_person_id, product_id, \w+, \d+\), (\w+)")
+    assert set(origins) == {"REPARTITION_BY_NUM"}
