@@ -6,6 +6,7 @@ import pytest
 
 from ocellus.analytics.attribution import attribute_purchases_to_staff, billed_value_by_employee
 from ocellus.analytics.sales import top_models_per_age_band
+from ocellus.changes.replay import replay_change_log
 from ocellus.operators.joins import flag_unknown, in_bounded_tasks, possible_matches
 from ocellus.plans.billing import customer_invoices
 from ocellus.plans.importing import import_exports
@@ -145,3 +146,12 @@ def test_billed_value_groups_no_feed_before_it_is_dealt_to_bounded_tasks(spark,
 
     origins = steps(plans, r"Exchange hashpartitioning\(\w+_person_id, product_id, \w+, \d+\), (\w+)")
     assert set(origins) == {"REPARTITION_BY_NUM"}
+
+
+def test_a_replay_starts_from_tables_that_were_cleaned_in_one_shuffle(spark, exports, plans, monkeypatch):
+    monkeypatch.setattr("ocellus.operators.joins._ROWS_PER_TASK", 1)
+
+    replay_change_log(spark, exports(sells_details=[staff_sale(1, 2, "2024-01-01")]))
+
+    (cleaning,) = [plan for plan in plans if "sells_details.parquet" in plan]
+    assert steps([cleaning], r"Exchange hashpartitioning\((.*), \d+\)") == ["emp_person_id, product_id"] * 2
