@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ocellus.functions.amounts import total
-from ocellus.operators.joins import lookup, spread
+from ocellus.operators.joins import large, lookup
 from ocellus.operators.relational import stack
 from ocellus.sources.scratch import materialize, materialize_measured, release
 
-_EDGES_PER_TASK = 200_000
+# The edges form a grid of cells: bands of the nodes that they leave, by lanes of the nodes that they reach.
+_MIN_CELL_EDGES, _MAX_CELL_EDGES = 200_000, 4_000_000
+_BAND_NODES = 500_000
+_LANES = 8
 
 
 def pagerank(
@@ -44,45 +48,57 @@ def pagerank(
     outlets = materialize(lookup(targets, inlets.select(*step).distinct(), step)) if has_wide_steps else None
 
     weights = stack([targets.select("node"), edges, inlets.selectExpr("node", "target_count AS weight")])
-    shards = (F.floor(F.count("to") / _EDGES_PER_TASK) + 1).alias("shards")
     nodes, (node_count, linked) = materialize_measured(
-        weights.groupBy("node").agg(total("weight").alias("out_weight"), shards),
+        weights.groupBy("node").agg(total("weight").alias("out_weight")),
         F.array(F.count("*"), F.count_if(F.col("out_weight") > 0)),
     )
     scores = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
     if node_count == 0:
         return scores.select("node", "score")
 
-    # The edges stay in place, those of a hot node over several tasks, and only the scores travel.
-    shard = F.pmod(F.xxhash64("to"), F.col("shards")).alias("shard")
-    sharded = lookup(edges, nodes, "node").select("node", shard, "to", "weight")
-    key = ["node", "shard"]
-    placed = spread(sharded, edge_count / _EDGES_PER_TASK, *key).sortWithinPartitions(*key).persist()
+    # The edges stay in place. A round sends a node's score once to each lane, and its inflow once from each band.
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    cells = max(edge_count // _MAX_CELL_EDGES, min(edge_count // _MIN_CELL_EDGES, cores - 1)) + 1
+    lanes = min(cells, _LANES)
+    bands = max(ceil(cells / lanes), ceil(node_count / _BAND_NODES))
+    banded = scores.withColumn("band", F.pmod(F.xxhash64("node"), F.lit(bands)))
+    scores = materialize(banded.withColumn("slot", F.row_number().over(Window.partitionBy("band").orderBy("node")) - 1))
+    cell = F.col("band") * lanes + F.pmod(F.xxhash64("to"), F.lit(lanes))
+    gridded = lookup(edges, large(scores), "node").select(cell.alias("cell"), "slot", "to", "weight")
+    # With spare partitions, few cells have to share one.
+    placed = gridded.repartition(3 * bands * lanes - 2, "cell").persist()
+    first = scores
     try:
         passed_on = linked / node_count
         for _ in range(iterations):
             spread_evenly = (1 - damping * passed_on) / node_count
             previous = scores
-            received = _received(previous, placed, inlets, outlets, step)
+            received = _received(previous, placed, lanes, inlets, outlets, step)
             scores, passed_on = materialize_measured(
                 received.withColumn("score", spread_evenly + damping * F.col("flow")).drop("flow"),
                 F.expr("sum(if(out_weight > 0, score, 0))"),
             )
-            release(previous)
+            # A lost partition of the edges is rebuilt from the first scores.
+            if previous is not first:
+                release(previous)
     finally:
         placed.unpersist()
     return scores.select("node", "score")
 
 
 def _received(
-    scores: DataFrame, edges: DataFrame, inlets: DataFrame, outlets: DataFrame | None, step: Sequence[str]
+    scores: DataFrame, edges: DataFrame, lanes: int, inlets: DataFrame, outlets: DataFrame | None, step: Sequence[str]
 ) -> DataFrame:
     """Every node with the ``flow`` that reaches it along edges and through wide steps."""
-    rates = scores.where("out_weight > 0").selectExpr("node", "shards", "score / out_weight AS rate")
-    sharded = rates.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "rate")
-    flows = [edges.join(sharded, ["node", "shard"]).selectExpr("to AS node", "weight * rate AS flow")]
+    rates = scores.selectExpr("node", "band", "slot", "if(out_weight > 0, score / out_weight, 0) AS rate")
+    vectors = (
+        rates.groupBy("band")
+        .agg(F.expr("sort_array(collect_list(struct(slot, rate))) AS members"))
+        .selectExpr(f"explode(sequence(band * {lanes}, (band + 1) * {lanes} - 1)) AS cell", "members.rate AS rates")
+    )
+    flows = [edges.join(vectors.hint("shuffle_hash"), "cell").selectExpr("to AS node", "weight * rates[slot] AS flow")]
     if outlets is not None:
         pooled = lookup(inlets, rates, "node").groupBy(*step).agg(F.sum("rate").alias("flow"))
         flows.append(lookup(outlets, pooled, step).select("node", "flow"))
-    kept = [F.expr("max(out_weight) AS out_weight"), F.expr("max(shards) AS shards")]
+    kept = [F.max(column).alias(column) for column in ("out_weight", "band", "slot")]
     return stack([scores, *flows]).groupBy("node").agg(*kept, F.expr("coalesce(sum(flow), 0) AS flow"))

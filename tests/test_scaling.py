@@ -7,6 +7,7 @@ import pytest
 from ocellus.analytics.attribution import attribute_purchases_to_staff, billed_value_by_employee
 from ocellus.analytics.sales import top_models_per_age_band
 from ocellus.changes.replay import replay_change_log
+from ocellus.operators import pagerank
 from ocellus.operators.joins import flag_unknown, in_bounded_tasks, possible_matches
 from ocellus.plans.billing import customer_invoices
 from ocellus.plans.importing import import_exports
@@ -16,6 +17,7 @@ from ocellus.sources.literals import literal_rows
 from ocellus.sources.warehouse import Warehouse
 from ocellus.streaming import ingest
 from ocellus.streaming.runner import catch_up, read_feed
+from tests.brute_force import ranks_by_power_iteration
 from tests.comparison import assert_rows, rows_of
 from tests.datasets import purchase, staff_sale
 
@@ -155,3 +157,21 @@ def test_a_replay_starts_from_tables_that_were_cleaned_in_one_shuffle(spark, exp
 
     (cleaning,) = [plan for plan in plans if "sells_details.parquet" in plan]
     assert steps([cleaning], r"Exchange hashpartitioning\((.*), \d+\)") == ["emp_person_id, product_id"] * 2
+
+
+def test_pagerank_is_exact_over_a_grid_of_edges_and_broadcasts_no_scores(spark, plans, monkeypatch):
+    monkeypatch.setattr(pagerank, "_MAX_CELL_EDGES", 5)
+    monkeypatch.setattr(pagerank, "_BAND_NODES", 6)
+    moves = [([n % 11], [n * n % 7, 7 + n % 9]) for n in range(30)] + [([], list(range(17)))]
+    sources = [(n, node, 1, 2) for n, (earlier, _) in enumerate(moves) for node in earlier]
+    targets = [(n, node) for n, (_, later) in enumerate(moves) for node in later]
+
+    scores = pagerank.pagerank(
+        literal_rows(spark, "step int, node bigint, source_count bigint, target_count bigint", sources),
+        literal_rows(spark, "step int, node bigint", targets),
+        ["step"],
+        iterations=3,
+    )
+
+    assert not steps(plans[-3:], "BroadcastExchange")
+    assert_rows(scores, ranks_by_power_iteration(range(17), moves, 3).items())
