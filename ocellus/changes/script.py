@@ -26,7 +26,7 @@ from ocellus.changes.statements import (
     store_verdicts,
 )
 from ocellus.changes.updates import DELIVERY_KINDS, PRODUCT_KINDS, with_updates
-from ocellus.operators.joins import lookup
+from ocellus.operators.joins import large, lookup
 from ocellus.sources.exports import EXPORT_OF, ModelView, Source, Tables, open_exports
 from ocellus.sources.scratch import materialize_all
 from ocellus.sources.warehouse import Warehouse, Writes, append
@@ -72,13 +72,14 @@ def _insert_verdicts(statements: DataFrame, store: Tables) -> list[DataFrame]:
     )
     added = applied_only(pairs).select(*PAIR, F.col("change_id").alias("pair_added"))
     has_parents = (F.col("has_pair") | happened("pair_added")) & (F.col("has_warranty") | F.col("warr_no").isNull())
-    return [pairs, judge_inserts(lookup(purchases, added, PAIR, "left").withColumn("orphaned", ~has_parents), PURCHASE)]
+    checked = lookup(purchases, large(added), PAIR, "left").withColumn("orphaned", ~has_parents)
+    return [pairs, judge_inserts(checked, PURCHASE)]
 
 
 def _other_verdicts(statements: DataFrame, store: Tables) -> list[DataFrame]:
     def with_matches(kinds: Collection[str], argument: str, table: str, column: str) -> DataFrame:
         matches = store[table].groupBy(F.col(column).alias(argument)).agg(F.count("*").alias("matches"))
-        return lookup(of_kind(statements, *kinds), matches, argument, "left")
+        return lookup(of_kind(statements, *kinds), large(matches), argument, "left")
 
     firsts = of_kind(statements, "delete_staff_sales").groupBy("person_id").agg(F.min("change_id").alias("first"))
     deletes = with_matches(["delete_staff_sales"], "person_id", "sells_details", "emp_person_id")

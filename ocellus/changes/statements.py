@@ -11,7 +11,7 @@ from ocellus.functions.amounts import or_zero
 from ocellus.functions.fields import any_null, any_of, exceeds_limit
 from ocellus.functions.text import null_if_empty
 from ocellus.model import TABLES
-from ocellus.operators.joins import flag_matches, keys_found, lookup
+from ocellus.operators.joins import flag_large_matches, large, lookup, possible_matches
 from ocellus.operators.relational import stack
 from ocellus.outcomes import APPLIED, BAD_VALUE, DUPLICATE_KEY, NULL_KEY, ORPHAN
 from ocellus.sources.exports import Tables
@@ -95,7 +95,7 @@ def judge_inserts(inserts: DataFrame, key: Sequence[str]) -> DataFrame:
     winners = able.groupBy(*key).agg(F.min("change_id").alias("winner"))
     taken = F.col("stored") | (F.col("winner") < F.col("change_id"))
     outcome = F.coalesce("fault", F.when(taken, DUPLICATE_KEY).when(F.col("orphaned"), ORPHAN).otherwise(APPLIED))
-    judged = lookup(inserts, winners, key, "left").select(*inserts.columns, outcome.alias("outcome"))
+    judged = lookup(inserts, large(winners), key, "left").select(*inserts.columns, outcome.alias("outcome"))
     return judged.withColumn("rows_affected", (F.col("outcome") == APPLIED).cast("bigint"))
 
 
@@ -109,7 +109,7 @@ def flag_existing(statements: DataFrame, store: Tables, **flags: tuple[str, list
     flagged = statements
     for flag, (table, arguments) in flags.items():
         stored_keys = store[table].select(*TABLES[table].key).toDF(*arguments)
-        flagged = flag_matches(flagged, keys_found(statements.select(*arguments), stored_keys), flag)
+        flagged = flag_large_matches(flagged, possible_matches(stored_keys, statements, arguments).distinct(), flag)
     return flagged
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from contextlib import suppress
 from datetime import date
 
@@ -12,6 +13,7 @@ from ocellus.changes.script import change_model_tables
 from ocellus.functions.amounts import money_total
 from ocellus.functions.periods import REPORTING_DATE, or_today
 from ocellus.model import TABLES
+from ocellus.operators.joins import large
 from ocellus.plans.loading import load_tables, table_totals
 from ocellus.plans.reporting import report_digest, save_reports
 from ocellus.sources.catalog import CatalogWarehouse, DataLeftBehind
@@ -73,7 +75,9 @@ def store_lifecycle(
 
 
 def _report(warehouse: Warehouse, as_of: date, stage: str) -> None:
-    save_reports(warehouse, warehouse, as_of, stage)
+    # The reports run side by side, and each would fetch its own copy of these tables to broadcast it.
+    parents = {name: large(warehouse[name]) for name in ("customer", "employee", "product", "warranty")}
+    save_reports(ChainMap(parents, warehouse), warehouse, as_of, stage)
     tables = table_totals(warehouse.spark, warehouse).select("table_name", "row_count", "total_quantity")
     reports = (
         report_digest(warehouse, stage)

@@ -11,6 +11,7 @@ from ocellus.operators import pagerank
 from ocellus.operators.joins import flag_unknown, in_bounded_tasks, possible_matches
 from ocellus.plans.billing import customer_invoices
 from ocellus.plans.importing import import_exports
+from ocellus.plans.lifecycle import store_lifecycle
 from ocellus.quality.keys import orphan_rows
 from ocellus.sources.exports import open_store
 from ocellus.sources.literals import literal_rows
@@ -175,3 +176,12 @@ def test_pagerank_is_exact_over_a_grid_of_edges_and_broadcasts_no_scores(spark,
 
     assert not steps(plans[-3:], "BroadcastExchange")
     assert_rows(scores, ranks_by_power_iteration(range(17), moves, 3).items())
+
+
+def test_the_lifecycle_broadcasts_no_customers_or_warranties(spark, messy, plans):
+    assert len(rows_of(store_lifecycle(spark, messy))) == 50
+
+    # The load looks for repeated keys in a table that Spark measures first.
+    later = [plan for plan in plans if "first_row" not in plan]
+    assert not steps(later, r"BroadcastHashJoin \[(?:cust_person_id|person_id|warr_no)")
+    assert not steps(plans, r"BroadcastHashJoin \[.*_lot")
