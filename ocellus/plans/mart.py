@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ocellus.functions.periods import month_label, quarter_label, season_name, season_number
 from ocellus.model import TABLES
-from ocellus.operators.joins import keys_found, lookup
+from ocellus.operators.joins import in_bounded_tasks, keys_found, lookup
 from ocellus.operators.mutations import refuse_any
 from ocellus.operators.ordered import with_position
 from ocellus.operators.relational import first_per_group, stack
@@ -45,9 +45,12 @@ def extend_mart(warehouse: Warehouse, purchases: DataFrame, store: Tables) -> No
             CALENDAR: _new_days(warehouse, facts),
         }
         dimensions = {name: stack([rows, *_stored(warehouse, name)]) for name, rows in added.items()}
+        earlier = _stored(warehouse, FACTS, months)
+        size = stack([facts, *earlier]).count()
         for name, own_id in ((CUSTOMERS, "cust_person_id"), (PRODUCTS, "product_id")):
             facts = lookup(facts, dimensions[name].select(own_id, DIMENSION_KEYS[name]), own_id, "left")
-        versions = stack([facts.fillna(0, list(DIMENSION_KEYS.values())), *_stored(warehouse, FACTS, months)])
+        versions = stack([facts.fillna(0, list(DIMENSION_KEYS.values())), *earlier])
+        versions = in_bounded_tasks(versions, size, *_PURCHASE_KEY)
         facts = materialize(first_per_group(versions, _PURCHASE_KEY, F.desc("received_at")))
 
         for name, key in DIMENSION_KEYS.items():

@@ -12,8 +12,9 @@ from ocellus.operators.joins import flag_unknown, in_bounded_tasks, possible_mat
 from ocellus.plans.billing import customer_invoices
 from ocellus.plans.importing import import_exports
 from ocellus.plans.lifecycle import store_lifecycle
+from ocellus.plans.mart import extend_mart
 from ocellus.quality.keys import orphan_rows
-from ocellus.sources.exports import open_store
+from ocellus.sources.exports import open_exports, open_store
 from ocellus.sources.literals import literal_rows
 from ocellus.sources.warehouse import Warehouse
 from ocellus.streaming import ingest
@@ -185,3 +186,11 @@ def test_the_lifecycle_broadcasts_no_customers_or_warranties(spark, messy, plans
     later = [plan for plan in plans if "first_row" not in plan]
     assert not steps(later, r"BroadcastHashJoin \[(?:cust_person_id|person_id|warr_no)")
     assert not steps(plans, r"BroadcastHashJoin \[.*_lot")
+
+
+def test_facts_are_sorted_only_in_bounded_tasks(spark, messy, plans):
+    extend_mart(Warehouse(spark), open_exports(spark, messy)["buys_details"], open_store(spark, messy))
+
+    (ranking,) = [plan for plan in plans if "row_number()" in plan]
+    _, dealt, before = ranking.partition("REPARTITION_BY_NUM")
+    assert dealt and not steps([before], r"Sort \[.*received_at")
