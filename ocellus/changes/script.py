@@ -86,7 +86,7 @@ def _other_verdicts(statements: DataFrame, store: Tables) -> list[DataFrame]:
     return [
         affecting(with_matches(PRODUCT_KINDS, "product_id", "product", "product_id"), F.col("matches")),
         affecting(with_matches(DELIVERY_KINDS, "product_id", "supplies_details", "product_id"), F.col("matches")),
-        affecting(lookup(deletes, firsts, "person_id", "left"), F.when(~happened("first"), F.col("matches"))),
+        affecting(lookup(deletes, large(firsts), "person_id", "left"), F.when(~happened("first"), F.col("matches"))),
     ]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ocellus.functions.amounts import rounded_ratio
 from ocellus.functions.periods import REPORTING_DATE, age_on, or_today, quarter_label, quarter_of
 from ocellus.functions.text import first_number
-from ocellus.operators.joins import lookup
+from ocellus.operators.joins import large, lookup
 from ocellus.operators.relational import top_or_placeholder
 from ocellus.reports import NO_DATA
 from ocellus.sources.exports import Source, open_store
@@ -34,7 +34,7 @@ def top_models_by_age(
     store = open_store(spark, source)
     buyers = customer_details(store).where(age_on(F.lit(as_of), F.col("dob")).between(min_age, max_age))
     models = (
-        lookup(store["buys_details"], buyers, "cust_person_id", "left_semi")
+        lookup(store["buys_details"], large(buyers), "cust_person_id", "left_semi")
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("units"))
         .join(store["product"], "product_id")
