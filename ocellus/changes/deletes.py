@@ -9,7 +9,7 @@ from ocellus.changes.statements import delete_targets, of_kind
 from ocellus.functions.amounts import total
 from ocellus.model import PAIR_DETAILS, TABLES
 from ocellus.operators.deletion import Deletion
-from ocellus.operators.joins import lookup
+from ocellus.operators.joins import sparse_lookup
 from ocellus.operators.mutations import without
 from ocellus.operators.relational import stack
 from ocellus.outcomes import BLOCKED
@@ -37,7 +37,7 @@ def delete_void_purchases(spark: SparkSession, source: Source, output: str | Non
 def without_staff_sales(sales: DataFrame, statements: DataFrame) -> DataFrame:
     """Staff sales without those of the employees named by ``delete_staff_sales`` statements."""
     sellers = of_kind(statements, "delete_staff_sales").select(F.col("person_id").alias("emp_person_id")).distinct()
-    return lookup(sales, sellers, "emp_person_id", "left_anti")
+    return sparse_lookup(sales, sellers, ["emp_person_id"], "left_anti")
 
 
 def delete_staff_sales(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -82,7 +82,7 @@ def delete_links_cascade(spark: SparkSession, source: Source, output: str | None
     requested = stack(requests).dropna().distinct()
     links = exports["product_links"]
     party = F.coalesce(*[F.when(F.col("link") == link, F.col(column)) for link, column in LINK_PARTY.items()])
-    kept_links = lookup(links.withColumn("party_id", party), requested, requested.columns, "left_anti")
+    kept_links = sparse_lookup(links.withColumn("party_id", party), requested, requested.columns, "left_anti")
     Warehouse(spark, output).publish({"product_links": kept_links.select(*links.columns), **changed})
     return (
         stack([requested, *removed])

@@ -42,7 +42,7 @@ from ocellus.changes.statements import (
 from ocellus.changes.updates import PRODUCT_KINDS
 from ocellus.model import PAIR_DETAILS, TABLES
 from ocellus.operators.deletion import Deletion
-from ocellus.operators.joins import lookup
+from ocellus.operators.joins import lookup, sift, sparse_lookup
 from ocellus.operators.ordered import in_blocks, running_totals
 from ocellus.operators.relational import stack
 from ocellus.outcomes import APPLIED, BLOCKED
@@ -169,13 +169,15 @@ def _stored_row_entries(log: DataFrame, counting: DataFrame, store: Tables) -> D
     """For each count that a statement asks for, its opening value and what deleted pairs take from it."""
     parts = []
     for table, (pair, columns) in COUNTED_TABLES.items():
-        deleted = _first_deletes(log, pair).toDF(*TABLES[pair].key, *_MOMENT)
-        parts.append(lookup(store[table], deleted, TABLES[pair].key, "left").select(_accounts(columns), *_MOMENT))
-    asked_for = lookup(stack(parts), counting.select(*_ACCOUNT).distinct(), _ACCOUNT)
+        key = TABLES[pair].key
+        deleted = _first_deletes(log, pair).toDF(*key, *_MOMENT)
+        parts.append(sparse_lookup(store[table], deleted, key, "left").select(_accounts(columns), *_MOMENT))
+    counts = sift(stack(parts), counting, _ACCOUNT).groupBy(*_ACCOUNT, *_MOMENT).count()
+    asked_for = lookup(counts, counting.select(*_ACCOUNT).distinct(), _ACCOUNT)
     opening = F.expr("struct(NULL AS change_id, -1 AS block, count AS delta)")
     closing = F.expr("struct(change_id, block, -count AS delta)")
     entries = F.when(F.col("change_id").isNull(), F.array(opening)).otherwise(F.array(opening, closing))
-    return asked_for.groupBy(*_ACCOUNT, *_MOMENT).count().select(*_ACCOUNT, F.inline(entries))
+    return asked_for.select(*_ACCOUNT, F.inline(entries))
 
 
 def _with_balance(statements: DataFrame, entries: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ocellus.functions.amounts import or_zero
 from ocellus.functions.fields import any_null, any_of, exceeds_limit
 from ocellus.functions.text import null_if_empty
 from ocellus.model import TABLES
-from ocellus.operators.joins import flag_large_matches, large, lookup, possible_matches
+from ocellus.operators.joins import flag_large_matches, large, lookup, sift
 from ocellus.operators.relational import stack
 from ocellus.outcomes import APPLIED, BAD_VALUE, DUPLICATE_KEY, NULL_KEY, ORPHAN
 from ocellus.sources.exports import Tables
@@ -109,7 +109,7 @@ def flag_existing(statements: DataFrame, store: Tables, **flags: tuple[str, list
     flagged = statements
     for flag, (table, arguments) in flags.items():
         stored_keys = store[table].select(*TABLES[table].key).toDF(*arguments)
-        flagged = flag_large_matches(flagged, possible_matches(stored_keys, statements, arguments).distinct(), flag)
+        flagged = flag_large_matches(flagged, sift(stored_keys, statements, arguments).distinct(), flag)
     return flagged
 
 

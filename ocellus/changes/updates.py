@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ocellus.changes.statements import QUARANTINE, of_kind, read_statements
-from ocellus.operators.joins import lookup
+from ocellus.operators.joins import lookup, sparse_lookup
 from ocellus.operators.ordered import running_totals, with_previous
 from ocellus.operators.relational import stack
 from ocellus.sources.exports import Source, open_exports
@@ -37,7 +37,7 @@ def last_updates(statements: DataFrame, kinds: Collection[str]) -> DataFrame:
 
 def with_updates(rows: DataFrame, statements: DataFrame, kinds: Collection[str]) -> DataFrame:
     """Rows with a ``product_id``, after the given valid statements of the given kinds."""
-    updated = lookup(rows, last_updates(statements, kinds), "product_id", "left")
+    updated = sparse_lookup(rows, last_updates(statements, kinds), ["product_id"], "left")
     for kind in kinds:
         column, _ = ASSIGNMENTS[kind]
         updated = updated.withColumn(column, F.nvl2(kind, f"{kind}.value", column))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ocellus.model import BLOCK, CASCADE, SET_NULL, TABLES, ForeignKey
-from ocellus.operators.joins import flag_matches, keys_found, lookup
+from ocellus.operators.joins import keys_found, sparse_lookup
 from ocellus.sources.exports import Tables
 from ocellus.sources.scratch import materialize
 
@@ -24,21 +24,25 @@ class Deletion:
         self._root = table
         # For each table that loses rows, the column values that doom a row and the target behind them.
         self._doomed: dict[str, DataFrame] = {}
+        # For each of them that others refer to, the primary keys that go and their target.
+        self._gone: dict[str, DataFrame] = {}
         key = TABLES[table].key
         found = materialize(keys_found(keys.toDF(*key), store[table]))
         self._cascade(table, found.withColumn("target", F.struct(*key)))
 
     def _cascade(self, table: str, doomed: DataFrame) -> None:
         self._doomed[table] = doomed
+        if table == self._root:
+            self._gone[table] = doomed
+        elif TABLES[table].dependants:
+            self._gone[table] = materialize(self.removed(table).select(*TABLES[table].key, "target"))
         for foreign_key in TABLES[table].dependants:
             if foreign_key.on_delete == CASCADE:
                 self._cascade(foreign_key.child, self._vanishing(foreign_key))
 
     def _vanishing(self, foreign_key: ForeignKey) -> DataFrame:
         """The values of a foreign key whose parent goes, with their ``target``."""
-        parent = foreign_key.parent
-        parents = self._doomed[parent] if parent == self._root else self.removed(parent)
-        return parents.select(*TABLES[parent].key, "target").toDF(*foreign_key.columns, "target")
+        return self._gone[foreign_key.parent].toDF(*foreign_key.columns, "target")
 
     def _reached(self, on_delete: str) -> list[ForeignKey]:
         return [key for table in self._doomed for key in TABLES[table].dependants if key.on_delete == on_delete]
@@ -46,16 +50,19 @@ class Deletion:
     def removed(self, table: str) -> DataFrame:
         """The rows that go from a table reached by the cascade."""
         doomed = self._doomed[table]
-        return lookup(self._store[table], doomed, doomed.columns[:-1])
+        return sparse_lookup(self._store[table], doomed, doomed.columns[:-1])
 
     def blockers(self) -> dict[ForeignKey, DataFrame]:
         """The rows that forbid the deletion, by foreign key, also those reached through a cascade."""
-        return {key: lookup(self._store[key.child], self._vanishing(key), key.columns) for key in self._reached(BLOCK)}
+        return {
+            key: sparse_lookup(self._store[key.child], self._vanishing(key), key.columns)
+            for key in self._reached(BLOCK)
+        }
 
     def cleared(self) -> dict[ForeignKey, DataFrame]:
         """The surviving rows in which a foreign key becomes null, as they were before."""
         return {
-            key: lookup(self._survivors(key.child, self._store[key.child]), self._vanishing(key), key.columns)
+            key: sparse_lookup(self._survivors(key.child, self._store[key.child]), self._vanishing(key), key.columns)
             for key in self._reached(SET_NULL)
         }
 
@@ -63,7 +70,7 @@ class Deletion:
         if table not in self._doomed:
             return rows
         doomed = self._doomed[table]
-        return lookup(rows, doomed, doomed.columns[:-1], "left_anti")
+        return sparse_lookup(rows, doomed, doomed.columns[:-1], "left_anti")
 
     def apply_to(self, table: str, rows: DataFrame) -> DataFrame:
         """The given rows of a table afterwards. They may have more columns than the model declares."""
@@ -74,8 +81,9 @@ class Deletion:
         result = rows
         for foreign_key in self._reached(SET_NULL):
             if foreign_key.child == table:
-                flagged = flag_matches(result, self._vanishing(foreign_key).drop("target"), "_cleared")
-                nulled = {column: F.when(~F.col("_cleared"), F.col(column)) for column in foreign_key.columns}
+                gone = self._vanishing(foreign_key).select(*foreign_key.columns, F.lit(True).alias("_cleared"))
+                flagged = sparse_lookup(result, gone, foreign_key.columns, "left")
+                nulled = {column: F.when(F.col("_cleared").isNull(), F.col(column)) for column in foreign_key.columns}
                 result = flagged.withColumns(nulled).drop("_cleared")
         return result.select(*rows.columns)
 
